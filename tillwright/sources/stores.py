@@ -1,6 +1,7 @@
 """Gathering a till table from every store's own source."""
 
 from collections.abc import Iterator, Mapping
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -68,7 +69,8 @@ def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database],
 
 
 def _file_problem(uri: str, declared: StructType) -> str | None:
-    files, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    # Arrow wants non-ASCII characters escaped too, and knows S3 under its plain scheme.
+    files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))
     try:
         footer = pyarrow.parquet.read_schema(path, filesystem=files)
         wanted = pa.schema([column for column in footer if column.name in declared.names])
