@@ -28,7 +28,9 @@ SETTINGS = [
     "comp_title",
     None,
 ]
-TEXTS = ["", " ", " ON ", "ON", "null", "007", "Fruit & \"Veg\" <'1'> &amp;", "a\tb\r\n Net Sales 9\n", "市場 🥬 ${x}\\", None]
+MARKUP, SEVERAL_LINES = "Fruit & \"Veg\" <'1'> &amp;", "a\tb\r\n Net Sales 9\n"
+TEXTS = ["", " ", " ON ", "ON", "null", "007", MARKUP, SEVERAL_LINES, "市場 🥬 ${x}\\", None]
+NUMBERS = [None, *range(8)]
 TICK = timedelta(microseconds=1)
 SALE_TIMES = [timedelta(hours=hours) for hours in (8, 8, 8.5, 9, 9.25, 12, 23.75, 24.25, 48, -1)]
 ARRIVALS = [timedelta(hours=hours) for hours in (7, 8, 10, 11, 12, 13.5, 30, 56, 200)]
@@ -51,9 +53,10 @@ ODD_BODIES = [
     "{}",
     ' \n{"Store": "first", "Store": "last", "store": "other case", "Tenders": {"E1": {"Cash": "1"}, "E1": {}}}\r\n',
     '{"Store":null,"Date":"2024/02/30","Num_Of_Txn":"4.5","NetSales":null,"Payment":"none","Actions":{"Emp":"E1"}}',
-    '{"Date":"2024-01/02","Num_Of_Txn":"many","Payment":[],"Actions":[],"Tax1":"1e99","Tax2":".5e1x","Coupon":" \\t+1,2.00005"}',
-    '{"Payment":[null,3,{"Emp":"SUMMARY: x","List":{"a":1},"Total":"7"},{"List":[null,{"PayAmt":"5."}]}],"Payout":"-.00004"}',
-    '{"COMP_TITLE":"\\ud83e\\udd6c \\"\\u00e9\\"\\n","a.b":{"":{"c":{"d":[1,[2]],"e":1.10,"f":true}}},"Coupon":"$8.00"}',
+    '{"Date":"2024-01/02","Num_Of_Txn":"many","Payment":[],"Actions":[],"NetSales":"1e-400","Tax1":"1e99999999999"}',
+    '{"Tax1":"1e99","Tax2":".5e1x","Coupon":" \\t+1,2.00005","Payout":"-.00004","NetSales":"$8.00"}',
+    '{"Payment":[null,3,{"Emp":"SUMMARY: x","List":{"a":1},"Total":"7"},{"List":[null,{"PayAmt":"5."}]}]}',
+    '{"COMP_TITLE":"\\ud83e\\udd6c \\"\\u00e9\\"\\n","a.b":{"":{"c":{"d":[1,[2]],"e":1.10,"f":true}}}}',
 ]
 
 
@@ -68,10 +71,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     def till_row(**values) -> dict:
         day = pick(DAYS)
         loaded_at = _midnight(day) + pick(ARRIVALS) + pick([0, 0, 0, 1, -1]) * TICK
-        return {"store": pick(STORES), "dt": day, "ws": pick(WORKSTATIONS), "emp": pick(EMPLOYEES), "loaded_at": loaded_at, **values}
+        who = {"store": pick(STORES), "dt": day, "ws": pick(WORKSTATIONS), "emp": pick(EMPLOYEES)}
+        return {**who, "loaded_at": loaded_at, **values}
 
     def invoice() -> dict:
-        row = till_row(invoice_no=pick([None, *range(8)]), tax1=amount(), tax2=amount())
+        row = till_row(invoice_no=pick(NUMBERS), tax1=amount(), tax2=amount())
         time = _midnight(row["dt"]) + pick(SALE_TIMES) + pick([0, 0, 0, 1]) * TICK
         return row | {"invoice_time": pick([time] * 12 + [None, datetime(2000, 1, 1)])}
 
@@ -83,10 +87,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         day = pick(DAYS)
         times = [None, *(_midnight(day) + arrival for arrival in ARRIVALS), _midnight(day) + timedelta(hours=8) + TICK]
         spellings = [f"{day:%Y-%m-%d}", f"{day:%Y/%m/%d}"] * 8
+        misspellings = [f"{day:%Y-%m/%d}", f"{day} ", f"{day}\n"]
         return {
             "request_id": request_id,
             "store": pick([*STORES, "NOWHERE", None]),
-            "dt_text": pick([*spellings, f"{day:%Y-%m/%d}", f"{day} ", f"{day}\n", "2024-2-10", "2024-02-30", "", None]),
+            "dt_text": pick([*spellings, *misspellings, "2024-2-10", "2024-02-30", "", None]),
             "ws": pick([*WORKSTATIONS, "77"]),
             "report_type": pick(["Receipt", "Receipt", "Report", "Report", "receipt", None]),
             "status": pick(["waiting"] * 4 + ["running", "completed", "completed", "Waiting", None]),
@@ -100,7 +105,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return till_row(seq=seq, ws=pick([*WORKSTATIONS, "77"]), **{name: amount() for name in counters})
 
     payments = [
-        till_row(invoice_no=pick([None, *range(8)]), method=pick(METHODS), pay_amt=amount(), payment_discount=pick(ROUNDINGS))
+        till_row(invoice_no=pick(NUMBERS), method=pick(METHODS), pay_amt=amount(), payment_discount=pick(ROUNDINGS))
         for _ in range(600)
     ]
     payouts = [till_row(payout_no=pick([None, *range(30)]), line_amt=amount(), pay_total=amount()) for _ in range(120)]
@@ -118,9 +123,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for seq in draw.sample(range(-50, 500), 150)
         ],
         "overrides": [{"store": "HUB", "title1": " ★Market★", "title2": None}, {"store": "ONLY", "title2": "市場"}],
-        "layouts": [{"store": "hub", "layout": "xml_spaced"}, {"store": "ünï/=%", "layout": "xml"}, {"store": "", "layout": "xml"}],
+        "layouts": [
+            {"store": "hub", "layout": "xml_spaced"},
+            {"store": "ünï/=%", "layout": "xml"},
+            {"store": "", "layout": "xml"},
+        ],
         "saved_reports": [{"file_name": f"{number}.json", "body": body} for number, body in enumerate(saved)],
-        "report_patches": [{"file_name": f"{number}.json", "body": body} for number, body in enumerate(patches, start=4)],
+        "report_patches": [{"file_name": f"{number}.json", "body": body} for number, body in enumerate(patches, 4)],
     }
 
 
@@ -129,7 +138,7 @@ def _midnight(day: date) -> datetime:
 
 
 def _log_line(draw: random.Random) -> str:
-    step = draw.choice(["start", "reading start", "merge report for 1 for 2", "look at this", " for 3", "two\nlines", ""])
+    step = draw.choice(["start", "reading start", "merge report for 1 for 2", "look at it", " for 3", "two\nlines", ""])
     day = draw.choice(["2024-02-29"] * 8 + ["2024-02-30"])
     offset = draw.choice([" +0000", " +0000", " -0000", " -0330", " +0100", "", " +0000 "])
     return f"{step} at {day} 10:{draw.randrange(3):02}:{draw.randrange(60):02}{offset}"
@@ -142,7 +151,8 @@ def _saved_report(draw: random.Random) -> dict:
     def section() -> dict:
         labels = draw.sample(["Net Cash", "Net Debit", "Net Credit", "Pay Out", ""], draw.randrange(4))
         lines = [{"Method": label, "PayAmt": amount()} for label in labels]
-        return {"Emp": draw.choice(["CASHIER:   E1", "CASHIER:   ALL", "SUMMARY:      ALL", None]), "List": lines, "Total": amount()}
+        label = draw.choice(["CASHIER:   E1", "CASHIER:   ALL", "SUMMARY:      ALL", None])
+        return {"Emp": label, "List": lines, "Total": amount()}
 
     report = {
         "Store": draw.choice(STORES),
@@ -153,7 +163,9 @@ def _saved_report(draw: random.Random) -> dict:
         "Num_Of_Txn": draw.choice(["47", "0", 12]),
         **{key: amount() for key in ("Payout", "RetailSales", "Five_Cent_Round", "Coupon", "Tax1", "Tax2", "NetSales")},
         "Payment": [section() for _ in range(draw.randrange(4))],
-        "Actions": [{"Emp": "E1", "ActionList": [{"Name": "Void Items", "Value": 3}, {"Name": "Void Amt", "Value": amount()}]}],
+        "Actions": [
+            {"Emp": "E1", "ActionList": [{"Name": "Void Items", "Value": 3}, {"Name": "Void Amt", "Value": amount()}]}
+        ],
         "Tenders": _any_object(draw, 3),
     }
     return {key: value for key, value in report.items() if draw.random() < 0.9}

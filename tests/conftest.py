@@ -12,7 +12,7 @@ from tillwright.session import build_session
 def spark():
     session = build_session(
         **{
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -43,11 +43,6 @@ def awkward_chain(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_chain(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

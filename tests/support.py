@@ -1,31 +1,27 @@
 """Building small inputs and comparing results."""
 
-import inspect
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwright.plans import analysis, archive, audits, queue, reports, staging, streams, summaries
 from tillwright.plans.statements import statement
 from tillwright.schemas import MONEY, SCHEMAS
+from tillwright.sources.files import Folder
 from tillwright.sources.inputs import Tills
 
-PLANS = {
-    name: plan
-    for area in (staging, summaries, reports, queue, archive, audits, analysis, streams)
-    for name, plan in inspect.getmembers(area, inspect.isfunction)
-    if plan.__module__ == area.__name__
-}
-
 DAY = date(2024, 1, 4)
 _DEFAULTS = {"store": "NORTH", "dt": DAY, "ws": "1", "emp": "E1", "loaded_at": datetime(2024, 1, 4, 22)}
 _FILE_TIMES = count(1_700_000_000)
@@ -38,10 +34,7 @@ def at(hour: int, minute: int = 0, second: int = 0, micros: int = 0) -> datetime
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table. Amounts may be text; a column left out is null, or one default drawer's value."""
     amounts = {field.name for field in SCHEMAS[name] if field.dataType == MONEY}
-    filled = [
-        {key: Decimal(value) if key in amounts and value is not None else value for key, value in (_DEFAULTS | row).items()}
-        for row in rows
-    ]
+    filled = [_DEFAULTS | row | {key: Decimal(row[key]) for key in amounts if row.get(key) is not None} for row in rows]
     return pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[name]))
 
 
@@ -74,6 +67,20 @@ def in_parts(rows: list, parts: int) -> list[list]:
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
 
+@contextmanager
+def stopped_before_writing(table: str) -> Iterator[None]:
+    """Make the job in the block die when the named table's files are written but their load is not yet finished."""
+    write_note = Folder.write_note
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if Path(folder.path).parent.name == table:
+            raise InterruptedError(table)
+        write_note(folder, name, text)
+
+    with mock.patch.object(Folder, "write_note", stop), pytest.raises(InterruptedError):
+        yield
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 

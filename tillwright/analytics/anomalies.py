@@ -58,7 +58,10 @@ def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, thres
         for name, (part, whole) in FEATURES.items()
     }
     drawers = checkpointed(summary.select(*DRAWER, "num_txn", *exprs(weight="greatest(num_txn, 1)", **shares)))
-    moments = {f"{name}_sums": record(first=f"sum(weight * {name})", second=f"sum(weight * pow({name}, 2))") for name in FEATURES}
+    moments = {
+        f"{name}_sums": record(first=f"sum(weight * {name})", second=f"sum(weight * pow({name}, 2))")
+        for name in FEATURES
+    }
     stores = checkpointed(drawers.groupBy("store").agg(*exprs(drawers="count(*)", weights="sum(weight)", **moments)))
     chain = stores.agg(*exprs(**{name: _pooled(f"{name}_sums") for name in FEATURES})).first()
 

@@ -24,7 +24,11 @@ def reconcile_till_totals(
     both = derived.selectExpr("*", "true AS has_rows").join(
         closing_totals(sales_totals).selectExpr("*", "true AS has_totals"), list(DRAWER), "full"
     )
-    compared = {"total_diff": ("ext_total_sales", "gross"), "tax1_diff": ("ext_tax1", "tax1"), "tax2_diff": ("ext_tax2", "tax2")}
+    compared = {
+        "total_diff": ("ext_total_sales", "gross"),
+        "tax1_diff": ("ext_tax1", "tax1"),
+        "tax2_diff": ("ext_tax2", "tax2"),
+    }
     differences = {
         name: f"IF(has_rows AND has_totals, {money(f'coalesce({counter}, 0) - coalesce({rows}, 0)')}, NULL)"
         for name, (counter, rows) in compared.items()
@@ -52,8 +56,8 @@ def drawer_exceptions(tills: Tills) -> DataFrame:
             in_drawers(tills.invoices).groupBy(*CASHIER).agg(*sales),
             in_drawers(tills.action_log).select(*DRAWER).distinct(),
         ]
-    )
-    people = ledger.fold(entries.repartition(*DRAWER), CASHIER, first_time="min(first_time)", off_clock="any(off_clock)")
+    ).repartition(*DRAWER)
+    people = ledger.fold(entries, CASHIER, first_time="min(first_time)", off_clock="any(off_clock)")
     openers = people.selectExpr("*", "first_time = min(first_time) OVER (PARTITION BY store, dt, ws) AS opened")
     reasons = {
         "no_payments": "count(gross) = 0",

@@ -1,14 +1,14 @@
-"""Who worked which drawer, with whom, and how they compare."""
+"""How cashiers compare, and who worked with whom."""
 
 from pyspark.sql import DataFrame
 
 from tillwright.analytics.components import connected_components
-from tillwright.functions.dates import hour_of, month_of, week_of
+from tillwright.functions.dates import month_of, week_of
 from tillwright.functions.money import fraction, total
 from tillwright.functions.sql import exprs, stack
 from tillwright.operators.actions import IS_REVERSAL
 from tillwright.operators.ordering import with_rank
-from tillwright.schemas import CASHIER, DRAWER
+from tillwright.schemas import CASHIER
 from tillwright.session import checkpointed
 from tillwright.sources.inputs import Tills
 
@@ -52,45 +52,6 @@ def cashier_scorecard(tills: Tills) -> DataFrame:
     return with_rank(months, "reversal_rate", within=["store", "month"], name="store_rank")
 
 
-def cashier_handovers(invoices: DataFrame) -> DataFrame:
-    """The turns at each drawer: unbroken runs of one cashier's invoices, and whom each took over from.
-
-    No task sorts a whole drawer. Turns are found within each clock hour; then the hours, one row each, are lined
-    up to number the turns and to join those that run on across the hour.
-    """
-    usable = invoices.where(f"{_IDENTIFIED} AND invoice_time IS NOT NULL")
-    sales = usable.groupBy(*CASHIER, "invoice_time").agg(*exprs(hour=hour_of("invoice_time"), num_txn="count(*)"))
-    in_hour = "PARTITION BY store, dt, ws, hour ORDER BY invoice_time, emp"
-    pieces = checkpointed(
-        sales.selectExpr("*", f"lag(emp) OVER ({in_hour}) AS emp_before")
-        .selectExpr("*", f"count_if(emp IS DISTINCT FROM emp_before) OVER ({in_hour} ROWS UNBOUNDED PRECEDING) AS piece")
-        .groupBy(*DRAWER, "hour", "piece", "emp")
-        .agg(
-            *exprs(
-                previous_emp="max(nullif(emp_before, emp))",
-                first_time="min(invoice_time)",
-                last_time="max(invoice_time)",
-                num_txn="sum(num_txn)",
-            )
-        )
-    )
-
-    in_drawer = "PARTITION BY store, dt, ws ORDER BY hour"
-    hours = (
-        pieces.groupBy(*DRAWER, "hour")
-        .agg(*exprs(pieces="max(piece)", opener="min_by(emp, piece)", closer="max_by(emp, piece)"))
-        .selectExpr("*", f"lag(closer) OVER ({in_drawer}) AS holder")
-        .selectExpr(*DRAWER, "hour", "holder", f"sum(pieces - int(opener <=> holder)) OVER ({in_drawer}) - pieces AS earlier")
-    )
-    turn = exprs(
-        previous_emp="max(IF(piece = 1, nullif(holder, emp), previous_emp))",
-        first_time="min(first_time)",
-        last_time="max(last_time)",
-        num_txn="sum(num_txn)",
-    )
-    return pieces.join(hours, [*DRAWER, "hour"]).groupBy(*DRAWER, *exprs(turn_no="int(earlier + piece)"), "emp").agg(*turn)
-
-
 def shared_drawer_crews(payments: DataFrame, payouts: DataFrame) -> DataFrame:
     """Per store and week, the crews of cashiers who handled the same drawers' cash, directly or through others."""
     cash_rows = stack([payments.where("method = 'Cash'").select(*CASHIER), payouts.select(*CASHIER)])
@@ -106,4 +67,5 @@ def shared_drawer_crews(payments: DataFrame, payouts: DataFrame) -> DataFrame:
     crews = members.groupBy(*week, "component").agg(
         *exprs(crew="min(node)", crew_size="count(*)", crew_drawers="sum(drawers)")
     )
-    return members.join(crews, [*week, "component"]).selectExpr(*week, "node AS emp", "crew", "crew_size", "crew_drawers")
+    placed = members.join(crews, [*week, "component"])
+    return placed.selectExpr(*week, "node AS emp", "crew", "crew_size", "crew_drawers")

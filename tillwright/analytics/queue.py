@@ -13,7 +13,8 @@ def queue_backlog(requests: DataFrame) -> DataFrame:
     has_started = "status IN ('running', 'completed') AND run_at >= submitted_at"
     counted = requests.where(f"submitted_at IS NOT NULL AND (status = 'waiting' OR {has_started})")
     wait = f"(unix_micros({instant('run_at')}) - unix_micros({instant('submitted_at')})) div 1000000"
-    events = counted.selectExpr(f"stack(2, submitted_at, NULL, IF({has_started}, run_at, NULL), {wait}) AS (time, wait)")
+    start = f"IF({has_started}, run_at, NULL)"
+    events = counted.selectExpr(f"stack(2, submitted_at, NULL, {start}, {wait}) AS (time, wait)")
     hours = (
         events.where("time IS NOT NULL")
         .groupBy(*exprs(hour_start=hour_of("time")))

@@ -63,7 +63,8 @@ def tax_by_province(invoices: DataFrame, store_params: DataFrame) -> DataFrame:
         for tax in ("tax1", "tax2")
         for direction, sign in (("collected", ">"), ("refunded", "<"))
     }
-    months = in_drawers(invoices).groupBy("store", *exprs(month=month_of("dt"))).agg(*exprs(num_txn="count(*)", **taxes))
+    store_months = in_drawers(invoices).groupBy("store", *exprs(month=month_of("dt")))
+    months = store_months.agg(*exprs(num_txn="count(*)", **taxes))
     filing = exprs(
         stores="count(*)",
         num_txn="sum(num_txn)",

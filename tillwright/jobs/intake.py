@@ -8,41 +8,46 @@ from tillwright.operators.corrections import merge_documents
 from tillwright.operators.snapshots import read_snapshots, unreadable_files
 from tillwright.operators.validation import verdict_counts, with_verdict
 from tillwright.session import checkpointed, run_together
-from tillwright.sources.inputs import Inputs
+from tillwright.sources.inputs import Inputs, Tills
 from tillwright.sources.table import Table
 
 
 def validate_till_rows(inputs: Inputs, output: str) -> DataFrame:
-    """Split each till table into ``clean/<table>`` and ``quarantine/<table>``; returns the counts per verdict."""
-    tills = inputs.tills()
-    tables = {}
-    for name, rows in tills.by_name().items():
+    """Split each till table into ``clean/<table>`` and ``quarantine/<table>``; returns what they hold per verdict."""
+    parts = {}
+    for name, rows in inputs.tills().by_name().items():
         judged = with_verdict(rows, name)
-        tables[f"clean/{name}"] = judged.where("verdict = 'ok'").drop("verdict")
-        tables[f"quarantine/{name}"] = judged.where("verdict <> 'ok'")
-    _replace_all(inputs, output, tables)
-    return verdict_counts(tills)
+        parts[f"clean/{name}"] = judged.where("verdict = 'ok'").drop("verdict")
+        parts[f"quarantine/{name}"] = judged.where("verdict <> 'ok'")
+    written = _replace_all(inputs, output, parts)
+
+    def read_back(name: str) -> DataFrame:
+        clean = written[f"clean/{name}"].read().selectExpr("*", "'ok' AS verdict")
+        return clean.unionByName(written[f"quarantine/{name}"].read())
+
+    return verdict_counts({name: read_back(name) for name in Tills._fields})
 
 
 def load_archive(inputs: Inputs, output: str) -> Table:
     """Load the saved JSON reports into the typed table ``archive``, and the broken ones into quarantine."""
     files = inputs.read("saved_reports")
-    _replace_all(inputs, output, {"archive": read_snapshots(files), "quarantine/saved_reports": unreadable_files(files)})
-    return Table(inputs.spark, f"{output}/archive")
+    parts = {"archive": read_snapshots(files), "quarantine/saved_reports": unreadable_files(files)}
+    return _replace_all(inputs, output, parts)["archive"]
 
 
 def apply_corrections(inputs: Inputs, output: str) -> Table:
     """Write the saved reports with their patches applied to ``corrected_reports``, and broken bodies to quarantine."""
     merged = checkpointed(merge_documents(inputs.read("saved_reports"), inputs.read("report_patches")))
-    corrected = merged.select("file_name", "body").where("body IS NOT NULL")
-    unreadable = merged.selectExpr(
-        "file_name", "stack(2, 'saved_reports', unreadable_saved, 'report_patches', unreadable_patch) AS (source, body)"
-    ).where("body IS NOT NULL")
-    _replace_all(inputs, output, {"corrected_reports": corrected, "quarantine/corrections": unreadable})
-    return Table(inputs.spark, f"{output}/corrected_reports")
+    sides = "stack(2, 'saved_reports', unreadable_saved, 'report_patches', unreadable_patch) AS (source, body)"
+    parts = {
+        "corrected_reports": merged.select("file_name", "body").where("body IS NOT NULL"),
+        "quarantine/corrections": merged.selectExpr("file_name", sides).where("body IS NOT NULL"),
+    }
+    return _replace_all(inputs, output, parts)["corrected_reports"]
 
 
-def _replace_all(inputs: Inputs, output: str, tables: dict[str, DataFrame]) -> None:
+def _replace_all(inputs: Inputs, output: str, parts: dict[str, DataFrame]) -> dict[str, Table]:
     """These tables are as large as their inputs, so they keep the inputs' order rather than pay for a shuffle."""
-    writes = (partial(Table(inputs.spark, f"{output}/{name}", by_date=False).replace, rows) for name, rows in tables.items())
-    run_together(inputs.spark, *writes)
+    tables = {name: Table(inputs.spark, f"{output}/{name}", by_date=False) for name in parts}
+    run_together(inputs.spark, *(partial(tables[name].replace, rows) for name, rows in parts.items()))
+    return tables

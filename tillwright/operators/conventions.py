@@ -24,22 +24,20 @@ EARLIEST_SETTINGS = {
 }
 
 
+def _rule(effect: str) -> bool:
+    return field(default=False, metadata={"effect": effect})
+
+
 @dataclass(frozen=True)
 class Rules:
     """How the figures are computed."""
 
-    coupons_are_sales: bool = False
-    """Leave coupons in retail sales instead of subtracting them."""
-    rounding_as_recorded: bool = False
-    """Keep the sign under which the till records cash rounding instead of reversing it."""
-    payouts_by_voucher: bool = False
-    """Add up the voucher total of every payout line instead of the line's own amount."""
-    positive_payouts: bool = False
-    """Show the drawer's payout as a positive amount. It is taken off the cash either way."""
-    cash_and_cards_only: bool = False
-    """Count only cash, debit and credit in the total payment, as the till's own report does."""
-    reverse_refunds: bool = False
-    """Reverse the sign of the drawer's refund amount."""
+    coupons_are_sales: bool = _rule("leave coupons in retail sales instead of subtracting them")
+    rounding_as_recorded: bool = _rule("keep the sign under which the till records cash rounding")
+    payouts_by_voucher: bool = _rule("add up the voucher total of every payout line instead of the line's amount")
+    positive_payouts: bool = _rule("show the drawer's payout as a positive amount; it is taken off the cash either way")
+    cash_and_cards_only: bool = _rule("count only cash, debit and credit in the total payment, as the till does")
+    reverse_refunds: bool = _rule("reverse the sign of the drawer's refund amount")
 
     @property
     def payout_column(self) -> str:
@@ -83,3 +81,9 @@ EARLIEST_STYLE = Style(
     time_pattern="yyyy/MM/dd' at 'HH:mm:ss",
     setting_names=EARLIEST_SETTINGS,
 )
+
+CONVENTIONS = {
+    "current": (CURRENT_RULES, CURRENT_STYLE),
+    "till-matched": (TILL_MATCHED_RULES, TILL_MATCHED_STYLE),
+    "earliest": (EARLIEST_RULES, EARLIEST_STYLE),
+}

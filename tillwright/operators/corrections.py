@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
+_MERGED_COLUMNS = pa.schema(dict.fromkeys(["file_name", "body", "unreadable_saved", "unreadable_patch"], pa.string()))
 _LEAF_COLUMNS = pa.schema(
     {
         "file_name": pa.string(),
@@ -39,21 +41,18 @@ def merge_documents(saved: DataFrame, patches: DataFrame) -> DataFrame:
     back in ``unreadable_saved`` or ``unreadable_patch``; with nothing readable on either side, ``body`` is null.
     """
     left, right = saved.selectExpr("file_name", "body AS saved"), patches.selectExpr("file_name", "body AS patch")
-    columns = "file_name STRING, body STRING, unreadable_saved STRING, unreadable_patch STRING"
-    return left.join(right, "file_name", "full").mapInArrow(_merge_batches, columns)
+    return left.join(right, "file_name", "full").mapInArrow(_merge_batches, from_arrow_schema(_MERGED_COLUMNS))
 
 
 def document_leaves(documents: DataFrame) -> DataFrame:
     """One row per value that is not an object with keys: its ``path``, ``kind``, string ``value`` or list ``size``."""
-    columns = "file_name STRING, path ARRAY<STRING>, kind STRING, value STRING, size INT"
-    return documents.select("file_name", "body").mapInArrow(_leaf_batches, columns)
+    return documents.select("file_name", "body").mapInArrow(_leaf_batches, from_arrow_schema(_LEAF_COLUMNS))
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        merged = [_merge_pair(*pair) for pair in zip(batch["saved"].to_pylist(), batch["patch"].to_pylist())]
-        columns = [pa.array([row[index] for row in merged], pa.string()) for index in range(3)]
-        yield pa.record_batch([batch["file_name"], *columns], ["file_name", "body", "unreadable_saved", "unreadable_patch"])
+        files = zip(*(column.to_pylist() for column in batch.columns))
+        yield _as_batch([(name, *_merge_pair(saved, patch)) for name, saved, patch in files], _MERGED_COLUMNS)
 
 
 def _merge_pair(saved_text: str | None, patch_text: str | None) -> tuple[str | None, str | None, str | None]:
@@ -77,7 +76,11 @@ def _leaf_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         files = zip(batch["file_name"].to_pylist(), batch["body"].to_pylist())
         leaves = [(name, *leaf) for name, body in files for leaf in _leaves(_parse(body) or {}, [])]
-        yield pa.RecordBatch.from_struct_array(pa.array(leaves, pa.struct(_LEAF_COLUMNS)))
+        yield _as_batch(leaves, _LEAF_COLUMNS)
+
+
+def _as_batch(rows: list[tuple], columns: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
 
 
 def _leaves(members: dict, above: list[str]) -> Iterator[tuple]:

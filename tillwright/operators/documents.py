@@ -31,7 +31,8 @@ def report_documents(reports: DataFrame, headers: DataFrame, requests: DataFrame
     """Complete ``drawer_reports`` with the store's ``header`` and with who printed the report and when."""
     printed = attach_print_info(reports, requests, run_time).join(headers, "store", "left")
     header = f"struct({', '.join(HEADER_FIELDS)}) AS header"
-    return printed.selectExpr(*reports.drop("payment", "actions").columns, header, "payment", "actions", "print_by", "print_at")
+    summary = reports.drop("payment", "actions").columns
+    return printed.selectExpr(*summary, header, "payment", "actions", "print_by", "print_at")
 
 
 def attach_print_info(drawers: DataFrame, requests: DataFrame, run_time: datetime) -> DataFrame:

@@ -13,6 +13,12 @@ from tillwright.functions.sql import exprs
 from tillwright.session import checkpointed
 
 
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``slice``, which rises with ``order`` and cuts the rows into even parts, each fit for one task."""
+    # The boundaries come from a sample, so a checkpoint fixes them before anything reads the slices twice.
+    return checkpointed(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice"))
+
+
 def with_running_total(
     rows: DataFrame, value: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -20,19 +26,19 @@ def with_running_total(
 
     ``order`` must tell the rows of a group apart, and the ``within`` columns must not be null.
     """
-    # Slice boundaries come from a sample, so they are fixed by a checkpoint before the slices are read twice.
-    sliced = checkpointed(rows.repartitionByRange(*within, *order).selectExpr("*", "spark_partition_id() AS _slice"))
-    slice_key = [*within, "_slice"]
+    sliced = in_slices(rows, [*within, *order])
+    slice_key = [*within, "slice"]
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     slices = sliced.groupBy(*slice_key).agg(*exprs(_total=f"sum({value})"))
     shifts = slices.selectExpr(
         *slice_key,
-        f"sum(_total) OVER ({group} ORDER BY _slice) - _total AS _before",
+        f"sum(_total) OVER ({group} ORDER BY slice) - _total AS _before",
         f"sum(_total) OVER ({group}) AS grand_total",
     )
     so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totalled = sliced.withColumn("_so_far", F.expr(f"sum({value})").over(so_far))
-    return totalled.join(shifts, slice_key).selectExpr(*rows.columns, "_before + _so_far AS running_total", "grand_total")
+    shifted = totalled.join(shifts, slice_key)
+    return shifted.selectExpr(*rows.columns, "_before + _so_far AS running_total", "grand_total")
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,9 @@ from tillwright.schemas import DRAWER
 SERVICE_ORDER = ("submitted_at", "request_id")
 
 # A request without a workstation wants a receipt for each drawer of its store-day, whatever its type says.
-OUTPUT_KIND = "CASE WHEN ws IS NULL OR report_type = 'Receipt' THEN 'receipt' WHEN report_type = 'Report' THEN 'report' END"
+OUTPUT_KIND = """
+    CASE WHEN ws IS NULL OR report_type = 'Receipt' THEN 'receipt'
+         WHEN report_type = 'Report' THEN 'report' END"""
 
 # A worker logs each step on a line of its own, as '{step} at yyyy-MM-dd HH:mm:ss +HHMM'.
 LOGGED_STEPS = ("start", "reading start", "finished")

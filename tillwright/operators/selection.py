@@ -1,8 +1,11 @@
 """Choosing and listing drawers."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import date_argument
@@ -23,11 +26,15 @@ def select_drawers(
 
     The date may be written with ``-`` or ``/``. The filters reach the scan, so other partitions are not read.
     """
-    wanted = {"store": store, "dt": None if day is None else date_argument(day), "ws": ws}
-    for column, value in wanted.items():
-        if value is not None:
-            rows = rows.where(F.col(column) == value)
-    return rows
+    return rows.where(_is_selected(store, day, ws))
+
+
+def label_selections(rows: DataFrame, selections: Mapping[str, Mapping[str, date | str]]) -> DataFrame:
+    """Run several named selections in one scan: each row once per ``selection`` that matches it."""
+    tests = {name: _is_selected(**arguments) for name, arguments in selections.items()}
+    names = F.array(*(F.when(test, name) for name, test in tests.items()))
+    matched = rows.where(reduce(or_, tests.values()))
+    return matched.select(F.explode(names).alias("selection"), "*").where("selection IS NOT NULL")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -49,3 +56,8 @@ def list_drawers(tills: Tills) -> DataFrame:
     }
     rows = stack(in_drawers(table).selectExpr(*DRAWER, f"true AS {name}") for name, table in tables.items())
     return rows.groupBy(*DRAWER).agg(*exprs(**{name: f"count({name})" for name in tables}))
+
+
+def _is_selected(store: str | None = None, day: date | str | None = None, ws: str | None = None) -> Column:
+    wanted = {"store": store, "dt": None if day is None else date_argument(day), "ws": ws}
+    return reduce(and_, (F.col(column) == value for column, value in wanted.items() if value is not None), F.lit(True))

@@ -73,7 +73,8 @@ def payouts_by_cashier(payouts: DataFrame) -> DataFrame:
 
 def invoice_stats(invoices: DataFrame) -> DataFrame:
     """The number of transactions, the time of the first, and both taxes per drawer."""
-    measures = exprs(num_txn="count(*)", start_time=time_of_day("min(invoice_time)"), tax1="sum(tax1)", tax2="sum(tax2)")
+    start_time = time_of_day("min(invoice_time)")
+    measures = exprs(num_txn="count(*)", start_time=start_time, tax1="sum(tax1)", tax2="sum(tax2)")
     return in_drawers(invoices).groupBy(*DRAWER).agg(*measures)
 
 

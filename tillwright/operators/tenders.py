@@ -58,7 +58,9 @@ def gather_cashiers(rules: Rules, style: Style) -> str:
 def section_list(cashiers: str, rules: Rules, style: Style) -> str:
     """A drawer's sections, from the result of ``gather_cashiers`` and the drawer's own folded measures."""
     label = f"concat_ws('', {literal(style.cashier_prefix)}, cashier.emp)"
-    own = record(pos="i + 1", is_all="false", emp="cashier.emp", label=label, lines="cashier.lines", total="cashier.total")
+    own = record(
+        pos="i + 1", is_all="false", emp="cashier.emp", label=label, lines="cashier.lines", total="cashier.total"
+    )
     summary = record(
         pos=f"size({cashiers}) + 1",
         is_all="true",

@@ -1,11 +1,12 @@
 """Finding the gaps in till rows that would break a staging load."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tillwright.functions.money import total
 from tillwright.functions.sql import exprs, literal, one_of, stack
 from tillwright.schemas import ACTION_CODES, AMOUNT_COLUMNS
-from tillwright.sources.inputs import Tills
 
 # The faults of each table, in the order in which they are looked for. Empty text is not a gap.
 _SHARED_FAULTS = {"no_ws": "ws IS NULL", "no_emp": "emp IS NULL"}
@@ -26,10 +27,10 @@ def with_verdict(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr("*", f"CASE {cases} ELSE 'ok' END AS verdict")
 
 
-def verdict_counts(tills: Tills) -> DataFrame:
-    """The number and amount of rows per table, store and verdict."""
-    judged = stack(
-        with_verdict(rows, name).select("store", "verdict", *exprs(source=literal(name), amount=AMOUNT_COLUMNS[name]))
-        for name, rows in tills.by_name().items()
+def verdict_counts(judged: Mapping[str, DataFrame]) -> DataFrame:
+    """The number and amount of rows per table, store and verdict, from the judged rows of each named table."""
+    rows = stack(
+        table.select("store", "verdict", *exprs(source=literal(name), amount=AMOUNT_COLUMNS[name]))
+        for name, table in judged.items()
     )
-    return judged.groupBy("source", "store", "verdict").agg(*exprs(row_count="count(*)", amount=total("amount")))
+    return rows.groupBy("source", "store", "verdict").agg(*exprs(row_count="count(*)", amount=total("amount")))

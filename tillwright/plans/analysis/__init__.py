@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.analytics import behaviour, cashiers, forecast, sales, sketches
+from tillwright.analytics import behaviour, cashiers, forecast, handovers, sales, sketches
 from tillwright.operators.summary import drawer_summary
 from tillwright.sources.inputs import Inputs
 
@@ -58,7 +58,7 @@ def cashier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def cashier_handovers(spark: SparkSession, folder: str) -> DataFrame:
     """Who held each drawer when, and from whom they took it over."""
-    return cashiers.cashier_handovers(Inputs(spark, folder).read("invoices"))
+    return handovers.cashier_handovers(Inputs(spark, folder).read("invoices"))
 
 
 def shared_drawer_crews(spark: SparkSession, folder: str) -> DataFrame:

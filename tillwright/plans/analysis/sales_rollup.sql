@@ -4,7 +4,8 @@ WITH placed AS (
     FROM drawer_summary
 ), sums AS (
     SELECT level, if(level LIKE 'store%', store, NULL) AS store,
-           CASE WHEN level LIKE '%day' THEN dt WHEN level LIKE '%month' THEN date_trunc('month', dt)::DATE END AS period,
+           CASE WHEN level LIKE '%day' THEN dt
+                WHEN level LIKE '%month' THEN date_trunc('month', dt)::DATE END AS period,
            count(*) AS drawers, sum(num_txn)::BIGINT AS num_txn, sum(retail_sales) AS retail_sales,
            sum(net_sales) AS net_sales, sum(payout) AS payout, sum(total_in_drawer) AS total_in_drawer
     FROM placed

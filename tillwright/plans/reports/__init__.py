@@ -33,7 +33,8 @@ def attach_print_info(
     """Who printed each drawer's report and when, with the dates as receipts show them."""
     inputs = Inputs(spark, folder)
     drawers = selection.list_drawers(inputs.tills()).select(*DRAWER)
-    return formatting.format_dates(documents.attach_print_info(drawers, inputs.read("report_requests"), run_time), style)
+    printed = documents.attach_print_info(drawers, inputs.read("report_requests"), run_time)
+    return formatting.format_dates(printed, style)
 
 
 def format_dates(spark: SparkSession, folder: str) -> DataFrame:

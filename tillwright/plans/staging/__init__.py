@@ -75,10 +75,7 @@ def select_drawers(
 ) -> DataFrame:
     """The payments that each named selection of store, day and workstation matches."""
     payments = Inputs(spark, folder).read("payments").select(*CASHIER, "method", "pay_amt")
-    return stack(
-        selection.select_drawers(payments, **wanted).selectExpr(f"{literal(name)} AS selection", "*")
-        for name, wanted in selections.items()
-    )
+    return selection.label_selections(payments, selections)
 
 
 def list_drawers(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,5 +3,6 @@ FROM invoices
 WHERE invoice_no IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY store, invoice_no
-    ORDER BY loaded_at, dt, ws NULLS FIRST, emp NULLS FIRST, invoice_time NULLS FIRST, tax1 NULLS FIRST, tax2 NULLS FIRST
+    ORDER BY loaded_at, dt, ws NULLS FIRST, emp NULLS FIRST, invoice_time NULLS FIRST,
+             tax1 NULLS FIRST, tax2 NULLS FIRST
 ) = 1

@@ -33,5 +33,6 @@ SELECT store, dt, ws, opener.emp AS first_emp, strftime(opener.first_time, '%H:%
        cash_amount, debit_amount, credit_amount, 0::DECIMAL(29, 4) AS charge_amount, total_payment, payout,
        cash_amount + payout AS cash_in_drawer,
        cash_amount + payout + debit_amount + credit_amount AS total_in_drawer,
-       delete_count, delete_amount, refund_count, refund_amount, void_count, void_amount, discount_count, discount_amount
+       delete_count, delete_amount, refund_count, refund_amount,
+       void_count, void_amount, discount_count, discount_amount
 FROM sums LEFT JOIN (SELECT * FROM first_cashier WHERE chosen) AS opener USING (store, dt, ws)

@@ -25,7 +25,7 @@ class Folder:
     def modified_at(self) -> int:
         """When the file or folder last changed, in milliseconds."""
         if not self._files.exists(self._here):
-            raise FileNotFoundError(self.path)
+            raise FileNotFoundError(f"{self.path} does not exist")
         return self._files.getFileStatus(self._here).getModificationTime()
 
     def read_note(self, name: str) -> str | None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.schemas import SCHEMAS, require_columns
@@ -69,4 +70,11 @@ class Inputs:
 @lru_cache(maxsize=64)
 def _check_once(spark: SparkSession, name: str, path: str, _modified_at: int) -> None:
     """Parquet reads a missing column as nulls, so look at the stored schema, once for each state of the table."""
-    require_columns(spark.read.parquet(path).schema, SCHEMAS[name], path)
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_files_yet:
+            raise
+    else:
+        require_columns(stored, SCHEMAS[name], path)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillwright.functions.sql import stack
 from tillwright.schemas import TEXT, SchemaError, require_columns
 from tillwright.sources.database import Database, read_table
+from tillwright.sources.files import Folder
 from tillwright.sources.till_names import till_schema, with_standard_names
 
 _PROBLEMS_SHOWN = 20
@@ -45,8 +46,7 @@ def source_problems(spark: SparkSession, root: str, table: str, stores: DataFram
             problems = [_file_problem(uri, declared) for uri in batch["uri"].to_pylist()]
             yield pa.record_batch({"store": batch["store"], "problem": pa.array(problems, pa.string())})
 
-    listing = spark.read.format("binaryFile").schema(_LISTING).load(root)
-    files = _restore_empty_code(listing.selectExpr("store", "_metadata.file_path AS uri"))
+    files = _store_files(spark, root)
     faulty = files.mapInArrow(inspect, "store STRING, problem STRING").where("problem IS NOT NULL")
     if stores is None:
         return faulty
@@ -68,6 +68,13 @@ def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database],
     return stack(tables)
 
 
+def _store_files(spark: SparkSession, root: str) -> DataFrame:
+    if not any(name.startswith("store=") for name in Folder(spark, root).names()):
+        return spark.createDataFrame([], "store STRING, uri STRING")
+    listing = spark.read.format("binaryFile").schema(_LISTING).load(root)
+    return _restore_empty_code(listing.selectExpr("store", "_metadata.file_path AS uri"))
+
+
 def _file_problem(uri: str, declared: StructType) -> str | None:
     # Arrow wants non-ASCII characters escaped too, and knows S3 under its plain scheme.
     files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))

@@ -30,7 +30,8 @@ def stream_hourly_traffic(inputs: Inputs, output: str, disorder: timedelta = DIS
     )
 
     def traffic(changed: DataFrame) -> DataFrame:
-        return changed.select("store", *exprs(hour_start=wall_clock("window.start"), num_txn="num_txn", tax=money("tax")))
+        figures = exprs(hour_start=wall_clock("window.start"), num_txn="num_txn", tax=money("tax"))
+        return changed.select("store", *figures)
 
     stream = UpsertedStream(hours, output, "hourly_traffic", ["store", "hour_start"], traffic)
     set_aside = AppendedStream(invoices.where(f"({_WELL_TIMED}) IS NOT TRUE"), output, "quarantine/mistimed_invoices")

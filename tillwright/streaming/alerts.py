@@ -2,29 +2,37 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from datetime import date
 from decimal import Decimal
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 
-from tillwright.functions.dates import instant, wall_clock
+from tillwright.functions.dates import instant, month_of, wall_clock
 from tillwright.functions.money import money
 from tillwright.functions.sql import exprs
 from tillwright.operators.actions import IS_REVERSAL
 from tillwright.sources.inputs import Inputs
 from tillwright.streaming.runner import AppendedStream, run_streams
 
-# The reversals loaded at one instant: that instant in microseconds, their number and their size.
-Moment = tuple[int, int, Decimal]
-
 _OPERATOR_DAY = ["store", "dt", "emp"]
-_MOMENT = ["micros", "reversals", "amount"]
-_MOMENT_SCHEMA = "store STRING, dt DATE, emp STRING, micros BIGINT, reversals BIGINT, amount DECIMAL(29,4)"
-_STATE_SCHEMA = "revision INT, moments ARRAY<STRUCT<micros: BIGINT, reversals: BIGINT, amount: DECIMAL(29,4)>>"
+_MOMENT_SCHEMA = "dt DATE, micros BIGINT, reversals BIGINT, amount DECIMAL(29,4)"
+_STATE_SCHEMA = f"revision INT, moments ARRAY<STRUCT<{_MOMENT_SCHEMA}>>"
+_ALERT_SCHEMA = f"store STRING, emp STRING, revision INT, {_MOMENT_SCHEMA}"
+
+
+class _Moment(NamedTuple):
+    """The reversals of one business day that were loaded at one instant."""
+
+    dt: date
+    micros: int
+    reversals: int
+    amount: Decimal
 
 
 def stream_reversal_alerts(inputs: Inputs, output: str, limit: Decimal = Decimal(100)) -> DataFrame:
@@ -33,55 +41,67 @@ def stream_reversal_alerts(inputs: Inputs, output: str, limit: Decimal = Decimal
     Reversals loaded after that instant change nothing. One loaded at or before it, but delivered in a later batch,
     corrects the alert: the table then gains a higher ``revision`` of it, which is the one returned.
     """
+    moment = exprs(
+        dt="dt",
+        micros=f"unix_micros({instant('loaded_at')})",
+        reversals="1L",
+        amount=money("abs(coalesce(affected_amt, 0))"),
+    )
     reversals = inputs.stream("action_log").where(f"{IS_REVERSAL} AND emp IS NOT NULL")
-    moment = exprs(micros=f"unix_micros({instant('loaded_at')})", reversals="1L", amount=money("abs(coalesce(affected_amt, 0))"))
+    # Calling Python costs far more per state than per row, so an operator's days share one state per month.
+    moments = reversals.select("store", "emp", *exprs(month=month_of("dt")), *moment)
     alerts = (
-        reversals.select(*_OPERATOR_DAY, *moment)
-        .mapInPandas(partial(_thin_out, limit=limit), _MOMENT_SCHEMA)
-        .groupBy(*_OPERATOR_DAY)
-        .applyInPandasWithState(
-            partial(_watch, limit), f"{_MOMENT_SCHEMA}, revision INT", _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        .select(*_OPERATOR_DAY, "revision", *exprs(alerted_at=wall_clock("timestamp_micros(micros)")), "reversals", "amount")
+        moments.mapInPandas(partial(_thin_out, limit), moments.schema)
+        .groupBy("store", "emp", "month")
+        .applyInPandasWithState(partial(_watch, limit), _ALERT_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
     )
-    stream = AppendedStream(alerts.withColumnRenamed("amount", "reversal_amount"), output, "reversal_alerts")
+    figures = exprs(alerted_at=wall_clock("timestamp_micros(micros)"), reversals="reversals", reversal_amount="amount")
+    stream = AppendedStream(alerts.select(*_OPERATOR_DAY, "revision", *figures), output, "reversal_alerts")
     run_streams(stream)
     latest = exprs(alert="max_by(struct(alerted_at, reversals, reversal_amount), revision)")
     return stream.read().groupBy(*_OPERATOR_DAY).agg(*latest).select(*_OPERATOR_DAY, "alert.*")
 
 
-def _up_to_limit(moments: Iterable[Moment], limit: Decimal) -> list[Moment]:
-    """One entry per instant, in order, ending where the limit is reached. More rows can only bring that forward."""
-    kept, so_far = [], Decimal(0)
-    for micros, together in groupby(sorted(moments), key=itemgetter(0)):
-        _, counts, amounts = zip(*together)
-        kept.append((micros, sum(counts), sum(amounts)))
-        so_far += sum(amounts)
-        if so_far >= limit:
-            break
-    return kept
-
-
-def _thin_out(batches: Iterator[pd.DataFrame], limit: Decimal) -> Iterator[pd.DataFrame]:
+def _thin_out(limit: Decimal, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Before the shuffle, drop what cannot matter, so that a runaway operator sends a few rows per batch."""
     for batch in batches:
         operators = defaultdict(list)
-        for row in batch.itertuples(index=False, name=None):
-            operators[row[:3]].append(row[3:])
+        for store, emp, month, *moment in batch.itertuples(index=False, name=None):
+            operators[store, emp, month].append(_Moment(*moment))
         kept = [(*key, *moment) for key, moments in operators.items() for moment in _up_to_limit(moments, limit)]
         yield pd.DataFrame(kept, columns=batch.columns)
 
 
 def _watch(limit: Decimal, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    store, emp, _ = key
     revision, stored = state.get if state.exists else (0, [])
-    known = moments = [tuple(moment) for moment in stored]
+    moments = [_Moment(*moment) for moment in stored]
+    raised = set(_alerts(moments, limit))
     for batch in batches:
-        moments = _up_to_limit([*moments, *zip(*(batch[column].tolist() for column in _MOMENT))], limit)
-    if moments == known:
-        return
-    times, counts, amounts = zip(*moments)
-    if sum(amounts) >= limit:
-        revision += 1
-        alert = (*key, times[-1], sum(counts), sum(amounts), revision)
-        yield pd.DataFrame([alert], columns=[*_OPERATOR_DAY, *_MOMENT, "revision"])
-    state.update((revision, moments))
+        arrived = map(_Moment, *(batch[column].tolist() for column in _Moment._fields))
+        moments = list(_up_to_limit([*moments, *arrived], limit))
+    state.update((revision + 1, [tuple(moment) for moment in moments]))
+    alerts = [(store, emp, revision + 1, *alert) for alert in _alerts(moments, limit) if alert not in raised]
+    if alerts:
+        yield pd.DataFrame(alerts, columns=["store", "emp", "revision", *_Moment._fields])
+
+
+def _up_to_limit(moments: Iterable[_Moment], limit: Decimal) -> Iterator[_Moment]:
+    """Each day's instants in order, ending where the limit is reached. More rows can only bring that forward."""
+    for _, day in groupby(sorted(moments), attrgetter("dt")):
+        so_far = Decimal(0)
+        for _, together in groupby(day, attrgetter("micros")):
+            yield (moment := _added_up(together))
+            so_far += moment.amount
+            if so_far >= limit:
+                break
+
+
+def _alerts(moments: list[_Moment], limit: Decimal) -> list[_Moment]:
+    days = (_added_up(day) for _, day in groupby(moments, attrgetter("dt")))
+    return [day for day in days if day.amount >= limit]
+
+
+def _added_up(moments: Iterable[_Moment]) -> _Moment:
+    days, instants, counts, amounts = zip(*moments)
+    return _Moment(days[-1], instants[-1], sum(counts), sum(amounts))

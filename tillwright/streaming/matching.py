@@ -7,7 +7,7 @@ a slot. Rows are joined to that one summary, and only where their slot lacks the
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import instant
@@ -34,8 +34,9 @@ def stream_unmatched_rows(
     A row is appended to ``unmatched_rows`` once its counterpart can no longer come. Returns those rows together
     with the newest ones that have none so far. The rows of one invoice number are spread over ``lanes`` tasks.
     """
-    invoices = inputs.stream("invoices").selectExpr("'invoices' AS source", "invoice_no", *CASHIER, "loaded_at")
-    payments = inputs.stream("payments").selectExpr("'payments' AS source", "invoice_no", *CASHIER, "loaded_at", "pay_amt")
+    shared = ("invoice_no", *CASHIER, "loaded_at")
+    invoices = inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)
+    payments = inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")
     rows = in_drawers(stack([invoices, payments]))
 
     spans = _in_spans(rows.where("invoice_no IS NOT NULL"), within, disorder)
@@ -45,7 +46,8 @@ def stream_unmatched_rows(
     def unmatched(judged: DataFrame, sightings: DataFrame) -> DataFrame:
         return _without_partner(judged, sightings, within, lanes).select(*rows.columns)
 
-    stream = AppendedStream(unmatched(judged, sightings).union(rows.where("invoice_no IS NULL")), output, "unmatched_rows")
+    unnumbered = rows.where("invoice_no IS NULL")
+    stream = AppendedStream(unmatched(judged, sightings).union(unnumbered), output, "unmatched_rows")
     run_streams(stream)
     if stream.last_batch() < 0:
         return stream.read()
@@ -71,7 +73,7 @@ def _in_spans(rows: DataFrame, within: timedelta, disorder: timedelta) -> DataFr
     return spans.select(*rows.columns, "span", *exprs(slot=slot))
 
 
-def _nearest_arrivals() -> list:
+def _nearest_arrivals() -> list[Column]:
     """Per side, the last arrival up to the end of the middle slot and the first one from its start."""
     arrivals = {}
     for side in _SIDES:
@@ -83,7 +85,8 @@ def _nearest_arrivals() -> list:
 def _without_partner(judged: DataFrame, sightings: DataFrame, within: timedelta, lanes: int) -> DataFrame:
     in_middle = [f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES]
     one_sided = sightings.where(f"({in_middle[0]}) <> ({in_middle[1]})")
-    candidates = judged.join(one_sided.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane"), [*_SPAN_KEY, "lane"])
+    in_every_lane = one_sided.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    candidates = judged.join(in_every_lane, [*_SPAN_KEY, "lane"])
     reach = f"INTERVAL {interval(within)}"
     near = {side: f"{side}_until >= loaded_at - {reach} OR {side}_from <= loaded_at + {reach}" for side in _SIDES}
     return candidates.where(f"IF(source = 'invoices', {near['payments']}, {near['invoices']}) IS NOT TRUE")

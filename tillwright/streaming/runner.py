@@ -4,6 +4,7 @@ Spark's file sink only appends, and Python's ``foreachBatch`` needs a listening
 sink, while rows that can still change are taken from the stream's checkpoint with Spark's state data source.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
@@ -31,7 +32,7 @@ class LateRowsError(RuntimeError):
     """Rows were delivered further out of order than allowed, after their state had been forgotten."""
 
 
-class Stream:
+class Stream(ABC):
     """A streaming frame with its result at ``<output>/<name>`` and its checkpoint beside it."""
 
     def __init__(self, rows: DataFrame, output: str, name: str):
@@ -40,8 +41,9 @@ class Stream:
         self.path = f"{output}/{name}"
         self.checkpoint = f"{output}/checkpoints/{name}"
 
+    @abstractmethod
     def writer(self) -> DataStreamWriter:
-        raise NotImplementedError
+        """The sink and output mode."""
 
     def publish(self) -> None:
         """Bring the result up to date with the batches committed so far, unless the sink does that itself."""
