@@ -35,9 +35,10 @@ def test_quantiles_are_real_payments_of_nearly_the_right_rank(spark, folder):
     assert len(estimates) == len(groups)
     for row in estimates:
         amounts = groups[row.store, row.method]
+        slack = len(amounts) / 2000 + 1
         assert row.payment_rows == len(amounts) and row.p50 <= row.p90 <= row.p99
         for quantile, amount in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            first, last, slack = bisect_left(amounts, amount) + 1, bisect_right(amounts, amount), len(amounts) / 2000 + 1
+            first, last = bisect_left(amounts, amount) + 1, bisect_right(amounts, amount)
             assert first <= last and first - slack <= quantile * len(amounts) <= last + slack
 
 
@@ -123,7 +124,8 @@ def grouping_cost(points: np.ndarray, groups: np.ndarray) -> float:
 def test_segments_fit_better_than_a_split_at_the_means(spark, medium_chain):
     cashiers = PLANS["cashier_segments"](spark, medium_chain).collect()
     sales = Counter((row["store"], row["emp"]) for row in sql_rows(medium_chain, "FROM invoices WHERE emp NOTNULL"))
-    actions = Counter((row["store"], row["emp"], row["action_code"]) for row in sql_rows(medium_chain, "FROM action_log"))
+    logged = sql_rows(medium_chain, "FROM action_log")
+    actions = Counter((row["store"], row["emp"], row["action_code"]) for row in logged)
     assert sorted(row[:-1] for row in cashiers) == [
         (*cashier, count, *(actions[*cashier, code] / count for code in "1239"))
         for cashier, count in sorted(sales.items())

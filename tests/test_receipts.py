@@ -121,7 +121,8 @@ def test_xml_receipts_parse_to_the_lines_of_the_layout(spark, awkward_chain):
             yield from [row(" Pay Out", report["payout"]), " "]
         yield from [row(" Retail Sales", report["retail_sales"]), row(" HST", report["tax1"])]
         yield from [row(" hst5%", report["tax2"]), row(" Net Sales", report["net_sales"]), " "]
-        yield from [row("5c Rounding", report["five_cent_round"]), " ", " ", " ", row("Coupon :", report["coupon"]), " "]
+        yield from [row("5c Rounding", report["five_cent_round"]), " ", " ", " "]
+        yield from [row("Coupon :", report["coupon"]), " "]
         for operator in report["actions"]:
             yield from [" ", f"Operator : {operator['emp'] or ''}"]
             yield from (row(line["label"], line["amount"] or line["count"]) for line in operator["lines"])
