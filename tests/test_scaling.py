@@ -7,9 +7,11 @@ import pytest
 from tests.support import assert_matches_statement, at, frame, tuples_of
 from tillwright.analytics import behaviour, cashiers, components, handovers
 from tillwright.operators import ordering
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.selection import select_drawers
 from tillwright.plans.catalog import PLANS
 from tillwright.schemas import DRAWER
+from tillwright.session import settings
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 
@@ -26,9 +28,23 @@ def plan_of(capsys):
 @pytest.fixture
 def tiny_slices(spark):
     """Keep Spark from merging small partitions, so that even a few rows are cut into several slices."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_a_frequent_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 999) AS store", "xxhash64(id) AS amount")
+    with settings(spark, scaled_down):
+        joined = join_lookup(rows, rows.groupBy("store").count(), ["store"])
+        per_store = joined.groupBy("store", "count").agg({"amount": "max"})
+        assert max(count for _, count, _ in per_store.collect()) == 30_000
+    assert "SortMergeJoin(skew=true)" in plan_of(per_store)
 
 
 @pytest.mark.usefixtures("tiny_slices")

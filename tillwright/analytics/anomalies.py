@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillwright.functions.money import fraction, total
 from tillwright.functions.sql import array, exprs, literal, record, stack
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import ACTION_CODES, DRAWER
 from tillwright.session import checkpointed
@@ -32,11 +33,11 @@ def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     drawers = checkpointed(takings.where("num_txn > 0"))
 
     slope = fraction("sum(cash_amount * num_txn)", "sum(pow(num_txn, 2))")
-    fitted = drawers.join(drawers.groupBy("store").agg(*exprs(cash_per_txn=slope)), "store").selectExpr(
+    fitted = join_lookup(drawers, drawers.groupBy("store").agg(*exprs(cash_per_txn=slope)), ["store"]).selectExpr(
         "*", "cash_per_txn * num_txn AS expected_cash", "cash_per_txn * num_txn - cash_amount AS shortfall"
     )
     spreads = fitted.groupBy("store").agg(*exprs(spread="sqrt(avg(pow(shortfall, 2)))"))
-    return fitted.join(spreads, "store").selectExpr(
+    return join_lookup(fitted, spreads, ["store"]).selectExpr(
         *drawers.columns, "cash_per_txn", "expected_cash", "shortfall > greatest(0.01, 2 * spread) AS is_short"
     )
 
@@ -65,7 +66,7 @@ def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, thres
     stores = checkpointed(drawers.groupBy("store").agg(*exprs(drawers="count(*)", weights="sum(weight)", **moments)))
     chain = stores.agg(*exprs(**{name: _pooled(f"{name}_sums") for name in FEATURES})).first()
 
-    compared = drawers.join(stores, "store").select(
+    compared = join_lookup(drawers, stores, ["store"]).select(
         *DRAWER, "num_txn", *exprs(features=array(_deviation(name, *chain[name], prior_drawers) for name in FEATURES))
     )
     squares = " + ".join(f"pow(features[{i}].z_score, 2)" for i in range(len(FEATURES)))

@@ -7,6 +7,7 @@ from tillwright.functions.dates import month_of, week_of
 from tillwright.functions.money import fraction, total
 from tillwright.functions.sql import exprs, stack
 from tillwright.operators.actions import IS_REVERSAL
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.ordering import with_rank
 from tillwright.schemas import CASHIER
 from tillwright.session import checkpointed
@@ -67,5 +68,5 @@ def shared_drawer_crews(payments: DataFrame, payouts: DataFrame) -> DataFrame:
     crews = members.groupBy(*week, "component").agg(
         *exprs(crew="min(node)", crew_size="count(*)", crew_drawers="sum(drawers)")
     )
-    placed = members.join(crews, [*week, "component"])
+    placed = join_lookup(members, crews, [*week, "component"])
     return placed.selectExpr(*week, "node AS emp", "crew", "crew_size", "crew_drawers")

@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from tillwright.functions.sql import exprs, record
+from tillwright.operators.joins import join_lookup
 from tillwright.session import checkpointed
 
 
@@ -44,4 +45,4 @@ def _leaders(links: DataFrame, within: Sequence[str], draw: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame, within: Sequence[str]) -> DataFrame:
     lookup = leaders.selectExpr(*within, f"node AS {column}", "leader AS _leader")
     columns = (f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
-    return rows.join(lookup, [*within, column], "left").selectExpr(*columns)
+    return join_lookup(rows, lookup, [*within, column], "left").selectExpr(*columns)

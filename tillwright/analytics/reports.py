@@ -8,6 +8,7 @@ from tillwright.functions.money import money, parse_money, total
 from tillwright.functions.sql import exprs, one_of, record, stack
 from tillwright.functions.variants import list_at, text_at, with_json_object
 from tillwright.operators import ledger
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.requests import OUTPUT_KIND, with_business_date
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import DRAWER, STORE_DAY
@@ -28,8 +29,8 @@ def stale_reports(tills: Tills, requests: DataFrame) -> DataFrame:
         ]
     )
     # Nearly all rows arrived before every report of their store-day; only the others reach the second join.
-    suspects = in_drawers(arrivals).join(days, list(STORE_DAY)).where("loaded_at > coalesce(day_run, first_run)")
-    timed = suspects.join(runs, list(DRAWER), "left").selectExpr("*", "greatest(day_run, run_at) AS reported_at")
+    suspects = join_lookup(in_drawers(arrivals), days, STORE_DAY).where("loaded_at > coalesce(day_run, first_run)")
+    timed = join_lookup(suspects, runs, DRAWER, "left").selectExpr("*", "greatest(day_run, run_at) AS reported_at")
     changes = exprs(
         missed_rows="count(*)",
         last_loaded_at="max(loaded_at)",
@@ -44,14 +45,10 @@ def unreported_drawers(payments: DataFrame, requests: DataFrame) -> DataFrame:
     progress = exprs(done="count_if(status = 'completed')", open="count_if(status IN ('waiting', 'running'))")
     asked = _covering(requests).groupBy(*DRAWER).agg(*progress)
     whole_days = asked.where("ws IS NULL").selectExpr(*STORE_DAY, "done AS day_done", "open AS day_open")
-    drawers = ledger.payment_entries(payments, DRAWER)
-    return (
-        drawers.join(asked, list(DRAWER), "left")
-        .where("coalesce(done, 0) = 0")
-        .join(whole_days, list(STORE_DAY), "left")
-        .where("coalesce(day_done, 0) = 0")
-        .select(*DRAWER, *exprs(open_requests="coalesce(open, 0) + coalesce(day_open, 0)", total_payment="gross"))
-    )
+    drawers = ledger.payment_entries(payments, DRAWER).join(asked, list(DRAWER), "left").where("coalesce(done, 0) = 0")
+    unreported = join_lookup(drawers, whole_days, STORE_DAY, "left").where("coalesce(day_done, 0) = 0")
+    still_open = "coalesce(open, 0) + coalesce(day_open, 0)"
+    return unreported.select(*DRAWER, *exprs(open_requests=still_open, total_payment="gross"))
 
 
 def audit_saved_reports(saved_reports: DataFrame, tolerance: Decimal = Decimal("0.02")) -> DataFrame:

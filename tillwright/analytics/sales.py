@@ -76,7 +76,7 @@ def tax_by_province(invoices: DataFrame, store_params: DataFrame) -> DataFrame:
 
 def tender_mix(payments: DataFrame) -> DataFrame:
     """Each tender's share of a store's weekly takings, beside its share of the chain's."""
-    tender = f"IF({one_of('method', map(str.title, ledger.TENDERS))}, method, 'Other')"
+    tender = f"IF({one_of('method', ledger.TENDERS.values())}, method, 'Other')"
     stores = checkpointed(
         in_drawers(payments)
         .groupBy("store", *exprs(week_start=week_of("dt"), tender=tender))

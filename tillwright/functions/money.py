@@ -1,6 +1,6 @@
 """Money stays an exact decimal until it is printed."""
 
-from tillwright.functions.sql import literal
+from tillwright.functions.sql import literal, sum_of
 
 # The number at the start of a text: optional sign, digits with an optional fraction or a fraction alone, exponent.
 _LEADING_NUMBER = r"^\s*([+-]?(?:\d+(?:\.\d+)?|\.\d+)(?:[eE][+-]?\d+)?)"
@@ -13,8 +13,7 @@ def money(amount: str) -> str:
 
 def total(amount: str, where: str | None = None) -> str:
     """The sum of an amount over a group, or over its rows that meet ``where``; 0 if there is nothing to add."""
-    counted = amount if where is None else f"IF({where}, {amount}, NULL)"
-    return money(f"coalesce(sum({counted}), 0)")
+    return money(f"coalesce({sum_of(amount, where)}, 0)")
 
 
 def average(amount: str, count: str) -> str:

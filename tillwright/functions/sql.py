@@ -30,6 +30,11 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def sum_of(value: str, where: str | None = None) -> str:
+    """The sum over a group, or over its rows that meet ``where``; null if there is nothing to add."""
+    return f"sum({value})" if where is None else f"sum({value}) FILTER (WHERE {where})"
+
+
 def record(fields: Mapping[str, str] | None = None, /, **more: str) -> str:
     """A struct with the given fields, in order."""
     pairs = (f"{literal(name)}, {sql}" for name, sql in {**(fields or {}), **more}.items())

@@ -9,6 +9,7 @@ from tillwright.operators import ledger
 from tillwright.operators.actions import gather_operators
 from tillwright.operators.conventions import CURRENT_RULES, CURRENT_STYLE, Rules, Style
 from tillwright.operators.headers import HEADER_FIELDS
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.requests import with_business_date
 from tillwright.operators.summary import figures
 from tillwright.operators.tenders import gather_cashiers, section_list
@@ -29,7 +30,7 @@ def drawer_reports(entries: DataFrame, rules: Rules = CURRENT_RULES, style: Styl
 
 def report_documents(reports: DataFrame, headers: DataFrame, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Complete ``drawer_reports`` with the store's ``header`` and with who printed the report and when."""
-    printed = attach_print_info(reports, requests, run_time).join(headers, "store", "left")
+    printed = join_lookup(attach_print_info(reports, requests, run_time), headers, ["store"], "left")
     header = f"struct({', '.join(HEADER_FIELDS)}) AS header"
     summary = reports.drop("payment", "actions").columns
     return printed.selectExpr(*summary, header, "payment", "actions", "print_by", "print_at")

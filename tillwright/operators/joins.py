@@ -1,0 +1,17 @@
+"""Joining when one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which Spark can cut the rows of a very frequent key over many tasks.
+
+    Spark broadcasts a lookup that it finds small enough. Otherwise adaptive execution splits oversized partitions,
+    but only if both sides come straight from a shuffle and no later step relies on the join's partitioning, which
+    rules out a lookup just aggregated on the same columns. Joining on a hash of them as well ensures both.
+    """
+    own_shuffle = f"hash({', '.join(on)}) AS _key_hash"
+    joined = rows.selectExpr("*", own_shuffle).join(lookup.selectExpr("*", own_shuffle), ["_key_hash", *on], how)
+    return joined.drop("_key_hash")

@@ -7,11 +7,12 @@ how reports tell a tender that nobody used from one that adds up to zero.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from tillwright.functions.money import money
-from tillwright.functions.sql import exprs, record, stack
+from tillwright.functions.sql import exprs, record, stack, sum_of
 from tillwright.operators.selection import in_drawers
 from tillwright.operators.staging import Staged
 from tillwright.schemas import ACTION_CODES, CASHIER, DRAWER
@@ -19,10 +20,24 @@ from tillwright.sources.inputs import Tills
 
 ACTION_MEASURES = tuple(f"{action}_{measure}" for action in ACTION_CODES for measure in ("count", "amount"))
 COUNTS = ("num_txn", "action_rows", *ACTION_MEASURES[::2])
-TENDERS = ("cash", "debit", "credit", "coupon")
+TENDERS = {"cash": "Cash", "debit": "Debit", "credit": "Credit", "coupon": "Coupon"}
 AMOUNTS = ("gross", *TENDERS, "payment_discount", "line_amt", "pay_total", "tax1", "tax2", *ACTION_MEASURES[1::2])
 
 
+class _Measure(NamedTuple):
+    """What a row contributes, and the condition under which it does."""
+
+    value: str
+    where: str | None = None
+
+
+_TAKINGS = {
+    "gross": _Measure("coalesce(pay_amt, 0)"),
+    **{name: _Measure("coalesce(pay_amt, 0)", f"method = '{method}'") for name, method in TENDERS.items()},
+}
+_PAYOUTS = {name: _Measure(f"coalesce({name}, 0)") for name in ("line_amt", "pay_total")}
+
+
 def till_ledger(tills: Tills, by: Sequence[str] = CASHIER) -> DataFrame:
     """The entries of all four till tables, per cashier or, if only drawer figures are needed, per drawer."""
     return stack(
@@ -37,34 +52,31 @@ def till_ledger(tills: Tills, by: Sequence[str] = CASHIER) -> DataFrame:
 
 def staged_ledger(staged: Staged) -> DataFrame:
     """Entries from the staging tables. They fold to the same figures as those of the till rows."""
-    tenders = {name: _tender(name) for name in ("cash", "debit", "credit")}
     return stack(
         [
-            staged.payments_by_method.select(*CASHIER, *exprs(gross="coalesce(pay_amt, 0)", **tenders)),
-            staged.coupon_totals.select(*DRAWER, "coupon"),
+            _one_entry_per_row(staged.payments_by_method, _TAKINGS),
             staged.gross_sales.select(*DRAWER, "payment_discount"),
-            staged.payouts_by_cashier.select(*CASHIER, *exprs(**_PAYOUTS)),
+            _one_entry_per_row(staged.payouts_by_cashier, _PAYOUTS),
             staged.invoice_stats.select(*DRAWER, "num_txn", "tax1", "tax2"),
             staged.first_cashier.select(*DRAWER, *exprs(opening=opening("first_time", "emp"))),
-            staged.action_stats.select(*CASHIER, *exprs(**_actions("affected_items"))),
+            _one_entry_per_row(staged.action_stats, _actions(items="affected_items")),
         ]
     )
 
 
 def payment_entries(payments: DataFrame, by: Sequence[str] = CASHIER) -> DataFrame:
     """``gross``, the four tenders and ``payment_discount``."""
-    tenders = {name: _tender(name) for name in TENDERS}
-    return _entries(payments, by, gross="coalesce(pay_amt, 0)", **tenders, payment_discount="payment_discount")
+    return _one_entry_per_group(payments, by, _TAKINGS | {"payment_discount": _Measure("payment_discount")})
 
 
 def payout_entries(payouts: DataFrame, by: Sequence[str] = CASHIER) -> DataFrame:
     """``line_amt`` and ``pay_total``."""
-    return _entries(payouts, by, **_PAYOUTS)
+    return _one_entry_per_group(payouts, by, _PAYOUTS)
 
 
 def action_entries(action_log: DataFrame, by: Sequence[str] = CASHIER) -> DataFrame:
     """``action_rows``, and a count and an amount for each of the four known actions."""
-    return _entries(action_log, by, **_actions("1"))
+    return _one_entry_per_group(action_log, by, _actions(items="1"))
 
 
 def invoice_entries(invoices: DataFrame, by: Sequence[str] = CASHIER) -> DataFrame:
@@ -99,20 +111,18 @@ def opening(time: str, emp: str) -> str:
     return f"IF({time} IS NOT NULL, {record(time=time, anonymous=f'{emp} IS NULL', emp=emp)}, NULL)"
 
 
-_PAYOUTS = {"line_amt": "coalesce(line_amt, 0)", "pay_total": "coalesce(pay_total, 0)"}
-
-
-def _tender(name: str) -> str:
-    return f"IF(method = '{name.title()}', coalesce(pay_amt, 0), NULL)"
-
-
-def _actions(items: str) -> dict[str, str]:
-    measures = {"action_rows": items}
+def _actions(items: str) -> dict[str, _Measure]:
+    measures = {"action_rows": _Measure(items)}
     for action, code in ACTION_CODES.items():
-        measures[f"{action}_count"] = f"IF(action_code = '{code}', {items}, NULL)"
-        measures[f"{action}_amount"] = f"IF(action_code = '{code}', affected_amt, NULL)"
+        measures[f"{action}_count"] = _Measure(items, f"action_code = '{code}'")
+        measures[f"{action}_amount"] = _Measure("affected_amt", f"action_code = '{code}'")
     return measures
 
 
-def _entries(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    return in_drawers(rows).groupBy(*by).agg(*exprs(**{name: f"sum({value})" for name, value in measures.items()}))
+def _one_entry_per_group(rows: DataFrame, by: Sequence[str], measures: dict[str, _Measure]) -> DataFrame:
+    return in_drawers(rows).groupBy(*by).agg(*exprs(**{name: sum_of(*measure) for name, measure in measures.items()}))
+
+
+def _one_entry_per_row(rows: DataFrame, measures: dict[str, _Measure]) -> DataFrame:
+    values = {name: f"IF({where or 'true'}, {value}, NULL)" for name, (value, where) in measures.items()}
+    return rows.select(*CASHIER, *exprs(**values))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.sql import exprs
+from tillwright.operators.joins import join_lookup
 from tillwright.session import checkpointed
 
 
@@ -57,4 +58,4 @@ def with_rank(rows: DataFrame, score: str, within: Sequence[str], name: str) ->
     ranks = with_running_total(scores, "tied", [F.desc(score)], within).selectExpr(
         *within, score, f"CAST(running_total - tied + 1 AS INT) AS {name}"
     )
-    return rows.join(ranks, [*within, score], "left").select(*rows.columns, name)
+    return join_lookup(rows, ranks, [*within, score], "left").select(*rows.columns, name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import business_date
 from tillwright.functions.sql import exprs, literal
+from tillwright.operators.joins import join_lookup
 from tillwright.operators.ordering import with_position
 from tillwright.schemas import DRAWER
 
@@ -105,4 +106,4 @@ def with_outcome(requests: DataFrame, drawers: DataFrame, printable: str = "true
              WHEN has_data IS NULL THEN 'no_data'
              WHEN NOT ({printable}) THEN 'no_layout'
              ELSE 'written' END"""
-    return requests.join(known, list(DRAWER), "left").select(*requests.columns, *exprs(outcome=outcome))
+    return join_lookup(requests, known, DRAWER, "left").select(*requests.columns, *exprs(outcome=outcome))

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.sources.files import Folder
 
 
-def build_session(**settings: str) -> SparkSession:
-    """A session for the jobs. The master and the cluster's sizing come from ``spark-submit`` or ``settings``."""
+def build_session(**more: str) -> SparkSession:
+    """A session for the jobs. The master and the cluster's sizing come from ``spark-submit`` or ``more`` settings."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Split the join partitions of a very large store even when that costs the next step a shuffle.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
-    return SparkSession.builder.appName("tillwright").config(map=defaults | settings).getOrCreate()
+    return SparkSession.builder.appName("tillwright").config(map=defaults | more).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,8 +5,8 @@ sink, while rows that can still change are taken from the stream's checkpoint wi
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from tillwright.functions.sql import exprs
+from tillwright.session import settings
 from tillwright.sources.files import Folder
 from tillwright.sources.table import Table
 
@@ -119,7 +120,8 @@ def run_streams(*streams: Stream, poll_seconds: int = 1) -> None:
     with ExitStack() as running:
         queries = []
         for stream in streams:
-            with _stream_settings(stream.spark):
+            # A stream copies the session's settings when it starts, so they need to hold only for that moment.
+            with settings(stream.spark, _SETTINGS):
                 writer = stream.writer().option("checkpointLocation", stream.checkpoint)
                 queries.append(writer.trigger(availableNow=True).start())
             running.callback(queries[-1].stop)
@@ -155,19 +157,3 @@ def _with_distinct_fields(state: DataFrame) -> DataFrame:
 def _refuse_dropped_rows(stream: Stream, query: StreamingQuery) -> None:
     if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
         raise LateRowsError(f"{stream.path} misses rows. Rebuild it in a new folder, allowing more disorder.")
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
-    for name, value in _SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
