@@ -53,7 +53,7 @@ ODD_BODIES = [
     "{}",
     ' \n{"Store": "first", "Store": "last", "store": "other case", "Tenders": {"E1": {"Cash": "1"}, "E1": {}}}\r\n',
     '{"Store":null,"Date":"2024/02/30","Num_Of_Txn":"4.5","NetSales":null,"Payment":"none","Actions":{"Emp":"E1"}}',
-    '{"Date":"2024-01/02","Num_Of_Txn":"many","Payment":[],"Actions":[],"NetSales":"1e-400","Tax1":"1e99999999999"}',
+    '{"Date":"2024-01/02","Num_Of_Txn":"x","Payment":[],"Actions":[],"NetSales":"1e-999999","Tax1":"1e99999999999"}',
     '{"Tax1":"1e99","Tax2":".5e1x","Coupon":" \\t+1,2.00005","Payout":"-.00004","NetSales":"$8.00"}',
     '{"Payment":[null,3,{"Emp":"SUMMARY: x","List":{"a":1},"Total":"7"},{"List":[null,{"PayAmt":"5."}]}]}',
     '{"COMP_TITLE":"\\ud83e\\udd6c \\"\\u00e9\\"\\n","a.b":{"":{"c":{"d":[1,[2]],"e":1.10,"f":true}}}}',

@@ -6,7 +6,6 @@ import pytest
 from tests.support import tuples_of, write_tables
 from tests.worked_drawer import TABLES, request
 from tillwright.cli import COMMANDS, main
-from tillwright.jobs.reports import Outputs
 from tillwright.sources.table import Table
 
 
@@ -22,9 +21,10 @@ def test_options_choose_the_summary_s_rules(spark, run, output):
     assert tuples_of(summary, "payout", "retail_sales", "ext_tax1") == [(50, Decimal("1769.75"), 9)]
 
 
-def test_the_queue_is_served_at_the_given_time(spark, run, output):
+def test_the_queue_is_served_at_the_given_time(run, output, capsys):
     run("serve-receipts --text-layout --run-time 2024-02-03T04:05:06")
-    assert "Printed on 2024/02/03   at 04:05:06" in Outputs(spark, f"{output}/receipts").fetch("NORTH_2024_01_04_1.txt")
+    main(["fetch", "--output", output, "--file-name", "NORTH_2024_01_04_1.txt"])
+    assert "Printed on 2024/02/03   at 04:05:06" in capsys.readouterr().out
 
 
 def test_a_query_can_be_dumped_as_text(run, output):
@@ -45,4 +45,4 @@ def test_a_bad_date_or_a_missing_input_is_reported_without_a_trace(run, output,
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
-    assert "--input FOLDER" in capsys.readouterr().out
+    assert "--output FOLDER" in capsys.readouterr().out

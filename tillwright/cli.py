@@ -1,12 +1,15 @@
 """The command line: one command per job, and ``query`` for the ready-made queries."""
 
 import inspect
+import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
+from pyspark.sql import SparkSession
+
 from tillwright.functions.dates import date_argument
 from tillwright.jobs import extraction, intake, reports, serving, summaries
 from tillwright.operators.conventions import CONVENTIONS, Rules
@@ -17,6 +20,7 @@ from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 from tillwright.sources.tsv import export_tsv
 from tillwright.streaming import activity, alerts, current, matching, requests
+from tillwright.streaming.runner import LateRowsError
 
 
 def query(inputs: Inputs, output: str, name: str, tsv: bool = False) -> None:
@@ -28,6 +32,11 @@ def query(inputs: Inputs, output: str, name: str, tsv: bool = False) -> None:
         Table(inputs.spark, f"{output}/{name}").replace(result)
 
 
+def fetch(spark: SparkSession, output: str, file_name: str, table: str = "receipts") -> None:
+    """Print a stored receipt or document."""
+    sys.stdout.write(reports.Outputs(spark, f"{output}/{table}").fetch(file_name))
+
+
 COMMANDS: dict[str, Callable] = {
     "validate": intake.validate_till_rows,
     "extract": extraction.extract_store_days,
@@ -54,6 +63,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-unmatched": matching.stream_unmatched_rows,
     "stream-alerts": alerts.stream_reversal_alerts,
     "query": query,
+    "fetch": fetch,
 }
 
 
@@ -75,6 +85,8 @@ _OPTIONS = {
     "disorder": {"type": hours, "metavar": "HOURS", "help": "how far out of loading order files may be delivered"},
     "name": {"required": True, "choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "tsv": {"action": "store_true", "help": "write tab-separated text into a new folder instead of a table"},
+    "file_name": {"required": True, "help": "such as HUB_2024_02_10_1.txt"},
+    "table": {"choices": ["receipts", "reports", "snapshots"], "help": "where it is stored; default: receipts"},
 }
 
 
@@ -82,18 +94,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = _parser()
     given = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
-    job = COMMANDS[given["command"]]
+    job, values = COMMANDS[given["command"]], given | _context(given)
+    try:
+        job(**{name: values[name] for name in inspect.signature(job).parameters if name in values})
+    except (SchemaError, FileNotFoundError, LateRowsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
-    inputs = Inputs(build_session(), given["input"], given.get("files_per_batch"))
+
+def _context(given: dict) -> dict:
+    """The arguments that jobs take and that are built from several options, by parameter name."""
+    spark = build_session()
+    inputs = Inputs(spark, given.get("input"), given.get("files_per_batch"))
     rules, style = CONVENTIONS[given.get("conventions", "current")]
     rules = replace(rules, **{rule.name: True for rule in fields(Rules) if given.get(rule.name)})
     run_time = given.get("run_time") or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     run = reports.ReportRun(inputs, run_time, rules, style)
-    given |= {"inputs": inputs, "rules": rules, "run_time": run_time, "run": run}
-    try:
-        job(**{name: given[name] for name in inspect.signature(job).parameters if name in given})
-    except (SchemaError, FileNotFoundError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    return {"spark": spark, "inputs": inputs, "rules": rules, "run_time": run_time, "run": run}
 
 
 def _parser() -> ArgumentParser:
@@ -102,9 +118,10 @@ def _parser() -> ArgumentParser:
     for name, job in COMMANDS.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables lie")
-        command.add_argument("--output", required=True, metavar="FOLDER", help="where the job's tables are kept")
         parameters = inspect.signature(job).parameters
+        if "run" in parameters or "inputs" in parameters:
+            command.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables lie")
+        command.add_argument("--output", required=True, metavar="FOLDER", help="where the job's tables are kept")
         for option in (parameter for parameter in parameters if parameter in _OPTIONS):
             command.add_argument(_flag(option), **_OPTIONS[option])
         if name.startswith("stream-"):

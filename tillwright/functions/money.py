@@ -38,4 +38,6 @@ def money_text(amount: str) -> str:
 def parse_money(text: str) -> str:
     """The amount that a text starts with, commas ignored; 0 if there is none or it does not fit."""
     number = f"regexp_extract(replace({text}, ',', ''), {literal(_LEADING_NUMBER)}, 1)"
-    return f"CAST(coalesce(try_cast({number} AS DECIMAL(19,4)), 0) AS DECIMAL(19,4))"
+    # Rounding a decimal like 1e-99999999 would take minutes, so what is plainly zero is not converted at all.
+    amount = f"IF(abs(try_cast({number} AS DOUBLE)) > 1e-5, try_cast({number} AS DECIMAL(19,4)), NULL)"
+    return f"coalesce({amount}, 0)"

@@ -19,9 +19,9 @@ from tillwright.schemas import CASHIER, DRAWER
 def drawer_reports(entries: DataFrame, rules: Rules = CURRENT_RULES, style: Style = CURRENT_STYLE) -> DataFrame:
     """The summary figures, ``payment`` sections and operator ``actions`` of every drawer of a per-cashier ledger.
 
-    One shuffle by drawer serves both folds. Only sums are gathered into the lists, one per person on the drawer.
+    Only sums are gathered into the lists, one per person on the drawer, however many till rows lie behind them.
     """
-    people = ledger.fold(entries.repartition(*DRAWER), CASHIER)
+    people = ledger.fold(entries, CASHIER).repartition(*DRAWER)
     drawers = ledger.fold(people, cashiers=gather_cashiers(rules, style), actions=gather_operators())
     printed = record({name: f"section.{name}" for name in ("pos", "label", "lines", "total")})
     payment = f"transform({section_list('cashiers', rules, style)}, section -> {printed})"

@@ -43,7 +43,7 @@ def payment_sections(
     payments: DataFrame, payouts: DataFrame, rules: Rules = CURRENT_RULES, style: Style = CURRENT_STYLE
 ) -> DataFrame:
     """The numbered sections of each drawer: its cashiers by name, then a summary if they shared the drawer."""
-    cashiers = ledger.fold(_entries(payments, payouts).repartition(*DRAWER), CASHIER)
+    cashiers = ledger.fold(_entries(payments, payouts), CASHIER).repartition(*DRAWER)
     drawers = ledger.fold(cashiers, cashiers=gather_cashiers(rules, style))
     sections = drawers.selectExpr(*DRAWER, f"inline({section_list('cashiers', rules, style)})")
     return sections.drop("lines")

@@ -22,6 +22,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._here)]
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._here).isFile()
+
     def modified_at(self) -> int:
         """When the file or folder last changed, in milliseconds."""
         if not self._files.exists(self._here):

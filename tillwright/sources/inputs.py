@@ -33,7 +33,7 @@ class Tills(NamedTuple):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder that may be partitioned by ``dt``.
 
     ``files_per_batch`` limits how much of a table a stream takes at once; by default it takes all that is new.
     """
@@ -45,7 +45,7 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """A table's declared columns. Raises ``SchemaError`` if any of them is missing or mistyped."""
         self._check(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return _in_declared_order(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
 
     def tills(self) -> Tills:
         return Tills(*map(self.read, Tills._fields))
@@ -53,11 +53,13 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files, oldest first."""
         self._check(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader, path = self.spark.readStream.schema(SCHEMAS[name]), self._path(name)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A stream refuses the path of a single file, but takes a pattern that matches either a file or a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        if Folder(self.spark, path).is_file():
+            # A stream refuses the path of a single file, but takes a pattern that matches only that file.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return _in_declared_order(reader.parquet(path), name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -67,6 +69,17 @@ class Inputs:
         _check_once(self.spark, name, path, Folder(self.spark, path).modified_at())
 
 
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder with one JSON file per report, as the ``file_name`` and ``body`` that ``saved_reports`` holds."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body")
+
+
+def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+    """Spark lists the columns by which a folder is partitioned last."""
+    return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
+
+
 @lru_cache(maxsize=64)
 def _check_once(spark: SparkSession, name: str, path: str, _modified_at: int) -> None:
     """Parquet reads a missing column as nulls, so look at the stored schema, once for each state of the table."""

@@ -44,8 +44,8 @@ def stream_cashier_sessions(
 ) -> DataFrame:
     """Follow each cashier's sessions at a till: sales that are at most ``pause`` apart.
 
-    A session is appended to ``cashier_sessions`` once no late sale can extend it. Returns those sessions together
-    with the ones still open.
+    A session is appended to ``cashier_sessions`` once no late sale can extend it, and is in
+    ``cashier_sessions_open`` until then. Returns both.
     """
     sales = _by_time_of_sale(inputs.stream("invoices").where("ws IS NOT NULL AND emp IS NOT NULL"), disorder)
     sessions = (
@@ -55,10 +55,9 @@ def stream_cashier_sessions(
     )
     stream = AppendedStream(sessions, output, "cashier_sessions")
     run_streams(stream)
-    if stream.last_batch() < 0:
-        return stream.read()
-    still_open = stream.pending("sessionWindowStateStoreSaveExec").select("value.*").drop("session_window")
-    return stream.read().union(still_open)
+    return stream.with_open_rows(
+        lambda: stream.pending("sessionWindowStateStoreSaveExec").select("value.*").drop("session_window")
+    )
 
 
 def _by_time_of_sale(invoices: DataFrame, disorder: timedelta) -> DataFrame:

@@ -19,7 +19,7 @@ from tillwright.sources.inputs import Inputs
 from tillwright.streaming.runner import DISORDER, AppendedStream, aggregated, interval, run_streams
 
 _SIDES = ("invoices", "payments")
-_SPAN_KEY = ("span", "store", "invoice_no")
+_SLOT_KEY = ("slot", "store", "invoice_no")
 
 
 def stream_unmatched_rows(
@@ -31,28 +31,29 @@ def stream_unmatched_rows(
 ) -> DataFrame:
     """Find the invoices and payments whose counterpart was not loaded ``within`` that time of them, either way.
 
-    A row is appended to ``unmatched_rows`` once its counterpart can no longer come. Returns those rows together
-    with the newest ones that have none so far. The rows of one invoice number are spread over ``lanes`` tasks.
+    A row is appended to ``unmatched_rows`` once its counterpart can no longer come, and is in ``unmatched_rows_open``
+    while it still could. Returns both. The rows of one invoice number are spread over up to ``lanes`` tasks.
     """
     shared = ("invoice_no", *CASHIER, "loaded_at")
     invoices = inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)
     payments = inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")
     rows = in_drawers(stack([invoices, payments]))
+    numbered, unnumbered = rows.where("invoice_no IS NOT NULL"), rows.where("invoice_no IS NULL")
 
-    spans = _in_spans(rows.where("invoice_no IS NOT NULL"), within, disorder)
-    sightings = spans.groupBy(*_SPAN_KEY).agg(*_nearest_arrivals())
-    judged = spans.where("slot = 1").drop("slot").selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+    judged = _in_slots(numbered, "0", within, disorder).selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+    witnesses = _in_slots(numbered, "explode(array(-1, 0, 1))", within, disorder)
+    sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_nearest_arrivals())
 
     def unmatched(judged: DataFrame, sightings: DataFrame) -> DataFrame:
         return _without_partner(judged, sightings, within, lanes).select(*rows.columns)
 
-    unnumbered = rows.where("invoice_no IS NULL")
+    def unmatched_so_far() -> DataFrame:
+        undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
+        return unmatched(undecided, aggregated(stream.pending("stateStoreSave"), sightings.columns))
+
     stream = AppendedStream(unmatched(judged, sightings).union(unnumbered), output, "unmatched_rows")
     run_streams(stream)
-    if stream.last_batch() < 0:
-        return stream.read()
-    undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
-    return stream.read().union(unmatched(undecided, aggregated(stream.pending("stateStoreSave"), sightings.columns)))
+    return stream.with_open_rows(unmatched_so_far)
 
 
 def unmatched_by_drawer(unmatched_rows: DataFrame) -> DataFrame:
@@ -65,28 +66,30 @@ def unmatched_by_drawer(unmatched_rows: DataFrame) -> DataFrame:
     return unmatched_rows.groupBy(*DRAWER).agg(*counts)
 
 
-def _in_spans(rows: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
-    """Each row in the three spans of three slots that hold it. It is judged in the one where its ``slot`` is 1."""
-    timed = rows.select("*", *exprs(arrived=instant("loaded_at"))).withWatermark("arrived", interval(disorder))
-    spans = timed.withColumn("span", F.window("arrived", interval(3 * within), interval(within)))
-    slot = f"(unix_seconds(arrived) - unix_seconds(span.start)) div {int(within.total_seconds())}"
-    return spans.select(*rows.columns, "span", *exprs(slot=slot))
+def _in_slots(rows: DataFrame, steps: str, within: timedelta, disorder: timedelta) -> DataFrame:
+    """Add ``slot``, the start of the slot that lies ``step`` slots after the one in which the row was loaded."""
+    seconds = int(within.total_seconds())
+    placed = rows.selectExpr("*", f"unix_seconds({instant('loaded_at')}) div {seconds} AS own_slot")
+    stepped = placed.selectExpr("*", f"{steps} AS step")
+    slotted = stepped.selectExpr(*rows.columns, "step", f"timestamp_seconds((own_slot + step) * {seconds}) AS slot")
+    # A row names slots from one after its own to one before it, and its own began up to one slot ago.
+    return slotted.withWatermark("slot", interval(3 * within + disorder))
 
 
 def _nearest_arrivals() -> list[Column]:
-    """Per side, the last arrival up to the end of the middle slot and the first one from its start."""
+    """Per side, the last arrival up to the end of the slot and the first one from its start."""
     arrivals = {}
     for side in _SIDES:
-        arrivals[f"{side}_until"] = f"max(IF(source = '{side}' AND slot <= 1, loaded_at, NULL))"
-        arrivals[f"{side}_from"] = f"min(IF(source = '{side}' AND slot >= 1, loaded_at, NULL))"
+        arrivals[f"{side}_until"] = f"max(loaded_at) FILTER (WHERE source = '{side}' AND step >= 0)"
+        arrivals[f"{side}_from"] = f"min(loaded_at) FILTER (WHERE source = '{side}' AND step <= 0)"
     return exprs(**arrivals)
 
 
 def _without_partner(judged: DataFrame, sightings: DataFrame, within: timedelta, lanes: int) -> DataFrame:
-    in_middle = [f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES]
-    one_sided = sightings.where(f"({in_middle[0]}) <> ({in_middle[1]})")
+    has_invoice, has_payment = (f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES)
+    one_sided = sightings.where(f"({has_invoice}) <> ({has_payment})")
     in_every_lane = one_sided.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    candidates = judged.join(in_every_lane, [*_SPAN_KEY, "lane"])
+    candidates = judged.join(in_every_lane, [*_SLOT_KEY, "lane"])
     reach = f"INTERVAL {interval(within)}"
     near = {side: f"{side}_until >= loaded_at - {reach} OR {side}_from <= loaded_at + {reach}" for side in _SIDES}
     return candidates.where(f"IF(source = 'invoices', {near['payments']}, {near['invoices']}) IS NOT TRUE")

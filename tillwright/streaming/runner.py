@@ -64,6 +64,12 @@ class AppendedStream(Stream):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.rows.schema).parquet(self.path)
 
+    def with_open_rows(self, open_rows: Callable[[], DataFrame]) -> DataFrame:
+        """Replace ``<name>_open`` by the rows that are not final yet; returns them together with the final ones."""
+        table = Table(self.spark, f"{self.path}_open", by_date=False)
+        table.replace(open_rows().toDF(*self.rows.columns) if self.last_batch() >= 0 else self.read())
+        return self.read().union(table.read())
+
     def pending(self, operator: str, **options: str) -> DataFrame:
         """The ``key`` and ``value`` of what the named stateful operator still holds."""
         operators = self.spark.read.format("state-metadata").load(self.checkpoint)
@@ -96,7 +102,7 @@ class UpsertedStream(Stream):
 
     def publish(self) -> None:
         published, last = self.table.bookmark(), self.last_batch()
-        if published == last:
+        if published is not None and published >= last:
             return
         if last < 0:
             changed = self.spark.createDataFrame([], self.rows.schema)
