@@ -30,7 +30,7 @@ SETTINGS = [
 ]
 MARKUP, SEVERAL_LINES = "Fruit & \"Veg\" <'1'> &amp;", "a\tb\r\n Net Sales 9\n"
 TEXTS = ["", " ", " ON ", "ON", "null", "007", MARKUP, SEVERAL_LINES, "市場 🥬 ${x}\\", None]
-NUMBERS = [None, *range(8)]
+NUMBERS = [None, -1, 0, 1, 3, 4095, 4096, 4098, 2**40]
 TICK = timedelta(microseconds=1)
 SALE_TIMES = [timedelta(hours=hours) for hours in (8, 8, 8.5, 9, 9.25, 12, 23.75, 24.25, 48, -1)]
 ARRIVALS = [timedelta(hours=hours) for hours in (7, 8, 10, 11, 12, 13.5, 30, 56, 200)]

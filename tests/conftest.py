@@ -13,7 +13,7 @@ def spark():
     session = build_session(
         **{
             "spark.master": "local[8]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -2,6 +2,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from tests.awkward_chain import TEXTS
 from tests.support import frame, rows_of, sql_rows, tuples_of, write_tables
 from tests.worked_drawer import RUN_TIME, TABLES
 from tillwright.functions.text import justify
@@ -136,6 +137,23 @@ def test_xml_receipts_parse_to_the_lines_of_the_layout(spark, awkward_chain):
     assert rendered == {drawer(report): list(expected_lines(report)) for report in reports}
 
 
+def test_key_lines_are_read_back_whatever_the_title_holds(spark, tmp_path):
+    titles = {str(store): title for store, title in enumerate(TEXTS)}
+    settings = [
+        {"seq": int(store), "store": store, "field_id": "COMP_TITLE", "field_value": title}
+        for store, title in titles.items()
+    ]
+    payments = [{"store": store, "pay_amt": "5"} for store in titles]
+    documents = formatted(spark, tmp_path, store_params=settings, payments=payments).where("store <> 'NORTH'")
+
+    from_xml = receipts.with_xml_key_lines(receipts.xml_receipts(documents))
+    expected = [(store, title or "", " Net Sales" + "5.00".rjust(24)) for store, title in titles.items()]
+    assert tuples_of(from_xml, "store", "title", "net_sales_line") == expected
+    from_text = receipts.with_text_key_lines(receipts.text_receipts(documents))
+    expected = [("<normal>WS# 1" + " " * 17, " Net Sales" + "5.00".rjust(20))] * len(titles)
+    assert tuples_of(from_text, "ws_line", "net_sales_line") == expected
+
+
 def test_characters_that_xml_cannot_hold_do_not_break_a_receipt(spark, tmp_path):
     # A deliberately corrupted title, made up for the test.
     settings = [{"seq": 1, "field_id": "COMP_TITLE", "field_value": "a\x00b\x1bc\uffff"}]

@@ -6,8 +6,8 @@ import pytest
 
 from tests.support import assert_matches_statement, at, frame, tuples_of
 from tillwright.analytics import behaviour, cashiers, components, handovers
+from tillwright.functions.frames import join_lookup
 from tillwright.operators import ordering
-from tillwright.operators.joins import join_lookup
 from tillwright.operators.selection import select_drawers
 from tillwright.plans.catalog import PLANS
 from tillwright.schemas import DRAWER

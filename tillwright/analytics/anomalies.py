@@ -5,9 +5,9 @@ A model is a few sums per store, joined back to the drawers, so no store's drawe
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import join_lookup, union_all
 from tillwright.functions.money import fraction, total
-from tillwright.functions.sql import array, exprs, literal, record, stack
-from tillwright.operators.joins import join_lookup
+from tillwright.functions.sql import array, exprs, literal, record
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import ACTION_CODES, DRAWER
 from tillwright.session import checkpointed
@@ -26,7 +26,7 @@ FEATURES = {
 
 def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Fit each store's cash per transaction by least squares, and flag drawers over two spreads below the fit."""
-    events = stack(
+    events = union_all(
         [invoices.selectExpr(*DRAWER, "true AS is_sale"), payments.where("method = 'Cash'").select(*DRAWER, "pay_amt")]
     )
     takings = in_drawers(events).groupBy(*DRAWER).agg(*exprs(num_txn="count_if(is_sale)", cash_amount=total("pay_amt")))

@@ -4,9 +4,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillwright.functions.dates import month_of
+from tillwright.functions.dates import IS_LATE, month_of
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import money, total
-from tillwright.functions.sql import array, exprs, literal, stack
+from tillwright.functions.sql import array, exprs, first_that_applies, literal
 from tillwright.operators import ledger
 from tillwright.operators.ordering import with_position
 from tillwright.operators.selection import in_drawers
@@ -20,10 +21,9 @@ def reconcile_till_totals(
     payments: DataFrame, invoices: DataFrame, sales_totals: DataFrame, tolerance: Decimal = Decimal("0.01")
 ) -> DataFrame:
     """How far each till's closing counters lie above the takings and taxes of its rows, and whether they match."""
-    derived = ledger.fold(stack([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)]))
-    both = derived.selectExpr("*", "true AS has_rows").join(
-        closing_totals(sales_totals).selectExpr("*", "true AS has_totals"), list(DRAWER), "full"
-    )
+    entries = union_all([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)])
+    derived = ledger.fold(entries).selectExpr("*", "true AS has_rows")
+    both = derived.join(closing_totals(sales_totals).selectExpr("*", "true AS has_totals"), list(DRAWER), "full")
     compared = {
         "total_diff": ("ext_total_sales", "gross"),
         "tax1_diff": ("ext_tax1", "tax1"),
@@ -34,11 +34,8 @@ def reconcile_till_totals(
         for name, (counter, rows) in compared.items()
     }
     close = " AND ".join(f"abs({difference}) <= {tolerance:f}" for difference in differences.values())
-    status = f"""
-        CASE WHEN has_totals IS NULL THEN 'no_totals'
-             WHEN has_rows IS NULL THEN 'no_rows'
-             WHEN {close} THEN 'match'
-             ELSE 'differs' END"""
+    statuses = {"no_totals": "has_totals IS NULL", "no_rows": "has_rows IS NULL", "match": close}
+    status = first_that_applies(statuses, otherwise="differs")
     return both.select(*DRAWER, *exprs(status=status, **differences))
 
 
@@ -49,7 +46,7 @@ def drawer_exceptions(tills: Tills) -> DataFrame:
         first_time="min(invoice_time)",
         off_clock="CAST(min(invoice_time) AS DATE) < dt OR CAST(max(invoice_time) AS DATE) > dt + 1",
     )
-    entries = stack(
+    entries = union_all(
         [
             ledger.payment_entries(tills.payments),
             ledger.payout_entries(tills.payouts),
@@ -87,9 +84,31 @@ def missing_store_days(payments: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(tills: Tills, percent: int = 99) -> DataFrame:
+    """Per table and store, how long a run must wait for its rows, in whole hours after the business day ends.
+
+    ``hours_for_most`` catches ``percent`` of the rows, ``hours_for_all`` every one. ``late_rows`` missed the morning
+    run. The percentile is exact, because it is read from a histogram of the hours.
+    """
+    delay = exprs(hours="greatest(24L * datediff(date(loaded_at), dt + 1) + hour(loaded_at) + 1, 0)", is_late=IS_LATE)
+    arrivals = union_all(
+        rows.select("store", *exprs(source=literal(name)), *delay) for name, rows in tills.by_name().items()
+    )
+    feed = "PARTITION BY source, store"
+    enough = f"100 * sum(count) OVER ({feed} ORDER BY hours) >= {percent} * sum(count) OVER ({feed})"
+    histogram = arrivals.groupBy("source", "store", "hours", "is_late").count().select("*", *exprs(enough=enough))
+    waits = exprs(
+        row_count="sum(count)",
+        late_rows="sum(IF(is_late, count, 0))",
+        hours_for_most="min(hours) FILTER (WHERE enough)",
+        hours_for_all="max(hours)",
+    )
+    return histogram.groupBy("source", "store").agg(*waits)
+
+
 def repeated_row_impact(tills: Tills) -> DataFrame:
     """Per table and store-day, the rows that copy another in all but ``loaded_at``, and what they add up to."""
-    copies = stack(
+    copies = union_all(
         rows.groupBy(*rows.drop("loaded_at").columns)
         .agg(*exprs(copies="count(*)"))
         .select(*STORE_DAY, "copies", *exprs(source=literal(name), amount=AMOUNT_COLUMNS[name]))
@@ -106,12 +125,13 @@ def repeated_row_impact(tills: Tills) -> DataFrame:
 def payout_voucher_check(payouts: DataFrame) -> DataFrame:
     """The payout vouchers that state no total, several totals, or one that their lines do not add up to."""
     line_sum = total("line_amt")
-    problem = f"""
-        CASE WHEN max(pay_total) IS NULL THEN 'no_total'
-             WHEN min(pay_total) <> max(pay_total) THEN 'totals_disagree'
-             WHEN {line_sum} <> max(pay_total) THEN 'sum_differs' END"""
+    problems = {
+        "no_total": "max(pay_total) IS NULL",
+        "totals_disagree": "min(pay_total) <> max(pay_total)",
+        "sum_differs": f"{line_sum} <> max(pay_total)",
+    }
     findings = exprs(
-        problem=problem,
+        problem=first_that_applies(problems),
         line_count="count(*)",
         line_sum=line_sum,
         stated_total="max(pay_total)",
@@ -126,7 +146,7 @@ def cash_rounding_audit(payments: DataFrame) -> DataFrame:
     forgiven = "coalesce(payment_discount, 0)"
     is_cash = "method <=> 'Cash'"
     misrounded = f"abs({forgiven}) > 0.025 OR (pay_amt - {forgiven}) % 0.05 <> 0"
-    judged = in_drawers(payments).select(
+    checked = in_drawers(payments).select(
         "store",
         "payment_discount",
         *exprs(
@@ -143,7 +163,7 @@ def cash_rounding_audit(payments: DataFrame) -> DataFrame:
         rounded_other_rows="count_if(rounded_other)",
         suspect_discount=total("payment_discount", where="bad_cash OR rounded_other"),
     )
-    return judged.groupBy("store", "month").agg(*findings)
+    return checked.groupBy("store", "month").agg(*findings)
 
 
 def audit_sample(payments: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:

@@ -5,7 +5,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame, Row
 
-from tillwright.functions.sql import array, exprs, stack
+from tillwright.functions.frames import union_all
+from tillwright.functions.sql import array, exprs
 from tillwright.schemas import ACTION_CODES
 from tillwright.session import checkpointed
 
@@ -67,7 +68,7 @@ def cashier_segments(
 
 
 def _action_counts(invoices: DataFrame, action_log: DataFrame, by: Sequence[str]) -> DataFrame:
-    events = stack([invoices.selectExpr(*by, "true AS is_sale"), action_log.select(*by, "action_code")])
+    events = union_all([invoices.selectExpr(*by, "true AS is_sale"), action_log.select(*by, "action_code")])
     actions = {f"{action}_count": f"count_if(action_code = '{code}')" for action, code in ACTION_CODES.items()}
     return events.where("emp IS NOT NULL").groupBy(*by).agg(*exprs(num_txn="count_if(is_sale)", **actions))
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillwright.analytics.components import connected_components
 from tillwright.functions.dates import month_of, week_of
+from tillwright.functions.frames import join_lookup, union_all
 from tillwright.functions.money import fraction, total
-from tillwright.functions.sql import exprs, stack
+from tillwright.functions.sql import exprs
 from tillwright.operators.actions import IS_REVERSAL
-from tillwright.operators.joins import join_lookup
 from tillwright.operators.ordering import with_rank
 from tillwright.schemas import CASHIER
 from tillwright.session import checkpointed
@@ -18,7 +18,7 @@ _IDENTIFIED = "ws IS NOT NULL AND emp IS NOT NULL"
 
 def cashier_scorecard(tills: Tills) -> DataFrame:
     """Each cashier's monthly takings, payouts and reversals, ranked in the store by reversals per transaction."""
-    activity = stack(
+    activity = union_all(
         [
             tills.payments.select(*CASHIER, "pay_amt"),
             tills.payouts.select(*CASHIER, "line_amt"),
@@ -55,7 +55,7 @@ def cashier_scorecard(tills: Tills) -> DataFrame:
 
 def shared_drawer_crews(payments: DataFrame, payouts: DataFrame) -> DataFrame:
     """Per store and week, the crews of cashiers who handled the same drawers' cash, directly or through others."""
-    cash_rows = stack([payments.where("method = 'Cash'").select(*CASHIER), payouts.select(*CASHIER)])
+    cash_rows = union_all([payments.where("method = 'Cash'").select(*CASHIER), payouts.select(*CASHIER)])
     # Linking everyone on a drawer to its first cashier connects them all without listing every pair.
     handlers = checkpointed(
         cash_rows.where(_IDENTIFIED)

@@ -5,8 +5,8 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import join_lookup
 from tillwright.functions.sql import exprs, record
-from tillwright.operators.joins import join_lookup
 from tillwright.session import checkpointed
 
 

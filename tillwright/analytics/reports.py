@@ -4,11 +4,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import join_lookup, union_all
 from tillwright.functions.money import money, parse_money, total
-from tillwright.functions.sql import exprs, one_of, record, stack
+from tillwright.functions.sql import exprs, one_of, record
 from tillwright.functions.variants import list_at, text_at, with_json_object
 from tillwright.operators import ledger
-from tillwright.operators.joins import join_lookup
 from tillwright.operators.requests import OUTPUT_KIND, with_business_date
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import DRAWER, STORE_DAY
@@ -20,7 +20,7 @@ def stale_reports(tills: Tills, requests: DataFrame) -> DataFrame:
     completed = _covering(requests).where("status = 'completed' AND run_at IS NOT NULL")
     runs = completed.groupBy(*DRAWER).agg(*exprs(run_at="max(run_at)"))
     days = runs.groupBy(*STORE_DAY).agg(*exprs(day_run="max(IF(ws IS NULL, run_at, NULL))", first_run="min(run_at)"))
-    arrivals = stack(
+    arrivals = union_all(
         [
             tills.payments.selectExpr(*DRAWER, "loaded_at", "pay_amt", "IF(method = 'Cash', pay_amt, NULL) AS cash"),
             tills.payouts.selectExpr(*DRAWER, "loaded_at", "-line_amt AS cash"),

@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tillwright.functions.dates import month_of, week_of
+from tillwright.functions.frames import join_lookup, union_all
 from tillwright.functions.money import average, fraction, money, total
-from tillwright.functions.sql import exprs, one_of, record, stack
+from tillwright.functions.sql import exprs, one_of, record
 from tillwright.operators import ledger
 from tillwright.operators.ordering import with_rank
 from tillwright.operators.selection import in_drawers
@@ -87,7 +88,7 @@ def tender_mix(payments: DataFrame) -> DataFrame:
         "week_start", "tender", *exprs(chain_share=fraction("amount", "sum(amount) OVER (PARTITION BY week_start)"))
     )
     shares = stores.select("*", *exprs(share=fraction("amount", "sum(amount) OVER (PARTITION BY store, week_start)")))
-    return shares.join(chain_shares, ["week_start", "tender"]).select(*shares.columns, "chain_share")
+    return join_lookup(shares, chain_shares, ["week_start", "tender"]).select(*shares.columns, "chain_share")
 
 
 def bank_deposit_schedule(payments: DataFrame, payouts: DataFrame, limit: Decimal = Decimal(1000)) -> DataFrame:
@@ -95,7 +96,7 @@ def bank_deposit_schedule(payments: DataFrame, payouts: DataFrame, limit: Decima
 
     Each day depends on whether the one before made a deposit, so a store's daily sums are folded in date order.
     """
-    movements = stack(
+    movements = union_all(
         [
             in_drawers(payments).selectExpr(*STORE_DAY, "IF(method = 'Cash', pay_amt, NULL) AS cash"),
             in_drawers(payouts).selectExpr(*STORE_DAY, "-line_amt AS cash"),

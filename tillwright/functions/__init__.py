@@ -1,5 +1,5 @@
-"""Building blocks for column logic.
+"""Building blocks that know nothing about reports.
 
-Each function takes Spark SQL expressions as text and returns one. A receipt is made of thousands of small
+Column functions take Spark SQL expressions as text and return one. A receipt is made of thousands of small
 expressions; handing them to Spark as text costs one call to the JVM instead of several per expression.
 """

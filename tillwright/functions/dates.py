@@ -43,6 +43,11 @@ def hour_of(time: str) -> str:
     return f"(CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
 
 
+def minute_of(time: str) -> str:
+    """The first instant of the time's clock minute."""
+    return f"({hour_of(time)} + make_dt_interval(0, 0, minute({time})))"
+
+
 def time_of_day(time: str) -> str:
     """``HH:mm:ss``, fractions dropped."""
     return f"left(substring_index(CAST({time} AS STRING), ' ', -1), 8)"

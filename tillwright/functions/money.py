@@ -19,7 +19,7 @@ def total(amount: str, where: str | None = None) -> str:
 def average(amount: str, count: str) -> str:
     """``amount / count`` to the cent, halves away from zero; null if the count is 0.
 
-    The quotient is cut at a tenth of a cent first, so the division itself never rounds towards a half.
+    The quotient is cut at a tenth of a cent first, so the division itself cannot turn it into a half.
     """
     divisible = f"(({amount}) - ({amount}) % ({count} * 0.001))"
     return f"IF({count} > 0, CAST({divisible} / {count} AS DECIMAL(29,2)), NULL)"

@@ -2,9 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -30,6 +29,12 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def first_that_applies(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The name of the first condition that holds, as text; ``otherwise`` or null if none does."""
+    cases = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in conditions.items())
+    return f"CASE {cases} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"
+
+
 def sum_of(value: str, where: str | None = None) -> str:
     """The sum over a group, or over its rows that meet ``where``; null if there is nothing to add."""
     return f"sum({value})" if where is None else f"sum({value}) FILTER (WHERE {where})"
@@ -44,8 +49,3 @@ def record(fields: Mapping[str, str] | None = None, /, **more: str) -> str:
 def array(items: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(items)})"
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

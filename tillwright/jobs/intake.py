@@ -16,9 +16,9 @@ def validate_till_rows(inputs: Inputs, output: str) -> DataFrame:
     """Split each till table into ``clean/<table>`` and ``quarantine/<table>``; returns what they hold per verdict."""
     parts = {}
     for name, rows in inputs.tills().by_name().items():
-        judged = with_verdict(rows, name)
-        parts[f"clean/{name}"] = judged.where("verdict = 'ok'").drop("verdict")
-        parts[f"quarantine/{name}"] = judged.where("verdict <> 'ok'")
+        checked = with_verdict(rows, name)
+        parts[f"clean/{name}"] = checked.where("verdict = 'ok'").drop("verdict")
+        parts[f"quarantine/{name}"] = checked.where("verdict <> 'ok'")
     written = _replace_all(inputs, output, parts)
 
     def read_back(name: str) -> DataFrame:

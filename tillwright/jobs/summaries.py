@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import money
-from tillwright.functions.sql import exprs, literal, stack
+from tillwright.functions.sql import exprs, literal
 from tillwright.jobs.extraction import StagingArea
 from tillwright.operators import ledger
 from tillwright.operators.conventions import CURRENT_RULES, Rules
@@ -65,7 +66,7 @@ def refresh_drawer_summary(inputs: Inputs, output: str, until: datetime | None =
         entries = entries.select("*", *exprs(stored_net_sales=money("NULL")))
     else:
         entries = checkpointed(entries)
-        entries = stack([entries, _as_entries(matching(table.read(), entries.select(*DRAWER)))])
+        entries = union_all([entries, _as_entries(matching(table.read(), entries.select(*DRAWER)))])
     history = {
         "first_time": "opening.time",
         "change": "IF(previous_net_sales IS NULL, 'inserted', 'updated')",
@@ -88,7 +89,7 @@ def changes_after(current_summary: DataFrame, time: datetime) -> DataFrame:
 
 
 def _just_after_newest(tills: Tills) -> datetime | None:
-    arrivals = stack(table.select("loaded_at") for table in tills)
+    arrivals = union_all(table.select("loaded_at") for table in tills)
     return arrivals.selectExpr("max(loaded_at) + INTERVAL 1 MICROSECOND").first()[0]
 
 

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import join_lookup
 from tillwright.functions.sql import exprs, literal, record
 from tillwright.operators import ledger
 from tillwright.operators.actions import gather_operators
 from tillwright.operators.conventions import CURRENT_RULES, CURRENT_STYLE, Rules, Style
 from tillwright.operators.headers import HEADER_FIELDS
-from tillwright.operators.joins import join_lookup
 from tillwright.operators.requests import with_business_date
 from tillwright.operators.summary import figures
 from tillwright.operators.tenders import gather_cashiers, section_list

@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import money
-from tillwright.functions.sql import exprs, record, stack, sum_of
+from tillwright.functions.sql import exprs, record, sum_of
 from tillwright.operators.selection import in_drawers
 from tillwright.operators.staging import Staged
 from tillwright.schemas import ACTION_CODES, CASHIER, DRAWER
@@ -40,7 +41,7 @@ _PAYOUTS = {name: _Measure(f"coalesce({name}, 0)") for name in ("line_amt", "pay
 
 def till_ledger(tills: Tills, by: Sequence[str] = CASHIER) -> DataFrame:
     """The entries of all four till tables, per cashier or, if only drawer figures are needed, per drawer."""
-    return stack(
+    return union_all(
         [
             payment_entries(tills.payments, by),
             payout_entries(tills.payouts, by),
@@ -52,7 +53,7 @@ def till_ledger(tills: Tills, by: Sequence[str] = CASHIER) -> DataFrame:
 
 def staged_ledger(staged: Staged) -> DataFrame:
     """Entries from the staging tables. They fold to the same figures as those of the till rows."""
-    return stack(
+    return union_all(
         [
             _one_entry_per_row(staged.payments_by_method, _TAKINGS),
             staged.gross_sales.select(*DRAWER, "payment_discount"),

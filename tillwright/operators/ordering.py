@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.frames import join_lookup
 from tillwright.functions.sql import exprs
-from tillwright.operators.joins import join_lookup
 from tillwright.session import checkpointed
 
 
@@ -31,6 +31,7 @@ def with_running_total(
     slice_key = [*within, "slice"]
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     slices = sliced.groupBy(*slice_key).agg(*exprs(_total=f"sum({value})"))
+    # These windows see one row per slice, so never more rows than there are shuffle partitions.
     shifts = slices.selectExpr(
         *slice_key,
         f"sum(_total) OVER ({group} ORDER BY slice) - _total AS _before",

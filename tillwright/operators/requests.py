@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import business_date
-from tillwright.functions.sql import exprs, literal
-from tillwright.operators.joins import join_lookup
+from tillwright.functions.frames import join_lookup
+from tillwright.functions.sql import exprs, first_that_applies, literal
 from tillwright.operators.ordering import with_position
+from tillwright.operators.receipts import with_layout
 from tillwright.schemas import DRAWER
 
 SERVICE_ORDER = ("submitted_at", "request_id")
 
 # A request without a workstation wants a receipt for each drawer of its store-day, whatever its type says.
-OUTPUT_KIND = """
-    CASE WHEN ws IS NULL OR report_type = 'Receipt' THEN 'receipt'
-         WHEN report_type = 'Report' THEN 'report' END"""
+OUTPUT_KIND = first_that_applies(
+    {"receipt": "ws IS NULL OR report_type = 'Receipt'", "report": "report_type = 'Report'"}
+)
 
 # A worker logs each step on a line of its own, as '{step} at yyyy-MM-dd HH:mm:ss +HHMM'.
 LOGGED_STEPS = ("start", "reading start", "finished")
@@ -35,7 +36,7 @@ def waiting(requests: DataFrame) -> DataFrame:
 
 
 def oldest_requests(requests: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` waiting requests that are next in line, with their ``position``."""
+    """The ``count`` waiting requests that are next in line. Each task passes on only its own oldest ``count``."""
     first = waiting(requests).orderBy(*SERVICE_ORDER).limit(count)
     position = f"row_number() OVER (ORDER BY {', '.join(SERVICE_ORDER)}) AS position"
     return first.selectExpr(position, "request_id", "store", "dt_text", "ws", "report_type", "submitted_at")
@@ -98,12 +99,15 @@ def pair_with_drawers(requests: DataFrame, drawers: DataFrame) -> DataFrame:
     return asks.where("kind IS NOT NULL").join(offers, same_drawer).select("request_id", "kind", *drawers.columns)
 
 
-def with_outcome(requests: DataFrame, drawers: DataFrame, printable: str = "true") -> DataFrame:
-    """Add ``outcome`` to single-drawer requests that have their ``dt``: why each can or cannot be served."""
+def with_outcome(requests: DataFrame, drawers: DataFrame, store_layouts: DataFrame | None = None) -> DataFrame:
+    """Add ``outcome`` to single-drawer requests that have their ``dt``: why each can or cannot be served.
+
+    Give ``store_layouts`` if the output can be made only for stores that have a layout.
+    """
     known = drawers.select(*DRAWER).distinct().selectExpr("*", "true AS has_data")
-    outcome = f"""
-        CASE WHEN store IS NULL OR dt IS NULL THEN 'bad_request'
-             WHEN has_data IS NULL THEN 'no_data'
-             WHEN NOT ({printable}) THEN 'no_layout'
-             ELSE 'written' END"""
-    return join_lookup(requests, known, DRAWER, "left").select(*requests.columns, *exprs(outcome=outcome))
+    looked_up = join_lookup(requests, known, DRAWER, "left")
+    obstacles = {"bad_request": "store IS NULL OR dt IS NULL", "no_data": "has_data IS NULL"}
+    if store_layouts is not None:
+        looked_up = with_layout(looked_up, store_layouts, "left")
+        obstacles["no_layout"] = "layout IS NULL"
+    return looked_up.select(*requests.columns, *exprs(outcome=first_that_applies(obstacles, otherwise="written")))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import date_argument
-from tillwright.functions.sql import exprs, stack
+from tillwright.functions.frames import union_all
+from tillwright.functions.sql import exprs
 from tillwright.schemas import DRAWER
 from tillwright.sources.inputs import Tills
 
@@ -54,7 +55,7 @@ def list_drawers(tills: Tills) -> DataFrame:
         "invoice_rows": tills.invoices,
         "action_rows": tills.action_log,
     }
-    rows = stack(in_drawers(table).selectExpr(*DRAWER, f"true AS {name}") for name, table in tables.items())
+    rows = union_all(in_drawers(table).selectExpr(*DRAWER, f"true AS {name}") for name, table in tables.items())
     return rows.groupBy(*DRAWER).agg(*exprs(**{name: f"count({name})" for name in tables}))
 
 

@@ -31,9 +31,14 @@ _OUTLINE_SCHEMA = """
     NetSales STRING, Payment ARRAY<STRUCT<Emp: STRING>>, Actions ARRAY<STRUCT<Emp: STRING>>"""
 
 
-def json_documents(documents: DataFrame, name: str = SNAPSHOT_FILE) -> DataFrame:
-    """Each formatted document as one JSON object, with the ``file_name`` to store it under."""
-    return documents.select(*DRAWER, *exprs(layout="'json'", file_name=name, body=json_body(documents)))
+def snapshot_files(documents: DataFrame) -> DataFrame:
+    """Each formatted document as one JSON object, with the ``file_name`` under which the archive keeps it."""
+    return documents.select(*DRAWER, *exprs(layout="'json'", file_name=SNAPSHOT_FILE, body=json_body(documents)))
+
+
+def report_files(documents: DataFrame) -> DataFrame:
+    """The same JSON, with the ``file_name`` under which the office's PDF maker looks for it."""
+    return documents.select(*DRAWER, *exprs(layout="'json'", file_name=REPORT_FILE, body=json_body(documents)))
 
 
 def json_body(documents: DataFrame) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwright.functions.dates import time_of_day
 from tillwright.functions.money import money
-from tillwright.functions.sql import exprs, one_of
+from tillwright.functions.sql import exprs, first_that_applies, one_of
 from tillwright.operators.conventions import PRINTED_SETTINGS
 from tillwright.operators.headers import named_settings
 from tillwright.operators.selection import in_drawers
@@ -96,8 +96,8 @@ def first_cashier(invoices: DataFrame, keep_ties: bool = True) -> DataFrame:
 
 def decode_actions(action_log: DataFrame) -> DataFrame:
     """Add ``action``: Delete, Refund, Void or Discount, and null for any other code."""
-    cases = " ".join(f"WHEN '{code}' THEN '{action.title()}'" for action, code in ACTION_CODES.items())
-    return action_log.selectExpr("*", f"CASE action_code {cases} END AS action")
+    actions = {action.title(): f"action_code = '{code}'" for action, code in ACTION_CODES.items()}
+    return action_log.select("*", *exprs(action=first_that_applies(actions)))
 
 
 def action_stats(action_log: DataFrame) -> DataFrame:

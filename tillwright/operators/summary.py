@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwright.functions.dates import time_of_day
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import average, money
-from tillwright.functions.sql import exprs, stack
+from tillwright.functions.sql import exprs
 from tillwright.operators import ledger
 from tillwright.operators.conventions import CURRENT_RULES, Rules
 from tillwright.operators.selection import in_drawers
@@ -96,19 +97,19 @@ def tender_totals(payments: DataFrame, rules: Rules = CURRENT_RULES) -> DataFram
 
 def net_sales(payments: DataFrame, invoices: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Each drawer's retail sales, adjusted for cash rounding and less both taxes."""
-    entries = stack([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)])
+    entries = union_all([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)])
     return summarize(entries, rules, ["retail_sales", "five_cent_round", "tax1", "tax2", "net_sales"])
 
 
 def average_ticket(payments: DataFrame, invoices: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Each drawer's retail sales per invoice; null without invoices."""
-    entries = stack([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)])
+    entries = union_all([ledger.payment_entries(payments, DRAWER), ledger.invoice_entries(invoices, DRAWER)])
     return summarize(entries, rules, ["retail_sales", "num_txn", "avg_txn_amt"])
 
 
 def drawer_balance(payments: DataFrame, payouts: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     """What each drawer should hold at closing: cash less payouts, and that plus the card slips."""
-    entries = stack([ledger.payment_entries(payments, DRAWER), ledger.payout_entries(payouts, DRAWER)])
+    entries = union_all([ledger.payment_entries(payments, DRAWER), ledger.payout_entries(payouts, DRAWER)])
     return summarize(entries, rules, ["payout", "cash_in_drawer", "total_in_drawer"])
 
 

@@ -5,8 +5,9 @@ A drawer's subtotal is marked by ``is_all``, so it never merges with a cashier w
 
 from pyspark.sql import Column, DataFrame
 
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import money, total
-from tillwright.functions.sql import array, exprs, literal, record, stack
+from tillwright.functions.sql import array, exprs, literal, record
 from tillwright.operators import ledger
 from tillwright.operators.conventions import CURRENT_RULES, CURRENT_STYLE, Rules, Style
 from tillwright.schemas import CASHIER, DRAWER
@@ -104,7 +105,7 @@ def _lines(rules: Rules, style: Style) -> str:
 
 
 def _entries(payments: DataFrame, payouts: DataFrame) -> DataFrame:
-    return stack([ledger.payment_entries(payments), ledger.payout_entries(payouts)])
+    return union_all([ledger.payment_entries(payments), ledger.payout_entries(payouts)])
 
 
 def _cashiers_and_drawers(payments: DataFrame, payouts: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import total
-from tillwright.functions.sql import exprs, literal, one_of, stack
+from tillwright.functions.sql import exprs, first_that_applies, literal, one_of
 from tillwright.schemas import ACTION_CODES, AMOUNT_COLUMNS
 
 # The faults of each table, in the order in which they are looked for. Empty text is not a gap.
@@ -23,14 +24,13 @@ _FAULTS = {
 
 def with_verdict(rows: DataFrame, table: str) -> DataFrame:
     """Add ``verdict`` to the rows of the named till table: the first fault that a row has, or ``ok``."""
-    cases = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in (_SHARED_FAULTS | _FAULTS[table]).items())
-    return rows.selectExpr("*", f"CASE {cases} ELSE 'ok' END AS verdict")
+    return rows.select("*", *exprs(verdict=first_that_applies(_SHARED_FAULTS | _FAULTS[table], otherwise="ok")))
 
 
-def verdict_counts(judged: Mapping[str, DataFrame]) -> DataFrame:
-    """The number and amount of rows per table, store and verdict, from the judged rows of each named table."""
-    rows = stack(
+def verdict_counts(checked: Mapping[str, DataFrame]) -> DataFrame:
+    """The number and amount of rows per table, store and verdict, from the checked rows of each named table."""
+    rows = union_all(
         table.select("store", "verdict", *exprs(source=literal(name), amount=AMOUNT_COLUMNS[name]))
-        for name, table in judged.items()
+        for name, table in checked.items()
     )
     return rows.groupBy("source", "store", "verdict").agg(*exprs(row_count="count(*)", amount=total("amount")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.analytics import anomalies, audits, reports
+from tillwright.analytics import anomalies, audits, invoices, reports
 from tillwright.operators.summary import drawer_summary
 from tillwright.sources.inputs import Inputs
 
@@ -35,6 +35,21 @@ def missing_store_days(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missing_store_days(Inputs(spark, folder).read("payments"))
 
 
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the business day each store's rows arrive, to choose when its reports can be run."""
+    return audits.arrival_delays(Inputs(spark, folder).tills())
+
+
+def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of invoice numbers that a store skipped, and whose sales no report shows."""
+    return invoices.invoice_number_gaps(Inputs(spark, folder).read("invoices"))
+
+
+def shared_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """The cashiers whose login rang sales on two tills at once, so that their sections mix two people's cash."""
+    return invoices.shared_logins(Inputs(spark, folder).read("invoices"))
+
+
 def repeated_row_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much rows that look sent twice add to each store-day's figures."""
     return audits.repeated_row_impact(Inputs(spark, folder).tills())

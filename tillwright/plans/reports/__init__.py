@@ -60,7 +60,7 @@ def action_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The whole report of every drawer as one nested row."""
+    """The whole report of every drawer as one nested row; ``jobs.reports.write_report_documents`` stores it."""
     return ReportRun(Inputs(spark, folder), run_time).documents()
 
 

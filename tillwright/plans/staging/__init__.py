@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.functions.dates import IS_LATE
-from tillwright.functions.sql import literal, stack
+from tillwright.functions.frames import union_all
+from tillwright.functions.sql import literal
 from tillwright.jobs import extraction, intake
 from tillwright.operators import requests, selection, staging
 from tillwright.schemas import CASHIER, STORE_DAY
@@ -50,7 +51,7 @@ def replace_stage(spark: SparkSession, folder: str) -> DataFrame:
         extraction.replace_stage(table, staging.payments_by_method(payments), requested, scope)
         return table.read().selectExpr(f"{literal(scope)} AS scope", "*")
 
-    return stack(run_together(spark, partial(reloaded, "partition"), partial(reloaded, "table")))
+    return union_all(run_together(spark, partial(reloaded, "partition"), partial(reloaded, "table")))
 
 
 def append_stage(spark: SparkSession, folder: str) -> DataFrame:

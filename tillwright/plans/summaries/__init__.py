@@ -15,7 +15,10 @@ FIRST_REFRESH = datetime(2024, 2, 26, 6)
 
 
 def drawer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, taxes, tenders, payouts and operator actions for every store, business date and workstation."""
+    """Sales, taxes, tenders, payouts and operator actions for every store, business date and workstation.
+
+    ``jobs.summaries.write_drawer_summary`` stores it, for a selection, under other rules or from the staging tables.
+    """
     return summary.drawer_summary(Inputs(spark, folder).tills())
 
 

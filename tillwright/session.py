@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources.files import Folder
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The state of a large chain's streams does not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
-def build_session(**more: str) -> SparkSession:
-    """A session for the jobs. The master and the cluster's sizing come from ``spark-submit`` or ``more`` settings."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-    }
-    return SparkSession.builder.appName("tillwright").config(map=defaults | more).getOrCreate()
+
+def build_session(**config: str) -> SparkSession:
+    """A session for the jobs. The master and the cluster's sizing come from ``spark-submit`` or ``config``."""
+    spark = SparkSession.builder.appName("tillwright").config(map={"spark.ui.enabled": "false"} | config).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

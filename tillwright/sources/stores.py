@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwright.functions.sql import stack
+from tillwright.functions.frames import union_all
 from tillwright.schemas import TEXT, SchemaError, require_columns
 from tillwright.sources.database import Database, read_table
 from tillwright.sources.files import Folder
@@ -65,7 +65,7 @@ def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database],
             tables.append(read_table(spark, database, table, store=store))
         except Exception as error:
             raise StoreSourceError(f"store {store}: its {table} table cannot be read") from error
-    return stack(tables)
+    return union_all(tables)
 
 
 def _store_files(spark: SparkSession, root: str) -> DataFrame:

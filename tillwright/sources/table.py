@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.sql import stack
+from tillwright.functions.frames import union_all
 from tillwright.schemas import SchemaError, require_columns
 from tillwright.sources.files import Folder
 
@@ -23,6 +23,11 @@ class _Load(NamedTuple):
     schema: dict
     bookmark: int | str | None
 
+    @property
+    def replaced_keys(self) -> str | None:
+        """The part of the load that lists the keys whose earlier rows give way, if any do."""
+        return {"merge": "rows", "reload": "keys"}.get(self.kind)
+
 
 class Table:
     """Parquet files in numbered load folders, partitioned by the business date ``dt`` unless not ``by_date``.
@@ -55,11 +60,11 @@ class Table:
         if not loads:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
         schema = StructType.fromJson(loads[0].schema)
-        rows = stack(self._scan(load, "rows", schema) for load in loads)
-        merges = [load for load in loads if load.kind in ("merge", "reload")]
+        rows = union_all(self._scan(load, "rows", schema) for load in loads)
+        merges = [load for load in loads if load.replaced_keys]
         if merges:
             key_schema = StructType([schema[name] for name in self._required_key()])
-            newer = stack(self._scan(load, "keys" if load.kind == "reload" else "rows", key_schema) for load in merges)
+            newer = union_all(self._scan(load, load.replaced_keys, key_schema) for load in merges)
             newest = newer.groupBy(*self.key).agg(F.max("_load").alias("_newest"))
             rows = rows.join(newest, self.key, "left").where("_newest IS NULL OR _load >= _newest")
         return rows.select(*schema.names)

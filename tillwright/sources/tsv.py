@@ -13,15 +13,16 @@ def tsv_records(rows: DataFrame, headings: Mapping[str, str] | None = None) -> D
     ``headings`` maps the columns to dump to their headings; by default all are dumped under their own names.
     A null prints as nothing, and nothing is quoted or escaped.
     """
-    headings = headings or {name: name for name in rows.columns}
-    header = literal("\t".join(headings.values()) + "\n")
-    values = ", ".join(f"coalesce(CAST({identifier(name)} AS STRING), '')" for name in headings)
-    return rows.select("*", *exprs(record=rf"concat({header}, concat_ws('\t', {values}), '\n')"))
+    return rows.select("*", *exprs(record=rf"concat({_two_lines(rows, headings)}, '\n')"))
 
 
 def export_tsv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
-    """Write a flat table as UTF-8 text files in the new folder ``path``. No record is split between files."""
-    records = tsv_records(rows, headings)
-    last_column = records.toDF(*(f"_{number}" for number in range(len(rows.columns))), "record")
-    # The text writer ends each value with LF itself.
-    last_column.selectExpr("left(record, length(record) - 1)").write.text(path, lineSep="\n")
+    """Write the ``tsv_records`` as UTF-8 text files in the new folder ``path``. No record is split between files."""
+    rows.selectExpr(_two_lines(rows, headings)).write.text(path, lineSep="\n")
+
+
+def _two_lines(rows: DataFrame, headings: Mapping[str, str] | None) -> str:
+    headings = headings or {name: name for name in rows.columns}
+    header = literal("\t".join(headings.values()) + "\n")
+    values = ", ".join(f"coalesce(CAST({identifier(name)} AS STRING), '')" for name in headings)
+    return rf"concat({header}, concat_ws('\t', {values}))"

@@ -6,7 +6,8 @@ shuffle, so a key with a large share of the rows costs no more than any other.
 
 from pyspark.sql import DataFrame
 
-from tillwright.functions.sql import exprs, stack, sum_of
+from tillwright.functions.frames import union_all
+from tillwright.functions.sql import exprs, sum_of
 from tillwright.operators.ledger import TENDERS
 from tillwright.operators.selection import in_drawers
 from tillwright.operators.staging import store_settings
@@ -22,7 +23,7 @@ _INVOICE_VALUES = ("dt", "ws", "emp", "invoice_time", "tax1", "tax2")
 
 def stream_drawer_balances(inputs: Inputs, output: str) -> Table:
     """Keep ``drawer_balances`` current: the cash and card slips in every drawer, as the summary counts them."""
-    movements = in_drawers(stack([inputs.stream("payments"), inputs.stream("payouts")]))
+    movements = in_drawers(union_all([inputs.stream("payments"), inputs.stream("payouts")]))
     tenders = {name: sum_of("pay_amt", f"method = '{TENDERS[name]}'") for name in ("cash", "debit", "credit")}
     drawers = movements.groupBy(*DRAWER).agg(
         *exprs(rows_seen="count(*)", last_loaded_at="max(loaded_at)", **tenders, line_amt="sum(line_amt)")

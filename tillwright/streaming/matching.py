@@ -8,11 +8,11 @@ a slot. Rows are joined to that one summary, and only where their slot lacks the
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillwright.functions.dates import instant
+from tillwright.functions.frames import union_all
 from tillwright.functions.money import total
-from tillwright.functions.sql import exprs, stack
+from tillwright.functions.sql import exprs
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import CASHIER, DRAWER
 from tillwright.sources.inputs import Inputs
@@ -37,21 +37,21 @@ def stream_unmatched_rows(
     shared = ("invoice_no", *CASHIER, "loaded_at")
     invoices = inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)
     payments = inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")
-    rows = in_drawers(stack([invoices, payments]))
+    rows = in_drawers(union_all([invoices, payments]))
     numbered, unnumbered = rows.where("invoice_no IS NOT NULL"), rows.where("invoice_no IS NULL")
 
-    judged = _in_slots(numbered, "0", within, disorder).selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+    watched = _in_slots(numbered, "0", within, disorder).selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
     witnesses = _in_slots(numbered, "explode(array(-1, 0, 1))", within, disorder)
     sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_nearest_arrivals())
 
-    def unmatched(judged: DataFrame, sightings: DataFrame) -> DataFrame:
-        return _without_partner(judged, sightings, within, lanes).select(*rows.columns)
+    def unmatched(watched: DataFrame, sightings: DataFrame) -> DataFrame:
+        return _without_partner(watched, sightings, within, lanes).select(*rows.columns)
 
     def unmatched_so_far() -> DataFrame:
         undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
         return unmatched(undecided, aggregated(stream.pending("stateStoreSave"), sightings.columns))
 
-    stream = AppendedStream(unmatched(judged, sightings).union(unnumbered), output, "unmatched_rows")
+    stream = AppendedStream(unmatched(watched, sightings).union(unnumbered), output, "unmatched_rows")
     run_streams(stream)
     return stream.with_open_rows(unmatched_so_far)
 
@@ -85,11 +85,11 @@ def _nearest_arrivals() -> list[Column]:
     return exprs(**arrivals)
 
 
-def _without_partner(judged: DataFrame, sightings: DataFrame, within: timedelta, lanes: int) -> DataFrame:
+def _without_partner(watched: DataFrame, sightings: DataFrame, within: timedelta, lanes: int) -> DataFrame:
     has_invoice, has_payment = (f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES)
     one_sided = sightings.where(f"({has_invoice}) <> ({has_payment})")
     in_every_lane = one_sided.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    candidates = judged.join(in_every_lane, [*_SLOT_KEY, "lane"])
+    candidates = watched.join(in_every_lane, [*_SLOT_KEY, "lane"])
     reach = f"INTERVAL {interval(within)}"
     near = {side: f"{side}_until >= loaded_at - {reach} OR {side}_from <= loaded_at + {reach}" for side in _SIDES}
     return candidates.where(f"IF(source = 'invoices', {near['payments']}, {near['invoices']}) IS NOT TRUE")
