@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources.files import Folder
 
-_DEFAULTS = {
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # One report job generates more classes than the default cache holds, and would keep compiling them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # The state of a large chain's streams does not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,8 +27,8 @@ _DEFAULTS = {
 
 def build_session(**config: str) -> SparkSession:
     """A session for the jobs. The master and the cluster's sizing come from ``spark-submit`` or ``config``."""
-    spark = SparkSession.builder.appName("tillwright").config(map={"spark.ui.enabled": "false"} | config).getOrCreate()
-    for name, value in _DEFAULTS.items():
+    spark = SparkSession.builder.appName("tillwright").config(map=_AT_START | config).getOrCreate()
+    for name, value in _UNLESS_SET.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
