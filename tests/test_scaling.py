@@ -7,8 +7,7 @@ import pytest
 from tests.support import assert_matches_statement, at, frame, tuples_of
 from tillwright.analytics import behaviour, cashiers, components, handovers
 from tillwright.functions.frames import join_lookup
-from tillwright.operators import ordering
-from tillwright.operators.selection import select_drawers
+from tillwright.operators import ledger, ordering, selection
 from tillwright.plans.catalog import PLANS
 from tillwright.schemas import DRAWER
 from tillwright.session import settings
@@ -101,10 +100,23 @@ def test_reports_scan_each_table_once_and_stay_in_the_jvm(spark, small_chain, pl
 
 
 def test_a_selection_of_the_summary_reaches_every_scan(spark, small_chain, plan_of):
-    plan = plan_of(select_drawers(PLANS["drawer_summary"](spark, small_chain), "HUB", "2024/01/15"))
+    plan = plan_of(selection.select_drawers(PLANS["drawer_summary"](spark, small_chain), "HUB", "2024/01/15"))
     assert plan.count("EqualTo(store,HUB)") == plan.count("EqualTo(dt,2024-01-15)") == 4
 
 
+def test_the_days_of_a_scope_reach_every_scan(spark, small_chain, plan_of):
+    scope = selection.Scope(spark.range(2).selectExpr("'HUB' AS store", "DATE '2024-01-15' + int(id) AS dt"))
+    plan = plan_of(scope.keep(ledger.till_ledger(Inputs(spark, small_chain).tills())))
+    assert plan.count("In(dt, [2024-01-15,2024-01-16])") == 4
+
+
+@pytest.mark.parametrize("limit", ["_MAX_LISTED_DAYS", "_MAX_BROADCAST_KEYS"])
+def test_a_scope_beyond_its_limits_keeps_the_same_rows(spark, awkward_chain, monkeypatch, limit):
+    monkeypatch.setattr(selection, limit, 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_statement(PLANS["replace_stage"](spark, awkward_chain), awkward_chain, "replace_stage")
+
+
 def test_only_the_needed_columns_are_read(spark, small_chain, plan_of):
     plan = plan_of(PLANS["cash_rounding"](spark, small_chain))
     assert "ReadSchema: struct<store:string,dt:date,ws:string,payment_discount:decimal(19,4)>" in plan
@@ -114,6 +126,6 @@ def test_a_date_prunes_the_partitions_of_every_load(spark, output, plan_of):
     table = Table(spark, output, DRAWER)
     for ws in "12":
         table.merge(frame(spark, "payouts", [{"ws": ws}]))
-    plan = plan_of(select_drawers(table.read(), day="2024-01-15"))
+    plan = plan_of(selection.select_drawers(table.read(), day="2024-01-15"))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert len(filters) == plan.count("ReadSchema:") and all("= 2024-01-15" in line for line in filters)

@@ -20,6 +20,7 @@ from tests.support import (
     tuples_of,
     write_tables,
 )
+from tests.worked_drawer import TABLES, request
 from tillwright.jobs.reports import ReportRun
 from tillwright.plans import RUN_TIME
 from tillwright.sources.inputs import Inputs
@@ -92,6 +93,15 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output, name)
     assert tuples_of(run(inputs, output), "num_txn") == [(1,)]
 
 
+def test_a_run_without_new_requests_appends_nothing(spark, tmp_path, output):
+    run = ReportRun(Inputs(spark, write_tables(tmp_path, **TABLES)), RUN_TIME)
+    assert requests.incremental_reports(run, output).isEmpty()
+    deliver(tmp_path, "report_requests", [request(1)])
+    requests.incremental_reports(run, output)
+    (served,) = requests.incremental_reports(run, output).collect()
+    assert served.net_sales == "1,622.22" and served.body.endswith("<cut>\n")
+
+
 def test_a_late_sale_bridges_two_sessions(spark, tmp_path, output):
     inputs = Inputs(spark, write_tables(tmp_path, invoices=[{"invoice_time": at(9)}, {"invoice_time": at(10)}]))
     assert activity.stream_cashier_sessions(inputs, output).count() == 2

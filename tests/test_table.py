@@ -36,6 +36,14 @@ def test_a_merge_replaces_all_rows_of_its_keys_and_no_others(table, rows):
     assert tuple(table.read().where("ws = '2'").first()) == ("2", date(2024, 1, 4), 5)
 
 
+def test_a_reader_need_not_know_the_key_but_a_writer_must_keep_it(spark, table, rows, output):
+    table.merge(rows(("1", 1)))
+    table.merge(rows(("1", 2)))
+    assert content(Table(spark, output)) == [("1", 2)]
+    with pytest.raises(ValueError, match="always the same"):
+        Table(spark, output, ["dt"]).merge(rows(("1", 3)))
+
+
 def test_a_covered_key_without_rows_is_cleared(table, rows):
     table.replace(rows(("1", 1), ("2", 2)))
     table.merge(rows(("1", 0)).limit(0), covering=rows(("1", 0)))

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.sql import exprs
 from tillwright.operators.ordering import in_slices
+from tillwright.operators.selection import Scope
 from tillwright.schemas import CASHIER, DRAWER
 from tillwright.session import checkpointed
 
-_BROADCAST_DRAWERS = 100_000
-
 
 def cashier_handovers(invoices: DataFrame, invoices_per_task: int = 50_000) -> DataFrame:
     """The turns at each drawer: unbroken runs of one cashier's invoices, and whom each took over from.
@@ -18,17 +17,13 @@ def cashier_handovers(invoices: DataFrame, invoices_per_task: int = 50_000) -> D
     slices of time, whose turns are found apart and then joined up.
     """
     sales = invoices.select(*CASHIER, "invoice_time").dropna().selectExpr("*", "1L AS num_txn")
-    busy = checkpointed(sales.groupBy(*DRAWER).count().where(f"count > {invoices_per_task}").drop("count"))
-    busy_drawers = busy.count()
-    if not busy_drawers:
+    busy = Scope(sales.groupBy(*DRAWER).count().where(f"count > {invoices_per_task}").drop("count"))
+    if busy.is_empty():
         return _turns(sales, DRAWER)
-    if busy_drawers <= _BROADCAST_DRAWERS:
-        busy = F.broadcast(busy)
 
-    ordinary, crowded = sales.join(busy, list(DRAWER), "left_anti"), sales.join(busy, list(DRAWER), "left_semi")
-    instants = crowded.groupBy(*CASHIER, "invoice_time").agg(*exprs(num_txn="count(*)"))
+    instants = busy.keep(sales).groupBy(*CASHIER, "invoice_time").agg(*exprs(num_txn="count(*)"))
     pieces = _turns(in_slices(instants, [*DRAWER, "invoice_time", "emp"]), (*DRAWER, "slice"))
-    return _turns(ordinary, DRAWER).unionByName(_joined_up(checkpointed(pieces)))
+    return _turns(busy.leave_out(sales), DRAWER).unionByName(_joined_up(checkpointed(pieces)))
 
 
 def _turns(sales: DataFrame, group: tuple[str, ...]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Passing Spark SQL text to the DataFrame API."""
 
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,15 +17,17 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | datetime) -> str:
-    """A text or wall-clock constant."""
+def literal(value: str | date) -> str:
+    """A text, date or wall-clock constant."""
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
-def one_of(value: str, choices: Iterable[str]) -> str:
-    """Whether ``value`` is exactly one of the given texts."""
+def one_of(value: str, choices: Iterable[str | date]) -> str:
+    """Whether ``value`` is exactly one of the given constants."""
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 

@@ -10,7 +10,7 @@ from tillwright.functions.sql import exprs, literal
 from tillwright.jobs.extraction import StagingArea
 from tillwright.operators import ledger
 from tillwright.operators.conventions import CURRENT_RULES, Rules
-from tillwright.operators.selection import matching, select_drawers
+from tillwright.operators.selection import Scope, select_drawers
 from tillwright.operators.summary import attach_sales_totals, figures, summarize
 from tillwright.schemas import DRAWER
 from tillwright.session import checkpointed
@@ -66,7 +66,7 @@ def refresh_drawer_summary(inputs: Inputs, output: str, until: datetime | None =
         entries = entries.select("*", *exprs(stored_net_sales=money("NULL")))
     else:
         entries = checkpointed(entries)
-        entries = union_all([entries, _as_entries(matching(table.read(), entries.select(*DRAWER)))])
+        entries = union_all([entries, _as_entries(Scope(entries.select(*DRAWER)).keep(table.read()))])
     history = {
         "first_time": "opening.time",
         "change": "IF(previous_net_sales IS NULL, 'inserted', 'updated')",

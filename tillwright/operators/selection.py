@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import date_argument
 from tillwright.functions.frames import union_all
-from tillwright.functions.sql import exprs
+from tillwright.functions.sql import exprs, one_of
 from tillwright.schemas import DRAWER
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Tills
 
+_MAX_LISTED_DAYS = 1_000
+_MAX_BROADCAST_KEYS = 500_000
+
 
 def in_drawers(rows: DataFrame) -> DataFrame:
     """The rows that belong to a drawer."""
@@ -38,13 +42,38 @@ def label_selections(rows: DataFrame, selections: Mapping[str, Mapping[str, date
     return matched.select(F.explode(names).alias("selection"), "*").where("selection IS NOT NULL")
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns.
+class Scope:
+    """The drawers or store-days that a job works on, from a table that lists them in its columns.
 
-    Apply it to sums rather than till rows: Spark moves it down to the scan when the keys are small enough to
-    broadcast, and otherwise only the sums are shuffled.
+    A run usually concerns a few days out of the whole history. Those days become a filter that reaches the scans.
+    If the keys are few enough to broadcast, Spark applies them at the scans too; otherwise it does so where ``keep``
+    is called, so call it on sums rather than on till rows.
     """
-    return rows.join(keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+    def __init__(self, keys: DataFrame):
+        self.keys = checkpointed(keys.dropna().distinct())
+        keys_per_day = dict(self.keys.groupBy("dt").count().limit(_MAX_LISTED_DAYS + 1).collect())
+        all_days_seen = len(keys_per_day) <= _MAX_LISTED_DAYS
+        self._days = sorted(keys_per_day) if all_days_seen else None
+        self._broadcast = all_days_seen and sum(keys_per_day.values()) <= _MAX_BROADCAST_KEYS
+
+    def is_empty(self) -> bool:
+        return self._days == []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with some key in all the columns that both have."""
+        if self._days is not None and "dt" in rows.columns:
+            rows = rows.where(one_of("dt", self._days) if self._days else "false")
+        return self._join(rows, "left_semi")
+
+    def leave_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``keep`` does not keep."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        shared = [column for column in self.keys.columns if column in rows.columns]
+        keys = F.broadcast(self.keys) if self._broadcast else self.keys
+        return rows.join(keys, shared, how).selectExpr(*rows.columns)
 
 
 def list_drawers(tills: Tills) -> DataFrame:

@@ -8,7 +8,9 @@ from tillwright.analytics import queue
 from tillwright.jobs import serving
 from tillwright.jobs.reports import ReportRun
 from tillwright.operators import delivery, requests
+from tillwright.operators.selection import Scope
 from tillwright.plans import RUN_TIME
+from tillwright.schemas import STORE_DAY
 from tillwright.session import scratch_folder
 from tillwright.sources.inputs import Inputs
 
@@ -21,7 +23,9 @@ def oldest_requests(spark: SparkSession, folder: str, count: int = 100) -> DataF
 def requested_reports(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The receipt or document that each waiting request would get, without storing or completing anything."""
     run = ReportRun(Inputs(spark, folder), run_time)
-    return delivery.requested_reports(requests.waiting(run.inputs.read("report_requests")), run.documents())
+    waiting = requests.waiting(run.inputs.read("report_requests"))
+    store_days = Scope(requests.with_business_date(waiting).select(*STORE_DAY))
+    return delivery.requested_reports(waiting, run.documents(store_days.keep(run.ledger())))
 
 
 def serve_receipt_requests(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -40,15 +40,19 @@ def validate_till_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the payments that came on time, then reload the requested store-days under either ``scope``."""
+    """Stage the payments that came on time, then reload the requested store-days.
+
+    ``scope`` tells two tables apart: in one the reload replaced just that ``partition``, in the other the ``table``.
+    """
     inputs, output = Inputs(spark, folder), scratch_folder(spark)
     payments = inputs.read("payments")
-    requested = requests.with_business_date(requests.waiting(inputs.read("report_requests")))
+    waiting = requests.with_business_date(requests.waiting(inputs.read("report_requests")))
+    requested = selection.Scope(waiting.select(*STORE_DAY))
 
     def reloaded(scope: str) -> DataFrame:
         table = Table(spark, f"{output}/{scope}", STORE_DAY)
         table.replace(staging.payments_by_method(payments.where(f"NOT {IS_LATE}")))
-        extraction.replace_stage(table, staging.payments_by_method(payments), requested, scope)
+        extraction.replace_stage(table, staging.payments_by_method(payments), requested, whole_table=scope == "table")
         return table.read().selectExpr(f"{literal(scope)} AS scope", "*")
 
     return union_all(run_together(spark, partial(reloaded, "partition"), partial(reloaded, "table")))

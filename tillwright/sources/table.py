@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.frames import union_all
+from tillwright.functions.frames import join_lookup, union_all
 from tillwright.schemas import SchemaError, require_columns
 from tillwright.sources.files import Folder
 
@@ -19,8 +19,9 @@ _MARKER = "_LOAD"
 
 class _Load(NamedTuple):
     number: int
-    kind: str
+    kind: Literal["replace", "append", "merge", "reload"]
     schema: dict
+    key: list[str]
     bookmark: int | str | None
 
     @property
@@ -30,7 +31,7 @@ class _Load(NamedTuple):
 
 
 class Table:
-    """Parquet files in numbered load folders, partitioned by the business date ``dt`` unless not ``by_date``.
+    """Parquet files in numbered load folders, partitioned by the business date ``dt`` if ``by_date``.
 
     Overwriting in place would lose rows if the job stopped between delete and rename, and would rewrite a whole
     day of the chain to change one drawer. So each write adds a load with only its own rows, and counts once the
@@ -63,10 +64,11 @@ class Table:
         rows = union_all(self._scan(load, "rows", schema) for load in loads)
         merges = [load for load in loads if load.replaced_keys]
         if merges:
-            key_schema = StructType([schema[name] for name in self._required_key()])
+            key = merges[-1].key
+            key_schema = StructType([schema[name] for name in key])
             newer = union_all(self._scan(load, load.replaced_keys, key_schema) for load in merges)
-            newest = newer.groupBy(*self.key).agg(F.max("_load").alias("_newest"))
-            rows = rows.join(newest, self.key, "left").where("_newest IS NULL OR _load >= _newest")
+            newest = newer.groupBy(*key).agg(F.max("_load").alias("_newest"))
+            rows = join_lookup(rows, newest, key, "left").where("_newest IS NULL OR _load >= _newest")
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, bookmark: int | str | None = None) -> None:
@@ -83,7 +85,9 @@ class Table:
 
         With ``covering``, it is the stored rows of those keys that give way, so a key without new rows is cleared.
         """
-        key, loads = self._required_key(), self._live_loads()
+        key, loads = self.key, self._live_loads()
+        if not key or any(load.key != key for load in loads if load.replaced_keys):
+            raise ValueError(f"Merges into {self._folder.path} need a key, and always the same one")
         self._require_same_columns(rows, loads)
         if not loads:
             self.replace(rows, bookmark)
@@ -101,7 +105,7 @@ class Table:
         return [self._path(number) for number in self._numbers() if loads and number < loads[0].number]
 
     def _write(self, kind: str, rows: DataFrame, bookmark: int | str | None, keys: DataFrame | None = None) -> None:
-        load = _Load(max(self._numbers(), default=0) + 1, kind, rows.schema.jsonValue(), bookmark)
+        load = _Load(max(self._numbers(), default=0) + 1, kind, rows.schema.jsonValue(), self.key, bookmark)
         path = self._path(load.number)
         if self._by_date and "dt" in rows.columns:
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
@@ -133,11 +137,6 @@ class Table:
     def _path(self, number: int) -> str:
         return f"{self._folder.path}/{number:06}"
 
-    def _required_key(self) -> list[str]:
-        if not self.key:
-            raise ValueError(f"{self._folder.path} needs a key to merge rows")
-        return self.key
-
     def _require_same_columns(self, rows: DataFrame, loads: list[_Load]) -> None:
         if not loads:
             return

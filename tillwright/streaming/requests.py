@@ -4,19 +4,35 @@ from pyspark.sql import DataFrame
 
 from tillwright.jobs.reports import ReportRun
 from tillwright.operators.delivery import requested_reports
-from tillwright.operators.requests import waiting
+from tillwright.operators.requests import waiting, with_business_date
+from tillwright.operators.selection import Scope
+from tillwright.schemas import STORE_DAY
+from tillwright.sources.files import Folder
 from tillwright.streaming.runner import AppendedStream, run_streams
 
 
-def incremental_reports(run: ReportRun, output: str, documents: DataFrame | None = None) -> DataFrame:
+def incremental_reports(run: ReportRun, output: str) -> DataFrame:
     """Append the outputs of the waiting requests that no earlier run handled to ``requested_reports``.
 
-    The checkpoint takes the place of status updates. Pass the stored ``report_documents`` table as ``documents``
-    to serve from it; otherwise the documents are computed from the till rows whenever there are new requests.
-    Returns the whole output table.
+    New requests first stream into ``accepted_requests``. That fixes what this run will serve, so only the documents
+    of those store-days are built. The accepted requests then stream past the documents, and the checkpoint takes
+    the place of status updates. Returns the whole output table.
     """
-    documents = run.documents() if documents is None else documents
-    outputs = requested_reports(waiting(run.inputs.stream("report_requests")), documents, run.style)
-    stream = AppendedStream(outputs, output, "requested_reports")
-    run_streams(stream)
-    return stream.read()
+    arrivals = waiting(run.inputs.stream("report_requests"))
+    asks = arrivals.select("request_id", "store", "dt_text", "ws", "report_type")
+    accepted = AppendedStream(asks, output, "accepted_requests")
+    run_streams(accepted)
+
+    unanswered = _without_output(accepted.read(), f"{output}/requested_reports")
+    store_days = Scope(with_business_date(unanswered).select(*STORE_DAY))
+    documents = run.documents(store_days.keep(run.ledger()))
+    served = AppendedStream(requested_reports(accepted.follow(), documents, run.style), output, "requested_reports")
+    run_streams(served)
+    return served.read()
+
+
+def _without_output(requests: DataFrame, outputs_path: str) -> DataFrame:
+    spark = requests.sparkSession
+    if not Folder(spark, outputs_path).names():
+        return requests
+    return requests.join(spark.read.schema("request_id BIGINT").parquet(outputs_path), "request_id", "left_anti")

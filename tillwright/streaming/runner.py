@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
@@ -64,6 +64,10 @@ class AppendedStream(Stream):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.rows.schema).parquet(self.path)
 
+    def follow(self) -> DataFrame:
+        """The appended rows as the source of another stream."""
+        return self.spark.readStream.schema(self.rows.schema).parquet(self.path)
+
     def with_open_rows(self, open_rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace ``<name>_open`` by the rows that are not final yet; returns them together with the final ones."""
         table = Table(self.spark, f"{self.path}_open", by_date=False)
@@ -127,7 +131,7 @@ def run_streams(*streams: Stream, poll_seconds: int = 1) -> None:
         queries = []
         for stream in streams:
             # A stream copies the session's settings when it starts, so they need to hold only for that moment.
-            with settings(stream.spark, _SETTINGS):
+            with settings(stream.spark, _SETTINGS | _state_partitions(stream.spark)):
                 writer = stream.writer().option("checkpointLocation", stream.checkpoint)
                 queries.append(writer.trigger(availableNow=True).start())
             running.callback(queries[-1].stop)
@@ -136,7 +140,8 @@ def run_streams(*streams: Stream, poll_seconds: int = 1) -> None:
             while not finished:
                 finished = query.awaitTermination(poll_seconds)
                 _refuse_dropped_rows(stream, query)
-                stream.publish()
+                if finished or stream.last_batch() >= 0:
+                    stream.publish()
 
 
 def aggregated(state: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -154,6 +159,13 @@ def interval(duration: timedelta) -> str:
     return f"{int(duration.total_seconds())} seconds"
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution does not size state, so unless the user has, a cluster of fixed size gets a part per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return {} if chosen or elastic else {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def _with_distinct_fields(state: DataFrame) -> DataFrame:
     fields = enumerate(state.schema["value"].dataType)
     distinct = StructType([StructField(f"{field.name}_{number}", field.dataType) for number, field in fields])
