@@ -122,7 +122,7 @@ def test_resuming_replaces_half_written_outputs_and_then_has_nothing_to_do(spark
         VALUES ('NORTH', DATE '2024-01-04', '1', 'text', 'NORTH_2024_01_04_1.txt', '<cen'),
                ('NORTH', DATE '2024-01-04', '9', 'text', 'NORTH_2024_01_04_9.txt', 'other')
         AS stored(store, dt, ws, layout, file_name, body)""")
-    receipts.store(earlier)
+    receipts.replace(earlier)
 
     assert tuples_of(serving.resume_stalled_requests(run, output)) == [(1, "reading start", 1), (2, None, 1)]
     assert serving.resume_stalled_requests(run, output).isEmpty()

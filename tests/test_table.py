@@ -30,7 +30,7 @@ def content(table):
 
 def test_a_merge_replaces_all_rows_of_its_keys_and_no_others(table, rows):
     table.merge(rows(("01", 1), ("01", 2), ("1", 3)))
-    table.merge(rows(("01", 4), ("2", 5)))
+    table.merge(rows(("01", 4), ("2", 5)), by_date=False)
     table.append(rows(("01", 6)))
     assert content(table) == [("01", 4), ("01", 6), ("1", 3), ("2", 5)]
     assert tuple(table.read().where("ws = '2'").first()) == ("2", date(2024, 1, 4), 5)

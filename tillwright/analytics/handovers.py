@@ -18,7 +18,7 @@ def cashier_handovers(invoices: DataFrame, invoices_per_task: int = 50_000) -> D
     """
     sales = invoices.select(*CASHIER, "invoice_time").dropna().selectExpr("*", "1L AS num_txn")
     busy = Scope(sales.groupBy(*DRAWER).count().where(f"count > {invoices_per_task}").drop("count"))
-    if busy.is_empty():
+    if busy.is_empty:
         return _turns(sales, DRAWER)
 
     instants = busy.keep(sales).groupBy(*CASHIER, "invoice_time").agg(*exprs(num_txn="count(*)"))

@@ -48,6 +48,6 @@ def apply_corrections(inputs: Inputs, output: str) -> Table:
 
 def _replace_all(inputs: Inputs, output: str, parts: dict[str, DataFrame]) -> dict[str, Table]:
     """These tables are as large as their inputs, so they keep the inputs' order rather than pay for a shuffle."""
-    tables = {name: Table(inputs.spark, f"{output}/{name}", by_date=False) for name in parts}
-    run_together(inputs.spark, *(partial(tables[name].replace, rows) for name, rows in parts.items()))
+    tables = {name: Table(inputs.spark, f"{output}/{name}") for name in parts}
+    run_together(inputs.spark, *(partial(tables[name].replace, rows, by_date=False) for name, rows in parts.items()))
     return tables

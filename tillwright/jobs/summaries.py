@@ -63,10 +63,11 @@ def refresh_drawer_summary(inputs: Inputs, output: str, until: datetime | None =
 
     entries = ledger.till_ledger(tills.where(f"loaded_at < {literal(until)}"), DRAWER)
     if bookmark is None:
-        entries = entries.select("*", *exprs(stored_net_sales=money("NULL")))
+        entries, by_date = entries.select("*", *exprs(stored_net_sales=money("NULL"))), True
     else:
         entries = checkpointed(entries)
-        entries = union_all([entries, _as_entries(Scope(entries.select(*DRAWER)).keep(table.read()))])
+        drawers = Scope(entries.select(*DRAWER))
+        entries, by_date = union_all([entries, _as_entries(drawers.keep(table.read()))]), not drawers.is_small
     history = {
         "first_time": "opening.time",
         "change": "IF(previous_net_sales IS NULL, 'inserted', 'updated')",
@@ -74,7 +75,7 @@ def refresh_drawer_summary(inputs: Inputs, output: str, until: datetime | None =
         "refreshed_until": literal(until),
     }
     touched = ledger.fold(entries, previous_net_sales="max(stored_net_sales)")
-    table.merge(touched.select(*DRAWER, *exprs(**figures(), **history)), bookmark=until.isoformat())
+    table.merge(touched.select(*DRAWER, *exprs(**figures(), **history)), bookmark=until.isoformat(), by_date=by_date)
     return table
 
 

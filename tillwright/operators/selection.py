@@ -45,9 +45,8 @@ def label_selections(rows: DataFrame, selections: Mapping[str, Mapping[str, date
 class Scope:
     """The drawers or store-days that a job works on, from a table that lists them in its columns.
 
-    A run usually concerns a few days out of the whole history. Those days become a filter that reaches the scans.
-    If the keys are few enough to broadcast, Spark applies them at the scans too; otherwise it does so where ``keep``
-    is called, so call it on sums rather than on till rows.
+    A run usually concerns a few days out of the whole history, so those days become a filter that reaches the
+    scans. The keys are counted, and broadcast only if the scope ``is_small``.
     """
 
     def __init__(self, keys: DataFrame):
@@ -55,24 +54,29 @@ class Scope:
         keys_per_day = dict(self.keys.groupBy("dt").count().limit(_MAX_LISTED_DAYS + 1).collect())
         all_days_seen = len(keys_per_day) <= _MAX_LISTED_DAYS
         self._days = sorted(keys_per_day) if all_days_seen else None
-        self._broadcast = all_days_seen and sum(keys_per_day.values()) <= _MAX_BROADCAST_KEYS
-
-    def is_empty(self) -> bool:
-        return self._days == []
+        self.is_small = all_days_seen and sum(keys_per_day.values()) <= _MAX_BROADCAST_KEYS
+        self.is_empty = not keys_per_day
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that agree with some key in all the columns that both have."""
-        if self._days is not None and "dt" in rows.columns:
-            rows = rows.where(one_of("dt", self._days) if self._days else "false")
-        return self._join(rows, "left_semi")
+        """The rows that agree with some key in all the columns that both have. A large scope shuffles them."""
+        return self._join(self._on_its_days(rows), "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows that ``keep`` keeps, dropping only what can be dropped without a shuffle."""
+        return self.keep(rows) if self.is_small else self._on_its_days(rows)
 
     def leave_out(self, rows: DataFrame) -> DataFrame:
         """The rows that ``keep`` does not keep."""
         return self._join(rows, "left_anti")
 
+    def _on_its_days(self, rows: DataFrame) -> DataFrame:
+        if self._days is None or "dt" not in rows.columns:
+            return rows
+        return rows.where(one_of("dt", self._days) if self._days else "false")
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         shared = [column for column in self.keys.columns if column in rows.columns]
-        keys = F.broadcast(self.keys) if self._broadcast else self.keys
+        keys = F.broadcast(self.keys) if self.is_small else self.keys
         return rows.join(keys, shared, how).selectExpr(*rows.columns)
 
 

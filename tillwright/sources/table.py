@@ -16,13 +16,15 @@ from tillwright.sources.files import Folder
 MAX_LOADS = 16
 _MARKER = "_LOAD"
 
+Bookmark = int | str | None
+
 
 class _Load(NamedTuple):
     number: int
     kind: Literal["replace", "append", "merge", "reload"]
     schema: dict
     key: list[str]
-    bookmark: int | str | None
+    bookmark: Bookmark
 
     @property
     def replaced_keys(self) -> str | None:
@@ -31,26 +33,26 @@ class _Load(NamedTuple):
 
 
 class Table:
-    """Parquet files in numbered load folders, partitioned by the business date ``dt`` if ``by_date``.
+    """Parquet files in numbered load folders.
 
     Overwriting in place would lose rows if the job stopped between delete and rename, and would rewrite a whole
     day of the chain to change one drawer. So each write adds a load with only its own rows, and counts once the
     load's marker file exists. Nothing is ever deleted, and a frame from ``read`` stays valid after later writes.
 
     A merge replaces all earlier rows that share a ``key`` with it; key columns hold no nulls. A ``bookmark`` says
-    how far the input has been taken in, and is saved with the rows. A table has one writer at a time.
+    how far the input has been taken in, and is saved with the rows. A load is partitioned by the business date
+    ``dt`` unless ``by_date`` is turned off, as suits one too small to fill a file per day. A table has one writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), by_date: bool = True):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
         self.key = list(key)
-        self._by_date = by_date
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         return bool(self._live_loads())
 
-    def bookmark(self) -> int | str | None:
+    def bookmark(self) -> Bookmark:
         """The bookmark of the last finished write."""
         loads = self._live_loads()
         return loads[-1].bookmark if loads else None
@@ -71,16 +73,18 @@ class Table:
             rows = join_lookup(rows, newest, key, "left").where("_newest IS NULL OR _load >= _newest")
         return rows.select(*schema.names)
 
-    def replace(self, rows: DataFrame, bookmark: int | str | None = None) -> None:
+    def replace(self, rows: DataFrame, *, bookmark: Bookmark = None, by_date: bool = True) -> None:
         """Make ``rows`` the whole table."""
-        self._write("replace", rows, bookmark)
+        self._write("replace", rows, bookmark, by_date)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, by_date: bool = True) -> None:
         """Add rows, removing and merging nothing. Raises ``SchemaError`` if their columns are not the table's."""
         self._require_same_columns(rows, self._live_loads())
-        self._write("append", rows, None)
+        self._write("append", rows, self.bookmark(), by_date)
 
-    def merge(self, rows: DataFrame, covering: DataFrame | None = None, bookmark: int | str | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, covering: DataFrame | None = None, *, bookmark: Bookmark = None, by_date: bool = True
+    ) -> None:
         """Insert ``rows`` in place of the stored rows with the same key.
 
         With ``covering``, it is the stored rows of those keys that give way, so a key without new rows is cleared.
@@ -90,24 +94,26 @@ class Table:
             raise ValueError(f"Merges into {self._folder.path} need a key, and always the same one")
         self._require_same_columns(rows, loads)
         if not loads:
-            self.replace(rows, bookmark)
+            self._write("replace", rows, bookmark, by_date)
         elif len(loads) >= MAX_LOADS:
             kept = self.read().join(rows if covering is None else covering, key, "left_anti")
-            self.replace(rows.unionByName(kept), bookmark)
+            self.replace(rows.unionByName(kept), bookmark=bookmark)
         elif covering is None:
-            self._write("merge", rows, bookmark)
+            self._write("merge", rows, bookmark, by_date)
         else:
-            self._write("reload", rows, bookmark, keys=covering.select(*key).distinct())
+            self._write("reload", rows, bookmark, by_date, keys=covering.select(*key).distinct())
 
     def superseded(self) -> list[str]:
         """The load folders from before the last full write, which a retention policy may remove."""
         loads = self._live_loads()
         return [self._path(number) for number in self._numbers() if loads and number < loads[0].number]
 
-    def _write(self, kind: str, rows: DataFrame, bookmark: int | str | None, keys: DataFrame | None = None) -> None:
+    def _write(
+        self, kind: str, rows: DataFrame, bookmark: Bookmark, by_date: bool, keys: DataFrame | None = None
+    ) -> None:
         load = _Load(max(self._numbers(), default=0) + 1, kind, rows.schema.jsonValue(), self.key, bookmark)
         path = self._path(load.number)
-        if self._by_date and "dt" in rows.columns:
+        if by_date and "dt" in rows.columns:
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
             rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(f"{path}/rows")
         else:

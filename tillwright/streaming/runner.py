@@ -70,8 +70,8 @@ class AppendedStream(Stream):
 
     def with_open_rows(self, open_rows: Callable[[], DataFrame]) -> DataFrame:
         """Replace ``<name>_open`` by the rows that are not final yet; returns them together with the final ones."""
-        table = Table(self.spark, f"{self.path}_open", by_date=False)
-        table.replace(open_rows().toDF(*self.rows.columns) if self.last_batch() >= 0 else self.read())
+        table = Table(self.spark, f"{self.path}_open")
+        table.replace(open_rows().toDF(*self.rows.columns) if self.last_batch() >= 0 else self.read(), by_date=False)
         return self.read().union(table.read())
 
     def pending(self, operator: str, **options: str) -> DataFrame:
@@ -97,8 +97,7 @@ class UpsertedStream(Stream):
         finish: Callable[[DataFrame], DataFrame],
     ):
         super().__init__(groups, output, name)
-        # A batch holds few rows for each of many dates, so partitioning its load by date would make tiny files.
-        self.table = Table(self.spark, self.path, key, by_date=False)
+        self.table = Table(self.spark, self.path, key)
         self._finish = finish
 
     def writer(self) -> DataStreamWriter:
@@ -112,7 +111,8 @@ class UpsertedStream(Stream):
             changed = self.spark.createDataFrame([], self.rows.schema)
         else:
             changed = aggregated(self._changes(0 if published is None else published + 1, last), self.rows.columns)
-        self.table.merge(self._finish(changed), bookmark=last)
+        # A batch holds few rows for each of many dates, so partitioning its load by date would make tiny files.
+        self.table.merge(self._finish(changed), bookmark=last, by_date=False)
 
     def _changes(self, first: int, last: int) -> DataFrame:
         feed = self.spark.read.format("statestore").options(
