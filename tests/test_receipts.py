@@ -58,10 +58,7 @@ Sales Cash            1,254.50
 """
 WORKED_END = """\
   Disc Txns                    1
-  Disc Amt                  1.25
-
-
-
+  Disc Amt                  1.25\n\n\n
 <center>THANK YOU FOR SHOPPING AT
 <center>******** Fruit & "Veg" ********
 <cut>

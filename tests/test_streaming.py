@@ -121,6 +121,20 @@ def test_mistimed_sales_are_set_aside_and_too_much_disorder_is_reported(spark, t
         activity.stream_hourly_traffic(inputs, output)
 
 
+def test_a_feed_that_falls_behind_holds_verdicts_back(spark, tmp_path, output):
+    paid, unpaid, next_week = {"invoice_no": 1}, {"invoice_no": 2}, {"invoice_no": 3, "loaded_at": at(9) + timedelta(7)}
+    inputs = Inputs(spark, write_tables(tmp_path, invoices=[paid, unpaid, next_week]))
+    assert matching.stream_unmatched_rows(inputs, output).count() == 3
+    assert spark.read.schema("invoice_no BIGINT").parquet(f"{output}/unmatched_rows").isEmpty()
+    deliver(tmp_path, "payments", [paid, next_week])
+    assert tuples_of(matching.stream_unmatched_rows(inputs, output), "invoice_no") == [(2,)]
+
+    for table in ("invoices", "payments"):
+        deliver(tmp_path, table, [next_week])
+    assert tuples_of(matching.stream_unmatched_rows(inputs, output), "invoice_no") == [(2,)]
+    assert tuples_of(spark.read.parquet(f"{output}/unmatched_rows"), "invoice_no") == [(2,)]
+
+
 def test_an_alert_is_raised_once_at_the_given_limit(spark, tmp_path, output):
     def refund(hour):
         return {"action_code": "2", "affected_amt": "-4", "loaded_at": at(hour)}

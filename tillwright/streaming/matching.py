@@ -35,17 +35,21 @@ def stream_unmatched_rows(
     while it still could. Returns both. The rows of one invoice number are spread over up to ``lanes`` tasks.
     """
     shared = ("invoice_no", *CASHIER, "loaded_at")
-    invoices = inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)
-    payments = inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")
-    rows = in_drawers(union_all([invoices, payments]))
-    numbered, unnumbered = rows.where("invoice_no IS NOT NULL"), rows.where("invoice_no IS NULL")
-
-    watched = _in_slots(numbered, "0", within, disorder).selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
-    witnesses = _in_slots(numbered, "explode(array(-1, 0, 1))", within, disorder)
+    feeds = [
+        in_drawers(inputs.stream("invoices")).selectExpr("'invoices' AS source", *shared),
+        in_drawers(inputs.stream("payments")).selectExpr("'payments' AS source", *shared, "pay_amt"),
+    ]
+    unnumbered = union_all(feeds).where("invoice_no IS NULL")
+
+    # Each feed has its own watermark, so one that falls behind holds the verdicts back instead of losing rows.
+    # Spark saves only their minimum, so verdicts become final in runs in which both feeds bring rows.
+    watched = union_all(_in_slots(feed, "0", within, disorder) for feed in feeds)
+    watched = watched.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
+    witnesses = union_all(_in_slots(feed, "explode(array(-1, 0, 1))", within, disorder) for feed in feeds)
     sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_nearest_arrivals())
 
     def unmatched(watched: DataFrame, sightings: DataFrame) -> DataFrame:
-        return _without_partner(watched, sightings, within, lanes).select(*rows.columns)
+        return _without_partner(watched, sightings, within, lanes).select(*unnumbered.columns)
 
     def unmatched_so_far() -> DataFrame:
         undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
@@ -67,9 +71,10 @@ def unmatched_by_drawer(unmatched_rows: DataFrame) -> DataFrame:
 
 
 def _in_slots(rows: DataFrame, steps: str, within: timedelta, disorder: timedelta) -> DataFrame:
-    """Add ``slot``, the start of the slot that lies ``step`` slots after the one in which the row was loaded."""
+    """The numbered rows with ``slot``: the start of the slot ``step`` slots after the one they were loaded in."""
     seconds = int(within.total_seconds())
-    placed = rows.selectExpr("*", f"unix_seconds({instant('loaded_at')}) div {seconds} AS own_slot")
+    numbered = rows.where("invoice_no IS NOT NULL")
+    placed = numbered.selectExpr("*", f"unix_seconds({instant('loaded_at')}) div {seconds} AS own_slot")
     stepped = placed.selectExpr("*", f"{steps} AS step")
     slotted = stepped.selectExpr(*rows.columns, "step", f"timestamp_seconds((own_slot + step) * {seconds}) AS slot")
     # A row names slots from one after its own to one before it, and its own began up to one slot ago.
