@@ -6,6 +6,7 @@ import pytest
 from tests.support import tuples_of, write_tables
 from tests.worked_drawer import TABLES, request
 from tillwright.cli import COMMANDS, main
+from tillwright.plans.catalog import PLANS
 from tillwright.sources.table import Table
 
 
@@ -45,4 +46,10 @@ def test_a_bad_date_or_a_missing_input_is_reported_without_a_trace(run, output,
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
-    assert "--output FOLDER" in capsys.readouterr().out
+    assert f"usage: tillwright {command}" in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed.keys() == PLANS.keys() and all(purpose.endswith(".") for purpose in listed.values())

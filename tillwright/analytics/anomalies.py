@@ -21,6 +21,8 @@ FEATURES = {
     "payout_share": ("-payout", "total_payment"),
     "tax_share": ("tax1 + tax2", "total_payment"),
     **{f"{action}_rate": (f"{action}_count", "num_txn") for action in ACTION_CODES},
+    "reversed_share": ("abs(refund_amount) + abs(void_amount)", "total_payment"),
+    "struck_off_share": ("abs(delete_amount) + abs(discount_amount)", "total_payment"),
 }
 
 
@@ -42,7 +44,7 @@ def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, threshold: float = 4.0) -> DataFrame:
+def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, threshold: float = 6.0) -> DataFrame:
     """Score how far each drawer's mix of tenders, payouts, tax and actions lies from its store's usual one.
 
     Each feature is compared with the mean and variance of the store's other drawers, so an outlier cannot hide by

@@ -32,6 +32,11 @@ def query(inputs: Inputs, output: str, name: str, tsv: bool = False) -> None:
         Table(inputs.spark, f"{output}/{name}").replace(result)
 
 
+def list_queries() -> None:
+    """List the ready-made queries and what each one answers."""
+    sys.stdout.write("".join(f"{name:26}{_purpose(PLANS[name]).splitlines()[0]}\n" for name in sorted(PLANS)))
+
+
 def fetch(spark: SparkSession, output: str, file_name: str, table: str = "receipts") -> None:
     """Print a stored receipt or document."""
     sys.stdout.write(reports.Outputs(spark, f"{output}/{table}").fetch(file_name))
@@ -62,6 +67,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-sessions": activity.stream_cashier_sessions,
     "stream-unmatched": matching.stream_unmatched_rows,
     "stream-alerts": alerts.stream_reversal_alerts,
+    "queries": list_queries,
     "query": query,
     "fetch": fetch,
 }
@@ -83,7 +89,7 @@ _OPTIONS = {
     "text_layout": {"action": "store_true", "help": "render the text layout instead of the store's XML layout"},
     "limit": {"type": Decimal, "help": "the amount of refunds and voids that raises an alert"},
     "disorder": {"type": hours, "metavar": "HOURS", "help": "how far out of loading order files may be delivered"},
-    "name": {"required": True, "choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"required": True, "choices": sorted(PLANS), "metavar": "NAME", "help": "as the queries command lists it"},
     "tsv": {"action": "store_true", "help": "write tab-separated text into a new folder instead of a table"},
     "file_name": {"required": True, "help": "such as HUB_2024_02_10_1.txt"},
     "table": {"choices": ["receipts", "reports", "snapshots"], "help": "where it is stored; default: receipts"},
@@ -94,7 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = _parser()
     given = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
-    job, values = COMMANDS[given["command"]], given | _context(given)
+    job = COMMANDS[given["command"]]
+    values = given | _context(given) if "output" in given else given
     try:
         job(**{name: values[name] for name in inspect.signature(job).parameters if name in values})
     except (SchemaError, FileNotFoundError, LateRowsError) as error:
@@ -116,12 +123,12 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwright", description="Cash drawer reports for a retail chain.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(name, help=_purpose(job).splitlines()[0], description=_purpose(job))
         parameters = inspect.signature(job).parameters
         if "run" in parameters or "inputs" in parameters:
             command.add_argument("--input", required=True, metavar="FOLDER", help="where the input tables lie")
-        command.add_argument("--output", required=True, metavar="FOLDER", help="where the job's tables are kept")
+        if "output" in parameters:
+            command.add_argument("--output", required=True, metavar="FOLDER", help="where the job's tables are kept")
         for option in (parameter for parameter in parameters if parameter in _OPTIONS):
             command.add_argument(_flag(option), **_OPTIONS[option])
         if name.startswith("stream-"):
@@ -135,5 +142,9 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _flag(parameter: str) -> str:
     return "--" + parameter.replace("_", "-")

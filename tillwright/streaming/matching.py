@@ -21,35 +21,35 @@ from tillwright.streaming.runner import DISORDER, AppendedStream, aggregated, in
 _SIDES = ("invoices", "payments")
 _SLOT_KEY = ("slot", "store", "invoice_no")
 
+# The rows of one invoice number, exact copies included, are dealt into lanes by their place in their file, so that
+# a very frequent number is spread over many tasks. A summary is copied only into the lanes that hold its rows.
+_LANES = 64
+_LANE = f"pmod(hash(_metadata.file_name, _metadata.row_index), {_LANES})"
+
 
 def stream_unmatched_rows(
-    inputs: Inputs,
-    output: str,
-    within: timedelta = timedelta(hours=2),
-    disorder: timedelta = DISORDER,
-    lanes: int = 16,
+    inputs: Inputs, output: str, within: timedelta = timedelta(hours=2), disorder: timedelta = DISORDER
 ) -> DataFrame:
     """Find the invoices and payments whose counterpart was not loaded ``within`` that time of them, either way.
 
     A row is appended to ``unmatched_rows`` once its counterpart can no longer come, and is in ``unmatched_rows_open``
-    while it still could. Returns both. The rows of one invoice number are spread over up to ``lanes`` tasks.
+    while it still could. Returns both.
     """
-    shared = ("invoice_no", *CASHIER, "loaded_at")
+    shared = ("invoice_no", *CASHIER, "loaded_at", f"{_LANE} AS lane")
     feeds = [
-        in_drawers(inputs.stream("invoices")).selectExpr("'invoices' AS source", *shared),
-        in_drawers(inputs.stream("payments")).selectExpr("'payments' AS source", *shared, "pay_amt"),
+        in_drawers(inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)),
+        in_drawers(inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")),
     ]
-    unnumbered = union_all(feeds).where("invoice_no IS NULL")
+    unnumbered = union_all(feeds).where("invoice_no IS NULL").drop("lane")
 
     # Each feed has its own watermark, so one that falls behind holds the verdicts back instead of losing rows.
     # Spark saves only their minimum, so verdicts become final in runs in which both feeds bring rows.
     watched = union_all(_in_slots(feed, "0", within, disorder) for feed in feeds)
-    watched = watched.selectExpr("*", f"spark_partition_id() % {lanes} AS lane")
     witnesses = union_all(_in_slots(feed, "explode(array(-1, 0, 1))", within, disorder) for feed in feeds)
-    sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_nearest_arrivals())
+    sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_slot_summary())
 
     def unmatched(watched: DataFrame, sightings: DataFrame) -> DataFrame:
-        return _without_partner(watched, sightings, within, lanes).select(*unnumbered.columns)
+        return _without_partner(watched, sightings, within).select(*unnumbered.columns)
 
     def unmatched_so_far() -> DataFrame:
         undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
@@ -81,20 +81,20 @@ def _in_slots(rows: DataFrame, steps: str, within: timedelta, disorder: timedelt
     return slotted.withWatermark("slot", interval(3 * within + disorder))
 
 
-def _nearest_arrivals() -> list[Column]:
-    """Per side, the last arrival up to the end of the slot and the first one from its start."""
+def _slot_summary() -> list[Column]:
+    """The lanes in use and, per side, the last arrival up to the slot's end and the first one from its start."""
     arrivals = {}
     for side in _SIDES:
         arrivals[f"{side}_until"] = f"max(loaded_at) FILTER (WHERE source = '{side}' AND step >= 0)"
         arrivals[f"{side}_from"] = f"min(loaded_at) FILTER (WHERE source = '{side}' AND step <= 0)"
-    return exprs(**arrivals)
+    return exprs(lanes="bit_or(shiftleft(1L, lane)) FILTER (WHERE step = 0)", **arrivals)
 
 
-def _without_partner(watched: DataFrame, sightings: DataFrame, within: timedelta, lanes: int) -> DataFrame:
+def _without_partner(watched: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:
     has_invoice, has_payment = (f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES)
     one_sided = sightings.where(f"({has_invoice}) <> ({has_payment})")
-    in_every_lane = one_sided.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    candidates = watched.join(in_every_lane, [*_SLOT_KEY, "lane"])
+    lanes_in_use = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1)"
+    candidates = watched.join(one_sided.selectExpr("*", f"explode({lanes_in_use}) AS lane"), [*_SLOT_KEY, "lane"])
     reach = f"INTERVAL {interval(within)}"
     near = {side: f"{side}_until >= loaded_at - {reach} OR {side}_from <= loaded_at + {reach}" for side in _SIDES}
     return candidates.where(f"IF(source = 'invoices', {near['payments']}, {near['invoices']}) IS NOT TRUE")
