@@ -53,6 +53,12 @@ def time_of_day(time: str) -> str:
     return f"left(substring_index(CAST({time} AS STRING), ' ', -1), 8)"
 
 
+def time_text(time: str, pattern: str) -> str:
+    """A time in a Spark date pattern. ``date_format`` would move a time that the session's zone skips in spring."""
+    as_json = f"to_json(named_struct('time', {time}), map('timestampNTZFormat', {literal(pattern)}))"
+    return f"get_json_object({as_json}, '$.time')"
+
+
 def instant(time: str) -> str:
     """A wall-clock time read as UTC. Watermarks and time windows need such a zoned timestamp."""
     return f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18,6)))"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, MapType, StringType, StructType
 
+from tillwright.functions.dates import time_text
 from tillwright.functions.money import money_text, parse_money
 from tillwright.functions.sql import identifier, literal, record
 from tillwright.operators.conventions import CURRENT_STYLE, Style
@@ -40,7 +41,7 @@ def format_dates(rows: DataFrame, style: Style = CURRENT_STYLE, print_column: st
     return rows.withColumns(
         {
             "date_text": F.expr(f"date_format(dt, {literal(style.date_pattern)})"),
-            print_column: F.expr(f"date_format(print_at, {literal(style.time_pattern)})"),
+            print_column: F.expr(time_text("print_at", style.time_pattern)),
         }
     )
 

@@ -13,6 +13,7 @@ from tillwright.sources.files import Folder
 
 _AT_START = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report job generates more classes than the default cache holds, and would keep compiling them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
