@@ -117,8 +117,9 @@ def test_mistimed_sales_are_set_aside_and_too_much_disorder_is_reported(spark, t
     activity.stream_hourly_traffic(inputs, output)
     assert tuples_of(spark.read.parquet(f"{output}/quarantine/mistimed_invoices"), "invoice_no") == [(1,), (2,)]
     deliver(tmp_path, "invoices", [{"invoice_time": at(9)}])
-    with pytest.raises(LateRowsError):
-        activity.stream_hourly_traffic(inputs, output)
+    for _attempt in range(2):
+        with pytest.raises(LateRowsError):
+            activity.stream_hourly_traffic(inputs, output)
 
 
 def test_a_feed_that_falls_behind_holds_verdicts_back(spark, tmp_path, output):

@@ -39,13 +39,13 @@ _TAKINGS = {
 _PAYOUTS = {name: _Measure(f"coalesce({name}, 0)") for name in ("line_amt", "pay_total")}
 
 
-def till_ledger(tills: Tills, by: Sequence[str] = CASHIER) -> DataFrame:
+def till_ledger(tills: Tills, by: Sequence[str] = CASHIER, with_opening: bool = True) -> DataFrame:
     """The entries of all four till tables, per cashier or, if only drawer figures are needed, per drawer."""
     return union_all(
         [
             payment_entries(tills.payments, by),
             payout_entries(tills.payouts, by),
-            invoice_entries(tills.invoices, by),
+            invoice_entries(tills.invoices, by, with_opening),
             action_entries(tills.action_log, by),
         ]
     )
@@ -80,15 +80,16 @@ def action_entries(action_log: DataFrame, by: Sequence[str] = CASHIER) -> DataFr
     return _one_entry_per_group(action_log, by, _actions(items="1"))
 
 
-def invoice_entries(invoices: DataFrame, by: Sequence[str] = CASHIER) -> DataFrame:
-    """``num_txn``, both taxes and the ``opening`` sale.
+def invoice_entries(invoices: DataFrame, by: Sequence[str] = CASHIER, with_opening: bool = False) -> DataFrame:
+    """``num_txn``, both taxes and, if asked for, the ``opening`` sale.
 
-    Invoices are always summed per cashier first: the earliest time alone is found by hashing, whereas finding
+    For that, invoices are summed per cashier first: the earliest time alone is found by hashing, whereas finding
     time and cashier together would sort every invoice.
     """
-    first_sale = opening("min(invoice_time)", "emp")
-    measures = exprs(num_txn="count(*)", tax1="sum(tax1)", tax2="sum(tax2)", opening=first_sale)
-    cashiers = in_drawers(invoices).groupBy(*CASHIER).agg(*measures)
+    sums = {"num_txn": "count(*)", "tax1": "sum(tax1)", "tax2": "sum(tax2)"}
+    if not with_opening:
+        return in_drawers(invoices).groupBy(*by).agg(*exprs(**sums))
+    cashiers = in_drawers(invoices).groupBy(*CASHIER).agg(*exprs(**sums, opening=opening("min(invoice_time)", "emp")))
     return cashiers if "emp" in by else fold(cashiers, by)
 
 

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillwright.functions.dates import time_of_day
-from tillwright.functions.money import money
 from tillwright.functions.sql import exprs, first_that_applies, one_of
 from tillwright.operators.conventions import PRINTED_SETTINGS
 from tillwright.operators.headers import named_settings
@@ -46,11 +45,6 @@ def store_settings(store_params: DataFrame) -> DataFrame:
     return named_settings(store_params).where(one_of("name", PRINTED_SETTINGS))
 
 
-def condensed_payments(payments: DataFrame) -> DataFrame:
-    """Payments added up per cashier and method. All three payment extracts give the same rows from these."""
-    return _sums(payments, (*CASHIER, "method"), pay_amt="pay_amt", payment_discount="payment_discount")
-
-
 def payments_by_method(payments: DataFrame) -> DataFrame:
     """The takings per drawer, cashier and method."""
     return _sums(payments, (*CASHIER, "method"), pay_amt="pay_amt")
@@ -108,7 +102,7 @@ def action_stats(action_log: DataFrame) -> DataFrame:
 
 
 def _sums(rows: DataFrame, by: tuple[str, ...], **amounts: str) -> DataFrame:
-    sums = {name: money(f"sum({column})") for name, column in amounts.items()}
+    sums = {name: f"sum({column})" for name, column in amounts.items()}
     return in_drawers(rows).groupBy(*by).agg(*exprs(**sums))
 
 

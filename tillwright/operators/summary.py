@@ -15,6 +15,7 @@ from tillwright.schemas import DRAWER
 from tillwright.sources.inputs import Tills
 
 TILL_TOTALS = ("ext_net_sales", "ext_tax1", "ext_tax2", "ext_total_sales")
+_OPENING_FIGURES = {"first_emp": "opening.emp", "start_time": time_of_day("opening.time")}
 
 
 def figures(rules: Rules = CURRENT_RULES) -> dict[str, str]:
@@ -28,8 +29,7 @@ def figures(rules: Rules = CURRENT_RULES) -> dict[str, str]:
     if rules.reverse_refunds:
         actions["refund_amount"] = f"-{has['refund_amount']}"
     return {
-        "first_emp": "opening.emp",
-        "start_time": time_of_day("opening.time"),
+        **_OPENING_FIGURES,
         "num_txn": has["num_txn"],
         "retail_sales": retail,
         "coupon": has["coupon"],
@@ -58,14 +58,21 @@ def summarize(entries: DataFrame, rules: Rules = CURRENT_RULES, only: Sequence[s
 
 def drawer_summary(tills: Tills, rules: Rules = CURRENT_RULES, only: Sequence[str] = ()) -> DataFrame:
     """Sales, taxes, tenders, payouts and operator actions of every drawer that occurs in any till table."""
-    return summarize(ledger.till_ledger(tills, DRAWER), rules, only)
+    with_opening = not only or any(name in _OPENING_FIGURES for name in only)
+    return summarize(ledger.till_ledger(tills, DRAWER, with_opening), rules, only)
 
 
-def compare_rules(tills: Tills, rules: Rules, gaps: Sequence[str]) -> DataFrame:
-    """The summary under other ``rules``; ``<figure>_gap`` is how far each of ``gaps`` lies above today's figure."""
-    theirs, todays = figures(rules), figures()
-    differences = {f"{name}_gap": money(f"({theirs[name]}) - ({todays[name]})") for name in gaps}
-    return ledger.fold(ledger.till_ledger(tills, DRAWER)).select(*DRAWER, *exprs(**theirs, **differences))
+def drawer_amounts(tills: Tills) -> DataFrame:
+    """The summary without who opened the drawer and when, which saves a shuffle."""
+    return drawer_summary(tills, only=[name for name in figures() if name not in _OPENING_FIGURES])
+
+
+def compare_rules(tills: Tills, rules: Rules, amounts: Sequence[str]) -> DataFrame:
+    """The named amounts under other ``rules``; ``<amount>_gap`` is how far each lies above today's."""
+    theirs, todays = {name: figures(rules)[name] for name in amounts}, figures()
+    gaps = {f"{name}_gap": money(f"({theirs[name]}) - ({todays[name]})") for name in amounts}
+    drawers = ledger.fold(ledger.till_ledger(tills, DRAWER, with_opening=False))
+    return drawers.select(*DRAWER, *exprs(**theirs, **gaps))
 
 
 def closing_totals(sales_totals: DataFrame) -> DataFrame:

@@ -5,18 +5,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.analytics import behaviour, cashiers, forecast, handovers, sales, sketches
-from tillwright.operators.summary import drawer_summary
+from tillwright.operators.summary import drawer_amounts
 from tillwright.sources.inputs import Inputs
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Drawer summaries added up per store and for the chain, by day, by month and overall."""
-    return sales.sales_rollup(drawer_summary(Inputs(spark, folder).tills()))
+    return sales.sales_rollup(drawer_amounts(Inputs(spark, folder).tills()))
 
 
 def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's daily net sales with month to date, trailing week, the same day last week and chain rank."""
-    return sales.sales_trend(drawer_summary(Inputs(spark, folder).tills()))
+    return sales.sales_trend(drawer_amounts(Inputs(spark, folder).tills()))
 
 
 def tax_by_province(spark: SparkSession, folder: str) -> DataFrame:

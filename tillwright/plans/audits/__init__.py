@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.analytics import anomalies, audits, invoices, reports
-from tillwright.operators.summary import drawer_summary
+from tillwright.operators.summary import drawer_amounts
 from tillwright.sources.inputs import Inputs
 
 
@@ -78,4 +78,4 @@ def expected_cash_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def drawer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each drawer is for its store, and the main reason."""
-    return anomalies.drawer_anomaly_scores(drawer_summary(Inputs(spark, folder).tills()))
+    return anomalies.drawer_anomaly_scores(drawer_amounts(Inputs(spark, folder).tills()))

@@ -32,10 +32,9 @@ def till_matched_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def legacy_drawer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and payouts under the earliest report's rules, and how far they lie from today's."""
-    compared = summary.compare_rules(Inputs(spark, folder).tills(), EARLIEST_RULES, gaps=["net_sales", "payout"])
-    return compared.select(
-        *DRAWER, "retail_sales", "five_cent_round", "net_sales", "payout", "net_sales_gap", "payout_gap"
-    )
+    amounts = ["retail_sales", "five_cent_round", "net_sales", "payout"]
+    compared = summary.compare_rules(Inputs(spark, folder).tills(), EARLIEST_RULES, amounts)
+    return compared.select(*DRAWER, *amounts, "net_sales_gap", "payout_gap")
 
 
 def refresh_drawer_summary(spark: SparkSession, folder: str, first_run: datetime = FIRST_REFRESH) -> DataFrame:

@@ -21,6 +21,7 @@ from tillwright.sources.table import Table
 # How far out of the order of their loaded_at rows may be delivered to a stream that forgets old state.
 DISORDER = timedelta(hours=6)
 
+_LOSS_NOTE = "_ROWS_DROPPED"
 _SETTINGS = {
     # Merge sessions before the shuffle, so that one very busy till does not load a single task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -173,5 +174,12 @@ def _with_distinct_fields(state: DataFrame) -> DataFrame:
 
 
 def _refuse_dropped_rows(stream: Stream, query: StreamingQuery) -> None:
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        raise LateRowsError(f"{stream.path} misses rows. Rebuild it in a new folder, allowing more disorder.")
+    """The loss is noted in the checkpoint, so that an automatic retry does not pass with the rows still missing."""
+    checkpoint = Folder(stream.spark, stream.checkpoint)
+    problem = checkpoint.read_note(_LOSS_NOTE)
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if problem is None and any(state.numRowsDroppedByWatermark for state in states):
+        problem = f"{stream.path} misses rows. Rebuild it in a new folder, allowing more disorder."
+        checkpoint.write_note(_LOSS_NOTE, problem)
+    if problem is not None:
+        raise LateRowsError(problem)
