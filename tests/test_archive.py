@@ -186,6 +186,17 @@ def test_a_merge_keeps_explicit_nulls_and_every_digit(spark):
     assert corrections.merge_documents(saved, patches).first().body == '{"a":0.10000000000000000001,"b":null,"c":1e999}'
 
 
+@pytest.mark.parametrize(("depth", "readable"), [(400, True), (1200, False), (100_000, False)])
+def test_deep_documents_merge_and_absurdly_deep_ones_are_set_aside(spark, depth, readable):
+    def nested(table, innermost):
+        return frame(spark, table, [{"file_name": "f", "body": '{"k":' * depth + innermost + "}" * depth}])
+
+    merged = corrections.merge_documents(nested("saved_reports", '{"a":1}'), nested("report_patches", '{"b":2}'))
+    paths = [(["k"] * depth + [key],) for key in "ab"]
+    assert tuples_of(corrections.document_leaves(merged), "path") == (paths if readable else [])
+    assert (merged.first().unreadable_saved is None) == readable
+
+
 def test_written_snapshots_load_like_archived_ones_and_pass_the_audit(spark, tmp_path, output):
     run = reports.ReportRun(Inputs(spark, write_tables(tmp_path, **TABLES)), RUN_TIME)
     reports.write_snapshots(run, output)

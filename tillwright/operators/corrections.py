@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+_SAFE_DEPTH = 300
 _MERGED_COLUMNS = pa.schema(dict.fromkeys(["file_name", "body", "unreadable_saved", "unreadable_patch"], pa.string()))
 _LEAF_COLUMNS = pa.schema(
     {
@@ -102,6 +103,9 @@ def _parse(text: str | None) -> dict | None:
         return None
     try:
         document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+        if text.count("{") + text.count("[") > _SAFE_DEPTH:
+            # A document nested beyond Python's stack goes to quarantine here rather than failing the job later.
+            _dump(document)
     except (ValueError, RecursionError):
         return None
     return document if isinstance(document, dict) else None
