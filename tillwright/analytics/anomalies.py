@@ -25,6 +25,9 @@ FEATURES = {
     "struck_off_share": ("abs(delete_amount) + abs(discount_amount)", "total_payment"),
 }
 
+# Days differ however busy a till is, so transactions beyond this many make a drawer no more predictable.
+_FULL_WEIGHT = 100
+
 
 def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Fit each store's cash per transaction by least squares, and flag drawers over two spreads below the fit."""
@@ -60,7 +63,8 @@ def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, thres
         name: f"greatest(-2D, least(2D, {fraction(part, f'greatest(abs({whole}), 1)')}))"
         for name, (part, whole) in FEATURES.items()
     }
-    drawers = checkpointed(summary.select(*DRAWER, "num_txn", *exprs(weight="greatest(num_txn, 1)", **shares)))
+    weight = f"least(greatest(num_txn, 1), {_FULL_WEIGHT})"
+    drawers = checkpointed(summary.select(*DRAWER, "num_txn", *exprs(weight=weight, **shares)))
     moments = {
         f"{name}_sums": record(first=f"sum(weight * {name})", second=f"sum(weight * pow({name}, 2))")
         for name in FEATURES
