@@ -16,6 +16,10 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that the path may leave to the cluster's defaults."""
+        return self._files.makeQualified(self._here).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._here):
