@@ -76,7 +76,7 @@ def test_the_whole_text_counts_and_a_tie_goes_to_the_first_language(spark, model
     texts = [f"{ENGLISH} " * 500 + f"{GERMAN} " * 900, ENGLISH.upper()]
     rows = by_id(identify_language(documents(spark, texts), model))
     assert [rows[0]["lang_pred"], rows[1]["lang_pred"]] == ["de", "en"]
-    twins = type(model)(model.vocabulary, ("aa", "bb"), model.log_probs[:, [0, 0]])
+    twins = type(model)(model.vocabulary, ("aa", "bb"), model.log_probs[:, [1, 1]])
     assert identify_language(documents(spark, [ENGLISH]), twins).first()[2:] == ("aa", pytest.approx(0.5))
 
 
