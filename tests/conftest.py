@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_chain import awkward_tables
 from tests.support import write_tables
+from tillwright.operators.selection import Scope
 from tillwright.session import build_session
 
 
@@ -46,3 +47,16 @@ def awkward_chain(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def scoped_days(monkeypatch) -> list[set[str]]:
+    """The business dates of each scope that the test's jobs work on, and so the only ones that they scan."""
+    days, make = [], Scope.__init__
+
+    def recording(scope, keys):
+        make(scope, keys)
+        days.append({str(row.dt) for row in scope.keys.collect()})
+
+    monkeypatch.setattr(Scope, "__init__", recording)
+    return days

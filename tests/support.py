@@ -3,9 +3,10 @@
 import math
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -81,6 +82,24 @@ def stopped_before_writing(table: str) -> Iterator[None]:
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def files_written(folder: str) -> Iterator[list[Path]]:
+    """Collect the Parquet files that the block adds below a folder."""
+    before, added = set(Path(folder).rglob("*.parquet")), []
+    yield added
+    added += set(Path(folder).rglob("*.parquet")) - before
+
+
+def values_in(files: list[Path], column: str) -> list:
+    return sorted(value for file in files for value in pq.ParquetFile(file).read()[column].to_pylist())
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in result.collect()]
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import tuples_of
+from tests.support import files_written, plan_of, tuples_of
 from tillwright.schemas import SchemaError
 from tillwright.sources import table as table_module
 from tillwright.sources.table import Table
@@ -17,8 +17,8 @@ def table(spark, output):
 
 @pytest.fixture
 def rows(spark):
-    def build(*pairs):
-        values = ", ".join(f"('{ws}', DATE '2024-01-04', {amount})" for ws, amount in pairs)
+    def build(*pairs, day="2024-01-04"):
+        values = ", ".join(f"('{ws}', DATE '{day}', {amount})" for ws, amount in pairs)
         return spark.sql(f"VALUES {values} AS rows(ws, dt, amount)")
 
     return build
@@ -30,7 +30,7 @@ def content(table):
 
 def test_a_merge_replaces_all_rows_of_its_keys_and_no_others(table, rows):
     table.merge(rows(("01", 1), ("01", 2), ("1", 3)))
-    table.merge(rows(("01", 4), ("2", 5)), by_date=False)
+    table.merge(rows(("01", 4), ("2", 5)))
     table.append(rows(("01", 6)))
     assert content(table) == [("01", 4), ("01", 6), ("1", 3), ("2", 5)]
     assert tuple(table.read().where("ws = '2'").first()) == ("2", date(2024, 1, 4), 5)
@@ -78,7 +78,7 @@ def test_replacing_deletes_nothing_and_earlier_readers_carry_on(table, rows, out
     table.replace(rows(("2", 2)))
     assert files < set(Path(output).rglob("*"))
     assert (tuples_of(earlier, "ws"), content(table)) == ([("1",)], [("2", 2)])
-    assert table.superseded() == [f"{output}/000001"]
+    assert table.superseded() == [f"{output}/_load=1/dt=2024-01-04"]
 
 
 def test_piled_up_merges_are_folded_into_one_load(table, rows, monkeypatch):
@@ -86,7 +86,31 @@ def test_piled_up_merges_are_folded_into_one_load(table, rows, monkeypatch):
     table.merge(rows(("1", 1), ("2", 1), ("3", 1), ("4", 1)))
     table.merge(rows(("2", 2)))
     table.merge(rows(("3", 3)), covering=rows(("3", 0), ("4", 0)))
-    assert (content(table), len(table.superseded())) == ([("1", 1), ("2", 2), ("3", 3)], 2)
+    assert (content(table), len(table.superseded())) == ([("1", 1), ("2", 2), ("3", 3)], 4)
+
+
+def test_many_merges_into_one_day_neither_rewrite_nor_join_another(table, rows, output):
+    table.merge(rows(("1", 0), ("2", 0)).union(rows(("1", -1), day="2024-01-05")))
+    with files_written(output) as written:
+        for amount in range(1, 41):
+            table.merge(rows(("1", amount)))
+    assert {file.parent.name for file in written} == {"dt=2024-01-04"}
+    assert content(table) == [("1", -1), ("1", 40), ("2", 0)]
+    assert len(table.read().inputFiles()) <= table_module.MAX_LOADS + 1
+
+
+def test_days_without_merges_are_read_without_a_join(table, rows):
+    for day in ("2024-01-04", "2024-01-05"):
+        table.merge(rows(("1", 1), day=day))
+    assert "Join" not in plan_of(table.read()) and content(table) == [("1", 1), ("1", 1)]
+
+
+@pytest.mark.parametrize("day", ["dt", "try_cast(ws AS DATE)"])
+def test_a_table_without_a_business_date_has_a_derived_day_or_none(spark, rows, output, day):
+    table = Table(spark, output, ["ws"], day)
+    table.merge(rows(("2024-02-01", 1), ("no date", 2), ("2024-02-02", 3)).drop("dt"))
+    table.merge(rows(("2024-02-01", 4), ("no date", 5)).drop("dt"))
+    assert tuples_of(Table(spark, output).read()) == [("2024-02-01", 4), ("2024-02-02", 3), ("no date", 5)]
 
 
 @pytest.mark.parametrize("columns", [("ws", "dt"), ("*", "1 AS more"), ("ws", "dt", "string(amount) AS amount")])

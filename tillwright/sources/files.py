@@ -1,8 +1,18 @@
 """The little file handling that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+import uuid
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """How Python code in a task reaches a full address as Hadoop writes it: PyArrow's file system and path."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="/:@")))
+
+
 class Folder:
     """A path on the file system that its scheme names: local, HDFS or an object store."""
 
@@ -48,7 +58,7 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Add a small file to the folder. It appears whole or not at all."""
-        draft = self._location(self._here, f"{name}.draft")
+        draft = self._location(self._here, f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

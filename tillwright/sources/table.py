@@ -1,152 +1,167 @@
 """Output tables that can be replaced, appended to and merged into, and that survive a stop at any moment."""
 
 import json
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.frames import join_lookup, union_all
-from tillwright.schemas import SchemaError, require_columns
+from tillwright.functions.frames import join_lookup
+from tillwright.schemas import DATE, NUMBER, SchemaError, require_columns
 from tillwright.sources.files import Folder
 
-# Merges make reads dearer, so the merge that finds this many loads writes the whole table anew.
+# Loads make reads dearer, so a day that has gathered more than this many is written anew as one.
 MAX_LOADS = 16
-_MARKER = "_LOAD"
+# A load holds rows that are added, rows that also replace earlier ones with their keys, or just keys to clear.
+_ADDED, _MERGED, _CLEARED = _KINDS = "added", "merged", "cleared"
 
-Bookmark = int | str | None
 
+class _Commit(NamedTuple):
+    """The table after a write. ``days`` has each day's folder name and the numbers and kinds of its loads."""
 
-class _Load(NamedTuple):
-    number: int
-    kind: Literal["replace", "append", "merge", "reload"]
     schema: dict
     key: list[str]
-    bookmark: Bookmark
-
-    @property
-    def replaced_keys(self) -> str | None:
-        """The part of the load that lists the keys whose earlier rows give way, if any do."""
-        return {"merge": "rows", "reload": "keys"}.get(self.kind)
+    day: str | None
+    days: dict[str, list[tuple[int, str]]]
+    bookmark: Any = None
 
 
 class Table:
-    """Parquet files in numbered load folders.
+    """Parquet files in numbered loads, each partitioned by day.
 
     Overwriting in place would lose rows if the job stopped between delete and rename, and would rewrite a whole
-    day of the chain to change one drawer. So each write adds a load with only its own rows, and counts once the
-    load's marker file exists. Nothing is ever deleted, and a frame from ``read`` stays valid after later writes.
-
-    A merge replaces all earlier rows that share a ``key`` with it; key columns hold no nulls. A ``bookmark`` says
-    how far the input has been taken in, and is saved with the rows. A load is partitioned by the business date
-    ``dt`` unless ``by_date`` is turned off, as suits one too small to fill a file per day. A table has one writer.
+    day of the chain to change one drawer. So each write adds a load with only its own rows, and counts once its
+    commit note exists. Nothing is ever deleted, and a frame from ``read`` stays valid after later writes. Days are
+    independent: reads join, and compaction rewrites, only the days that merges have touched.
+
+    A row's ``day`` is an expression, by default the business date if the table has one; ``None`` makes the whole
+    table one part. A merge replaces the earlier rows of the same day and ``key``, except rows with a null business
+    date or key. A ``bookmark``, any JSON value, says how far the input has been taken in.
+    A table has one writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), day: str | None = "dt"):
         self.spark = spark
         self.key = list(key)
+        self._day = day
         self._folder = Folder(spark, path)
+        self._commits = self._folder.child("commits")
 
     def exists(self) -> bool:
-        return bool(self._live_loads())
+        return self._last() is not None
 
-    def bookmark(self) -> Bookmark:
+    def bookmark(self) -> Any:
         """The bookmark of the last finished write."""
-        loads = self._live_loads()
-        return loads[-1].bookmark if loads else None
+        return last.bookmark if (last := self._last()) else None
 
-    def read(self) -> DataFrame:
-        """The table's current rows, under the schema they were written with."""
-        loads = self._live_loads()
-        if not loads:
+    def read(self, with_day: bool = False) -> DataFrame:
+        """The current rows under the schema they were written with; ``with_day`` adds a derived day as ``dt``."""
+        if not (last := self._last()):
             raise FileNotFoundError(f"Nothing has been written to {self._folder.path}")
-        schema = StructType.fromJson(loads[0].schema)
-        rows = union_all(self._scan(load, "rows", schema) for load in loads)
-        merges = [load for load in loads if load.replaced_keys]
-        if merges:
-            key = merges[-1].key
-            key_schema = StructType([schema[name] for name in key])
-            newer = union_all(self._scan(load, load.replaced_keys, key_schema) for load in merges)
-            newest = newer.groupBy(*key).agg(F.max("_load").alias("_newest"))
-            rows = join_lookup(rows, newest, key, "left").where("_newest IS NULL OR _load >= _newest")
-        return rows.select(*schema.names)
-
-    def replace(self, rows: DataFrame, *, bookmark: Bookmark = None, by_date: bool = True) -> None:
+        return self._rows(last, last.days, with_day)
+
+    def replace(self, rows: DataFrame, *, bookmark: Any = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write("replace", rows, bookmark, by_date)
+        day = None if self._day == "dt" and "dt" not in rows.columns else self._day
+        self._commit(self._with_load(_Commit(rows.schema.jsonValue(), self.key, day, {}, bookmark), rows, _ADDED))
 
-    def append(self, rows: DataFrame, *, by_date: bool = True) -> None:
+    def append(self, rows: DataFrame, *, bookmark: Any = None) -> None:
         """Add rows, removing and merging nothing. Raises ``SchemaError`` if their columns are not the table's."""
-        self._require_same_columns(rows, self._live_loads())
-        self._write("append", rows, self.bookmark(), by_date)
+        self._extend(rows, {_ADDED: rows}, bookmark)
 
-    def merge(
-        self, rows: DataFrame, covering: DataFrame | None = None, *, bookmark: Bookmark = None, by_date: bool = True
-    ) -> None:
+    def merge(self, rows: DataFrame, covering: DataFrame | None = None, *, bookmark: Any = None) -> None:
         """Insert ``rows`` in place of the stored rows with the same key.
 
         With ``covering``, it is the stored rows of those keys that give way, so a key without new rows is cleared.
         """
-        key, loads = self.key, self._live_loads()
-        if not key or any(load.key != key for load in loads if load.replaced_keys):
+        if not self.key or ((last := self._last()) and last.key != self.key):
             raise ValueError(f"Merges into {self._folder.path} need a key, and always the same one")
-        self._require_same_columns(rows, loads)
-        if not loads:
-            self._write("replace", rows, bookmark, by_date)
-        elif len(loads) >= MAX_LOADS:
-            kept = self.read().join(rows if covering is None else covering, key, "left_anti")
-            self.replace(rows.unionByName(kept), bookmark=bookmark)
-        elif covering is None:
-            self._write("merge", rows, bookmark, by_date)
-        else:
-            self._write("reload", rows, bookmark, by_date, keys=covering.select(*key).distinct())
+        self._extend(rows, {_MERGED: rows} if covering is None else {_CLEARED: covering, _ADDED: rows}, bookmark)
 
     def superseded(self) -> list[str]:
-        """The load folders from before the last full write, which a retention policy may remove."""
-        loads = self._live_loads()
-        return [self._path(number) for number in self._numbers() if loads and number < loads[0].number]
-
-    def _write(
-        self, kind: str, rows: DataFrame, bookmark: Bookmark, by_date: bool, keys: DataFrame | None = None
-    ) -> None:
-        load = _Load(max(self._numbers(), default=0) + 1, kind, rows.schema.jsonValue(), self.key, bookmark)
-        path = self._path(load.number)
-        if by_date and "dt" in rows.columns:
-            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(f"{path}/rows")
-        else:
-            rows.write.parquet(f"{path}/rows")
-        if keys is not None:
-            keys.write.parquet(f"{path}/keys")
-        Folder(self.spark, path).write_note(_MARKER, json.dumps(load._asdict()))
-
-    def _scan(self, load: _Load, part: str, schema: StructType) -> DataFrame:
-        files = self.spark.read.schema(schema).parquet(f"{self._path(load.number)}/{part}")
-        return files.selectExpr("*", f"{load.number} AS _load")
-
-    def _live_loads(self) -> list[_Load]:
-        """The finished loads since the last full write, oldest first."""
-        loads = []
-        for number in reversed(self._numbers()):
-            marker = self._folder.read_note(f"{number:06}/{_MARKER}")
-            if marker is not None:
-                loads.insert(0, _Load(**json.loads(marker)))
-                if loads[0].kind == "replace":
-                    break
-        return loads
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name) for name in self._folder.names() if name.isdigit())
-
-    def _path(self, number: int) -> str:
-        return f"{self._folder.path}/{number:06}"
-
-    def _require_same_columns(self, rows: DataFrame, loads: list[_Load]) -> None:
-        if not loads:
-            return
-        stored = StructType.fromJson(loads[0].schema)
+        """The folders that the table no longer reads, which a retention policy may remove while no job runs."""
+        last = self._last()
+        live = set(self._paths(last, last.days, _KINDS)) if last else set()
+        loads = (self._folder.child(name) for name in self._folder.names() if name.startswith("_load="))
+        return sorted({f"{load.path}/{day}" for load in loads for day in _days_in(load) or [""]} - live)
+
+    def _extend(self, rows: DataFrame, loads: dict[str, DataFrame], bookmark: Any) -> None:
+        if not (commit := self._last()):
+            return self.replace(rows, bookmark=bookmark)
+        stored = StructType.fromJson(commit.schema)
         require_columns(rows.schema, stored, f"load for {self._folder.path}")
         if extra := sorted(set(rows.columns) - set(stored.names)):
             raise SchemaError(f"{self._folder.path} has no column {', '.join(extra)}")
+
+        for kind, load in loads.items():
+            commit = self._with_load(commit, load, kind)
+        if crowded := {day for day, held in commit.days.items() if len(held) > MAX_LOADS}:
+            others = {day: held for day, held in commit.days.items() if day not in crowded}
+            commit = self._with_load(commit._replace(days=others), self._rows(commit, crowded), _ADDED)
+        self._commit(commit._replace(bookmark=bookmark))
+
+    def _with_load(self, commit: _Commit, rows: DataFrame, kind: str) -> _Commit:
+        number = _highest(name.removeprefix("_load=") for name in self._folder.names()) + 1
+        load = self._folder.child(f"_load={number}")
+        if commit.day not in ("dt", None):
+            rows = rows.withColumn("dt", F.expr(f"coalesce({commit.day}, DATE '1970-01-01')"))
+        if kind == _CLEARED:
+            rows = rows.select(*_full_key(commit)).distinct()
+        if commit.day:
+            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+            rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(load.path)
+        else:
+            rows.write.parquet(load.path)
+
+        days = dict(commit.days)
+        for day in _days_in(load) if commit.day else [""]:
+            if day in days:
+                days[day] = [*days[day], (number, kind)]
+            elif kind != _CLEARED:
+                days[day] = [(number, _ADDED)]
+        return commit._replace(days=days)
+
+    def _rows(self, commit: _Commit, days: Iterable[str], with_day: bool = False) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        columns = list(dict.fromkeys(schema.names + ["dt"] * with_day))
+        if commit.day and "dt" not in schema.names:
+            schema.add("dt", DATE)
+        reader = self.spark.read.schema(schema.add("_load", NUMBER)).option("basePath", self._folder.path)
+
+        def scan(some: Iterable[str], *kinds: str) -> DataFrame:
+            paths = self._paths(commit, some, kinds)
+            return reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
+
+        merged = {day for day in days if any(kind != _ADDED for _, kind in commit.days[day])}
+        rows = scan(set(days) - merged, _ADDED).select(*columns)
+        if merged:
+            key = _full_key(commit)
+            newest = scan(merged, _MERGED, _CLEARED).groupBy(*key).agg(F.max("_load").alias("_newest"))
+            versions = join_lookup(scan(merged, _ADDED, _MERGED), newest, key, "left")
+            rows = rows.union(versions.where("_newest IS NULL OR _load >= _newest").select(*columns))
+        return rows
+
+    def _paths(self, commit: _Commit, days: Iterable[str], kinds: Sequence[str]) -> list[str]:
+        loads = ((number, day) for day in sorted(days) for number, kind in commit.days[day] if kind in kinds)
+        return [f"{self._folder.path}/_load={number}/{day}" for number, day in loads]
+
+    def _last(self) -> _Commit | None:
+        note = self._commits.read_note(f"{_highest(self._commits.names()):06}")
+        return _Commit(**json.loads(note)) if note else None
+
+    def _commit(self, commit: _Commit) -> None:
+        self._commits.write_note(f"{_highest(self._commits.names()) + 1:06}", json.dumps(commit._asdict()))
+
+
+def _full_key(commit: _Commit) -> list[str]:
+    return list(dict.fromkeys(commit.key + ["dt"] * bool(commit.day)))
+
+
+def _days_in(load: Folder) -> list[str]:
+    return [name for name in load.names() if name.startswith("dt=")]
+
+
+def _highest(names: Iterable[str]) -> int:
+    return max((int(name) for name in names if name.isdigit()), default=0)
