@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.support import rows_of
 from tillwright import session
-from tillwright.functions.dates import hour_of, instant, time_of_day, wall_clock
+from tillwright.functions.dates import hour_of, instant, time_of_day
 from tillwright.operators.formatting import format_amounts, format_dates, parse_amounts
 from tillwright.operators.nesting import nest_by, nest_to_scalar
 
@@ -41,8 +41,8 @@ def test_a_time_that_the_session_s_zone_skips_is_left_as_it_is(spark):
     with session.settings(spark, {"spark.sql.session.timeZone": "America/Toronto"}):
         rows = spark.sql("SELECT DATE '2024-03-09' AS dt, TIMESTAMP_NTZ '2024-03-10 02:30:15.5' AS print_at")
         assert format_dates(rows).first()[2:] == ("2024/03/09", "2024/03/10   at 02:30:15")
-        derived = rows.selectExpr(hour_of("print_at"), wall_clock(instant("print_at")), time_of_day("print_at"))
-        assert derived.first()[:] == (datetime(2024, 3, 10, 2), rows.first().print_at, "02:30:15")
+        derived = rows.selectExpr(hour_of("print_at"), f"unix_millis({instant('print_at')})", time_of_day("print_at"))
+        assert derived.first()[:] == (datetime(2024, 3, 10, 2), 1_710_037_815_500, "02:30:15")
 
 
 @pytest.fixture

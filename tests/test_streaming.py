@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 from decimal import Decimal
-from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -25,25 +24,22 @@ from tillwright.jobs.reports import ReportRun
 from tillwright.plans import RUN_TIME
 from tillwright.sources.inputs import Inputs
 from tillwright.streaming import activity, alerts, current, matching, requests
-from tillwright.streaming.runner import LateRowsError
 
-# Each stream's final result, the tables that it follows, and whether they must come in order of loading.
+# Each stream's final result, and the tables that it follows.
 STREAMS = {
-    "stream_drawer_balances": (lambda *to: current.stream_drawer_balances(*to).read(), ["payments", "payouts"], False),
-    "stream_store_settings": (lambda *to: current.stream_store_settings(*to).read(), ["store_params"], False),
-    "stream_first_invoices": (lambda *to: current.stream_first_invoices(*to).read(), ["invoices"], False),
-    "stream_reversal_alerts": (alerts.stream_reversal_alerts, ["action_log"], False),
-    "stream_hourly_traffic": (lambda *to: activity.stream_hourly_traffic(*to).read(), ["invoices"], True),
-    "stream_cashier_sessions": (activity.stream_cashier_sessions, ["invoices"], True),
+    "stream_drawer_balances": (lambda *to: current.stream_drawer_balances(*to).read(), ["payments", "payouts"]),
+    "stream_store_settings": (lambda *to: current.stream_store_settings(*to).read(), ["store_params"]),
+    "stream_first_invoices": (lambda *to: current.stream_first_invoices(*to).read(), ["invoices"]),
+    "stream_reversal_alerts": (lambda *to: alerts.stream_reversal_alerts(*to).read(), ["action_log"]),
+    "stream_hourly_traffic": (lambda *to: activity.stream_hourly_traffic(*to).read(), ["invoices"]),
+    "stream_cashier_sessions": (lambda *to: activity.stream_cashier_sessions(*to).read(), ["invoices"]),
     "stream_unpaid_invoices": (
-        lambda *to: matching.unmatched_by_drawer(matching.stream_unmatched_rows(*to)),
+        lambda *to: matching.unmatched_by_drawer(matching.stream_unmatched_rows(*to).read()),
         ["invoices", "payments"],
-        True,
     ),
     "incremental_reports": (
-        lambda inputs, output: requests.incremental_reports(ReportRun(inputs, RUN_TIME), output).drop("body"),
+        lambda inputs, output: requests.incremental_reports(ReportRun(inputs, RUN_TIME), output).read().drop("body"),
         ["report_requests"],
-        False,
     ),
 }
 
@@ -58,11 +54,9 @@ def forget_last_commit(output: str) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_and_restarts_change_nothing(spark, tmp_path, output, name):
-    run, followed, in_loading_order = STREAMS[name]
+    run, followed = STREAMS[name]
     tables = awkward_tables()
     arrivals = [row | {"table": table} for table in followed for row in tables.pop(table)]
-    if in_loading_order:
-        arrivals.sort(key=itemgetter("loaded_at"))
     folder = write_tables(tmp_path, **tables)
 
     for delivery, rows in enumerate(in_parts(arrivals, 3)):
@@ -74,6 +68,19 @@ def test_batches_and_restarts_change_nothing(spark, tmp_path, output, name):
     assert_matches_statement(result, folder, name)
 
 
+@pytest.mark.parametrize("order", ["store", "loaded_at DESC"])
+@pytest.mark.parametrize("name", ["stream_hourly_traffic", "stream_cashier_sessions", "stream_unpaid_invoices"])
+def test_files_may_come_store_by_store_or_newest_first(spark, small_chain, tmp_path, output, name, order):
+    run, followed = STREAMS[name]
+    tables = {table: sql_rows(small_chain, f"FROM {table} ORDER BY {order}") for table in followed}
+    for parts in (slice(0, 3), slice(3, 4)):
+        for table, rows in tables.items():
+            for part in in_parts(rows, 4)[parts]:
+                deliver(tmp_path, table, part)
+        result = run(Inputs(spark, str(tmp_path), files_per_batch=1), output)
+    assert_matches_statement(result, small_chain, name)
+
+
 def test_a_stop_between_batches_and_their_merge_is_caught_up(spark, awkward_chain, output):
     inputs = Inputs(spark, awkward_chain, files_per_batch=1)
     with stopped_before_writing("first_invoices"):
@@ -95,54 +102,54 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output, name)
 
 def test_a_run_without_new_requests_appends_nothing(spark, tmp_path, output):
     run = ReportRun(Inputs(spark, write_tables(tmp_path, **TABLES)), RUN_TIME)
-    assert requests.incremental_reports(run, output).isEmpty()
+    assert requests.incremental_reports(run, output).read().isEmpty()
     deliver(tmp_path, "report_requests", [request(1)])
     requests.incremental_reports(run, output)
-    (served,) = requests.incremental_reports(run, output).collect()
+    (served,) = requests.incremental_reports(run, output).read().collect()
     assert served.net_sales == "1,622.22" and served.body.endswith("<cut>\n")
 
 
+def test_an_old_request_without_data_is_not_looked_for_again(spark, tmp_path, output, scoped_days):
+    unanswerable = request(1, dt_text="2023-06-01")
+    run = ReportRun(Inputs(spark, write_tables(tmp_path, **TABLES, report_requests=[unanswerable])), RUN_TIME)
+    requests.incremental_reports(run, output)
+    deliver(tmp_path, "report_requests", [request(2)])
+    assert tuples_of(requests.incremental_reports(run, output).read(), "request_id") == [(2,)]
+    assert scoped_days == [{"2023-06-01"}, {"2024-01-04"}]
+
+
 def test_a_late_sale_bridges_two_sessions(spark, tmp_path, output):
     inputs = Inputs(spark, write_tables(tmp_path, invoices=[{"invoice_time": at(9)}, {"invoice_time": at(10)}]))
-    assert activity.stream_cashier_sessions(inputs, output).count() == 2
+    assert activity.stream_cashier_sessions(inputs, output).read().count() == 2
     deliver(tmp_path, "invoices", [{"invoice_time": at(9, 30), "loaded_at": at(9, 30) + timedelta(hours=48)}])
-    sessions = activity.stream_cashier_sessions(inputs, output)
+    sessions = activity.stream_cashier_sessions(inputs, output).read()
     assert tuples_of(sessions, "first_time", "last_time", "num_txn") == [(at(9), at(10), 3)]
 
 
-def test_mistimed_sales_are_set_aside_and_too_much_disorder_is_reported(spark, tmp_path, output):
+def test_mistimed_sales_are_set_aside_and_an_old_hour_still_counts(spark, tmp_path, output):
     next_week = at(9) + timedelta(days=7)
     invoices = [{"invoice_time": next_week, "loaded_at": next_week}, {"invoice_no": 1, "invoice_time": next_week}]
     inputs = Inputs(spark, write_tables(tmp_path, invoices=[*invoices, {"invoice_no": 2}]))
     activity.stream_hourly_traffic(inputs, output)
     assert tuples_of(spark.read.parquet(f"{output}/quarantine/mistimed_invoices"), "invoice_no") == [(1,), (2,)]
     deliver(tmp_path, "invoices", [{"invoice_time": at(9)}])
-    for _attempt in range(2):
-        with pytest.raises(LateRowsError):
-            activity.stream_hourly_traffic(inputs, output)
+    assert tuples_of(activity.stream_hourly_traffic(inputs, output).read(), "hour_start") == [(at(9),), (next_week,)]
 
 
-def test_a_feed_that_falls_behind_holds_verdicts_back(spark, tmp_path, output):
+def test_a_feed_that_falls_behind_resolves_its_exceptions_when_it_comes(spark, tmp_path, output):
     paid, unpaid, next_week = {"invoice_no": 1}, {"invoice_no": 2}, {"invoice_no": 3, "loaded_at": at(9) + timedelta(7)}
     inputs = Inputs(spark, write_tables(tmp_path, invoices=[paid, unpaid, next_week]))
-    assert matching.stream_unmatched_rows(inputs, output).count() == 3
-    assert spark.read.schema("invoice_no BIGINT").parquet(f"{output}/unmatched_rows").isEmpty()
-    deliver(tmp_path, "payments", [paid, next_week])
-    assert tuples_of(matching.stream_unmatched_rows(inputs, output), "invoice_no") == [(2,)]
-
-    for table in ("invoices", "payments"):
-        deliver(tmp_path, table, [next_week])
-    assert tuples_of(matching.stream_unmatched_rows(inputs, output), "invoice_no") == [(2,)]
-    assert tuples_of(spark.read.parquet(f"{output}/unmatched_rows"), "invoice_no") == [(2,)]
+    assert matching.stream_unmatched_rows(inputs, output).read().count() == 3
+    deliver(tmp_path, "payments", [paid | {"loaded_at": at(22) + timedelta(hours=2)}, next_week])
+    assert tuples_of(matching.stream_unmatched_rows(inputs, output).read(), "invoice_no") == [(2,)]
 
 
-def test_an_alert_is_raised_once_at_the_given_limit(spark, tmp_path, output):
+def test_one_alert_is_stored_even_if_its_instant_spans_batches(spark, tmp_path, output):
     def refund(hour):
         return {"action_code": "2", "affected_amt": "-4", "loaded_at": at(hour)}
 
-    inputs = Inputs(spark, write_tables(tmp_path, action_log=[refund(9), refund(10), refund(10)]))
+    inputs = Inputs(spark, write_tables(tmp_path, action_log=[refund(9), refund(10)]))
     alerts.stream_reversal_alerts(inputs, output, limit=Decimal(8))
-    deliver(tmp_path, "action_log", [refund(11)])
-    raised = alerts.stream_reversal_alerts(inputs, output, limit=Decimal(8))
-    assert tuples_of(raised, "alerted_at", "reversals", "reversal_amount") == [(at(10), 3, 12)]
-    assert spark.read.parquet(f"{output}/reversal_alerts").count() == 1
+    deliver(tmp_path, "action_log", [refund(10), refund(11)])
+    stored = alerts.stream_reversal_alerts(inputs, output, limit=Decimal(8)).read()
+    assert tuples_of(stored, "alerted_at", "reversals", "reversal_amount") == [(at(10), 3, 12)]

@@ -1,12 +1,21 @@
-"""Checks of single invoices: numbers that never arrived, and logins used twice at once."""
+"""Checks of single invoices: numbers that never arrived, taxes without takings, and logins used twice at once."""
+
+import math
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from tillwright.functions.dates import minute_of
+from tillwright.functions.dates import hour_of, minute_of
+from tillwright.functions.money import average, money, total
 from tillwright.functions.sql import exprs
 from tillwright.operators.ordering import with_position
 from tillwright.schemas import CASHIER
 
+INVOICE_VALUES = ("dt", "ws", "emp", "invoice_time", "tax1", "tax2")
+# Of an invoice that was sent several times, the copy that counts: the first loaded, ties broken by value.
+FIRST_COPY = f"min(struct(loaded_at, {', '.join(INVOICE_VALUES)}))"
+
 _BLOCK_BITS = 12
 
 
@@ -34,11 +43,48 @@ def invoice_number_gaps(invoices: DataFrame) -> DataFrame:
     )
 
 
+def invoice_tax_check(
+    invoices: DataFrame,
+    payments: DataFrame,
+    tax1_rate: Decimal = Decimal("0.13"),
+    tax2_rate: Decimal = Decimal("0.05"),
+    allowance: Decimal = Decimal("0.15"),
+) -> DataFrame:
+    """The invoices whose taxes imply sales that their payments cannot account for.
+
+    Goods may be exempt and refunds are negative, so the implied ``taxed_sales`` may lie anywhere between 0 and what
+    was paid before tax, and ``allowance`` beyond for rounding. Each side is one row per invoice before they meet.
+    """
+    key = ["store", "invoice_no"]
+    firsts = invoices.dropna(subset=key).groupBy(*key).agg(*exprs(first=FIRST_COPY)).select(*key, "first.*")
+    paid = payments.groupBy(*key).agg(*exprs(payment_rows="count(*)", paid=total("pay_amt")))
+
+    # Over a common denominator the sum needs one division, which can be rounded exactly.
+    factors = {tax: 1 / Fraction(str(rate)) for tax, rate in (("tax1", tax1_rate), ("tax2", tax2_rate))}
+    denominator = math.lcm(*(factor.denominator for factor in factors.values()))
+    numerator = " + ".join(f"coalesce({tax}, 0) * {factor * denominator}" for tax, factor in factors.items())
+    figures = exprs(
+        payment_rows="coalesce(payment_rows, 0)",
+        paid="coalesce(paid, 0)",
+        pre_tax=money("coalesce(paid, 0) - coalesce(tax1, 0) - coalesce(tax2, 0)"),
+        taxed_sales=average(numerator, str(denominator)),
+    )
+    checked = firsts.join(paid, key, "left").select(*key, "dt", "ws", "emp", "tax1", "tax2", *figures)
+    slack = f"{Decimal(str(allowance)):f}"
+    return checked.where(f"taxed_sales NOT BETWEEN least(pre_tax, 0) - {slack} AND greatest(pre_tax, 0) + {slack}")
+
+
 def shared_logins(invoices: DataFrame) -> DataFrame:
-    """Per business day, the cashiers who rang sales on two tills in the same minute, and how often they did."""
+    """Per business day, the cashiers who rang sales on two tills in the same minute, and how often they did.
+
+    A drawer whose times are all on the full hour has a clock that records no minutes, so its sales are left out.
+    """
     sales = invoices.select(*CASHIER, "invoice_time").dropna()
-    minutes = sales.groupBy("store", "dt", "emp", *exprs(minute=minute_of("invoice_time"))).agg(
-        *exprs(several_tills="min(ws) <> max(ws)", num_txn="count(*)")
+    on_tills = sales.groupBy(*CASHIER, *exprs(minute=minute_of("invoice_time"))).agg(
+        *exprs(num_txn="count(*)", past_the_hour=f"max(invoice_time) > {hour_of('max(invoice_time)')}")
     )
+    timed = on_tills.selectExpr("*", "bool_or(past_the_hour) OVER (PARTITION BY store, dt, ws) AS tells_minutes")
+    minutes = timed.where("tells_minutes").groupBy("store", "dt", "emp", "minute")
+    shared = minutes.agg(*exprs(tills="count(*)", num_txn="sum(num_txn)")).where("tills > 1")
     overlaps = exprs(minutes="count(*)", num_txn="sum(num_txn)", first_minute="min(minute)", last_minute="max(minute)")
-    return minutes.where("several_tills").groupBy("store", "dt", "emp").agg(*overlaps)
+    return shared.groupBy("store", "dt", "emp").agg(*overlaps)

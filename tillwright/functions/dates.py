@@ -1,7 +1,7 @@
 """Business dates and the chain's wall clock. Times carry no zone, and the arithmetic here applies none."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 from tillwright.functions.sql import literal
 
@@ -60,10 +60,15 @@ def time_text(time: str, pattern: str) -> str:
 
 
 def instant(time: str) -> str:
-    """A wall-clock time read as UTC. Watermarks and time windows need such a zoned timestamp."""
+    """A wall-clock time read as UTC, for the functions that need a zoned timestamp."""
     return f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18,6)))"
 
 
-def wall_clock(moment: str) -> str:
-    """The inverse of ``instant``."""
-    return f"timestampadd(MICROSECOND, unix_micros({moment}), {_EPOCH})"
+def interval(duration: timedelta) -> str:
+    """A duration, in whole seconds, that can be added to a time."""
+    return f"INTERVAL {int(duration.total_seconds())} SECONDS"
+
+
+def slot_of(time: str, length: timedelta) -> str:
+    """The number of the slot that holds the time, if all time is cut into slots of that length."""
+    return f"floor(CAST({time} - {_EPOCH} AS DECIMAL(18,6)) / {int(length.total_seconds())})"

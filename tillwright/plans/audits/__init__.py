@@ -45,6 +45,12 @@ def invoice_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.invoice_number_gaps(Inputs(spark, folder).read("invoices"))
 
 
+def invoice_tax_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices whose payments cannot account for the tax charged on them."""
+    inputs = Inputs(spark, folder)
+    return invoices.invoice_tax_check(inputs.read("invoices"), inputs.read("payments"))
+
+
 def shared_logins(spark: SparkSession, folder: str) -> DataFrame:
     """The cashiers whose login rang sales on two tills at once, so that their sections mix two people's cash."""
     return invoices.shared_logins(Inputs(spark, folder).read("invoices"))

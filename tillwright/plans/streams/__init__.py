@@ -14,7 +14,8 @@ from tillwright.streaming import activity, alerts, current, matching, requests
 
 def incremental_reports(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Produce the outputs of newly arrived requests; returns what was appended, without the texts."""
-    return requests.incremental_reports(ReportRun(Inputs(spark, folder), run_time), scratch_folder(spark)).drop("body")
+    served = requests.incremental_reports(ReportRun(Inputs(spark, folder), run_time), scratch_folder(spark))
+    return served.read().drop("body")
 
 
 def stream_drawer_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +40,15 @@ def stream_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cashier_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each cashier's working sessions at a till, which end after half an hour without a sale."""
-    return activity.stream_cashier_sessions(Inputs(spark, folder), scratch_folder(spark))
+    return activity.stream_cashier_sessions(Inputs(spark, folder), scratch_folder(spark)).read()
 
 
 def stream_unpaid_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Per drawer, the invoices that came without a payment and the payments that came without an invoice."""
-    return matching.unmatched_by_drawer(matching.stream_unmatched_rows(Inputs(spark, folder), scratch_folder(spark)))
+    unmatched = matching.stream_unmatched_rows(Inputs(spark, folder), scratch_folder(spark))
+    return matching.unmatched_by_drawer(unmatched.read())
 
 
 def stream_reversal_alerts(spark: SparkSession, folder: str, limit: Decimal = Decimal(100)) -> DataFrame:
     """One alert per operator and business day whose refunds and voids reach the limit."""
-    return alerts.stream_reversal_alerts(Inputs(spark, folder), scratch_folder(spark), limit)
+    return alerts.stream_reversal_alerts(Inputs(spark, folder), scratch_folder(spark), limit).read()

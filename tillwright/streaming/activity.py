@@ -1,65 +1,75 @@
-"""Live figures by the time of sale. Rows whose till clock is far off are set aside, which bounds the state."""
+"""Live figures by the time of sale. Rows whose till clock is far off are set aside; no other row is ever too late."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwright.functions.dates import instant, wall_clock
+from tillwright.functions.dates import hour_of, interval, slot_of
+from tillwright.functions.frames import join_lookup
 from tillwright.functions.money import money
-from tillwright.functions.sql import exprs
+from tillwright.functions.sql import exprs, literal
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
-from tillwright.streaming.runner import DISORDER, AppendedStream, UpsertedStream, interval, run_streams
+from tillwright.streaming.runner import AppendedStream, Change, FoldedStream, UpsertedStream, run_streams
 
 # A sale is believed if it reached head office at most this long before, or after, the time on the till's clock.
 CLOCK_AHEAD, LONGEST_DELAY = timedelta(hours=1), timedelta(hours=48)
 
-_WELL_TIMED = f"""
-    loaded_at BETWEEN invoice_time - INTERVAL {interval(CLOCK_AHEAD)}
-                  AND invoice_time + INTERVAL {interval(LONGEST_DELAY)}"""
+_WELL_TIMED = f"loaded_at BETWEEN invoice_time - {interval(CLOCK_AHEAD)} AND invoice_time + {interval(LONGEST_DELAY)}"
+_AT_TILL = ("store", "ws", "emp")
 
 
-def stream_hourly_traffic(inputs: Inputs, output: str, disorder: timedelta = DISORDER) -> Table:
+def stream_hourly_traffic(inputs: Inputs, output: str) -> Table:
     """Keep ``hourly_traffic`` current: transactions and tax per store and hour of sale, open hours included."""
-    invoices = inputs.stream("invoices")
+    invoices, key = inputs.stream("invoices"), ["store", "hour_start"]
     hours = (
-        _by_time_of_sale(invoices, disorder)
-        .groupBy("store", F.window("sold_at", "1 hour"))
+        invoices.where(_WELL_TIMED)
+        .groupBy("store", *exprs(hour_start=hour_of("invoice_time")))
         .agg(*exprs(num_txn="count(*)", tax="sum(coalesce(tax1, 0) + coalesce(tax2, 0))"))
     )
 
-    def traffic(changed: DataFrame) -> DataFrame:
-        figures = exprs(hour_start=wall_clock("window.start"), num_txn="num_txn", tax=money("tax"))
-        return changed.select("store", *figures)
+    def traffic(changed: DataFrame) -> Change:
+        return Change(changed.select(*key, "num_txn", *exprs(tax=money("tax"))))
 
-    stream = UpsertedStream(hours, output, "hourly_traffic", ["store", "hour_start"], traffic)
+    stream = UpsertedStream(hours, output, "hourly_traffic", key, traffic, day="date(hour_start)")
     set_aside = AppendedStream(invoices.where(f"({_WELL_TIMED}) IS NOT TRUE"), output, "quarantine/mistimed_invoices")
     run_streams(stream, set_aside)
     return stream.table
 
 
-def stream_cashier_sessions(
-    inputs: Inputs, output: str, pause: timedelta = timedelta(minutes=30), disorder: timedelta = DISORDER
-) -> DataFrame:
-    """Follow each cashier's sessions at a till: sales that are at most ``pause`` apart.
+def stream_cashier_sessions(inputs: Inputs, output: str, pause: timedelta = timedelta(minutes=30)) -> Table:
+    """Keep ``cashier_sessions`` current: each cashier's runs of sales at a till that are at most ``pause`` apart.
 
-    A session is appended to ``cashier_sessions`` once no late sale can extend it, and is in
-    ``cashier_sessions_open`` until then. Returns both.
+    New sales are reduced to one spell for each cashier and slot of that length, and the spells are joined up with the
+    stored sessions near them. So a busy till costs a row per slot, and a late sale can bridge two sessions.
     """
-    sales = _by_time_of_sale(inputs.stream("invoices").where("ws IS NOT NULL AND emp IS NOT NULL"), disorder)
-    sessions = (
-        sales.groupBy("store", "ws", "emp", F.session_window("sold_at", interval(pause)))
-        .agg(*exprs(first_time="min(invoice_time)", last_time="max(invoice_time)", num_txn="count(*)"))
-        .drop("session_window")
-    )
-    stream = AppendedStream(sessions, output, "cashier_sessions")
+    sales = inputs.stream("invoices").where(f"ws IS NOT NULL AND emp IS NOT NULL AND {_WELL_TIMED}")
+
+    def sessions(new: DataFrame) -> Change:
+        extent = exprs(first_time="min(invoice_time)", last_time="max(invoice_time)", num_txn="count(*)")
+        spells = new.groupBy(*_AT_TILL, *exprs(slot=slot_of("invoice_time", pause))).agg(*extent).drop("slot")
+        if not stream.table.exists():
+            return Change(_joined_up(spells, pause))
+
+        spells = checkpointed(spells)
+        bounds = exprs(since=f"min(first_time) - {interval(pause)}", until=f"max(last_time) + {interval(pause)}")
+        recent = stream.table.read(with_day=True).where(f"dt >= {literal(spells.agg(*bounds).first().since.date())}")
+        near = join_lookup(recent, spells.groupBy(*_AT_TILL).agg(*bounds), _AT_TILL)
+        near = checkpointed(near.where("last_time >= since AND first_time <= until").select(*spells.columns))
+        return Change(_joined_up(spells.union(near), pause), covering=near)
+
+    key = [*_AT_TILL, "first_time"]
+    rows = sales.select(*_AT_TILL, "invoice_time")
+    stream = FoldedStream(rows, output, "cashier_sessions", key, sessions, day="date(last_time)")
     run_streams(stream)
-    return stream.with_open_rows(
-        lambda: stream.pending("sessionWindowStateStoreSaveExec").select("value.*").drop("session_window")
-    )
+    return stream.table
 
 
-def _by_time_of_sale(invoices: DataFrame, disorder: timedelta) -> DataFrame:
-    sales = invoices.where(_WELL_TIMED).select("*", *exprs(sold_at=instant("invoice_time")))
-    return sales.withWatermark("sold_at", interval(CLOCK_AHEAD + LONGEST_DELAY + disorder))
+def _joined_up(spells: DataFrame, pause: timedelta) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(_AT_TILL)} ORDER BY first_time"
+    reached = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = spells.selectExpr("*", f"first_time > {reached} + {interval(pause)} AS after_pause")
+    numbered = marked.selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS session")
+    extent = exprs(first_time="min(first_time)", last_time="max(last_time)", num_txn="sum(num_txn)")
+    return numbered.groupBy(*_AT_TILL, "session").agg(*extent).drop("session")

@@ -1,107 +1,48 @@
 """Alerts on operators whose refunds and voids in a business day reach a limit."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from datetime import date
 from decimal import Decimal
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState
 
-from tillwright.functions.dates import instant, month_of, wall_clock
-from tillwright.functions.money import money
+from tillwright.functions.money import total
 from tillwright.functions.sql import exprs
 from tillwright.operators.actions import IS_REVERSAL
+from tillwright.operators.ordering import with_running_total
+from tillwright.operators.selection import Scope
 from tillwright.sources.inputs import Inputs
-from tillwright.streaming.runner import AppendedStream, run_streams
+from tillwright.sources.table import Table
+from tillwright.streaming.runner import Change, FoldedStream, run_streams
 
-_OPERATOR_DAY = ["store", "dt", "emp"]
-_MOMENT_SCHEMA = "dt DATE, micros BIGINT, reversals BIGINT, amount DECIMAL(29,4)"
-_STATE_SCHEMA = f"revision INT, moments ARRAY<STRUCT<{_MOMENT_SCHEMA}>>"
-_ALERT_SCHEMA = f"store STRING, emp STRING, revision INT, {_MOMENT_SCHEMA}"
+_OPERATOR_DAY = ("store", "dt", "emp")
 
 
-class _Moment(NamedTuple):
-    """The reversals of one business day that were loaded at one instant."""
-
-    dt: date
-    micros: int
-    reversals: int
-    amount: Decimal
-
-
-def stream_reversal_alerts(inputs: Inputs, output: str, limit: Decimal = Decimal(100)) -> DataFrame:
-    """Append an alert to ``reversal_alerts`` in the batch in which an operator reaches ``limit``; returns them all.
+def stream_reversal_alerts(inputs: Inputs, output: str, limit: Decimal = Decimal(100)) -> Table:
+    """Keep one row in ``reversal_alerts`` for each operator and business day that reaches ``limit``.
 
     Reversals loaded after that instant change nothing. One loaded at or before it, but delivered in a later batch,
-    corrects the alert: the table then gains a higher ``revision`` of it, which is the one returned.
+    corrects the alert in place. Only the operator-days that new rows touch are worked out again.
     """
-    moment = exprs(
-        dt="dt",
-        micros=f"unix_micros({instant('loaded_at')})",
-        reversals="1L",
-        amount=money("abs(coalesce(affected_amt, 0))"),
-    )
+    if limit <= 0:
+        raise ValueError("The limit must be positive")
     reversals = inputs.stream("action_log").where(f"{IS_REVERSAL} AND emp IS NOT NULL")
-    # Calling Python costs far more per state than per row, so an operator's days share one state per month.
-    moments = reversals.select("store", "emp", *exprs(month=month_of("dt")), *moment)
-    alerts = (
-        moments.mapInPandas(partial(_thin_out, limit), moments.schema)
-        .groupBy("store", "emp", "month")
-        .applyInPandasWithState(partial(_watch, limit), _ALERT_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
-    )
-    figures = exprs(alerted_at=wall_clock("timestamp_micros(micros)"), reversals="reversals", reversal_amount="amount")
-    stream = AppendedStream(alerts.select(*_OPERATOR_DAY, "revision", *figures), output, "reversal_alerts")
-    run_streams(stream)
-    latest = exprs(alert="max_by(struct(alerted_at, reversals, reversal_amount), revision)")
-    return stream.read().groupBy(*_OPERATOR_DAY).agg(*latest).select(*_OPERATOR_DAY, "alert.*")
-
-
-def _thin_out(limit: Decimal, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop what cannot matter, so that a runaway operator sends a few rows per batch."""
-    for batch in batches:
-        operators = defaultdict(list)
-        for store, emp, month, *moment in batch.itertuples(index=False, name=None):
-            operators[store, emp, month].append(_Moment(*moment))
-        kept = [(*key, *moment) for key, moments in operators.items() for moment in _up_to_limit(moments, limit)]
-        yield pd.DataFrame(kept, columns=batch.columns)
 
+    def alerts(new: DataFrame) -> Change:
+        known = Scope(new.select(*_OPERATOR_DAY)).keep(stream.landed()) if stream.table.exists() else new
+        return Change(reversal_alerts(known, limit))
 
-def _watch(limit: Decimal, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    store, emp, _ = key
-    revision, stored = state.get if state.exists else (0, [])
-    moments = [_Moment(*moment) for moment in stored]
-    raised = set(_alerts(moments, limit))
-    for batch in batches:
-        arrived = map(_Moment, *(batch[column].tolist() for column in _Moment._fields))
-        moments = list(_up_to_limit([*moments, *arrived], limit))
-    state.update((revision + 1, [tuple(moment) for moment in moments]))
-    alerts = [(store, emp, revision + 1, *alert) for alert in _alerts(moments, limit) if alert not in raised]
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["store", "emp", "revision", *_Moment._fields])
-
-
-def _up_to_limit(moments: Iterable[_Moment], limit: Decimal) -> Iterator[_Moment]:
-    """Each day's instants in order, ending where the limit is reached. More rows can only bring that forward."""
-    for _, day in groupby(sorted(moments), attrgetter("dt")):
-        so_far = Decimal(0)
-        for _, together in groupby(day, attrgetter("micros")):
-            yield (moment := _added_up(together))
-            so_far += moment.amount
-            if so_far >= limit:
-                break
-
+    rows = reversals.select(*_OPERATOR_DAY, "loaded_at", "affected_amt")
+    stream = FoldedStream(rows, output, "reversal_alerts", _OPERATOR_DAY, alerts, land_by=["dt"])
+    run_streams(stream)
+    return stream.table
 
-def _alerts(moments: list[_Moment], limit: Decimal) -> list[_Moment]:
-    days = (_added_up(day) for _, day in groupby(moments, attrgetter("dt")))
-    return [day for day in days if day.amount >= limit]
 
+def reversal_alerts(reversals: DataFrame, limit: Decimal) -> DataFrame:
+    """When each operator-day's reversals reach the positive ``limit``, and their number and size up to then.
 
-def _added_up(moments: Iterable[_Moment]) -> _Moment:
-    days, instants, counts, amounts = zip(*moments)
-    return _Moment(days[-1], instants[-1], sum(counts), sum(amounts))
+    Rows are summed per instant and then run up in range slices, so a runaway operator is spread over many tasks.
+    """
+    sums = exprs(reversals="count(*)", amount=total("abs(affected_amt)"))
+    instants = reversals.groupBy(*_OPERATOR_DAY, "loaded_at").agg(*sums)
+    running, bar = with_running_total(instants, "amount", ["loaded_at"], _OPERATOR_DAY), f"{Decimal(limit):f}"
+    alert = exprs(alerted_at="max(loaded_at)", reversals="sum(reversals)", reversal_amount=total("amount"))
+    return running.where(f"grand_total >= {bar} AND running_total - amount < {bar}").groupBy(*_OPERATOR_DAY).agg(*alert)

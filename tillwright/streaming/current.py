@@ -6,6 +6,7 @@ shuffle, so a key with a large share of the rows costs no more than any other.
 
 from pyspark.sql import DataFrame
 
+from tillwright.analytics.invoices import FIRST_COPY, INVOICE_VALUES
 from tillwright.functions.frames import union_all
 from tillwright.functions.sql import exprs, sum_of
 from tillwright.operators.ledger import TENDERS
@@ -15,10 +16,9 @@ from tillwright.operators.summary import figures
 from tillwright.schemas import DRAWER
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
-from tillwright.streaming.runner import AppendedStream, UpsertedStream, run_streams
+from tillwright.streaming.runner import AppendedStream, Change, UpsertedStream, run_streams
 
 _BALANCES = ("cash_amount", "debit_amount", "credit_amount", "payout", "cash_in_drawer", "total_in_drawer")
-_INVOICE_VALUES = ("dt", "ws", "emp", "invoice_time", "tax1", "tax2")
 
 
 def stream_drawer_balances(inputs: Inputs, output: str) -> Table:
@@ -29,9 +29,9 @@ def stream_drawer_balances(inputs: Inputs, output: str) -> Table:
         *exprs(rows_seen="count(*)", last_loaded_at="max(loaded_at)", **tenders, line_amt="sum(line_amt)")
     )
 
-    def balances(changed: DataFrame) -> DataFrame:
+    def balances(changed: DataFrame) -> Change:
         amounts = {name: figure for name, figure in figures().items() if name in _BALANCES}
-        return changed.select(*DRAWER, "rows_seen", "last_loaded_at", *exprs(**amounts))
+        return Change(changed.select(*DRAWER, "rows_seen", "last_loaded_at", *exprs(**amounts)))
 
     stream = UpsertedStream(drawers, output, "drawer_balances", DRAWER, balances)
     run_streams(stream)
@@ -44,8 +44,8 @@ def stream_store_settings(inputs: Inputs, output: str) -> Table:
     key = ["store", "name"]
     settings = changes.groupBy(*key).agg(*exprs(latest="max(struct(seq, value))", versions="count(*)"))
 
-    def values(changed: DataFrame) -> DataFrame:
-        return changed.select(*key, "latest.value", "latest.seq", "versions")
+    def values(changed: DataFrame) -> Change:
+        return Change(changed.select(*key, "latest.value", "latest.seq", "versions"))
 
     stream = UpsertedStream(settings, output, "current_settings", key, values)
     run_streams(stream)
@@ -58,11 +58,13 @@ def stream_first_invoices(inputs: Inputs, output: str) -> Table:
     The copy that was loaded first wins even if it is read later, which dropping duplicates would not ensure.
     """
     invoices, key = inputs.stream("invoices"), ["store", "invoice_no"]
-    earliest = exprs(first=f"min(struct(loaded_at, {', '.join(_INVOICE_VALUES)}))")
-    numbered = invoices.where("invoice_no IS NOT NULL").groupBy(*key).agg(*earliest)
+    copies = exprs(first=FIRST_COPY, first_day="min(dt)", last_day="max(dt)")
+    numbered = invoices.where("invoice_no IS NOT NULL").groupBy(*key).agg(*copies)
 
-    def first_copies(changed: DataFrame) -> DataFrame:
-        return changed.select(*key, *(f"first.{name}" for name in (*_INVOICE_VALUES, "loaded_at")))
+    def first_copies(changed: DataFrame) -> Change:
+        rows = changed.select(*key, *(f"first.{name}" for name in (*INVOICE_VALUES, "loaded_at")))
+        # Copies may disagree on the business date, so the one stored so far can lie under any of their dates.
+        return Change(rows, covering=changed.selectExpr(*key, "explode(sequence(first_day, last_day)) AS dt"))
 
     stream = UpsertedStream(numbered, output, "first_invoices", key, first_copies)
     run_streams(stream, AppendedStream(invoices.where("invoice_no IS NULL"), output, "quarantine/unnumbered_invoices"))

@@ -1,63 +1,56 @@
 """Watching for invoices without a payment and payments without an invoice.
 
-Joining the two streams directly would pair every copy of an invoice with every payment for it. Instead, time is cut
+Joining the two feeds directly would pair every copy of an invoice with every payment for it. Instead, time is cut
 into slots as long as the allowed distance, and each invoice number is reduced to the few arrival times that decide
 a slot. Rows are joined to that one summary, and only where their slot lacks the other side altogether.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from tillwright.functions.dates import instant
-from tillwright.functions.frames import union_all
+from tillwright.functions.dates import interval, slot_of
+from tillwright.functions.frames import broadcast_if_small, join_lookup, union_all
 from tillwright.functions.money import total
-from tillwright.functions.sql import exprs
+from tillwright.functions.sql import exprs, one_of
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import CASHIER, DRAWER
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Inputs
-from tillwright.streaming.runner import DISORDER, AppendedStream, aggregated, interval, run_streams
+from tillwright.sources.table import Table
+from tillwright.streaming.runner import Change, FoldedStream, run_streams
 
 _SIDES = ("invoices", "payments")
-_SLOT_KEY = ("slot", "store", "invoice_no")
+_SLOT_KEY = ("store", "invoice_no", "slot")
+_COLUMNS = ("source", "invoice_no", *CASHIER, "loaded_at", "pay_amt")
+# Rows that agree in these columns always get the same verdict.
+_VERDICT_KEY = ["source", "store", "invoice_no", "loaded_at"]
 
-# The rows of one invoice number, exact copies included, are dealt into lanes by their place in their file, so that
-# a very frequent number is spread over many tasks. A summary is copied only into the lanes that hold its rows.
-_LANES = 64
-_LANE = f"pmod(hash(_metadata.file_name, _metadata.row_index), {_LANES})"
 
+def stream_unmatched_rows(inputs: Inputs, output: str, within: timedelta = timedelta(hours=2)) -> Table:
+    """Keep in ``unmatched_rows`` the invoices and payments whose counterpart was not loaded ``within`` that time.
 
-def stream_unmatched_rows(
-    inputs: Inputs, output: str, within: timedelta = timedelta(hours=2), disorder: timedelta = DISORDER
-) -> DataFrame:
-    """Find the invoices and payments whose counterpart was not loaded ``within`` that time of them, either way.
-
-    A row is appended to ``unmatched_rows`` once its counterpart can no longer come, and is in ``unmatched_rows_open``
-    while it still could. Returns both.
+    A row leaves the table again if its counterpart is delivered later, however late. A batch looks only at the rows
+    loaded on its own days, and writes only its own exceptions and those that it resolves.
     """
-    shared = ("invoice_no", *CASHIER, "loaded_at", f"{_LANE} AS lane")
-    feeds = [
-        in_drawers(inputs.stream("invoices").selectExpr("'invoices' AS source", *shared)),
-        in_drawers(inputs.stream("payments").selectExpr("'payments' AS source", *shared, "pay_amt")),
-    ]
-    unnumbered = union_all(feeds).where("invoice_no IS NULL").drop("lane")
-
-    # Each feed has its own watermark, so one that falls behind holds the verdicts back instead of losing rows.
-    # Spark saves only their minimum, so verdicts become final in runs in which both feeds bring rows.
-    watched = union_all(_in_slots(feed, "0", within, disorder) for feed in feeds)
-    witnesses = union_all(_in_slots(feed, "explode(array(-1, 0, 1))", within, disorder) for feed in feeds)
-    sightings = witnesses.groupBy(*_SLOT_KEY).agg(*_slot_summary())
-
-    def unmatched(watched: DataFrame, sightings: DataFrame) -> DataFrame:
-        return _without_partner(watched, sightings, within).select(*unnumbered.columns)
-
-    def unmatched_so_far() -> DataFrame:
-        undecided = stream.pending("symmetricHashJoin", joinSide="left").select("value.*")
-        return unmatched(undecided, aggregated(stream.pending("stateStoreSave"), sightings.columns))
-
-    stream = AppendedStream(unmatched(watched, sightings).union(unnumbered), output, "unmatched_rows")
+    feeds = union_all(inputs.stream(side).selectExpr("*", f"'{side}' AS source") for side in _SIDES)
+
+    def verdicts(new: DataFrame) -> Change:
+        reach = f"sequence(date(loaded_at - {interval(within)}), date(loaded_at + {interval(within)}))"
+        days = [day for (day,) in new.selectExpr(f"explode({reach})").distinct().collect()]
+        nearby = one_of("loaded_on", days) if days else "false"
+        slots = _one_sided_slots(stream.landed().where(nearby), within)
+        unmatched = _without_partner(new, slots, within).union(new.where("invoice_no IS NULL").select(*_COLUMNS))
+        if not stream.table.exists():
+            return Change(unmatched)
+        listed = stream.table.read().selectExpr("*", "date(loaded_at) AS loaded_on")
+        reopened = listed.where(f"invoice_no IS NOT NULL AND {nearby}")
+        return Change(unmatched, reopened.join(_without_partner(reopened, slots, within), _VERDICT_KEY, "left_anti"))
+
+    rows = in_drawers(feeds).selectExpr(*_COLUMNS, "date(loaded_at) AS loaded_on")
+    stream = FoldedStream(rows, output, "unmatched_rows", _VERDICT_KEY, verdicts, land_by=["loaded_on"])
     run_streams(stream)
-    return stream.with_open_rows(unmatched_so_far)
+    return stream.table
 
 
 def unmatched_by_drawer(unmatched_rows: DataFrame) -> DataFrame:
@@ -70,31 +63,27 @@ def unmatched_by_drawer(unmatched_rows: DataFrame) -> DataFrame:
     return unmatched_rows.groupBy(*DRAWER).agg(*counts)
 
 
-def _in_slots(rows: DataFrame, steps: str, within: timedelta, disorder: timedelta) -> DataFrame:
-    """The numbered rows with ``slot``: the start of the slot ``step`` slots after the one they were loaded in."""
-    seconds = int(within.total_seconds())
-    numbered = rows.where("invoice_no IS NOT NULL")
-    placed = numbered.selectExpr("*", f"unix_seconds({instant('loaded_at')}) div {seconds} AS own_slot")
-    stepped = placed.selectExpr("*", f"{steps} AS step")
-    slotted = stepped.selectExpr(*rows.columns, "step", f"timestamp_seconds((own_slot + step) * {seconds}) AS slot")
-    # A row names slots from one after its own to one before it, and its own began up to one slot ago.
-    return slotted.withWatermark("slot", interval(3 * within + disorder))
+def _in_slots(rows: DataFrame, within: timedelta) -> DataFrame:
+    return rows.where("invoice_no IS NOT NULL").select(*_COLUMNS, *exprs(slot=slot_of("loaded_at", within)))
 
 
-def _slot_summary() -> list[Column]:
-    """The lanes in use and, per side, the last arrival up to the slot's end and the first one from its start."""
-    arrivals = {}
+def _one_sided_slots(rows: DataFrame, within: timedelta) -> DataFrame:
+    """The slots that lack a side, with each side's last arrival up to the slot's end and first one from its start."""
+    arrivals, nearest, in_order = {}, {}, "PARTITION BY store, invoice_no ORDER BY slot"
     for side in _SIDES:
-        arrivals[f"{side}_until"] = f"max(loaded_at) FILTER (WHERE source = '{side}' AND step >= 0)"
-        arrivals[f"{side}_from"] = f"min(loaded_at) FILTER (WHERE source = '{side}' AND step <= 0)"
-    return exprs(lanes="bit_or(shiftleft(1L, lane)) FILTER (WHERE step = 0)", **arrivals)
-
-
-def _without_partner(watched: DataFrame, sightings: DataFrame, within: timedelta) -> DataFrame:
-    has_invoice, has_payment = (f"({side}_from <= {side}_until) IS TRUE" for side in _SIDES)
-    one_sided = sightings.where(f"({has_invoice}) <> ({has_payment})")
-    lanes_in_use = f"filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1)"
-    candidates = watched.join(one_sided.selectExpr("*", f"explode({lanes_in_use}) AS lane"), [*_SLOT_KEY, "lane"])
-    reach = f"INTERVAL {interval(within)}"
+        arrivals[f"first_{side}"] = f"min(loaded_at) FILTER (WHERE source = '{side}')"
+        arrivals[f"last_{side}"] = f"max(loaded_at) FILTER (WHERE source = '{side}')"
+        nearest[f"{side}_until"] = f"coalesce(last_{side}, lag(last_{side}) OVER ({in_order}))"
+        nearest[f"{side}_from"] = f"coalesce(first_{side}, lead(first_{side}) OVER ({in_order}))"
+    slots = _in_slots(rows, within).groupBy(*_SLOT_KEY).agg(*exprs(**arrivals)).select("*", *exprs(**nearest))
+    lacks_a_side = " OR ".join(f"first_{side} IS NULL" for side in _SIDES)
+    one_sided = checkpointed(slots.where(lacks_a_side).select(*_SLOT_KEY, *nearest))
+    return broadcast_if_small(one_sided, one_sided.count())
+
+
+def _without_partner(rows: DataFrame, one_sided_slots: DataFrame, within: timedelta) -> DataFrame:
+    reach = interval(within)
     near = {side: f"{side}_until >= loaded_at - {reach} OR {side}_from <= loaded_at + {reach}" for side in _SIDES}
-    return candidates.where(f"IF(source = 'invoices', {near['payments']}, {near['invoices']}) IS NOT TRUE")
+    has_partner = f"IF(source = 'invoices', {near['payments']}, {near['invoices']})"
+    candidates = join_lookup(_in_slots(rows, within), one_sided_slots, _SLOT_KEY)
+    return candidates.where(f"{has_partner} IS NOT TRUE").select(*_COLUMNS)

@@ -7,32 +7,22 @@ from tillwright.operators.delivery import requested_reports
 from tillwright.operators.requests import waiting, with_business_date
 from tillwright.operators.selection import Scope
 from tillwright.schemas import STORE_DAY
-from tillwright.sources.files import Folder
-from tillwright.streaming.runner import AppendedStream, run_streams
+from tillwright.sources.table import Table
+from tillwright.streaming.runner import Change, FoldedStream, run_streams
 
 
-def incremental_reports(run: ReportRun, output: str) -> DataFrame:
+def incremental_reports(run: ReportRun, output: str) -> Table:
     """Append the outputs of the waiting requests that no earlier run handled to ``requested_reports``.
 
-    New requests first stream into ``accepted_requests``. That fixes what this run will serve, so only the documents
-    of those store-days are built. The accepted requests then stream past the documents, and the checkpoint takes
-    the place of status updates. Returns the whole output table.
+    Only the store-days that the new requests name are read, and the checkpoint takes the place of status updates.
+    A request is handled once: if its drawer has no rows by then, it gets no output.
     """
-    arrivals = waiting(run.inputs.stream("report_requests"))
-    asks = arrivals.select("request_id", "store", "dt_text", "ws", "report_type")
-    accepted = AppendedStream(asks, output, "accepted_requests")
-    run_streams(accepted)
+    asks = waiting(run.inputs.stream("report_requests")).select("request_id", "store", "dt_text", "ws", "report_type")
 
-    unanswered = _without_output(accepted.read(), f"{output}/requested_reports")
-    store_days = Scope(with_business_date(unanswered).select(*STORE_DAY))
-    documents = run.documents(store_days.keep(run.ledger()))
-    served = AppendedStream(requested_reports(accepted.follow(), documents, run.style), output, "requested_reports")
-    run_streams(served)
-    return served.read()
+    def outputs(new: DataFrame) -> Change:
+        store_days = Scope(with_business_date(new).select(*STORE_DAY))
+        return Change(requested_reports(new, run.documents(store_days.keep(run.ledger())), run.style))
 
-
-def _without_output(requests: DataFrame, outputs_path: str) -> DataFrame:
-    spark = requests.sparkSession
-    if not Folder(spark, outputs_path).names():
-        return requests
-    return requests.join(spark.read.schema("request_id BIGINT").parquet(outputs_path), "request_id", "left_anti")
+    stream = FoldedStream(asks, output, "requested_reports", (), outputs)
+    run_streams(stream)
+    return stream.table

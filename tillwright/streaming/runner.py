@@ -1,16 +1,18 @@
 """Running streams to completion, and getting their results into tables exactly once.
 
-Spark's file sink only appends, and Python's ``foreachBatch`` needs a listening port. So finished rows go to the file
-sink, while rows that can still change are taken from the stream's checkpoint with Spark's state data source.
+Spark's file sink only appends, and Python's ``foreachBatch`` needs a listening port. So rows that can still change
+are merged into a table after their batch has committed: either from the state of a streaming aggregation, or by a
+batch step over the rows that the file sink has landed. No stream has a watermark, so none drops a row for being late.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from tillwright.functions.sql import exprs
@@ -18,20 +20,15 @@ from tillwright.session import settings
 from tillwright.sources.files import Folder
 from tillwright.sources.table import Table
 
-# How far out of the order of their loaded_at rows may be delivered to a stream that forgets old state.
-DISORDER = timedelta(hours=6)
+# If the session keeps state in RocksDB, its changes can be read only from a change log.
+_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
-_LOSS_NOTE = "_ROWS_DROPPED"
-_SETTINGS = {
-    # Merge sessions before the shuffle, so that one very busy till does not load a single task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # If the session keeps state in RocksDB, its changes can be read only from a change log.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
+class Change(NamedTuple):
+    """What some batches do to a table, as ``Table.merge`` takes it."""
 
-class LateRowsError(RuntimeError):
-    """Rows were delivered further out of order than allowed, after their state had been forgotten."""
+    rows: DataFrame
+    covering: DataFrame | None = None
 
 
 class Stream(ABC):
@@ -65,27 +62,54 @@ class AppendedStream(Stream):
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.rows.schema).parquet(self.path)
 
-    def follow(self) -> DataFrame:
-        """The appended rows as the source of another stream."""
-        return self.spark.readStream.schema(self.rows.schema).parquet(self.path)
 
-    def with_open_rows(self, open_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Replace ``<name>_open`` by the rows that are not final yet; returns them together with the final ones."""
-        table = Table(self.spark, f"{self.path}_open")
-        table.replace(open_rows().toDF(*self.rows.columns) if self.last_batch() >= 0 else self.read(), by_date=False)
-        return self.read().union(table.read())
+class FoldedStream(Stream):
+    """A stream whose rows land in ``landed/<name>``, and whose new rows ``fold`` turns into a change of its table.
 
-    def pending(self, operator: str, **options: str) -> DataFrame:
-        """The ``key`` and ``value`` of what the named stateful operator still holds."""
-        operators = self.spark.read.format("state-metadata").load(self.checkpoint)
-        operator_id = operators.where(operators.operatorName == operator).first().operatorId
-        return self.spark.read.format("statestore").options(operatorId=operator_id, **options).load(self.checkpoint)
+    The table's bookmark lists the batches that it holds, so each is folded in exactly once, also after a stop.
+    Without a ``key`` the table is only appended to. ``land_by`` partitions the landed rows for folds that look back.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        output: str,
+        name: str,
+        key: Sequence[str],
+        fold: Callable[[DataFrame], Change],
+        day: str = "dt",
+        land_by: Sequence[str] = (),
+    ):
+        # In a stream the current time is that of the batch, and a batch that is run again keeps it.
+        super().__init__(rows.selectExpr("*", "unix_millis(current_timestamp()) AS batch"), output, name)
+        self.table = Table(self.spark, self.path, key, day)
+        self._fold, self._land_by, self._landing = fold, land_by, f"{output}/landed/{name}"
+
+    def writer(self) -> DataStreamWriter:
+        files = self.rows.writeStream.format("parquet").option("path", self._landing)
+        return files.partitionBy("batch", *self._land_by)
+
+    def landed(self) -> DataFrame:
+        """All rows that the stream has taken in."""
+        return self.spark.read.schema(self.rows.schema).parquet(self._landing)
+
+    def publish(self) -> None:
+        landed, folded = self.landed(), self.table.bookmark()
+        batches = {int(re.findall(r"/batch=(\d+)/", file)[-1]) for file in landed.inputFiles()}
+        new = batches - set(folded or ())
+        if folded is not None and not new:
+            return
+        change = self._fold(landed.where(landed.batch.isin(list(new))))
+        if self.table.key:
+            self.table.merge(*change, bookmark=sorted(batches))
+        else:
+            self.table.append(change.rows, bookmark=sorted(batches))
 
 
 class UpsertedStream(Stream):
     """A streaming aggregation whose changed groups are merged into a table as its batches commit.
 
-    ``finish`` turns groups into table rows. The table's bookmark is the last batch it holds, so a job that stops
+    ``finish`` turns groups into a change of the table. Its bookmark is the last batch it holds, so a job that stops
     between a batch and its merge catches up when it starts again.
     """
 
@@ -95,10 +119,11 @@ class UpsertedStream(Stream):
         output: str,
         name: str,
         key: Sequence[str],
-        finish: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], Change],
+        day: str = "dt",
     ):
         super().__init__(groups, output, name)
-        self.table = Table(self.spark, self.path, key)
+        self.table = Table(self.spark, self.path, key, day)
         self._finish = finish
 
     def writer(self) -> DataStreamWriter:
@@ -111,16 +136,14 @@ class UpsertedStream(Stream):
         if last < 0:
             changed = self.spark.createDataFrame([], self.rows.schema)
         else:
-            changed = aggregated(self._changes(0 if published is None else published + 1, last), self.rows.columns)
-        # A batch holds few rows for each of many dates, so partitioning its load by date would make tiny files.
-        self.table.merge(self._finish(changed), bookmark=last, by_date=False)
+            changed = _aggregated(self._changes(0 if published is None else published + 1, last), self.rows.columns)
+        self.table.merge(*self._finish(changed), bookmark=last)
 
     def _changes(self, first: int, last: int) -> DataFrame:
         feed = self.spark.read.format("statestore").options(
             readChangeFeed=True, changeStartBatchId=first, changeEndBatchId=last
         )
-        # A deletion only means that the watermark has closed a group; its last value stands.
-        updates = feed.load(self.checkpoint).where("change_type = 'update'")
+        updates = feed.load(self.checkpoint)
         if first == last:
             return updates
         return _with_distinct_fields(updates).groupBy("key").agg(*exprs(value="max_by(value, batch_id)"))
@@ -140,12 +163,11 @@ def run_streams(*streams: Stream, poll_seconds: int = 1) -> None:
             finished = False
             while not finished:
                 finished = query.awaitTermination(poll_seconds)
-                _refuse_dropped_rows(stream, query)
                 if finished or stream.last_batch() >= 0:
                     stream.publish()
 
 
-def aggregated(state: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _aggregated(state: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of a streaming aggregation of counts, sums, minima and maxima, from its state.
 
     The state has one value per aggregate, in order, except that a decimal sum adds an ``isEmpty`` flag.
@@ -155,11 +177,6 @@ def aggregated(state: DataFrame, columns: Sequence[str]) -> DataFrame:
     return state.select("key.*", *values).toDF(*columns)
 
 
-def interval(duration: timedelta) -> str:
-    """A duration as watermarks and windows take it."""
-    return f"{int(duration.total_seconds())} seconds"
-
-
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
     """Adaptive execution does not size state, so unless the user has, a cluster of fixed size gets a part per core."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None) is not None
@@ -171,15 +188,3 @@ def _with_distinct_fields(state: DataFrame) -> DataFrame:
     fields = enumerate(state.schema["value"].dataType)
     distinct = StructType([StructField(f"{field.name}_{number}", field.dataType) for number, field in fields])
     return state.withColumn("value", state["value"].cast(distinct))
-
-
-def _refuse_dropped_rows(stream: Stream, query: StreamingQuery) -> None:
-    """The loss is noted in the checkpoint, so that an automatic retry does not pass with the rows still missing."""
-    checkpoint = Folder(stream.spark, stream.checkpoint)
-    problem = checkpoint.read_note(_LOSS_NOTE)
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if problem is None and any(state.numRowsDroppedByWatermark for state in states):
-        problem = f"{stream.path} misses rows. Rebuild it in a new folder, allowing more disorder."
-        checkpoint.write_note(_LOSS_NOTE, problem)
-    if problem is not None:
-        raise LateRowsError(problem)
