@@ -7,11 +7,14 @@ import pytest
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
+    at,
     deliver,
+    files_written,
     rows_of,
     sql_rows,
     stopped_before_writing,
     tuples_of,
+    values_in,
     write_tables,
 )
 from tests.worked_drawer import RUN_TIME, TABLES
@@ -71,9 +74,25 @@ def test_a_refresh_writes_only_the_touched_drawers(spark, tmp_path, output):
     inputs = Inputs(spark, write_tables(tmp_path, payments=[{"ws": ws, "pay_amt": "1"} for ws in "12"]))
     summaries.refresh_drawer_summary(inputs, output)
     deliver(tmp_path, "payments", [{"ws": ws, "pay_amt": "5", "loaded_at": RUN_TIME} for ws in "23"])
-    current = summaries.changes_after(summaries.refresh_drawer_summary(inputs, output).read(), RUN_TIME)
+    with files_written(f"{output}/current_summary") as written:
+        current = summaries.latest_changes(summaries.refresh_drawer_summary(inputs, output))
     assert tuples_of(current, "change", "net_sales") == [("inserted", 5), ("kept", 1), ("updated", 6)]
-    assert tuples_of(spark.read.parquet(f"{output}/current_summary/000002/rows"), "ws") == [("2",), ("3",)]
+    assert values_in(written, "ws") == ["2", "3"]
+
+
+@pytest.mark.parametrize("until", [None, at(23)])
+def test_a_refresh_takes_in_a_feed_that_lags(spark, tmp_path, output, until):
+    inputs = Inputs(spark, write_tables(tmp_path / "a b%20", payments=[{"pay_amt": "12"}], invoices=[{"tax1": "1"}]))
+    summaries.refresh_drawer_summary(inputs, output, until)
+    deliver(inputs.folder, "payments", [{"pay_amt": "90", "loaded_at": at(21)}])
+    assert tuples_of(summaries.refresh_drawer_summary(inputs, output, until).read(), "net_sales") == [(101,)]
+
+
+def test_rows_that_move_to_other_files_are_not_counted_twice(spark, tmp_path, output):
+    for name, amounts in (("sent", "12"), ("compacted", "124")):
+        inputs = Inputs(spark, write_tables(tmp_path / name, payments=[{"pay_amt": amount} for amount in amounts]))
+        current = summaries.refresh_drawer_summary(inputs, output).read()
+    assert tuples_of(current, "net_sales", "previous_net_sales") == [(7, 3)]
 
 
 def test_receipts_are_fetched_by_name_and_stores_without_a_layout_are_listed(spark, tmp_path, output):

@@ -14,7 +14,8 @@ from tillwright.operators.selection import Scope, select_drawers
 from tillwright.operators.summary import attach_sales_totals, figures, summarize
 from tillwright.schemas import DRAWER
 from tillwright.session import checkpointed
-from tillwright.sources.inputs import Inputs, Tills
+from tillwright.sources.arrivals import Arrivals
+from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 
 
@@ -47,51 +48,40 @@ def write_drawer_summary(
 
 
 def refresh_drawer_summary(inputs: Inputs, output: str, until: datetime | None = None) -> Table:
-    """Take the till rows loaded since the last refresh, and before ``until``, into ``current_summary``.
+    """Take the till rows that no refresh has seen, if loaded before ``until``, into ``current_summary``.
 
-    Only the new rows are read and only the drawers they touch are written: a stored row turns back into a ledger
-    entry, to which the new entries are added. The table's bookmark moves with the same write, so no row is added
-    twice. All rows loaded before ``until`` must have landed; by default it lies just after the newest row.
+    Only new files are read and only the drawers they touch are written: a stored row turns back into a ledger
+    entry, to which the new entries are added. The list of files taken in moves with the same write, so no row is
+    added twice, and none is missed however late or out of order it lands.
     """
     table = Table(inputs.spark, f"{output}/current_summary", DRAWER)
-    bookmark, tills = table.bookmark(), inputs.tills()
-    since = datetime.min if bookmark is None else datetime.fromisoformat(bookmark)
-    tills = tills.where(f"loaded_at >= {literal(since)}")
-    until = until or _just_after_newest(tills) or since
-    if bookmark is not None and until <= since:
-        return table
-
-    entries = ledger.till_ledger(tills.where(f"loaded_at < {literal(until)}"), DRAWER)
-    if bookmark is None:
-        entries, by_date = entries.select("*", *exprs(stored_net_sales=money("NULL"))), True
-    else:
+    arrivals = Arrivals(inputs, f"{output}/checkpoints/current_summary", table.bookmark(), until)
+    entries = ledger.till_ledger(arrivals.tills(), DRAWER)
+    if table.exists():
         entries = checkpointed(entries)
-        drawers = Scope(entries.select(*DRAWER))
-        entries, by_date = union_all([entries, _as_entries(drawers.keep(table.read()))]), not drawers.is_small
+        stored = _as_entries(Scope(entries.select(*DRAWER)).keep(table.read()))
+        entries = union_all([entries, stored.select(*DRAWER, "stored_net_sales") if arrivals.starts_over else stored])
+    else:
+        entries = entries.select("*", *exprs(stored_net_sales=money("NULL")))
     history = {
         "first_time": "opening.time",
         "change": "IF(previous_net_sales IS NULL, 'inserted', 'updated')",
         "previous_net_sales": "previous_net_sales",
-        "refreshed_until": literal(until),
+        "refresh": literal(arrivals.bookmark),
     }
     touched = ledger.fold(entries, previous_net_sales="max(stored_net_sales)")
-    table.merge(touched.select(*DRAWER, *exprs(**figures(), **history)), bookmark=until.isoformat(), by_date=by_date)
+    table.merge(touched.select(*DRAWER, *exprs(**figures(), **history)), bookmark=arrivals.bookmark)
     return table
 
 
-def changes_after(current_summary: DataFrame, time: datetime) -> DataFrame:
-    """The refreshed summary with the drawers that no row loaded from ``time`` on has touched marked as ``kept``."""
-    touched = f"refreshed_until > {literal(time)}"
+def latest_changes(current_summary: Table) -> DataFrame:
+    """The refreshed summary, with the drawers that the last refresh did not touch marked as ``kept``."""
+    rows, touched = current_summary.read(), f"refresh = {literal(current_summary.bookmark())}"
     change = {
         "change": f"IF({touched}, change, 'kept')",
         "previous_net_sales": f"IF({touched}, previous_net_sales, net_sales)",
     }
-    return current_summary.select(*exprs(**{name: change.get(name, name) for name in current_summary.columns}))
-
-
-def _just_after_newest(tills: Tills) -> datetime | None:
-    arrivals = union_all(table.select("loaded_at") for table in tills)
-    return arrivals.selectExpr("max(loaded_at) + INTERVAL 1 MICROSECOND").first()[0]
+    return rows.select(*exprs(**{name: change.get(name, name) for name in rows.columns}))
 
 
 def _as_entries(summary: DataFrame) -> DataFrame:

@@ -15,11 +15,8 @@ FIRST_REFRESH = datetime(2024, 2, 26, 6)
 
 
 def drawer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales, taxes, tenders, payouts and operator actions for every store, business date and workstation.
-
-    ``jobs.summaries.write_drawer_summary`` stores it, for a selection, under other rules or from the staging tables.
-    """
-    return summary.drawer_summary(Inputs(spark, folder).tills())
+    """Store the sales, taxes, tenders, payouts and operator actions of every drawer; returns the stored rows."""
+    return summaries.write_drawer_summary(Inputs(spark, folder), scratch_folder(spark)).read()
 
 
 def till_matched_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,15 +38,15 @@ def refresh_drawer_summary(spark: SparkSession, folder: str, first_run: datetime
     """Store the summary as of ``first_run``, take in all later rows, and show what that did to each drawer."""
     inputs, output = Inputs(spark, folder), scratch_folder(spark)
     summaries.refresh_drawer_summary(inputs, output, until=first_run)
-    current = summaries.refresh_drawer_summary(inputs, output).read()
-    return summaries.changes_after(current, first_run).select(
+    return summaries.latest_changes(summaries.refresh_drawer_summary(inputs, output)).select(
         *DRAWER, "change", "num_txn", "net_sales", "total_in_drawer", "previous_net_sales"
     )
 
 
 def attach_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Today's whole summary with the tills' closing totals beside it."""
-    return summary.attach_sales_totals(drawer_summary(spark, folder), Inputs(spark, folder).read("sales_totals"))
+    inputs = Inputs(spark, folder)
+    return summary.attach_sales_totals(summary.drawer_summary(inputs.tills()), inputs.read("sales_totals"))
 
 
 def cash_rounding(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The landed input tables, read under their declared schemas."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -42,10 +43,23 @@ class Inputs:
     folder: str
     files_per_batch: int | None = None
 
-    def read(self, name: str) -> DataFrame:
-        """A table's declared columns. Raises ``SchemaError`` if any of them is missing or mistyped."""
+    def read(self, name: str, files: Sequence[str] | None = None) -> DataFrame:
+        """A table's declared columns, from all its ``files`` or the given ones.
+
+        Raises ``SchemaError`` if any column is missing or mistyped.
+        """
+        self._check(name)
+        reader, paths = self.spark.read.schema(SCHEMAS[name]), [self._path(name)]
+        if files is not None and not Folder(self.spark, self._path(name)).is_file():
+            reader = reader.option("basePath", self._path(name))
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        return _in_declared_order(reader.parquet(*paths), name)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of each of a table's files."""
         self._check(name)
-        return _in_declared_order(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
+        listing = self.spark.read.format("binaryFile").load(self._path(name))
+        return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified_at")
 
     def tills(self) -> Tills:
         return Tills(*map(self.read, Tills._fields))
@@ -69,12 +83,6 @@ class Inputs:
         _check_once(self.spark, name, path, Folder(self.spark, path).modified_at())
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON file per report, as the ``file_name`` and ``body`` that ``saved_reports`` holds."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body")
-
-
 def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
     """Spark lists the columns by which a folder is partitioned last."""
     return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
