@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillwright.functions.dates import time_of_day
+from tillwright.functions.money import money
 from tillwright.functions.sql import exprs, first_that_applies, one_of
 from tillwright.operators.conventions import PRINTED_SETTINGS
 from tillwright.operators.headers import named_settings
 from tillwright.operators.selection import in_drawers
 from tillwright.schemas import ACTION_CODES, CASHIER, DRAWER
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Tills
 
 
@@ -26,20 +28,47 @@ class Staged(NamedTuple):
     coupon_totals: DataFrame
 
 
-def stage(tills: Tills, store_params: DataFrame) -> Staged:
-    """All eight extracts of the given rows."""
+class Totals(NamedTuple):
+    """Till rows grouped as far as all extracts allow. A store's database can work these out itself."""
+
+    takings: DataFrame
+    payouts: DataFrame
+    sales: DataFrame
+    openings: DataFrame
+    actions: DataFrame
+
+
+def till_totals(tills: Tills) -> Totals:
+    """The totals of the given rows."""
+    return Totals(
+        takings=_sums(tills.payments, (*CASHIER, "method"), pay_amt="pay_amt", payment_discount="payment_discount"),
+        payouts=payouts_by_cashier(tills.payouts),
+        sales=_sales(tills.invoices),
+        openings=_openings(tills.invoices),
+        actions=_actions(tills.action_log),
+    )
+
+
+def stage_totals(totals: Totals, store_params: DataFrame) -> Staged:
+    """All eight extracts. Three of them read the takings."""
     return Staged(
         store_settings=store_settings(store_params),
-        payments_by_method=payments_by_method(tills.payments),
-        payouts_by_cashier=payouts_by_cashier(tills.payouts),
-        gross_sales=gross_sales(tills.payments),
-        invoice_stats=invoice_stats(tills.invoices),
-        first_cashier=first_cashier(tills.invoices),
-        action_stats=action_stats(tills.action_log),
-        coupon_totals=coupon_totals(tills.payments),
+        payments_by_method=totals.takings.drop("payment_discount"),
+        payouts_by_cashier=totals.payouts,
+        gross_sales=gross_sales(totals.takings),
+        invoice_stats=_with_start_time(totals.sales),
+        first_cashier=_with_chosen(totals.openings),
+        action_stats=_with_action(totals.actions),
+        coupon_totals=coupon_totals(totals.takings),
     )
 
 
+def stage(tills: Tills, store_params: DataFrame) -> Staged:
+    """All eight extracts of the given rows, from a single scan of the payments."""
+    totals = till_totals(tills)
+    return stage_totals(totals._replace(takings=checkpointed(totals.takings)), store_params)
+
+
 def store_settings(store_params: DataFrame) -> DataFrame:
     """Every value that a store has sent for one of the ten printed settings."""
     return named_settings(store_params).where(one_of("name", PRINTED_SETTINGS))
@@ -67,24 +96,12 @@ def payouts_by_cashier(payouts: DataFrame) -> DataFrame:
 
 def invoice_stats(invoices: DataFrame) -> DataFrame:
     """The number of transactions, the time of the first, and both taxes per drawer."""
-    start_time = time_of_day("min(invoice_time)")
-    measures = exprs(num_txn="count(*)", start_time=start_time, tax1="sum(tax1)", tax2="sum(tax2)")
-    return in_drawers(invoices).groupBy(*DRAWER).agg(*measures)
+    return _with_start_time(_sales(invoices))
 
 
 def first_cashier(invoices: DataFrame, keep_ties: bool = True) -> DataFrame:
-    """Who rang a sale at each drawer's earliest instant. ``chosen`` marks the one whom the report prints.
-
-    Each input split passes on only its own earliest invoices, so little is shuffled, and a drawer whose clock is
-    stuck, making all its invoices tie, stays spread over the tasks until the ties have been counted.
-    """
-    timed = in_drawers(invoices).where("invoice_time IS NOT NULL")
-    splits = timed.selectExpr(*CASHIER, "invoice_time AS first_time", "spark_partition_id() AS split")
-    candidates = _earliest(splits, "store, dt, ws, split")
-    counted = candidates.groupBy(*CASHIER, "first_time").agg(*exprs(tied_invoices="count(*)"))
-    ties = _earliest(counted, "store, dt, ws").selectExpr(
-        "*", "row_number() OVER (PARTITION BY store, dt, ws ORDER BY emp NULLS LAST) = 1 AS chosen"
-    )
+    """Who rang a sale at each drawer's earliest instant. ``chosen`` marks the one whom the report prints."""
+    ties = _with_chosen(_openings(invoices))
     return ties if keep_ties else ties.where("chosen")
 
 
@@ -96,16 +113,48 @@ def decode_actions(action_log: DataFrame) -> DataFrame:
 
 def action_stats(action_log: DataFrame) -> DataFrame:
     """The number and amount of actions per drawer, operator and code. Unknown codes keep their own rows."""
-    measures = {"affected_items": "count(*)", "affected_amt": "sum(affected_amt)"}
-    counted = in_drawers(action_log).groupBy(*CASHIER, "action_code").agg(*exprs(**measures))
-    return decode_actions(counted).select(*CASHIER, "action_code", "action", *measures)
+    return _with_action(_actions(action_log))
 
 
 def _sums(rows: DataFrame, by: tuple[str, ...], **amounts: str) -> DataFrame:
-    sums = {name: f"sum({column})" for name, column in amounts.items()}
+    sums = {name: money(f"sum({column})") for name, column in amounts.items()}
     return in_drawers(rows).groupBy(*by).agg(*exprs(**sums))
 
 
+def _sales(invoices: DataFrame) -> DataFrame:
+    measures = exprs(num_txn="count(*)", first_time="min(invoice_time)", tax1="sum(tax1)", tax2="sum(tax2)")
+    return in_drawers(invoices).groupBy(*DRAWER).agg(*measures)
+
+
+def _with_start_time(sales: DataFrame) -> DataFrame:
+    return sales.select(*DRAWER, "num_txn", *exprs(start_time=time_of_day("first_time")), "tax1", "tax2")
+
+
+def _openings(invoices: DataFrame) -> DataFrame:
+    """Each input split passes on only its own earliest invoices, so little is shuffled.
+
+    A drawer whose clock is stuck, making all its invoices tie, stays spread over the tasks until they are counted.
+    """
+    timed = in_drawers(invoices).where("invoice_time IS NOT NULL")
+    splits = timed.selectExpr(*CASHIER, "invoice_time AS first_time", "spark_partition_id() AS split")
+    candidates = _earliest(splits, "store, dt, ws, split")
+    return _earliest(candidates.groupBy(*CASHIER, "first_time").agg(*exprs(tied_invoices="count(*)")), "store, dt, ws")
+
+
+def _with_chosen(openings: DataFrame) -> DataFrame:
+    first = "row_number() OVER (PARTITION BY store, dt, ws ORDER BY emp NULLS LAST) = 1"
+    return openings.select("*", *exprs(chosen=first))
+
+
+def _actions(action_log: DataFrame) -> DataFrame:
+    measures = exprs(affected_items="count(*)", affected_amt="sum(affected_amt)")
+    return in_drawers(action_log).groupBy(*CASHIER, "action_code").agg(*measures)
+
+
+def _with_action(actions: DataFrame) -> DataFrame:
+    return decode_actions(actions).select(*CASHIER, "action_code", "action", "affected_items", "affected_amt")
+
+
 def _earliest(rows: DataFrame, group: str) -> DataFrame:
     placed = rows.selectExpr("*", f"rank() OVER (PARTITION BY {group} ORDER BY first_time) AS place")
     return placed.where("place = 1").drop("place")

@@ -1,57 +1,104 @@
-"""Gathering a till table from every store's own source."""
+"""Gathering till tables from every store's own source."""
 
-from collections.abc import Iterator, Mapping
-from urllib.parse import quote
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwright.functions.frames import union_all
+from tillwright.functions.sql import array, exprs, literal, one_of
 from tillwright.schemas import TEXT, SchemaError, require_columns
+from tillwright.session import checkpointed, shared_folder
 from tillwright.sources.database import Database, read_table
-from tillwright.sources.files import Folder
-from tillwright.sources.till_names import till_schema, with_standard_names
+from tillwright.sources.files import Folder, arrow_path
+from tillwright.sources.table import Table
+from tillwright.sources.till_names import TILL_TABLES, till_schema, with_standard_names
 
-_PROBLEMS_SHOWN = 20
-_LISTING = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY, store STRING"
+_STORES_IN_MESSAGE = 1000
+_LISTING = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
 
 
 class StoreSourceError(SchemaError):
     """The sources of some stores are missing, unreadable or have the wrong columns."""
 
 
+class StoreFolders:
+    """The folders ``root/store=<code>/`` in which the stores put their till's tables as Parquet files.
+
+    Each has a subfolder ``table=<the till's name for it>`` for every table, unless all its files are of the table
+    ``only``. A table is one scan however many stores there are, and a filter on ``store`` skips the other folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, only: str | None = None):
+        self._spark, self._root = spark, root
+        self._tables = [only] if only else list(TILL_TABLES)
+        self._levels = ["store"] if only else ["store", "table"]
+        if any(name.startswith("store=") for name in Folder(spark, root).names()):
+            listing = self._scan("binaryFile", StructType.fromDDL(_LISTING))
+            files = listing.select("store", *exprs(table=literal(TILL_TABLES[only]) if only else "table"), "path")
+        else:
+            files = spark.sql("SELECT '' AS store, '' AS table, '' AS path LIMIT 0")
+        self._files = _restore_empty_code(files)
+
+    def stores(self) -> DataFrame:
+        """The stores that have sent any file."""
+        return self._files.select("store").distinct()
+
+    def problems(self, stores: DataFrame) -> DataFrame:
+        """``store`` and ``problem`` for each faulty file and missing table of ``stores``. Tasks read only footers."""
+        declared = {TILL_TABLES[table]: till_schema(table) for table in self._tables}
+
+        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                problems = [_file_problem(file["path"], declared[file["table"]]) for file in batch.to_pylist()]
+                yield pa.record_batch({"store": batch["store"], "problem": pa.array(problems, pa.string())})
+
+        files = self._files.where(one_of("table", declared)).join(stores, "store", "left_semi")
+        faulty = files.mapInArrow(inspect, "store STRING, problem STRING").where("problem IS NOT NULL")
+        expected = stores.selectExpr("store", f"explode({array(map(literal, declared))}) AS table")
+        what = "'source'" if len(declared) == 1 else "'table ' || table"
+        absent = expected.subtract(files.select("store", "table"))
+        return faulty.unionByName(absent.selectExpr("store", f"'its ' || {what} || ' is missing' AS problem"))
+
+    def read(self, table: str, also: Sequence[str] = ()) -> DataFrame:
+        """The rows of all stores under the standard names, and ``also`` expressions such as fields of ``_metadata``."""
+        rows = self._scan("parquet", till_schema(table))
+        if "table" in self._levels:
+            rows = rows.where(f"table = {literal(TILL_TABLES[table])}")
+        return _restore_empty_code(with_standard_names(rows, table, also))
+
+    def _scan(self, form: str, schema: StructType) -> DataFrame:
+        for level in self._levels:
+            schema.add(level, TEXT)
+        return self._spark.read.format(form).schema(schema).load(self._root)
+
+
 def scan_stores(spark: SparkSession, root: str, table: str, stores: DataFrame | None = None) -> DataFrame:
     """One till table of the whole chain, from the Parquet files that each store sends to ``root/store=<code>/``.
 
-    It is a single scan however many stores there are, and a filter on ``store`` skips the other folders.
     Raises ``StoreSourceError`` naming the stores whose files are wrong, and those in ``stores`` that sent none.
     """
-    problems = source_problems(spark, root, table, stores).orderBy("store", "problem").take(_PROBLEMS_SHOWN)
-    if problems:
-        raise StoreSourceError("\n".join(f"store {store}: {problem}" for store, problem in problems))
-    rows = spark.read.schema(till_schema(table).add("store", TEXT)).parquet(root)
-    return with_standard_names(_restore_empty_code(rows), table)
+    folders = StoreFolders(spark, root, only=table)
+    expected = folders.stores() if stores is None else folders.stores().union(stores.select("store")).distinct()
+    refuse_faulty_stores(folders.problems(expected), f"{shared_folder(spark)}/source-problems-{uuid.uuid4().hex}")
+    return folders.read(table)
 
 
-def source_problems(spark: SparkSession, root: str, table: str, stores: DataFrame | None = None) -> DataFrame:
-    """``store`` and ``problem`` for every faulty file and missing source. Tasks read only the files' footers."""
-    declared = till_schema(table)
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            problems = [_file_problem(uri, declared) for uri in batch["uri"].to_pylist()]
-            yield pa.record_batch({"store": batch["store"], "problem": pa.array(problems, pa.string())})
-
-    files = _store_files(spark, root)
-    faulty = files.mapInArrow(inspect, "store STRING, problem STRING").where("problem IS NOT NULL")
-    if stores is None:
-        return faulty
-    absent = stores.select("store").subtract(files.select("store"))
-    return faulty.unionByName(absent.selectExpr("store", "'its source is missing' AS problem"))
+def refuse_faulty_stores(problems: DataFrame, report_to: str) -> None:
+    """If there are any ``problems``, store them all in the table ``report_to`` and raise an error that names stores."""
+    problems = checkpointed(problems)
+    if problems.isEmpty():
+        return
+    Table(problems.sparkSession, report_to).replace(problems)
+    stores = problems.groupBy("store").agg(*exprs(first="min(problem)", more="count(*) - 1"))
+    shown = stores.orderBy("store").take(_STORES_IN_MESSAGE)
+    lines = [f"store {store}: {first}" + f" (and {more} more)" * bool(more) for store, first, more in shown]
+    heading = f"{stores.count()} stores have faulty sources. {report_to} lists every problem; here are {len(shown)}:"
+    raise StoreSourceError("\n".join([heading, *lines]))
 
 
 def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database], table: str) -> DataFrame:
@@ -68,16 +115,8 @@ def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database],
     return union_all(tables)
 
 
-def _store_files(spark: SparkSession, root: str) -> DataFrame:
-    if not any(name.startswith("store=") for name in Folder(spark, root).names()):
-        return spark.createDataFrame([], "store STRING, uri STRING")
-    listing = spark.read.format("binaryFile").schema(_LISTING).load(root)
-    return _restore_empty_code(listing.selectExpr("store", "_metadata.file_path AS uri"))
-
-
 def _file_problem(uri: str, declared: StructType) -> str | None:
-    # Arrow wants non-ASCII characters escaped too, and knows S3 under its plain scheme.
-    files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@").replace("s3a://", "s3://", 1))
+    files, path = arrow_path(uri)
     try:
         footer = pyarrow.parquet.read_schema(path, filesystem=files)
         wanted = pa.schema([column for column in footer if column.name in declared.names])

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillwright.functions.sql import exprs, identifier, literal
+from tillwright.sources.files import Folder
 
 
 def tsv_records(rows: DataFrame, headings: Mapping[str, str] | None = None) -> DataFrame:
@@ -16,9 +17,15 @@ def tsv_records(rows: DataFrame, headings: Mapping[str, str] | None = None) -> D
     return rows.select("*", *exprs(record=rf"concat({_two_lines(rows, headings)}, '\n')"))
 
 
-def export_tsv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> None:
-    """Write the ``tsv_records`` as UTF-8 text files in the new folder ``path``. No record is split between files."""
-    rows.selectExpr(_two_lines(rows, headings)).write.text(path, lineSep="\n")
+def export_tsv(rows: DataFrame, path: str, headings: Mapping[str, str] | None = None) -> str:
+    """Write the ``tsv_records`` as UTF-8 text files into the next numbered folder below ``path``, and return that.
+
+    No record is split between files. The newest folder that holds a ``_SUCCESS`` file is the current dump.
+    """
+    numbers = (int(name) for name in Folder(rows.sparkSession, path).names() if name.isdigit())
+    dump = f"{path}/{max(numbers, default=0) + 1:06}"
+    rows.selectExpr(_two_lines(rows, headings)).write.text(dump, lineSep="\n")
+    return dump
 
 
 def _two_lines(rows: DataFrame, headings: Mapping[str, str] | None) -> str:
