@@ -2,17 +2,19 @@
 
 import json
 import re
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, sql_rows, tuples_of, write_tables
+from tests.support import assert_same_rows, deliver, frame, rows_of, sql_rows, tuples_of, write_tables
 from tests.worked_drawer import RUN_TIME, TABLES
 from tillwright.analytics.reports import audit_saved_reports
 from tillwright.jobs import intake, reports
 from tillwright.operators import corrections, snapshots
+from tillwright.operators.receipts import text_receipts
 from tillwright.plans.catalog import PLANS
+from tillwright.session import REPEATED_JSON_KEYS, settings
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 
@@ -186,15 +188,75 @@ def test_a_merge_keeps_explicit_nulls_and_every_digit(spark):
     assert corrections.merge_documents(saved, patches).first().body == '{"a":0.10000000000000000001,"b":null,"c":1e999}'
 
 
-@pytest.mark.parametrize(("depth", "readable"), [(400, True), (1200, False), (100_000, False)])
-def test_deep_documents_merge_and_absurdly_deep_ones_are_set_aside(spark, depth, readable):
-    def nested(table, innermost):
-        return frame(spark, table, [{"file_name": "f", "body": '{"k":' * depth + innermost + "}" * depth}])
+@pytest.mark.parametrize("depth", [400, 1200, 100_000])
+def test_documents_merge_at_any_depth(spark, depth):
+    def nested(table, **innermost):
+        bodies = {name: '{"k":' * depth + value + "}" * depth for name, value in innermost.items()}
+        return frame(spark, table, [{"file_name": name, "body": body} for name, body in bodies.items()])
 
-    merged = corrections.merge_documents(nested("saved_reports", '{"a":1}'), nested("report_patches", '{"b":2}'))
-    paths = [(["k"] * depth + [key],) for key in "ab"]
-    assert tuples_of(corrections.document_leaves(merged), "path") == (paths if readable else [])
-    assert (merged.first().unreadable_saved is None) == readable
+    saved = nested("saved_reports", f='{"a":[1.0,"}",{}]}', alone="null", torn="[1,]", glued="1 2", unclosed="[")
+    merged = corrections.merge_documents(saved, nested("report_patches", f='{"b":true}'))
+    found = [(name, path[depth:], kind) for name, path, kind, *_ in corrections.document_leaves(merged).collect()]
+    assert sorted(found) == [("alone", [], "null"), ("f", ["a"], "list"), ("f", ["b"], "boolean")]
+    assert merged.where("has_patch").first().body == '{"k":' * depth + '{"a":[1.0,"}",{}],"b":true}' + "}" * depth
+
+
+def test_repeated_keys_are_read_without_changing_the_session(spark):
+    files = frame(spark, "saved_reports", [{"file_name": "f", "body": '{"ws":"1","ws":"2"}'}])
+    with settings(spark, {REPEATED_JSON_KEYS: "false"}):
+        assert snapshots.read_snapshots(files).first().ws == "2" and spark.conf.get(REPEATED_JSON_KEYS) == "false"
+
+
+def test_a_folder_of_reports_is_imported_and_bad_files_wait_in_quarantine(spark, tmp_path, output):
+    def section(label, *amounts):
+        return {"Emp": label, "List": [{"Method": "Net Cash", "PayAmt": amount} for amount in amounts]}
+
+    sections = [section("CASHIER:   E1", "1,000.50", "2e1", 7), section(None, "1"), section("SUMMARY:      ALL", "99")]
+    report = json.dumps({"Num_Of_Txn": "4", "NetSales": "1,622.22", "Tax1": "n/a", "Tax2": 5, "Payment": sections})
+    (folder := tmp_path / "reports").mkdir()
+    # The empty file and the impossible date are made up for the test.
+    for name, text in {"_2023_12_01_a_b .json": report, "N_2023_12_02_.json": "", "N_2023_02_30_1.json": "{}"}.items():
+        (folder / name).write_text(text)
+
+    assert tuples_of(intake.import_report_folder(spark, str(folder), output)) == [
+        ("N_2023_02_30_1.json", "bad_name", *[None] * 14),
+        ("N_2023_12_02_.json", "unreadable", *[None] * 14),
+        ("_2023_12_01_a_b .json", "loaded", "", date(2023, 12, 1), "a_b ", 4)
+        + (None, None, None, 0, None, Decimal("1622.22"), None, Decimal("1021.50"), 0, 0),
+    ]
+    (folder / "N_2023_12_02_.json").write_text("{}")
+    assert intake.import_report_folder(spark, str(folder), output, "N", "2023/12/02").count() == 1
+    intake.import_report_folder(spark, str(folder), output)
+    assert tuples_of(Table(spark, f"{output}/imported_drawers").read(), "store", "num_txn") == [("", 4), ("N", None)]
+    quarantined = Table(spark, f"{output}/quarantine/report_files").read()
+    assert tuples_of(quarantined) == [("N_2023_02_30_1.json", "bad_name", "{}")]
+
+
+def test_a_saved_report_prints_as_it_first_did_but_for_its_corrections(spark, tmp_path, output):
+    run = reports.ReportRun(Inputs(spark, write_tables(tmp_path, **TABLES)), RUN_TIME)
+    saved, printed = (render(run.formatted()).first().body for render in (snapshots.snapshot_files, text_receipts))
+    patch = r'{"COMP_CITY": "\u00e9 \"7\" 8\\", "Num_Of_Txn": -0, "COMP_PROV": 1.0, '
+    patch += '"COMP_POS": 1e-5, "COMP_HOMEPAGE": [1]}'
+    # The cut-off bodies are made up for the test.
+    files = {
+        "saved_reports": {"plain": saved, "patched": saved, "torn patch": saved, "torn": saved[:-1]},
+        "report_patches": {"patched": patch, "torn patch": "{", "torn": "{}", "orphan": "{}"},
+    }
+    for table, bodies in files.items():
+        deliver(tmp_path, table, [{"file_name": name, "body": body} for name, body in bodies.items()])
+    corrected = printed.replace("Town, ON,", 'é "7" 8\\, ,').replace("Keep your receipt", "")
+    corrected = corrected.replace(" Num of Txn" + "4".rjust(19), " Num of Txn" + "-0".rjust(19))
+    expected = [("patched", True, corrected), ("plain", False, printed), ("torn patch", False, printed)]
+    assert tuples_of(intake.reprint_saved_reports(run.inputs, output).read()) == expected
+    assert Table(spark, f"{output}/quarantine/corrections").read().count() == 2
+
+
+def test_every_readable_report_is_reprinted(spark, folder):
+    patches = parsed_files(folder, "report_patches")
+    readable = [name for name, report in parsed_files(folder).items() if report is not None]
+    reprints = PLANS["reprint_saved_reports"](spark, folder).where("endswith(receipt, '<cut>\\n')")
+    expected = sorted((name, patches.get(name) is not None) for name in readable)
+    assert tuples_of(reprints, "file_name", "corrected") == expected
 
 
 def test_written_snapshots_load_like_archived_ones_and_pass_the_audit(spark, tmp_path, output):

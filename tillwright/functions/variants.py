@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 
 from tillwright.functions.sql import exprs, literal
+from tillwright.session import REPEATED_JSON_KEYS, checkpointed, settings
+
+_STRING_OR_INTEGER = r'"((?:[^"\\]++|\\.)*+)"|(?<![\w.+-])(-?\d++)(?![.eE])'
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the column ``name``: ``text`` as a VARIANT if it is exactly one complete JSON object, otherwise null.
 
     JSON allows a key to repeat, the last value counting. Spark's parser accepts that only under a session
-    setting, which this function therefore turns on.
+    setting, which ``build_session`` makes. In any other session it is made just while the rows are parsed and stored.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_JSON_KEYS) != "true":
+        with settings(rows.sparkSession, {REPEATED_JSON_KEYS: "true"}):
+            return checkpointed(with_json_object(rows, text, name))
     # The parser ignores whatever follows the first value. So the text is put in a list in front of its own hash,
     # which comes out as the second element only if the text was one value and nothing else.
     seal = f"CAST(xxhash64({text}) AS STRING)"
@@ -20,6 +25,11 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     return parsed.select(*rows.columns, *exprs(**{name: f"IF({whole}, variant_get(_sealed, '$[0]'), NULL)"}))
 
 
+def integers_as_strings(json: str) -> str:
+    """Valid JSON text with every integer put in quotes, so that parsing keeps it as it was written."""
+    return f"""regexp_replace({json}, {literal(_STRING_OR_INTEGER)}, '"$1$2"')"""
+
+
 def member(holder: str, key: str) -> str:
     """The value under a key; null if the holder is not an object or lacks the key."""
     return f"variant_get({holder}, {literal(f'$[{key!r}]')})"
@@ -39,3 +49,8 @@ def text_at(holder: str, key: str) -> str:
 def list_at(holder: str, key: str) -> str:
     """The elements of the list under a key; null for any other kind of value."""
     return f"try_cast({member(holder, key)} AS ARRAY<VARIANT>)"
+
+
+def each_at(holder: str, key: str, names: str, value: str) -> str:
+    """``value`` for each element, called ``names``, of the list under a key; empty for any other kind of value."""
+    return f"transform(coalesce({list_at(holder, key)}, array()), {names} -> {value})"

@@ -1,14 +1,19 @@
 """Taking in rows and files that may be faulty: what is sound moves on, the rest goes to quarantine."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.operators.archive import saved_figures, with_named_drawer, with_reprint
 from tillwright.operators.corrections import merge_documents
+from tillwright.operators.selection import select_drawers
 from tillwright.operators.snapshots import read_snapshots, unreadable_files
 from tillwright.operators.validation import verdict_counts, with_verdict
+from tillwright.schemas import DRAWER
 from tillwright.session import checkpointed, run_together
 from tillwright.sources.inputs import Inputs, Tills
+from tillwright.sources.named_files import list_named_files, with_file_text
 from tillwright.sources.table import Table
 
 
@@ -35,19 +40,55 @@ def load_archive(inputs: Inputs, output: str) -> Table:
     return _replace_all(inputs, output, parts)["archive"]
 
 
+def import_report_folder(
+    spark: SparkSession,
+    reports: str,
+    output: str,
+    store: str | None = None,
+    day: date | str | None = None,
+    ws: str | None = None,
+) -> DataFrame:
+    """Load a folder of saved JSON reports into ``imported_drawers``, in place of what that holds for their drawers.
+
+    A selection goes by the files' names, so other files are not opened. Files with a bad name or text go to
+    quarantine, and leave it once they load. Returns every file's ``status`` and figures.
+    """
+    named = select_drawers(with_named_drawer(list_named_files(spark, reports)), store, day, ws)
+    files = checkpointed(saved_figures(with_file_text(named, reports)))
+    loaded, faulty = files.where("status = 'loaded'"), files.where("status <> 'loaded'")
+    quarantine = Table(spark, f"{output}/quarantine/report_files", ["file_name"])
+    run_together(
+        spark,
+        partial(Table(spark, f"{output}/imported_drawers", DRAWER).merge, loaded.drop("status", "body")),
+        partial(quarantine.merge, faulty.select("file_name", "status", "body"), covering=files),
+    )
+    return files.drop("body")
+
+
 def apply_corrections(inputs: Inputs, output: str) -> Table:
     """Write the saved reports with their patches applied to ``corrected_reports``, and broken bodies to quarantine."""
+    merged, parts = _corrected(inputs)
+    parts["corrected_reports"] = merged.select("file_name", "body").where("body IS NOT NULL")
+    return _replace_all(inputs, output, parts)["corrected_reports"]
+
+
+def reprint_saved_reports(inputs: Inputs, output: str) -> Table:
+    """Replace ``reprints`` by the text receipt of every readable saved report, with its patch applied."""
+    merged, parts = _corrected(inputs)
+    reports = merged.where("has_saved").selectExpr("file_name", "has_patch AS corrected", "body")
+    parts["reprints"] = with_reprint(reports)
+    return _replace_all(inputs, output, parts)["reprints"]
+
+
+def _corrected(inputs: Inputs) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The merged documents, and the bodies for quarantine by the name of their table."""
     merged = checkpointed(merge_documents(inputs.read("saved_reports"), inputs.read("report_patches")))
     sides = "stack(2, 'saved_reports', unreadable_saved, 'report_patches', unreadable_patch) AS (source, body)"
-    parts = {
-        "corrected_reports": merged.select("file_name", "body").where("body IS NOT NULL"),
-        "quarantine/corrections": merged.selectExpr("file_name", sides).where("body IS NOT NULL"),
-    }
-    return _replace_all(inputs, output, parts)["corrected_reports"]
+    return merged, {"quarantine/corrections": merged.selectExpr("file_name", sides).where("body IS NOT NULL")}
 
 
 def _replace_all(inputs: Inputs, output: str, parts: dict[str, DataFrame]) -> dict[str, Table]:
     """These tables are as large as their inputs, so they keep the inputs' order rather than pay for a shuffle."""
-    tables = {name: Table(inputs.spark, f"{output}/{name}") for name in parts}
-    run_together(inputs.spark, *(partial(tables[name].replace, rows, by_date=False) for name, rows in parts.items()))
+    tables = {name: Table(inputs.spark, f"{output}/{name}", day=None) for name in parts}
+    run_together(inputs.spark, *(partial(tables[name].replace, rows) for name, rows in parts.items()))
     return tables

@@ -1,19 +1,23 @@
 """Applying corrections to saved JSON reports.
 
-Spark pairs the documents up. Merging a pair recurses to any depth, which no built-in expression does, so that one
-step runs in Python on Arrow batches.
+Spark pairs the documents up and checks those without a partner. Merging a pair goes to any depth, which no built-in
+expression does, so that one step runs in Python on Arrow batches, with explicit stacks in place of recursion.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_SAFE_DEPTH = 300
-_MERGED_COLUMNS = pa.schema(dict.fromkeys(["file_name", "body", "unreadable_saved", "unreadable_patch"], pa.string()))
+from tillwright.functions.variants import with_json_object
+
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^][{}:," \t\r\n]+|[^ \t\r\n]'
+_VERDICT = pa.schema({"merged": pa.string(), "has_saved": pa.bool_(), "has_patch": pa.bool_()})
 _LEAF_COLUMNS = pa.schema(
     {
         "file_name": pa.string(),
@@ -40,9 +44,25 @@ def merge_documents(saved: DataFrame, patches: DataFrame) -> DataFrame:
     Objects merge key by key; any other value of the patch, null or a list included, replaces the saved one.
     A document without a partner stays as it is. A body that is not a JSON object counts as absent and is handed
     back in ``unreadable_saved`` or ``unreadable_patch``; with nothing readable on either side, ``body`` is null.
+    ``has_saved`` and ``has_patch`` tell which sides were readable.
     """
     left, right = saved.selectExpr("file_name", "body AS saved"), patches.selectExpr("file_name", "body AS patch")
-    return left.join(right, "file_name", "full").mapInArrow(_merge_batches, from_arrow_schema(_MERGED_COLUMNS))
+    single = "IF(saved IS NULL OR patch IS NULL, coalesce(saved, patch), NULL) AS single"
+    pairs = with_json_object(left.join(right, "file_name", "full").selectExpr("*", single), "single", "parsed")
+    # Python sees only pairs, and single bodies that Spark refused: they may just be deeper than its parser goes.
+    sides = [f"IF(parsed IS NULL, {side}, NULL) AS open_{side}" for side in ("saved", "patch")]
+    merge = F.arrow_udf(_merge_pairs, from_arrow_schema(_VERDICT)).asNondeterministic()
+    checked = pairs.selectExpr("file_name", "saved", "patch", "parsed IS NOT NULL AS sound", *sides)
+    judged = checked.withColumn("verdict", merge("open_saved", "open_patch")).selectExpr(
+        "*", *(f"IF(sound, {side} IS NOT NULL, verdict.has_{side}) AS has_{side}" for side in ("saved", "patch"))
+    )
+    return judged.selectExpr(
+        "file_name",
+        "coalesce(verdict.merged, CASE WHEN has_saved THEN saved WHEN has_patch THEN patch END) AS body",
+        *(f"IF(has_{side}, NULL, {side}) AS unreadable_{side}" for side in ("saved", "patch")),
+        "has_saved",
+        "has_patch",
+    )
 
 
 def document_leaves(documents: DataFrame) -> DataFrame:
@@ -50,47 +70,42 @@ def document_leaves(documents: DataFrame) -> DataFrame:
     return documents.select("file_name", "body").mapInArrow(_leaf_batches, from_arrow_schema(_LEAF_COLUMNS))
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = zip(*(column.to_pylist() for column in batch.columns))
-        yield _as_batch([(name, *_merge_pair(saved, patch)) for name, saved, patch in files], _MERGED_COLUMNS)
-
-
-def _merge_pair(saved_text: str | None, patch_text: str | None) -> tuple[str | None, str | None, str | None]:
-    saved, patch = _parse(saved_text), _parse(patch_text)
-    if saved is None and patch is None:
-        return None, saved_text, patch_text
-    if saved is None:
-        return patch_text, saved_text, None
-    if patch is None:
-        return saved_text, None, patch_text
-    return _dump(_merge(saved, patch)), None, None
+def _merge_pairs(saved_texts: pa.Array, patch_texts: pa.Array) -> pa.Array:
+    verdicts = []
+    for saved, patch in zip(map(_parse, saved_texts.to_pylist()), map(_parse, patch_texts.to_pylist())):
+        readable = saved is not None, patch is not None
+        verdicts.append((_dump(_merge(saved, patch)) if all(readable) else None, *readable))
+    return pa.array(verdicts, pa.struct(_VERDICT))
 
 
-def _merge(saved: object, patch: object) -> object:
-    if not (isinstance(saved, dict) and isinstance(patch, dict)):
-        return patch
-    return saved | {key: _merge(saved.get(key), value) for key, value in patch.items()}
+def _merge(saved: dict, patch: dict) -> dict:
+    pending = [(saved, patch)]
+    while pending:
+        target, changes = pending.pop()
+        for key, value in changes.items():
+            if isinstance(value, dict) and isinstance(target.get(key), dict):
+                pending.append((target[key], value))
+            else:
+                target[key] = value
+    return saved
 
 
 def _leaf_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = zip(batch["file_name"].to_pylist(), batch["body"].to_pylist())
-        leaves = [(name, *leaf) for name, body in files for leaf in _leaves(_parse(body) or {}, [])]
-        yield _as_batch(leaves, _LEAF_COLUMNS)
+        leaves = [(name, *leaf) for name, body in files for leaf in _leaves(_parse(body) or {})]
+        yield pa.RecordBatch.from_struct_array(pa.array(leaves, pa.struct(_LEAF_COLUMNS)))
 
 
-def _as_batch(rows: list[tuple], columns: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(columns)))
-
-
-def _leaves(members: dict, above: list[str]) -> Iterator[tuple]:
-    for key, value in members.items():
-        path, kind = [*above, _encodable(key)], _KINDS[type(value)]
+def _leaves(document: dict) -> Iterator[tuple]:
+    path, pending = [], [(0, *member) for member in document.items()]
+    while pending:
+        depth, key, value = pending.pop()
+        path[depth:], kind = [_encodable(key)], _KINDS[type(value)]
         if kind == "object" and value:
-            yield from _leaves(value, path)
+            pending.extend((depth + 1, *member) for member in value.items())
         else:
-            yield path, kind, _encodable(value) if kind == "string" else None, len(value) if kind == "list" else None
+            yield [*path], kind, _encodable(value) if kind == "string" else None, len(value) if kind == "list" else None
 
 
 def _encodable(text: str) -> str:
@@ -102,22 +117,54 @@ def _parse(text: str | None) -> dict | None:
     if text is None:
         return None
     try:
-        document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        if text.count("{") + text.count("[") > _SAFE_DEPTH:
-            # A document nested beyond Python's stack goes to quarantine here rather than failing the job later.
-            _dump(document)
-    except (ValueError, RecursionError):
+        try:
+            document = _loads(text)
+        except RecursionError:
+            document = _loads_by_level(text)
+    except ValueError:
         return None
     return document if isinstance(document, dict) else None
 
 
+def _loads(text: str) -> object:
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def _loads_by_level(text: str) -> object:
+    """Parse each list or object by itself when it closes, with a number standing in for each value that it holds."""
+    values, levels = [], [[]]
+
+    def parsed(tokens: list[str]) -> object:
+        return json.loads(" ".join(tokens), parse_int=lambda number: values[int(number)])
+
+    for token in re.findall(_TOKEN, text, re.DOTALL):
+        if token in ("{", "["):
+            levels.append([token])
+        elif token[0] in '":,':
+            levels[-1].append(token)
+        else:
+            closes = token in ("}", "]") and len(levels) > 1
+            values.append(parsed([*levels.pop(), token]) if closes else _loads(token))
+            levels[-1].append(str(len(values) - 1))
+    return parsed(levels[-1])
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _dump(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{json.dumps(key)}:{_dump(member)}" for key, member in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_dump(item) for item in value]) + "]"
-    return value.text if isinstance(value, _Number) else json.dumps(value)
+def _dump(document: dict) -> str:
+    """Each pending entry is text to write and, unless it only closes a list or object, the value that follows."""
+    parts, pending = [], [("", document)]
+    while pending:
+        text, *following = pending.pop()
+        parts.append(text)
+        for value in following:
+            if isinstance(value, dict):
+                members = [(f"{',' if at else ''}{json.dumps(key)}:", value[key]) for at, key in enumerate(value)]
+                pending += [("}",), *reversed(members), ("{",)]
+            elif isinstance(value, list):
+                pending += [("]",), *reversed([("," if at else "", item) for at, item in enumerate(value)]), ("[",)]
+            else:
+                parts.append(value.text if isinstance(value, _Number) else json.dumps(value))
+    return "".join(parts)

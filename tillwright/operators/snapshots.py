@@ -6,7 +6,7 @@ from tillwright.functions.dates import business_date
 from tillwright.functions.money import parse_money
 from tillwright.functions.sql import array, exprs, literal, record
 from tillwright.functions.text import file_name
-from tillwright.functions.variants import list_at, string_at, text_at, with_json_object
+from tillwright.functions.variants import each_at, list_at, string_at, text_at, with_json_object
 from tillwright.operators.conventions import PRINTED_SETTINGS
 from tillwright.operators.summary import TILL_TOTALS, figures
 from tillwright.schemas import DRAWER
@@ -24,7 +24,7 @@ AMOUNT_KEYS = {
     "tax2": "Tax2",
     "net_sales": "NetSales",
 }
-_FIGURE_KEYS = {"first_emp": "First_Emp", "start_time": "Start_Time", "num_txn": "Num_Of_Txn", **AMOUNT_KEYS}
+FIGURE_KEYS = {"first_emp": "First_Emp", "start_time": "Start_Time", "num_txn": "Num_Of_Txn", **AMOUNT_KEYS}
 
 _OUTLINE_SCHEMA = """
     Store STRING, Date STRING, ws STRING, COMP_TITLE STRING, First_Emp STRING, Num_Of_Txn STRING, Payout STRING,
@@ -33,16 +33,20 @@ _OUTLINE_SCHEMA = """
 
 def snapshot_files(documents: DataFrame) -> DataFrame:
     """Each formatted document as one JSON object, with the ``file_name`` under which the archive keeps it."""
-    return documents.select(*DRAWER, *exprs(layout="'json'", file_name=SNAPSHOT_FILE, body=json_body(documents)))
+    body = json_body(documents, as_archived=True)
+    return documents.select(*DRAWER, *exprs(layout="'json'", file_name=SNAPSHOT_FILE, body=body))
 
 
 def report_files(documents: DataFrame) -> DataFrame:
-    """The same JSON, with the ``file_name`` under which the office's PDF maker looks for it."""
+    """Each formatted document as JSON, with the ``file_name`` under which the office's PDF maker looks for it."""
     return documents.select(*DRAWER, *exprs(layout="'json'", file_name=REPORT_FILE, body=json_body(documents)))
 
 
-def json_body(documents: DataFrame) -> str:
-    """Every value of a formatted document as JSON text, nulls included."""
+def json_body(documents: DataFrame, as_archived: bool = False) -> str:
+    """Every value of a formatted document as JSON text, nulls included.
+
+    An operator's line has a count and an amount, one of them null. The archive keeps just the other, as ``Value``.
+    """
     payment_line = record(pos="line.pos", Method="line.label", PayAmt="line.amount")
     section = record(
         pos="section.pos",
@@ -50,9 +54,9 @@ def json_body(documents: DataFrame) -> str:
         List=f"transform(section.lines, line -> {payment_line})",
         Total="section.total",
     )
-    # The archive holds a count as a JSON number and an amount as text under the same key.
     count_or_amount = "coalesce(CAST(line.count AS VARIANT), CAST(line.amount AS VARIANT))"
-    action_line = record(pos="line.pos", Name="line.label", Value=count_or_amount)
+    values = {"Value": count_or_amount} if as_archived else {"Count": "line.count", "Amount": "line.amount"}
+    action_line = record(pos="line.pos", Name="line.label", **values)
     operator = record(Emp="operator.emp", ActionList=f"transform(operator.lines, line -> {action_line})")
     members = {
         "Store": "store",
@@ -61,7 +65,7 @@ def json_body(documents: DataFrame) -> str:
         **{key: f"header.{field}" for key, field in PRINTED_SETTINGS.items() if key != "STANDARD_TC1"},
         "COMP_TITLE1": "header.title1",
         "COMP_TITLE2": "header.title2",
-        **{_FIGURE_KEYS.get(name, name): name for name in figures()},
+        **{FIGURE_KEYS.get(name, name): name for name in figures()},
         **{name: name for name in TILL_TOTALS if name in documents.columns},
         "Num_Of_Txn": "CAST(num_txn AS STRING)",
         "Payment": f"transform(payment, section -> {section})",
@@ -78,7 +82,7 @@ def outline(body: str) -> str:
         date_text="saved.Date",
         ws="saved.ws",
         title="saved.COMP_TITLE",
-        **{name: f"saved.{_FIGURE_KEYS[name]}" for name in ("first_emp", "num_txn", "payout", "net_sales")},
+        **{name: f"saved.{FIGURE_KEYS[name]}" for name in ("first_emp", "num_txn", "payout", "net_sales")},
         sections="array_size(saved.Payment)",
         operators="array_size(saved.Actions)",
     )
@@ -126,18 +130,14 @@ def saved_amounts(saved_reports: DataFrame) -> DataFrame:
 
     line = entry("line", "PayAmt", "'Payment/', i + 1, '/List/', j + 1, '/'")
     section_total = entry("section", "Total", "'Payment/', i + 1, '/'")
-    section = f"concat(array({section_total}), {_each('section', 'List', '(line, j)', line)})"
+    section = f"concat(array({section_total}), {each_at('section', 'List', '(line, j)', line)})"
     action = entry("line", "Value", "'Actions/', i + 1, '/ActionList/', j + 1, '/'")
-    operator = _each("operator", "ActionList", "(line, j)", action)
+    operator = each_at("operator", "ActionList", "(line, j)", action)
     entries = [
         array(entry("report", key) for key in AMOUNT_KEYS.values()),
-        f"flatten({_each('report', 'Payment', '(section, i)', section)})",
-        f"flatten({_each('report', 'Actions', '(operator, i)', operator)})",
+        f"flatten({each_at('report', 'Payment', '(section, i)', section)})",
+        f"flatten({each_at('report', 'Actions', '(operator, i)', operator)})",
     ]
     reports = with_json_object(saved_reports, "body", "report")
     texts = reports.selectExpr("file_name", f"inline(concat({', '.join(entries)}))").where("shown IS NOT NULL")
     return texts.select("*", *exprs(amount=parse_money("shown")))
-
-
-def _each(holder: str, key: str, names: str, value: str) -> str:
-    return f"transform(coalesce({list_at(holder, key)}, array()), {names} -> {value})"

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.analytics import reports
+from tillwright.functions.sql import exprs
 from tillwright.jobs import intake
 from tillwright.operators import corrections, nesting, snapshots
 from tillwright.operators.summary import TILL_TOTALS
+from tillwright.schemas import CASHIER
 from tillwright.session import scratch_folder
 from tillwright.sources.inputs import Inputs
 
@@ -30,6 +32,11 @@ def merge_documents(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.document_leaves(intake.apply_corrections(Inputs(spark, folder), scratch_folder(spark)).read())
 
 
+def reprint_saved_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Print every readable saved report again as a text receipt, with its correction applied."""
+    return intake.reprint_saved_reports(Inputs(spark, folder), scratch_folder(spark)).read()
+
+
 def nest_by(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's closing totals as a tree by date, then workstation."""
     readings = Inputs(spark, folder).read("sales_totals")
@@ -40,7 +47,9 @@ def nest_by(spark: SparkSession, folder: str) -> DataFrame:
 def nest_to_scalar(spark: SparkSession, folder: str) -> DataFrame:
     """Who rang each store's last sales, as a tree by date, then workstation."""
     sales = Inputs(spark, folder).read("invoices").where("emp IS NOT NULL AND invoice_time IS NOT NULL")
-    rows = sales.selectExpr("store", "CAST(dt AS STRING) AS day", "ws", "emp", "invoice_time")
+    # Each cashier's last time is found by hashing, so that only those, not all invoices, have to be sorted.
+    last = sales.groupBy(*CASHIER).agg(*exprs(invoice_time="max(invoice_time)"))
+    rows = last.selectExpr("store", "CAST(dt AS STRING) AS day", "ws", "emp", "invoice_time")
     return nesting.nest_to_scalar(
         rows, group=["store"], keys=["day", "ws", "emp"], order=["invoice_time"], name="last_cashier"
     )

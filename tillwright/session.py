@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources.files import Folder
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -19,6 +21,7 @@ _AT_START = {
 }
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_JSON_KEYS: "true",
     # The state of a large chain's streams does not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
