@@ -28,9 +28,26 @@ def test_the_queue_is_served_at_the_given_time(run, output, capsys):
     assert "Printed on 2024/02/03   at 04:05:06" in capsys.readouterr().out
 
 
-def test_a_query_can_be_dumped_as_text(run, output):
-    run("query --name coupon_totals --tsv")
-    dump = "".join(part.read_text() for part in Path(output).glob("coupon_totals/part-*"))
+def test_a_query_takes_the_run_time_and_a_selection(spark, run, output):
+    run("query --name text_receipts --run-time 2024-02-03T04:05:06")
+    assert "Printed on 2024/02/03   at 04:05:06" in Table(spark, f"{output}/text_receipts").read().first().body
+    run("query --name select_drawers --store NORTH --day 2024-01-04")
+    assert Table(spark, f"{output}/select_drawers").read().count() == 7
+
+
+@pytest.mark.parametrize(
+    ("conventions", "label"),
+    [("current", "CASHIER:   E1"), ("plain", "CASHER:   E1"), ("store-day", "CASHER:      E1")],
+)
+def test_exported_receipts_are_worded_as_the_chosen_generation_did(run, output, conventions, label):
+    run(f"export-receipts --conventions {conventions}")
+    assert f'"{label}"' in (Path(output) / "NORTH_2024_01_04_1.txt").read_text()
+
+
+def test_a_query_can_be_dumped_as_text_again_and_again(run, output):
+    for _ in range(2):
+        run("query --name coupon_totals --tsv")
+    dump = "".join(part.read_text() for part in Path(output).glob("coupon_totals/000002/part-*"))
     assert dump == "store\tdt\tws\tcoupon\nNORTH\t2024-01-04\t1\t10.0000\n"
 
 

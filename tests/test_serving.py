@@ -1,7 +1,11 @@
 """Serving the queue, run again and restarted after a stop."""
 
 import json
-from datetime import timedelta
+import re
+from collections import defaultdict
+from datetime import datetime, timedelta
+from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -9,11 +13,13 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     deliver,
+    files_written,
     frame,
     rows_of,
     sql_rows,
     stopped_before_writing,
     tuples_of,
+    values_in,
     write_tables,
 )
 from tests.worked_drawer import RUN_TIME, TABLES, request
@@ -72,6 +78,64 @@ def test_an_unserved_request_waits_until_its_rows_arrive(spark, queued, output):
     assert written_queue(run, output) == [(1, "completed", LOG), (2, "completed", LOG), (3, "waiting", "")]
 
 
+def test_a_later_run_reads_and_writes_only_what_is_new(queued, output, scoped_days):
+    run = queued(request(1, dt_text="2023-06-01"))
+    serving.serve_report_requests(run, output)
+    deliver(run.inputs.folder, "report_requests", [request(2, dt_text="2023-06-01", report_type="Report")])
+    serving.serve_report_requests(run, output)
+    deliver(run.inputs.folder, "report_requests", [request(3, report_type="Report")])
+    with files_written(f"{output}/report_requests") as written:
+        outcomes = serving.serve_report_requests(run, output)
+    assert tuples_of(outcomes, "request_id", "outcome") == [(2, "no_data"), (3, "written")]
+    assert scoped_days == [set(), {"2023-06-01"}, {"2024-01-04"}] and values_in(written, "request_id") == [3]
+
+
+def test_a_request_is_served_once_its_store_has_a_layout(queued, output):
+    run = queued(request(1, store="SOUTH"))
+    deliver(run.inputs.folder, "payments", [{"store": "SOUTH"}])
+    for _ in range(2):
+        assert tuples_of(serving.serve_receipt_requests(run, output), "outcome") == [("no_layout",)]
+    deliver(run.inputs.folder, "layouts", [{"store": "south", "layout": "xml"}])
+    assert tuples_of(serving.serve_receipt_requests(run, output), "outcome") == [("written",)]
+
+
+def test_store_day_requests_without_a_receipt_are_noted(spark, queued, output):
+    run = queued(request(1, ws=None), request(2, ws=None, dt_text="soon"), request(3, ws=None, store="SOUTH"))
+    serving.serve_store_day_requests(run, output)
+    noted = Table(spark, f"{output}/store_days_unserved").read()
+    assert tuples_of(noted, "request_id", "outcome") == [(2, "bad_request"), (3, "no_data")]
+
+
+def test_each_exported_file_holds_what_its_last_request_asked_for(spark, awkward_chain):
+    submitted = {row["request_id"]: row["submitted_at"] for row in sql_rows(awkward_chain, "FROM report_requests")}
+    asks = defaultdict(list)
+    for name in ("serve_receipt_requests", "store_day_reports"):
+        for row in sql_rows(awkward_chain, f"FROM ({statement(name)}) WHERE file_name IS NOT NULL"):
+            place = submitted[row["request_id"]] or datetime.min
+            asks[row["file_name"]].append((place, row["request_id"], row.get("layout", "text")))
+    texts, expected = by_drawer(awkward_chain, "text_receipts"), []
+    for *drawer, name, xml in PLANS["xml_receipts"](spark, awkward_chain).collect():
+        if name in asks:
+            _, request_id, layout = max(asks[name])
+            printed = "".join(f"{line.get('t')}\n" for line in ElementTree.fromstring(xml).iter("l"))
+            if layout == "xml_spaced":
+                printed = re.sub(r"(?m)^Net Cash *-.*\n", r"\g<0> \n", printed)
+            content = texts[tuple(drawer)]["body"] if layout == "text" else printed
+            expected.append((name, request_id, len(asks[name]), layout, content))
+    assert tuples_of(PLANS["export_receipt_files"](spark, awkward_chain)) == sorted(expected)
+
+
+def test_an_export_overwrites_its_own_files_only_and_stays_in_its_folder(queued, output):
+    run, folder = queued(request(1), request(2, store="../up", ws=None)), Path(output)
+    deliver(run.inputs.folder, "payments", [{"store": "../up", "ws": "a/b "}])
+    folder.mkdir()
+    for name in ("NORTH_2024_01_04_1.txt", "other.txt"):
+        (folder / name).write_text("earlier")
+    serving.export_receipt_files(run, output)
+    starts = {file.name: file.read_text()[:5] for file in folder.iterdir()}
+    assert starts == {"NORTH_2024_01_04_1.txt": "<doc>", "..%2Fup_2024_01_04_a%2Fb .txt": "<cent", "other.txt": "earli"}
+
+
 def test_report_requests_get_every_value_of_the_formatted_document(spark, awkward_chain):
     def values(node):
         if isinstance(node, dict):
@@ -82,9 +146,6 @@ def test_report_requests_get_every_value_of_the_formatted_document(spark, awkwar
     assert_matches_statement(served.drop("document"), awkward_chain, "report_request_outcomes")
     reports = by_drawer(awkward_chain, "format_amounts")
     expected = {f"summary_{store}_{day:%Y_%m_%d}_{ws}.json": report for (store, day, ws), report in reports.items()}
-    for report in expected.values():
-        for line in (line for operator in report["actions"] for line in operator["lines"]):
-            del line["count" if line["count"] is None else "amount"]
     for file_name, document in tuples_of(served.where("outcome = 'written'"), "file_name", "document"):
         assert values(json.loads(document)) == values(expected[file_name])
 

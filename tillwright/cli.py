@@ -1,31 +1,49 @@
 """The command line: one command per job, and ``query`` for the ready-made queries."""
 
 import inspect
+import json
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tillwright.functions.dates import date_argument
-from tillwright.jobs import extraction, intake, reports, serving, summaries
+from tillwright.jobs import extraction, ingestion, intake, reports, serving, summaries
 from tillwright.operators.conventions import CONVENTIONS, Rules
+from tillwright.operators.selection import select_drawers
 from tillwright.plans.catalog import PLANS
 from tillwright.schemas import SchemaError
 from tillwright.session import build_session
+from tillwright.sources.database import Database
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 from tillwright.sources.tsv import export_tsv
 from tillwright.streaming import activity, alerts, current, matching, requests
-from tillwright.streaming.runner import LateRowsError
 
 
-def query(inputs: Inputs, output: str, name: str, tsv: bool = False) -> None:
-    """Run a ready-made query and store its result under its name."""
-    result = PLANS[name](inputs.spark, inputs.folder)
+def query(
+    inputs: Inputs,
+    output: str,
+    name: str,
+    run_time: datetime,
+    store: str | None = None,
+    day: date | None = None,
+    ws: str | None = None,
+    limit: Decimal | None = None,
+    tsv: bool = False,
+) -> None:
+    """Run a ready-made query and store its result, or the selected store, day or workstation of it, under its name."""
+    selection = {"store": store, "day": day, "ws": ws}
+    selected = any(value is not None for value in selection.values())
+    options = {"run_time": run_time, "limit": limit, "selections": {"selected": selection} if selected else None}
+    accepted = inspect.signature(PLANS[name]).parameters
+    arguments = {option: value for option, value in options.items() if option in accepted and value is not None}
+    result = select_drawers(PLANS[name](inputs.spark, inputs.folder, **arguments), **selection)
     if tsv:
         export_tsv(result, f"{output}/{name}")
     else:
@@ -44,6 +62,7 @@ def fetch(spark: SparkSession, output: str, file_name: str, table: str = "receip
 
 COMMANDS: dict[str, Callable] = {
     "validate": intake.validate_till_rows,
+    "ingest": ingestion.ingest_store_sources,
     "extract": extraction.extract_store_days,
     "summary": summaries.write_drawer_summary,
     "refresh-summary": summaries.refresh_drawer_summary,
@@ -55,10 +74,13 @@ COMMANDS: dict[str, Callable] = {
     "serve-receipts": serving.serve_receipt_requests,
     "serve-reports": serving.serve_report_requests,
     "serve-store-days": serving.serve_store_day_requests,
+    "export-receipts": serving.export_receipt_files,
     "resume": serving.resume_stalled_requests,
     "complete": serving.complete_requests,
     "load-archive": intake.load_archive,
+    "import-reports": intake.import_report_folder,
     "correct-archive": intake.apply_corrections,
+    "reprint": intake.reprint_saved_reports,
     "stream-reports": requests.incremental_reports,
     "stream-balances": current.stream_drawer_balances,
     "stream-settings": current.stream_store_settings,
@@ -73,8 +95,9 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
-def hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
+def store_databases(path: str) -> dict[str, Database]:
+    """Credentials come from a file, so that they show neither in the process list nor in the shell's history."""
+    return {store: Database(entry.pop("url"), entry) for store, entry in json.loads(Path(path).read_text()).items()}
 
 
 # A command offers an option if its job has a parameter of that name.
@@ -88,9 +111,12 @@ _OPTIONS = {
     "on_time_only": {"action": "store_true", "help": "leave out the rows that missed the morning run"},
     "text_layout": {"action": "store_true", "help": "render the text layout instead of the store's XML layout"},
     "limit": {"type": Decimal, "help": "the amount of refunds and voids that raises an alert"},
-    "disorder": {"type": hours, "metavar": "HOURS", "help": "how far out of loading order files may be delivered"},
+    "sources": {"metavar": "FOLDER", "help": "where the stores' folders lie"},
+    "databases": {"type": store_databases, "metavar": "FILE", "help": "JSON with each store's JDBC url and options"},
+    "expected": {"nargs": "+", "metavar": "STORE", "help": "stores whose source must be there"},
+    "reports": {"required": True, "metavar": "FOLDER", "help": "where the saved JSON reports lie"},
     "name": {"required": True, "choices": sorted(PLANS), "metavar": "NAME", "help": "as the queries command lists it"},
-    "tsv": {"action": "store_true", "help": "write tab-separated text into a new folder instead of a table"},
+    "tsv": {"action": "store_true", "help": "write tab-separated text into a numbered folder instead of a table"},
     "file_name": {"required": True, "help": "such as HUB_2024_02_10_1.txt"},
     "table": {"choices": ["receipts", "reports", "snapshots"], "help": "where it is stored; default: receipts"},
 }
@@ -104,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = given | _context(given) if "output" in given else given
     try:
         job(**{name: values[name] for name in inspect.signature(job).parameters if name in values})
-    except (SchemaError, FileNotFoundError, LateRowsError) as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

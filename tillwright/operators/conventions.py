@@ -73,6 +73,13 @@ TILL_MATCHED_STYLE = Style(
     counts_with_decimals=True,
     time_pattern="yyyy/MM/dd HH:mm:ss",
 )
+PLAIN_STYLE = Style(cashier_prefix="CASHER:   ", show_zero_net_cash=True, time_pattern="yyyy-MM-dd HH:mm:ss")
+STORE_DAY_STYLE = Style(
+    cashier_prefix="CASHER:      ",
+    show_zero_net_cash=True,
+    rule_dashes=8,
+    time_pattern="yyyy/MM/dd' at 'HH:mm:ss",
+)
 EARLIEST_STYLE = Style(
     cashier_prefix="CASHER:      ",
     always_summary=True,
@@ -85,5 +92,7 @@ EARLIEST_STYLE = Style(
 CONVENTIONS = {
     "current": (CURRENT_RULES, CURRENT_STYLE),
     "till-matched": (TILL_MATCHED_RULES, TILL_MATCHED_STYLE),
+    "plain": (CURRENT_RULES, PLAIN_STYLE),
+    "store-day": (CURRENT_RULES, STORE_DAY_STYLE),
     "earliest": (EARLIEST_RULES, EARLIEST_STYLE),
 }

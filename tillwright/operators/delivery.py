@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tillwright.functions.sql import exprs
+from tillwright.functions.frames import join_lookup
+from tillwright.functions.sql import exprs, record
 from tillwright.operators.conventions import CURRENT_STYLE, Style
 from tillwright.operators.formatting import format_documents
-from tillwright.operators.receipts import RECEIPT_FILE, text_body
-from tillwright.operators.requests import pair_with_drawers
+from tillwright.operators.receipts import RECEIPT_FILE, text_body, with_layout, xml_body
+from tillwright.operators.requests import SERVICE_ORDER, pair_with_drawers
 from tillwright.operators.snapshots import REPORT_FILE, json_body
-from tillwright.schemas import DRAWER
+from tillwright.schemas import DRAWER, STORE_DAY
 
 
 def requested_reports(requests: DataFrame, documents: DataFrame, style: Style = CURRENT_STYLE) -> DataFrame:
@@ -23,3 +24,26 @@ def requested_reports(requests: DataFrame, documents: DataFrame, style: Style =
         body=f"IF(kind = 'receipt', {text_body()}, {json_body(wanted)})",
     )
     return wanted.select("request_id", *DRAWER, "kind", *output)
+
+
+def receipt_files(
+    requests: DataFrame, documents: DataFrame, layouts: DataFrame, style: Style = CURRENT_STYLE
+) -> DataFrame:
+    """One receipt for each drawer that dated receipt ``requests`` ask for, as the one that is served last wants it.
+
+    Requests are reduced to their number and the last of them first, so each drawer meets two rows at most.
+    """
+    last = f"max(struct({', '.join(SERVICE_ORDER)}))"
+    asks = requests.groupBy(*DRAWER).agg(*exprs(asks=record(last=last, n="count(*)")))
+    own = with_layout(asks.where("ws IS NOT NULL"), layouts).withColumnRenamed("asks", "own")
+    whole_day = asks.where("ws IS NULL").selectExpr(*STORE_DAY, "asks AS whole_day")
+    asked = join_lookup(documents.join(own, list(DRAWER), "left"), whole_day, STORE_DAY, "left")
+    winner = exprs(
+        request_id="greatest(own.last, whole_day.last).request_id",
+        requests="coalesce(own.n, 0) + coalesce(whole_day.n, 0)",
+        layout="IF(whole_day IS NULL OR own.last > whole_day.last, layout, 'text')",
+    )
+    wanted = format_documents(asked.select(*documents.columns, *winner).where("requests > 0"), style)
+    xml = xml_body(spaced="layout = 'xml_spaced'")
+    body = exprs(body=f"IF(layout = 'text', {text_body()}, {xml})")
+    return wanted.select(*exprs(file_name=RECEIPT_FILE), "request_id", "requests", "layout", *body)

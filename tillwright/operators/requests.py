@@ -100,12 +100,12 @@ def pair_with_drawers(requests: DataFrame, drawers: DataFrame) -> DataFrame:
 
 
 def with_outcome(requests: DataFrame, drawers: DataFrame, store_layouts: DataFrame | None = None) -> DataFrame:
-    """Add ``outcome`` to single-drawer requests that have their ``dt``: why each can or cannot be served.
+    """Add ``outcome``, why each can be served or not, to requests for drawers or, without ``ws``, for store-days.
 
     Give ``store_layouts`` if the output can be made only for stores that have a layout.
     """
-    known = drawers.select(*DRAWER).distinct().selectExpr("*", "true AS has_data")
-    looked_up = join_lookup(requests, known, DRAWER, "left")
+    key = [column for column in DRAWER if column in requests.columns]
+    looked_up = join_lookup(requests, drawers.select(*key).distinct().selectExpr("*", "true AS has_data"), key, "left")
     obstacles = {"bad_request": "store IS NULL OR dt IS NULL", "no_data": "has_data IS NULL"}
     if store_layouts is not None:
         looked_up = with_layout(looked_up, store_layouts, "left")

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.analytics import queue
 from tillwright.jobs import serving
 from tillwright.jobs.reports import ReportRun
-from tillwright.operators import delivery, requests
+from tillwright.operators import delivery, receipts, requests
 from tillwright.operators.selection import Scope
 from tillwright.plans import RUN_TIME
 from tillwright.schemas import STORE_DAY
 from tillwright.session import scratch_folder
 from tillwright.sources.inputs import Inputs
+from tillwright.sources.named_files import with_file_text
 
 
 def oldest_requests(spark: SparkSession, folder: str, count: int = 100) -> DataFrame:
@@ -43,6 +44,14 @@ def store_day_reports(spark: SparkSession, folder: str, run_time: datetime = RUN
     return serving.serve_store_day_requests(ReportRun(Inputs(spark, folder), run_time), scratch_folder(spark))
 
 
+def export_receipt_files(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Write the receipts of all waiting requests as named files; returns what each file would print."""
+    target = f"{scratch_folder(spark)}/receipts"
+    files = with_file_text(serving.export_receipt_files(ReportRun(Inputs(spark, folder), run_time), target), target)
+    printed_lines = rf"concat(array_join({receipts.xml_texts('body')}, '\n', ''), '\n')"
+    return files.selectExpr("* EXCEPT (body)", f"IF(layout = 'text', body, {printed_lines}) AS content")
+
+
 def resume_stalled_requests(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Finish the requests that a crash left running; returns where each stopped and what it was owed."""
     return serving.resume_stalled_requests(ReportRun(Inputs(spark, folder), run_time), scratch_folder(spark))

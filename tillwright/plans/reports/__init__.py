@@ -60,8 +60,8 @@ def action_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The whole report of every drawer as one nested row; ``jobs.reports.write_report_documents`` stores it."""
-    return ReportRun(Inputs(spark, folder), run_time).documents()
+    """Store the whole report of every drawer as one nested row; returns the stored rows."""
+    return reports.write_report_documents(ReportRun(Inputs(spark, folder), run_time), scratch_folder(spark)).read()
 
 
 def format_amounts(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
