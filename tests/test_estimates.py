@@ -117,6 +117,13 @@ def test_the_forecast_ignores_the_test_week_and_covers_new_stores(spark):
     assert forecasts([], "1") == [(0,), (0,)]
 
 
+def test_all_history_counts_in_the_forecast_and_recent_days_most(spark):
+    sales = [{"dt": DAY + timedelta(days=offset), "pay_amt": "100" if offset < 60 else "300"} for offset in range(100)]
+    history = forecast.daily_retail_sales(frame(spark, "payments", sales))
+    levels = [forecast.forecast_sales(history, history.limit(1), days).first().forecast for days in (14, 10_000)]
+    assert levels == [300, 100]
+
+
 def grouping_cost(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(((points[groups == group] - points[groups == group].mean(0)) ** 2).sum() for group in set(groups))
 
@@ -162,6 +169,13 @@ def test_planted_anomalies_score_highest_by_their_own_store_s_habits(spark):
     assert tuples_of(scores.orderBy(scores.score.desc()).limit(2), "store", "ws", "reason") == planted
 
 
+def test_an_absurd_share_is_shown_as_it_is(spark):
+    payments = [{"ws": str(ws), "pay_amt": "10"} for ws in range(20)]
+    summary = drawer_summary(tills(spark, payments=payments, payouts=[{"line_amt": "5000"}]))
+    worst = anomalies.drawer_anomaly_scores(summary).where("ws = '1'")
+    assert tuples_of(worst, "reason", "observed") == [("payout_share", 500)]
+
+
 def test_every_drawer_gets_a_finite_score(spark, folder):
     scores = PLANS["drawer_anomaly_scores"](spark, folder).collect()
     assert len(scores) == len(sql_rows(folder, statement("list_drawers")))

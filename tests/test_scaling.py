@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from tests.support import assert_matches_statement, at, frame, tuples_of
+from tests.support import assert_matches_statement, at, frame, plan_of, tuples_of
 from tillwright.analytics import behaviour, cashiers, components, handovers
 from tillwright.functions.frames import join_lookup
-from tillwright.operators import ledger, ordering, selection
+from tillwright.operators import ledger, ordering, selection, staging, summary
 from tillwright.plans.catalog import PLANS
 from tillwright.schemas import DRAWER
 from tillwright.session import settings
@@ -15,15 +15,6 @@ from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def tiny_slices(spark):
     """Keep Spark from merging small partitions, so that even a few rows are cut into several slices."""
@@ -31,7 +22,7 @@ def tiny_slices(spark):
         yield
 
 
-def test_a_frequent_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of):
+def test_a_frequent_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -92,19 +83,20 @@ def test_a_long_chain_of_handovers_is_one_crew_after_few_passes(spark, monkeypat
     assert len(passes) < 15
 
 
-@pytest.mark.parametrize(("name", "tables"), [("drawer_summary", 4), ("text_receipts", 7), ("xml_receipts", 7)])
-def test_reports_scan_each_table_once_and_stay_in_the_jvm(spark, small_chain, plan_of, name, tables):
+@pytest.mark.parametrize(("name", "tables"), [("attach_sales_totals", 5), ("text_receipts", 7), ("xml_receipts", 7)])
+def test_reports_scan_each_table_once_and_stay_in_the_jvm(spark, small_chain, name, tables):
     plan = plan_of(PLANS[name](spark, small_chain))
     assert plan.count("ReadSchema:") == tables
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
 
 
-def test_a_selection_of_the_summary_reaches_every_scan(spark, small_chain, plan_of):
-    plan = plan_of(selection.select_drawers(PLANS["drawer_summary"](spark, small_chain), "HUB", "2024/01/15"))
+def test_a_selection_of_the_summary_reaches_every_scan(spark, small_chain):
+    drawers = summary.drawer_summary(Inputs(spark, small_chain).tills())
+    plan = plan_of(selection.select_drawers(drawers, "HUB", "2024/01/15"))
     assert plan.count("EqualTo(store,HUB)") == plan.count("EqualTo(dt,2024-01-15)") == 4
 
 
-def test_the_days_of_a_scope_reach_every_scan(spark, small_chain, plan_of):
+def test_the_days_of_a_scope_reach_every_scan(spark, small_chain):
     scope = selection.Scope(spark.range(2).selectExpr("'HUB' AS store", "DATE '2024-01-15' + int(id) AS dt"))
     plan = plan_of(scope.keep(ledger.till_ledger(Inputs(spark, small_chain).tills())))
     assert plan.count("In(dt, [2024-01-15,2024-01-16])") == 4
@@ -117,12 +109,24 @@ def test_a_scope_beyond_its_limits_keeps_the_same_rows(spark, awkward_chain, mon
         assert_matches_statement(PLANS["replace_stage"](spark, awkward_chain), awkward_chain, "replace_stage")
 
 
-def test_only_the_needed_columns_are_read(spark, small_chain, plan_of):
+def test_the_extracts_share_one_scan_of_the_payments(spark, small_chain):
+    inputs = Inputs(spark, small_chain)
+    extracts = staging.stage(inputs.tills(), inputs.read("store_params"))
+    assert not any("payments.parquet" in plan_of(rows) for rows in extracts)
+
+
+def test_only_the_rows_of_stale_drawers_are_shuffled(spark, small_chain):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(PLANS["stale_reports"](spark, small_chain))
+    assert plan.count("BroadcastHashJoin LeftSemi") == plan.count("ReadSchema:") == 4
+
+
+def test_only_the_needed_columns_are_read(spark, small_chain):
     plan = plan_of(PLANS["cash_rounding"](spark, small_chain))
     assert "ReadSchema: struct<store:string,dt:date,ws:string,payment_discount:decimal(19,4)>" in plan
 
 
-def test_a_date_prunes_the_partitions_of_every_load(spark, output, plan_of):
+def test_a_date_prunes_the_partitions_of_every_load(spark, output):
     table = Table(spark, output, DRAWER)
     for ws in "12":
         table.merge(frame(spark, "payouts", [{"ws": ws}]))

@@ -25,9 +25,6 @@ FEATURES = {
     "struck_off_share": ("abs(delete_amount) + abs(discount_amount)", "total_payment"),
 }
 
-# Days differ however busy a till is, so transactions beyond this many make a drawer no more predictable.
-_FULL_WEIGHT = 100
-
 
 def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Fit each store's cash per transaction by least squares, and flag drawers over two spreads below the fit."""
@@ -47,24 +44,31 @@ def expected_cash_model(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def drawer_anomaly_scores(summary: DataFrame, prior_drawers: float = 10.0, threshold: float = 6.0) -> DataFrame:
+def drawer_anomaly_scores(
+    summary: DataFrame,
+    prior_drawers: float = 10.0,
+    threshold: float = 6.0,
+    widest_share: float = 2.0,
+    full_weight: int = 100,
+) -> DataFrame:
     """Score how far each drawer's mix of tenders, payouts, tax and actions lies from its store's usual one.
 
     Each feature is compared with the mean and variance of the store's other drawers, so an outlier cannot hide by
     widening its own yardstick. Drawers weigh by their transactions, since a quiet one swings more by chance, and
-    the chain counts as ``prior_drawers`` extra drawers of every store, which steadies new and small stores.
+    the chain counts as ``prior_drawers`` extra drawers of every store, which steadies new and small stores. Days
+    differ however busy a till is, so transactions beyond ``full_weight`` add no weight. A mistyped amount makes a
+    share absurd, so the model takes one beyond ``widest_share``, either way, as just that unusual.
 
     ``score`` is the root mean square of the features' z-scores, about 1 for an ordinary drawer. ``reason`` is the
-    feature furthest out, with its ``observed`` and ``usual`` value and its ``z_score``; ``is_unusual`` says whether
-    that passes ``threshold``.
+    feature furthest out, with its true ``observed`` and its ``usual`` value and its ``z_score``; ``is_unusual`` says
+    whether that passes ``threshold``.
     """
-    # A mistyped amount makes a share absurd; beyond twice the whole it is simply as unusual as can be.
-    shares = {
-        name: f"greatest(-2D, least(2D, {fraction(part, f'greatest(abs({whole}), 1)')}))"
-        for name, (part, whole) in FEATURES.items()
-    }
-    weight = f"least(greatest(num_txn, 1), {_FULL_WEIGHT})"
-    drawers = checkpointed(summary.select(*DRAWER, "num_txn", *exprs(weight=weight, **shares)))
+    observed = {name: fraction(part, f"greatest(abs({whole}), 1)") for name, (part, whole) in FEATURES.items()}
+    bound = f"double('{widest_share}')"
+    shares = {name: f"greatest(-{bound}, least({bound}, {share}))" for name, share in observed.items()}
+    weight = f"least(greatest(num_txn, 1), {full_weight})"
+    features = exprs(weight=weight, observed=record(observed), **shares)
+    drawers = checkpointed(summary.select(*DRAWER, "num_txn", *features))
     moments = {
         f"{name}_sums": record(first=f"sum(weight * {name})", second=f"sum(weight * pow({name}, 2))")
         for name in FEATURES
@@ -102,4 +106,5 @@ def _deviation(name: str, chain_mean: float, chain_variance: float, prior: float
     scatter = f"greatest({second} - try_divide(pow({first}, 2), weights - weight), 0)"
     variance = f"({scatter} + {prior * chain_variance!r}D) / (greatest(drawers - 2, 0) + {prior!r}D)"
     z_score = f"({name} - {usual}) / sqrt({variance} * (1 / weight + 1 / {evidence}))"
-    return record(distance=f"abs({z_score})", reason=literal(name), observed=name, usual=usual, z_score=z_score)
+    observed = f"observed.{name}"
+    return record(distance=f"abs({z_score})", reason=literal(name), observed=observed, usual=usual, z_score=z_score)

@@ -15,22 +15,20 @@ def daily_retail_sales(payments: DataFrame) -> DataFrame:
     return in_drawers(payments).groupBy(*STORE_DAY).agg(*exprs(retail_sales=retail_sales, payment_rows="count(*)"))
 
 
-def forecast_sales(history: DataFrame, targets: DataFrame, recent_days: int = 28) -> DataFrame:
+def forecast_sales(history: DataFrame, targets: DataFrame, half_life_days: float = 14.0) -> DataFrame:
     """Add ``forecast`` to the store-days in ``targets``, learned from the ``daily_retail_sales`` in ``history``.
 
     The forecast is the store's level times the chain's factor for the weekday. Factors come from numbers of
-    payments and the level is a median over the store's ``recent_days`` last trading days, so a mistyped amount
-    moves neither. A store without history gets the level of the middling store.
+    payments and the level is a median over all the store's days, so a mistyped amount moves neither. A day's weight
+    in that median halves with every ``half_life_days`` of age, but never reaches 0.
+    A store without history gets the level of the middling store.
     """
     busy = history.groupBy(*exprs(weekday="weekday(dt)")).agg(*exprs(payments="avg(payment_rows)"))
     factors = _weekday_factors(dict(busy.collect()))
     factor = f"array({', '.join(f'{value!r}D' for value in factors)})[weekday(dt)]"
-    levels = (
-        history.selectExpr("*", "row_number() OVER (PARTITION BY store ORDER BY dt DESC) AS recency")
-        .where(f"recency <= {recent_days}")
-        .groupBy("store")
-        .agg(*exprs(level=f"median(retail_sales / {factor})"))
-    )
+    aged = history.selectExpr("*", "datediff(max(dt) OVER (PARTITION BY store), dt) AS age")
+    weight = f"1 + floor(1000 * pow(0.5, age / {float(half_life_days)!r}D))"
+    levels = aged.groupBy("store").agg(*exprs(level=f"percentile(retail_sales / {factor}, 0.5, {weight})"))
     middling = levels.selectExpr("percentile_approx(level, 0.5)").scalar()
     known = targets.join(levels, "store", "left").withColumn("middling", middling)
     return known.select(*targets.columns, *exprs(forecast=f"coalesce(level, middling, 0) * {factor}"))

@@ -10,16 +10,20 @@ from tillwright.functions.sql import exprs, one_of, record
 from tillwright.functions.variants import list_at, text_at, with_json_object
 from tillwright.operators import ledger
 from tillwright.operators.requests import OUTPUT_KIND, with_business_date
-from tillwright.operators.selection import in_drawers
+from tillwright.operators.selection import Scope, in_drawers
 from tillwright.schemas import DRAWER, STORE_DAY
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Tills
 
 
 def stale_reports(tills: Tills, requests: DataFrame) -> DataFrame:
-    """The drawers with till rows that arrived after their last completed report, and what those rows change."""
+    """The drawers with till rows that arrived after their last completed report, and what those rows change.
+
+    Each drawer's last arrival tells whether it is stale. Only the rows of those few drawers are then looked at.
+    """
     completed = _covering(requests).where("status = 'completed' AND run_at IS NOT NULL")
     runs = completed.groupBy(*DRAWER).agg(*exprs(run_at="max(run_at)"))
-    days = runs.groupBy(*STORE_DAY).agg(*exprs(day_run="max(IF(ws IS NULL, run_at, NULL))", first_run="min(run_at)"))
+    day_runs = runs.where("ws IS NULL").selectExpr(*STORE_DAY, "run_at AS day_run")
     arrivals = union_all(
         [
             tills.payments.selectExpr(*DRAWER, "loaded_at", "pay_amt", "IF(method = 'Cash', pay_amt, NULL) AS cash"),
@@ -28,9 +32,11 @@ def stale_reports(tills: Tills, requests: DataFrame) -> DataFrame:
             tills.action_log.select(*DRAWER, "loaded_at"),
         ]
     )
-    # Nearly all rows arrived before every report of their store-day; only the others reach the second join.
-    suspects = join_lookup(in_drawers(arrivals), days, STORE_DAY).where("loaded_at > coalesce(day_run, first_run)")
-    timed = join_lookup(suspects, runs, DRAWER, "left").selectExpr("*", "greatest(day_run, run_at) AS reported_at")
+    latest = in_drawers(arrivals).groupBy(*DRAWER).agg(*exprs(latest="max(loaded_at)"))
+    covered = join_lookup(latest.join(runs, list(DRAWER), "left"), day_runs, STORE_DAY, "left")
+    reported = covered.selectExpr(*DRAWER, "latest", "greatest(day_run, run_at) AS reported_at")
+    stale = checkpointed(reported.where("latest > reported_at").drop("latest"))
+    timed = join_lookup(Scope(stale.select(*DRAWER)).narrow(arrivals), stale, DRAWER)
     changes = exprs(
         missed_rows="count(*)",
         last_loaded_at="max(loaded_at)",
