@@ -1,8 +1,14 @@
 import pytest
 
+from tillwright.llm import lattice
 from tillwright.llm.queries import piece_vocabulary
 
 
 @pytest.fixture(scope="session")
 def vocabulary():
     return piece_vocabulary()
+
+
+@pytest.fixture(params=[3, 1000])
+def any_lattice_size(request, monkeypatch):
+    monkeypatch.setattr(lattice, "_LATTICE_BYTES", request.param)

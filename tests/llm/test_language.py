@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, segmentations, stored_rows, table, with_clashing_columns
+from tillwright.llm import lattice
 from tillwright.llm.language import identify_language, keep_identified, train_language_model
-from tillwright.llm.lattice import Lattice
 from tillwright.llm.queries import language_predictions, read_corpus
 
-WORDS = [" interesting", " é\U000e0041", "", " a", "漢字"]
+WORDS = [" interesting", " é\U000e0041", "", " a", "漢字", "ab12qzthe9"]
 LABELLED = "doc_id long, text string, lang string"
 ENGLISH, GERMAN = "the weather is nice and the house is small", "das Wetter ist schön und das Haus ist klein"
 
@@ -21,23 +21,25 @@ def model(spark, vocabulary):
     return train_language_model(with_clashing_columns(table(spark, LABELLED, rows)), vocabulary)
 
 
+@pytest.mark.usefixtures("any_lattice_size")
 def test_the_forward_algorithm_sums_all_segmentations(vocabulary):
     log_probs = np.log(np.random.default_rng(1).dirichlet(np.ones(len(vocabulary)), 3).T)
-    found = Lattice(pa.array(WORDS), vocabulary).log_likelihoods(log_probs)
+    found = lattice.log_likelihoods(pa.array(WORDS), vocabulary, log_probs)
     for word, likelihood in zip(WORDS, found, strict=True):
         ways = [log_probs[way].sum(axis=0) for way in segmentations(word, vocabulary)]
         assert likelihood == pytest.approx(np.logaddexp.reduce(ways))
 
 
+@pytest.mark.usefixtures("any_lattice_size")
 def test_expected_counts_weigh_every_segmentation_by_its_probability(vocabulary):
-    log_probs, times = np.log(np.random.default_rng(2).uniform(size=len(vocabulary))), np.array([3, 1, 9, 2, 5])
+    log_probs, times = np.log(np.random.default_rng(2).uniform(size=len(vocabulary))), np.array([3, 1, 9, 2, 5, 4])
     expected = np.zeros(len(vocabulary))
     for word, count in zip(WORDS, times):
         ways = segmentations(word, vocabulary)
         chances = np.exp([log_probs[way].sum() for way in ways])
         for way, chance in zip(ways, chances):
             np.add.at(expected, way, count * chance / chances.sum())
-    assert np.allclose(Lattice(pa.array(WORDS), vocabulary).expected_counts(log_probs, times), expected)
+    assert np.allclose(lattice.expected_counts(pa.array(WORDS), vocabulary, log_probs, times), expected)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_chain, tmp_path):

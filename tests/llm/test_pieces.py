@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, segmentations, stored_rows, table, with_clashing_columns
 from tillwright.llm import batches
-from tillwright.llm.lattice import Lattice
+from tillwright.llm.lattice import best_pieces
 from tillwright.llm.pieces import decode_pieces, encode_pieces
 from tillwright.llm.queries import PIECE_MODEL, piece_encoding
 from tillwright.llm.trie import STOP, DoubleArrayTrie
@@ -20,12 +20,14 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
     values, data = {key.encode(): number for number, key in enumerate(keys)}, text.encode()
     found = DoubleArrayTrie(values).matches(np.array([*data, STOP], np.uint8), np.arange(len(data)))
     spans = ((start, end) for end in range(len(data) + 1) for start in range(end))
-    assert set(zip(*found)) == {(start, end, values[data[start:end]]) for start, end in spans if data[start:end] in values}
+    expected = {(start, end, values[data[start:end]]) for start, end in spans if data[start:end] in values}
+    assert set(zip(*found)) == expected
 
 
+@pytest.mark.usefixtures("any_lattice_size")
 def test_viterbi_finds_the_best_of_all_segmentations(vocabulary):
-    words = [" unbelievable", "   x", "", " naïve\U000e0041é", "漢字かな", " a\nb;\r"]
-    best = Lattice(pa.array(words), vocabulary).best_pieces(vocabulary.scores).to_pylist()
+    words = [" unbelievable", "   x", "", " naïve\U000e0041é", "漢字かな", " a\nb;\r", "ab12qzthe9"]
+    best = best_pieces(pa.array(words), vocabulary).to_pylist()
     for word, ids in zip(words, best):
         ways = segmentations(word, vocabulary)
         assert ids in ways

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.batches import SLICE_SIZE, WordMemo, add_columns, split_words
 from tillwright.llm.frames import text_of
-from tillwright.llm.lattice import Lattice
+from tillwright.llm.lattice import expected_counts, log_likelihoods
 from tillwright.llm.vocabulary import Vocabulary
 from tillwright.session import checkpointed
 
@@ -59,7 +59,7 @@ def train_language_model(
     if sizes:
         words = _sampled_words(labelled, sizes, rows_per_language)
         for _ in range(passes):
-            counts = _expected_counts(words, vocabulary, log_probs)
+            counts = _expectation(words, vocabulary, log_probs)
             log_probs = np.log((1 - smoothing) * counts / counts.sum(axis=0).clip(1) + smoothing / len(vocabulary))
     return LanguageModel(vocabulary, tuple(sizes), log_probs.astype(np.float32))
 
@@ -78,7 +78,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "tex
     width = log_probs.shape[1]
 
     def word_likelihoods(words: pa.Array) -> pa.Array:
-        likelihoods = _lattice(words, model.vocabulary).log_likelihoods(log_probs)
+        likelihoods = log_likelihoods(_normalised(words), model.vocabulary, log_probs)
         return pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), width)
 
     def identify(slices: Iterable[pa.Array]) -> Iterator[tuple]:
@@ -111,10 +111,10 @@ def keep_identified(
     return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
 
 
-def _lattice(words: pa.Array, vocabulary: Vocabulary) -> Lattice:
-    """The lattice of the words in lower case, with one space before each and for any white space within."""
+def _normalised(words: pa.Array) -> pa.Array:
+    """The words in lower case, with one space before each and for any white space within."""
     parts = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(words.cast(pa.string()))))
-    return Lattice(pc.binary_replace_slice(pc.binary_join(parts, " "), 0, 0, " "), vocabulary)
+    return pc.binary_replace_slice(pc.binary_join(parts, " "), 0, 0, " ")
 
 
 def _sampled_words(labelled: DataFrame, sizes: dict[str, int], rows_per_language: int) -> DataFrame:
@@ -130,16 +130,16 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], rows_per_language
     return counted.coalesce(counted.count() // _WORDS_PER_TASK + 1)
 
 
-def _expected_counts(words: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
-    """The expectation step. What comes back has at most one row for each piece and language."""
+def _expectation(words: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
+    """The expected counts of the pieces. What comes back has at most one row for each piece and language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros_like(log_probs)
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                lattice = _lattice(own["word"], vocabulary)
-                totals[:, language] += lattice.expected_counts(log_probs[:, language].copy(), own["count"].to_numpy())
+                seen, times = _normalised(own["word"]), own["count"].to_numpy()
+                totals[:, language] += expected_counts(seen, vocabulary, log_probs[:, language].copy(), times)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "expected": totals.flat[cells]})
 

@@ -1,16 +1,57 @@
 """All ways to cut words into pieces, and the dynamic programmes over them (Kudo, ACL 2018)."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tillwright.llm.batches import to_bytes
+from tillwright.llm.batches import from_bytes, in_slices, join_lists, to_bytes
 from tillwright.llm.trie import STOP
 from tillwright.llm.vocabulary import Vocabulary
 
+# A lattice takes a few hundred bytes of memory for each byte of text.
+_LATTICE_BYTES = 128 << 10
 
-class Lattice:
+
+def best_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """Viterbi: each word's pieces with the highest total score. Of equal ways, the longer last piece wins."""
+    lattices, first_parts = _lattices(words, vocabulary)
+    return join_lists(pa.concat_arrays([lattice.best_pieces(vocabulary.scores) for lattice in lattices]), first_parts)
+
+
+def log_likelihoods(words: pa.Array, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
+    """Forward: each word's log probability, summed over its segmentations, under each column of ``log_probs``."""
+    lattices, first_parts = _lattices(words, vocabulary)
+    by_part = np.concatenate([lattice.log_likelihoods(log_probs) for lattice in lattices])
+    return np.add.reduceat(by_part, first_parts[:-1])
+
+
+def expected_counts(words: pa.Array, vocabulary: Vocabulary, log_probs: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Forward-backward: how often each piece is expected to occur if the words occur so many ``times``."""
+    lattices, first_parts = _lattices(words, vocabulary)
+    counts, times = np.zeros(len(log_probs)), np.repeat(times, np.diff(first_parts))
+    for lattice in lattices:
+        own, times = np.split(times, [lattice.n_words])
+        counts += lattice.expected_counts(log_probs, own)
+    return counts
+
+
+def _lattices(words: pa.Array, vocabulary: Vocabulary) -> tuple[Iterator["_Lattice"], np.ndarray]:
+    """Lattices of bounded size over parts of the words, and where each word's parts begin and the last one's end.
+
+    A word that does not fit, such as an encoded image, is cut between two characters that stand together in no piece.
+    That changes no segmentation. Only a run without any such place, like one letter repeated, has to stay whole.
+    """
+    data, offsets = to_bytes(words)
+    apart = np.flatnonzero(~vocabulary.inner_pairs[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)) + 1
+    cuts = apart[np.diff(apart // _LATTICE_BYTES, prepend=0) > 0]
+    parts = from_bytes(data, np.sort(np.concatenate([offsets, cuts])))
+    first_parts = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+    return (_Lattice(some, vocabulary) for some in in_slices(parts, _LATTICE_BYTES)), first_parts
+
+
+class _Lattice:
     """The segmentations of a batch of words. Nodes are byte positions and each edge is a piece.
 
     A character that is no piece by itself gets an edge for each of its bytes. Every segmentation passes through the
@@ -20,6 +61,7 @@ class Lattice:
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
         data, offsets = to_bytes(words)
         data = np.insert(data, offsets[1:], STOP)
+        self.n_words = len(words)
         self._word_starts = offsets + np.arange(len(offsets))
         self._size = len(data)
 
@@ -39,7 +81,6 @@ class Lattice:
         self._left, self._right = self._joints[stretch - 1], self._joints[stretch]
 
     def best_pieces(self, scores: np.ndarray) -> pa.ListArray:
-        """Viterbi: each word's pieces with the highest total score. Of equal ways, the longer last piece wins."""
         best, before = self._sweep(self._start, self._end, self._left, scores, np.maximum)
         tight = np.flatnonzero(best[before] + scores[self._piece] == best[self._end])
         arrival = np.full(self._size + 1, -1)
@@ -53,12 +94,10 @@ class Lattice:
         return pa.ListArray.from_arrays(np.searchsorted(starts, self._word_starts).astype(np.int32), chosen[starts])
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """Forward: each word's log probability, summed over its segmentations, under each column of ``log_probs``."""
         forward, _ = self._sweep(self._start, self._end, self._left, log_probs, np.logaddexp)
         return np.add.reduceat(forward[self._joints], np.searchsorted(self._joints, self._word_starts[:-1]))
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """Forward-backward: how often each piece is expected to occur if the words occur ``word_counts`` times."""
         forward, before = self._sweep(self._start, self._end, self._left, log_probs, np.logaddexp)
         backward, after = self._sweep(self._end, self._start, self._right, log_probs, np.logaddexp)
         share = np.exp(forward[before] + log_probs[self._piece] + backward[after] - forward[self._right])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwright.llm.batches import WordMemo, add_columns, from_bytes, join_lists, split_words, to_bytes
 from tillwright.llm.frames import text_of
-from tillwright.llm.lattice import Lattice
+from tillwright.llm.lattice import best_pieces
 from tillwright.llm.vocabulary import Vocabulary
 
 
@@ -26,11 +26,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text"
     Every row is encoded by itself, repeated rows too, and an empty table stays empty.
     """
 
-    def viterbi(words: pa.Array) -> pa.Array:
-        return Lattice(words, vocabulary).best_pieces(vocabulary.scores)
-
     def encode(slices: Iterable[pa.Array]) -> Iterator[tuple]:
-        segment = WordMemo(viterbi, pa.list_(pa.int32()))
+        segment = WordMemo(lambda words: best_pieces(words, vocabulary), pa.list_(pa.int32()))
         is_byte = np.isin(np.arange(len(vocabulary)), vocabulary.byte_ids)
         for texts in slices:
             marked = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))

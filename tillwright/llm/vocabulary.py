@@ -3,6 +3,7 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By piece id, its log score and the bytes it stands for; by byte, its fallback piece; a trie of the rest."""
+    """By piece id, its log score and the bytes it stands for; by byte, its fallback piece; a trie of the rest.
+
+    ``inner_pairs`` says for any two bytes whether the second follows the first in some piece.
+    """
 
     scores: np.ndarray
     surfaces: pa.BinaryArray
     byte_ids: np.ndarray
     trie: DoubleArrayTrie
+    inner_pairs: np.ndarray
     unknown_id: int
 
     def __len__(self) -> int:
@@ -55,11 +60,14 @@ def load_vocabulary(path: str) -> Vocabulary:
         scores[list(pieces)] = np.log(frequency / frequency.sum()).astype(np.float32)
     scores[list(byte_of)] = scores[list(pieces)].min() - 10
 
+    inner_pairs = np.zeros((256, 256), bool)
+    inner_pairs[tuple(zip(*{pair for piece in pieces.values() for pair in pairwise(piece)}))] = True
     surfaces = pieces | {i: bytes([byte]) for i, byte in byte_of.items()} | {model.unk_id(): "�".encode()}
     return Vocabulary(
         scores=scores,
         surfaces=pa.array([surfaces.get(i, b"") for i in ids], pa.binary()),
         byte_ids=np.array(sorted(byte_of, key=byte_of.get), np.int32),
         trie=DoubleArrayTrie({piece: i for i, piece in pieces.items()}),
+        inner_pairs=inner_pairs,
         unknown_id=model.unk_id(),
     )
