@@ -51,9 +51,8 @@ def test_sources_meet_their_targets_in_whole_epochs_and_documents(spark, medium_
 def test_quality_raises_the_chance_of_being_drawn_and_order_changes_nothing(spark):
     docs = table(spark, SIZED, [(number, "web", 10, [1.0, 4.0][number % 2]) for number in range(20_000)])
     weights = table(spark, WEIGHTS, [("web", 1.0)])
-    first, again = (
-        by_id(mix_sources(rows, weights, *map(F.col, MEASURES), budget_share=0.05)) for rows in (docs, docs.repartition(5))
-    )
+    orders = docs, docs.repartition(5)
+    first, again = (by_id(mix_sources(rows, weights, *map(F.col, MEASURES), budget_share=0.05)) for rows in orders)
     merits = Counter(row["merit"] for row in first.values())
     assert first == again and len(first) == 1000 and 3 < merits[4.0] / merits[1.0] < 5
 
@@ -65,7 +64,8 @@ def test_nulls_repeats_and_clashing_columns(spark):
     weights = table(spark, WEIGHTS, [("a", 1.0), (None, 9.0), ("absent", 5.0), ("negative", -1.0)])
     mixed = mix_sources(docs, weights, *map(F.col, MEASURES), budget_share=0.44)
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row.size) for row in mixed.collect()) == {(2, "mine"): 1, (None, "mine"): 6, (5, "mine"): 3}
+    copies = Counter((row.doc_id, row.size) for row in mixed.collect())
+    assert copies == {(2, "mine"): 1, (None, "mine"): 6, (5, "mine"): 3}
 
 
 def test_an_empty_table_stays_empty(spark):

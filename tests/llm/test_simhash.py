@@ -5,17 +5,8 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from tests.llm.support import (
-    ODD_TEXTS,
-    by_id,
-    documents,
-    prose,
-    smallest_reachable,
-    stored_rows,
-    table,
-    with_clashing_columns,
-)
-from tillwright.llm import frames
+from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, stored_rows, table, with_clashing_columns
+from tillwright.functions import frames
 from tillwright.llm.components import with_component
 from tillwright.llm.queries import simhash_duplicates
 from tillwright.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_groups

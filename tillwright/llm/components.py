@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.analytics.components import connected_components
-from tillwright.functions.frames import join_lookup
-from tillwright.llm.frames import broadcast_if_small, look_up
+from tillwright.functions.frames import broadcast_if_small, join_lookup
+from tillwright.llm.frames import look_up
 from tillwright.session import checkpointed
 
 LINKS_PER_TASK = 1_000_000

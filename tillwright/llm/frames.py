@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 500_000
+from tillwright.functions.frames import broadcast_if_small
 
 
 def text_of(column: str) -> Column:
@@ -19,11 +19,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark narrow rows for broadcast if there are few enough; otherwise a join with them shuffles."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def look_up(rows: DataFrame, key: Column, lookup: DataFrame, name: str, how: str = "left") -> DataFrame:
     """Add, as the struct ``name``, the row of the checkpointed ``lookup`` whose column ``key`` equals ``key``.
 

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.frames import broadcast_if_small, text_of
+from tillwright.functions.frames import broadcast_if_small
+from tillwright.llm.frames import text_of
 from tillwright.session import checkpointed
 
 WINDOW = 8
