@@ -7,6 +7,7 @@ import xxhash
 
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, stored_rows, table, with_clashing_columns
 from tillwright.functions import frames
+from tillwright.llm import simhash
 from tillwright.llm.components import with_component
 from tillwright.llm.queries import simhash_duplicates
 from tillwright.llm.simhash import drop_near_duplicates, group_fingerprints, simhash_groups
@@ -33,6 +34,13 @@ def test_fingerprints_and_groups_equal_brute_force(spark, small_chain, tmp_path)
     assert sorted(map(tuple, rows)) == [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
 
 
+def test_shingles_run_on_across_the_stretches_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_STRETCH", re.compile(rb"(?s).{1,4}\S*"))
+    texts = [*ODD_TEXTS[:-1], prose(2, 40), "a b c          ", "a          b"]
+    found = [row.fingerprint % 2**64 for row in sorted(simhash.with_fingerprint(documents(spark, texts)).collect())]
+    assert found == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize("radius", [0, 2, 3, 5])
 def test_every_pattern_of_differing_bits_links_within_the_radius_and_none_beyond(spark, radius):
     draw, values = random.Random(radius), [0, 2**64 - 1]

@@ -8,8 +8,9 @@ is emitted and no link is lost.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import combinations, islice, repeat
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from tillwright.session import checkpointed
 
 _BITS = 64
 _SEED = 42
-_SHINGLES_AT_ONCE = 1 << 16
+# A long text is split into words a megabyte at a time, up to the end of a word.
+_STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 _VARIANTS_AT_ONCE = 1 << 20
 _VARIANTS_PER_TASK = 8 << 20
 _MIN_BUCKETS = 256
@@ -87,15 +89,22 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
-    margin = np.zeros(_BITS, np.int64)
-    while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
-        margin += 2 * np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32) - len(some)
+    margin, words, is_short = np.zeros(_BITS, np.int64), [], True
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(0, len(words) - shingle_words + 1) :] + stretch[0].lower().split()
+        margin += _bit_margins(zip(*(words[skip:] for skip in range(shingle_words))))
+        is_short &= len(words) < shingle_words
+    if is_short and words:
+        margin = _bit_margins([words])
     return np.packbits(margin > 0).tobytes()
 
 
+def _bit_margins(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    """For each bit, in how many more of the shingles' hashes it is set than clear."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+    return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32) - len(hashes)
+
+
 def _classes(prints: DataFrame, label: Column, max_distance: int) -> DataFrame:
     """Each distinct fingerprint as ``node``, with its smallest ``label`` and that of its whole ``component``."""
     if not 0 <= max_distance <= 6:
