@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, documents, stored_rows, table, with_cla
 from tillwright.llm.queries import BYTE_TOKENIZER, token_file_checksums
 from tillwright.llm.simple8b import COUNTS, WIDTHS, pack, unpack
 from tillwright.llm.token_files import MAGIC, read_token_files, write_token_files
-from tillwright.llm.tokenizing import TextEncoder
+from tillwright.llm.tokenizing import TextEncoder, token_lengths
 from tillwright.llm.vocabulary import tokenizer_file
 
 
@@ -23,7 +23,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder(library):
-    return TextEncoder(library.to_str())
+    return TextEncoder(library.to_str(), token_lengths(library.to_str()))
 
 
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
@@ -74,7 +74,8 @@ def test_odd_rows_survive_the_files(spark, output, name):
     rows = [*enumerate(ODD_TEXTS, -3), (20, "twice"), (20, "twice"), (None, "no id")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", reversed(rows)))
     write_token_files(docs, output, tokenizer_file(name), end_id=2)
-    stored, library = read_token_files(spark, output).orderBy("start").collect(), Tokenizer.from_file(tokenizer_file(name))
+    library = Tokenizer.from_file(tokenizer_file(name))
+    stored = read_token_files(spark, output).orderBy("start").collect()
     assert [(row.doc_id, row.ids) for row in stored] == [(doc_id, ids_of(library, text)) for doc_id, text in rows]
     assert sorted(read_token_files(spark, output, between=(8, 25)).collect()) == stored[11:14]
     assert read_token_files(spark, output, between=(10, 15)).collect() == []

@@ -69,18 +69,24 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 text and its end, whether a space follows a visible character there."""
+    spaces = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] > _SPACE)) + 1
+    after_wide = spaces[data[spaces - 1] >= 0x80]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = True
+    is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    return is_cut
+
+
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts before spaces that follow a visible character, keeping every byte.
+    """Split texts at their ``word_cuts``, keeping every byte.
 
     Subword tokens do not reach across such a place, so the parts can be tokenised on their own. Returns the parts of
     all texts, and the offsets at which each text's parts begin and the last text's end.
     """
     data, offsets = to_bytes(texts)
-    spaces = np.flatnonzero((data[1:] == _SPACE) & (data[:-1] > _SPACE)) + 1
-    after_wide = spaces[data[spaces - 1] >= 0x80]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = True
-    is_cut[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
+    is_cut = word_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

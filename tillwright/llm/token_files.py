@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import SLICE_SIZE, from_bytes, in_slices
 from tillwright.llm.frames import text_of
 from tillwright.llm.simple8b import Packed, pack, unpack
-from tillwright.llm.tokenizing import TextEncoder
+from tillwright.llm.tokenizing import TextEncoder, token_lengths
 from tillwright.operators.ordering import with_running_total
 from tillwright.session import checkpointed
 from tillwright.sources.files import Folder
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id
     ordered by a hash of the text, and repeated rows are stored again. An empty table gives an empty index.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
-    folder = Folder(spark, path).uri()
+    folder, token_bytes = Folder(spark, path).uri(), token_lengths(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id
         name = f"part-{shard:06}-{uuid.uuid4().hex}.s8b"
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}") as file:
-            for frame, contents in _frames(chain([first], batches), TextEncoder(definition), end_id):
+            for frame, contents in _frames(chain([first], batches), TextEncoder(definition, token_bytes), end_id):
                 entries.append((shard, file.tell(), len(frame), *contents))
                 file.write(frame)
         columns = [pa.array([name] * len(entries)), *(pa.array(column, pa.int64()) for column in zip(*entries))]

@@ -4,28 +4,32 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillwright.llm.batches import WordMemo, in_slices, join_lists, split_words
+from tillwright.llm.batches import WordMemo, from_bytes, in_slices, join_lists, split_words, to_bytes, word_cuts
 
 _IDS = pa.list_(pa.uint32())
 _BYTES_AT_ONCE = 256 << 10
+_WORDS_PER_LINE = 100
 
 
 class TextEncoder:
     """Encodes texts inside a task, without special tokens, padding or truncation.
 
-    A byte-level tokenizer encodes each word by itself. With one of those, only the words that the task has not met
-    yet are handed to the library, which gives the same ids several times faster.
+    A byte-level tokenizer encodes each word by itself. Given its ``token_lengths``, only the words that the task has
+    not met yet are handed to the library, which gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, token_bytes: np.ndarray | None):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._memo = WordMemo(self._encode, _IDS) if _encodes_words_alone(self._tokenizer) else None
+        self._token_bytes = token_bytes
+        self._memo = None if token_bytes is None else WordMemo(self._encode_words, _IDS)
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and how many that makes for each text."""
@@ -41,13 +45,27 @@ class TextEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library's cost per text outweighs that of a word, so words share a line where they stay apart in it."""
+        data, offsets = to_bytes(words)
+        starts_line = ~word_cuts(data)[offsets]
+        starts_line[::_WORDS_PER_LINE] = True
+        ids = self._encode(from_bytes(data, offsets[starts_line]).view(pa.string())).flatten()
+        ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(ends, offsets, "right").astype(np.int32), ids)
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
-    )
+
+def token_lengths(definition: str) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer covers every byte and encodes each word by itself."""
+    tokenizer = Tokenizer.from_str(definition)
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    ids = tokenizer.get_vocab()
+    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    is_plain = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+    covers_bytes = tokenizer.normalizer is None and ids.keys() >= set(ByteLevel.alphabet())
+    if takes_spaces or not (splits_words and is_plain and covers_bytes):
+        return None
+    lengths = np.zeros(max(ids.values()) + 1, np.int32)
+    lengths[list(ids.values())] = [len(token.encode() if number in added else token) for token, number in ids.items()]
+    return lengths
