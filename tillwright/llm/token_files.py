@@ -12,7 +12,6 @@ The table ``index`` lists every frame with its file, its place there and the tok
 names only the files of tasks that succeeded, so a lost executor or a stopped run leaves nothing that readers see.
 """
 
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -21,7 +20,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +30,7 @@ from tillwright.llm.simple8b import Packed, pack, unpack
 from tillwright.llm.tokenizing import TextEncoder, token_lengths
 from tillwright.operators.ordering import with_running_total
 from tillwright.session import checkpointed
-from tillwright.sources.files import Folder
+from tillwright.sources.files import Folder, arrow_path
 from tillwright.sources.table import Table
 
 MAGIC = b"S8BTOK01"
@@ -55,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, *, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        shard, (files, root), entries = TaskContext.get().partitionId(), _opened(folder), []
+        shard, (files, root), entries = TaskContext.get().partitionId(), arrow_path(folder), []
         name = f"part-{shard:06}-{uuid.uuid4().hex}.s8b"
         files.create_dir(root)
         with files.open_output_stream(f"{root}/{name}") as file:
@@ -85,7 +83,7 @@ def read_token_files(
         index = index.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _opened(folder)
+        files, root = arrow_path(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
                 frame = file.read_at(entry["length"], entry["offset"])
@@ -100,13 +98,6 @@ def _index(spark: SparkSession, path: str) -> Table:
     return Table(spark, f"{path}/index")
 
 
-def _opened(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for an address as Hadoop writes it."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _frames(batches: Iterator[pa.RecordBatch], encode: TextEncoder, end_id: int) -> Iterator[tuple[bytes, tuple]]:
     """Each frame, with its number of tokens and its first and last id."""
     for batch in batches:
