@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns of the documents, extra ones included, and each gives an empty table for an empty one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from tillwright.llm.pieces import encode_pieces
 from tillwright.llm.queries import piece_vocabulary, read_corpus
 from tillwright.llm.secret_scan import redact_secrets
 from tillwright.llm.simhash import drop_near_duplicates
-from tillwright.session import scratch_folder
+from tillwright.session import build_session, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +65,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next.
+
+    The results go to ``<output>/<stage>``, which must be new, or to a shared folder that lasts as long as the session.
+    """
+    docs, output = read_corpus(spark, sf_dir), output or scratch_folder(spark)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="where documents.parquet lies")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for each stage's result")
+    given = parser.parse_args(arguments)
+    run(build_session(), given.input, given.output)
+
+
+if __name__ == "__main__":
+    main()
