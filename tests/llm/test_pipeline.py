@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.support import ODD_TEXTS, stored_rows, table, with_clashing_columns
 from tillwright.llm.pieces import decode_pieces
 from tillwright.llm.secret_scan import find_secrets
@@ -21,10 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_chain, vocabul
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
-    results = [docs]
-    for name, stage in STAGES:
-        stage(spark, results[-1], str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
-        results.append(spark.read.parquet(f"{tmp_path}/{name}"))
+    main(["--input", str(tmp_path), "--output", str(tmp_path)])
+    results = [docs, *(spark.read.parquet(f"{tmp_path}/{name}") for name, _ in STAGES)]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     given, identified, distinct, redacted, mixed, encoded = (result.collect() for result in results)
 
