@@ -15,7 +15,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import add_columns, from_bytes, to_bytes
@@ -63,10 +63,15 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
 
 def group_fingerprints(prints: DataFrame, *, max_distance: int = 3) -> DataFrame:
     """``simhash_groups`` for rows of ``doc_id`` and a ``fingerprint`` that is not null."""
-    classes = _classes(prints, F.col("doc_id"), max_distance)
-    lookup = checkpointed(classes.selectExpr("node AS key", "component"))
-    found = look_up(prints.select("doc_id", "fingerprint"), F.col("fingerprint"), lookup, "class")
-    return found.select("doc_id", "fingerprint", F.col("class.component").alias("component_id"))
+    if not 0 <= max_distance <= 6:
+        raise ValueError("max_distance must be from 0 to 6")
+    same_print = prints.groupBy(F.col("fingerprint").alias("node"))
+    nodes = checkpointed(same_print.agg(F.min("doc_id").alias("label"), F.count("*").alias("copies")))
+    classes = with_component(nodes, _links(nodes.select("node"), _Ball(max_distance)))
+    # Most documents name their own group, so only the other fingerprints need looking up.
+    shared = classes.where("copies > 1 OR label IS DISTINCT FROM component").selectExpr("node AS key", "component")
+    found = look_up(prints.select("doc_id", "fingerprint"), F.col("fingerprint"), checkpointed(shared), "class")
+    return found.select("doc_id", "fingerprint", F.coalesce("class.component", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -77,15 +82,16 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     keyed = with_fingerprint(docs.select(identity.alias("key"), "text"), shingle_words=shingle_words)
     prints = checkpointed(keyed.groupBy("key", "fingerprint").count())
-    classes = _classes(prints, F.struct("key", "count"), max_distance)
-    survivors = checkpointed(classes.where("label = component").select("label.*"))
+    identities = prints.selectExpr("struct(key, count) AS doc_id", "fingerprint")
+    groups = group_fingerprints(identities, max_distance=max_distance)
+    verdicts = groups.selectExpr("doc_id.*", "doc_id = component_id AS stays")
+    exceptions = checkpointed(verdicts.where("NOT stays OR count > 1"))
 
-    found = unused_name(docs, "survivor")
-    once, repeated = survivors.where("count = 1"), survivors.where("count > 1")
-    kept = look_up(docs, identity, once, found, "inner")
+    found, repeated = unused_name(docs, "verdict"), exceptions.where("stays")
+    kept = look_up(docs, identity, exceptions, found, "left_anti")
     if repeated.count():
-        kept = kept.union(look_up(docs, identity, repeated, found, "inner").dropDuplicates([found]))
-    return kept.drop(found)
+        kept = kept.union(look_up(docs, identity, repeated, found, "inner").dropDuplicates([found]).drop(found))
+    return kept
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -105,14 +111,6 @@ def _bit_margins(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
     return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32) - len(hashes)
 
 
-def _classes(prints: DataFrame, label: Column, max_distance: int) -> DataFrame:
-    """Each distinct fingerprint as ``node``, with its smallest ``label`` and that of its whole ``component``."""
-    if not 0 <= max_distance <= 6:
-        raise ValueError("max_distance must be from 0 to 6")
-    classes = checkpointed(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(label).alias("label")))
-    return with_component(classes, _links(classes.select("node"), _Ball(max_distance)))
-
-
 def _links(nodes: DataFrame, ball: "_Ball") -> DataFrame:
     """Copies are already one node and a variant has a bounded number of owners, so hashed buckets fill evenly."""
     n_variants = nodes.count() * ball.mean_size
