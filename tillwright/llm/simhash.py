@@ -28,7 +28,7 @@ _SEED = 42
 # A long text is split into words a megabyte at a time, up to the end of a word.
 _STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 _VARIANTS_AT_ONCE = 1 << 20
-_VARIANTS_PER_TASK = 8 << 20
+_VARIANTS_PER_TASK = 4 << 20
 _MIN_BUCKETS = 256
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # A variant travels with the number of the mask that turns it back into its fingerprint.
@@ -127,8 +127,11 @@ def _links(nodes: DataFrame, ball: "_Ball") -> DataFrame:
         a, b = ball.collisions(to_bytes(bucket["records"].combine_chunks())[0].view(_RECORD))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    spread = nodes.repartition(n_variants // _VARIANTS_PER_TASK + 1, "node")
-    buckets = spread.mapInArrow(emit, "bucket long, records binary").groupBy("bucket")
+    # Both sides of the shuffle get a task for a fixed number of variants, whatever the session's partitions are.
+    n_tasks = n_variants // _VARIANTS_PER_TASK + 1
+    emitted = nodes.repartition(n_tasks, "node").mapInArrow(emit, "bucket long, records binary")
+    dealt = emitted.withColumn("task", (F.col("bucket") % n_tasks).cast("int"))
+    buckets = dealt.repartitionById(n_tasks, "task").groupBy("task", "bucket")
     pairs = buckets.applyInArrow(collide, "a long, b long")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= ball.radius)
 
