@@ -30,6 +30,9 @@ class Folder:
         """The full address, with the scheme and host that the path may leave to the cluster's defaults."""
         return self._files.makeQualified(self._here).toString()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._location(self._here, name))
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._here):

@@ -1,7 +1,9 @@
 """Output tables that can be replaced, appended to and merged into, and that survive a stop at any moment."""
 
 import json
+from bisect import bisect
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,8 @@ class _Commit(NamedTuple):
     key: list[str]
     day: str | None
     days: dict[str, list[tuple[int, str]]]
-    bookmark: Any = None
+    last_load: int
+    bookmark: Any
 
 
 class Table:
@@ -65,7 +68,9 @@ class Table:
     def replace(self, rows: DataFrame, *, bookmark: Any = None) -> None:
         """Make ``rows`` the whole table."""
         day = None if self._day == "dt" and "dt" not in rows.columns else self._day
-        self._commit(self._with_load(_Commit(rows.schema.jsonValue(), self.key, day, {}, bookmark), rows, _ADDED))
+        last_load = last.last_load if (last := self._last()) else 0
+        empty = _Commit(rows.schema.jsonValue(), self.key, day, {}, last_load, bookmark)
+        self._commit(self._with_load(empty, rows, _ADDED))
 
     def append(self, rows: DataFrame, *, bookmark: Any = None) -> None:
         """Add rows, removing and merging nothing. Raises ``SchemaError`` if their columns are not the table's."""
@@ -103,7 +108,8 @@ class Table:
         self._commit(commit._replace(bookmark=bookmark))
 
     def _with_load(self, commit: _Commit, rows: DataFrame, kind: str) -> _Commit:
-        number = _highest(name.removeprefix("_load=") for name in self._folder.names()) + 1
+        # A write that was stopped leaves a load that no commit names.
+        number = next(number for number in count(commit.last_load + 1) if not self._folder.has(f"_load={number}"))
         load = self._folder.child(f"_load={number}")
         if commit.day not in ("dt", None):
             rows = rows.withColumn("dt", F.expr(f"coalesce({commit.day}, DATE '1970-01-01')"))
@@ -121,7 +127,7 @@ class Table:
                 days[day] = [*days[day], (number, kind)]
             elif kind != _CLEARED:
                 days[day] = [(number, _ADDED)]
-        return commit._replace(days=days)
+        return commit._replace(days=days, last_load=number)
 
     def _rows(self, commit: _Commit, days: Iterable[str], with_day: bool = False) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -148,11 +154,16 @@ class Table:
         return [f"{self._folder.path}/_load={number}/{day}" for number, day in loads]
 
     def _last(self) -> _Commit | None:
-        note = self._commits.read_note(f"{_highest(self._commits.names()):06}")
+        note = self._commits.read_note(str(self._n_commits()))
         return _Commit(**json.loads(note)) if note else None
 
     def _commit(self, commit: _Commit) -> None:
-        self._commits.write_note(f"{_highest(self._commits.names()) + 1:06}", json.dumps(commit._asdict()))
+        self._commits.write_note(str(self._n_commits() + 1), json.dumps(commit._asdict()))
+
+    def _n_commits(self) -> int:
+        """Commits are numbered from 1 without gaps, so the last is found without listing a long history."""
+        beyond = next(2**power for power in count() if not self._commits.has(str(2**power)))
+        return bisect(range(1, beyond), False, beyond // 2, key=lambda number: not self._commits.has(str(number)))
 
 
 def _full_key(commit: _Commit) -> list[str]:
@@ -161,7 +172,3 @@ def _full_key(commit: _Commit) -> list[str]:
 
 def _days_in(load: Folder) -> list[str]:
     return [name for name in load.names() if name.startswith("dt=")]
-
-
-def _highest(names: Iterable[str]) -> int:
-    return max((int(name) for name in names if name.isdigit()), default=0)

@@ -58,13 +58,14 @@ def stream_first_invoices(inputs: Inputs, output: str) -> Table:
     The copy that was loaded first wins even if it is read later, which dropping duplicates would not ensure.
     """
     invoices, key = inputs.stream("invoices"), ["store", "invoice_no"]
-    copies = exprs(first=FIRST_COPY, first_day="min(dt)", last_day="max(dt)")
+    copies = exprs(first=FIRST_COPY, copies="count(*)", first_day="min(dt)", last_day="max(dt)")
     numbered = invoices.where("invoice_no IS NOT NULL").groupBy(*key).agg(*copies)
 
     def first_copies(changed: DataFrame) -> Change:
         rows = changed.select(*key, *(f"first.{name}" for name in (*INVOICE_VALUES, "loaded_at")))
-        # Copies may disagree on the business date, so the one stored so far can lie under any of their dates.
-        return Change(rows, covering=changed.selectExpr(*key, "explode(sequence(first_day, last_day)) AS dt"))
+        # Only an invoice that has come again can be stored already, and then under the date of any of its copies.
+        again = changed.where("copies > 1")
+        return Change(rows, covering=again.selectExpr(*key, "explode(sequence(first_day, last_day)) AS dt"))
 
     stream = UpsertedStream(numbered, output, "first_invoices", key, first_copies)
     run_streams(stream, AppendedStream(invoices.where("invoice_no IS NULL"), output, "quarantine/unnumbered_invoices"))

@@ -5,7 +5,6 @@ are merged into a table after their batch has committed: either from the state o
 batch step over the rows that the file sink has landed. No stream has a watermark, so none drops a row for being late.
 """
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -94,16 +93,18 @@ class FoldedStream(Stream):
         return self.spark.read.schema(self.rows.schema).parquet(self._landing)
 
     def publish(self) -> None:
-        landed, folded = self.landed(), self.table.bookmark()
-        batches = {int(re.findall(r"/batch=(\d+)/", file)[-1]) for file in landed.inputFiles()}
-        new = batches - set(folded or ())
-        if folded is not None and not new:
+        landed, folded = self.landed(), self.table.bookmark() or []
+        names = Folder(self.spark, self._landing).names()
+        begun = {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")} - set(folded)
+        # A batch that is still being written has a folder already, but none of its rows are visible.
+        new = landed.where(landed.batch.isin(list(begun)))
+        committed = [batch for (batch,) in new.select("batch").distinct().collect()]
+        if self.table.exists() and not committed:
             return
-        change = self._fold(landed.where(landed.batch.isin(list(new))))
         if self.table.key:
-            self.table.merge(*change, bookmark=sorted(batches))
+            self.table.merge(*self._fold(new), bookmark=folded + committed)
         else:
-            self.table.append(change.rows, bookmark=sorted(batches))
+            self.table.append(self._fold(new).rows, bookmark=folded + committed)
 
 
 class UpsertedStream(Stream):
