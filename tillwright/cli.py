@@ -17,7 +17,7 @@ from tillwright.jobs import extraction, ingestion, intake, reports, serving, sum
 from tillwright.operators.conventions import CONVENTIONS, Rules
 from tillwright.operators.selection import select_drawers
 from tillwright.plans.catalog import PLANS
-from tillwright.schemas import SchemaError
+from tillwright.schemas import DRAWER, SchemaError
 from tillwright.session import build_session
 from tillwright.sources.database import Database
 from tillwright.sources.inputs import Inputs
@@ -43,7 +43,11 @@ def query(
     options = {"run_time": run_time, "limit": limit, "selections": {"selected": selection} if selected else None}
     accepted = inspect.signature(PLANS[name]).parameters
     arguments = {option: value for option, value in options.items() if option in accepted and value is not None}
-    result = select_drawers(PLANS[name](inputs.spark, inputs.folder, **arguments), **selection)
+    result = PLANS[name](inputs.spark, inputs.folder, **arguments)
+    for column, value in zip(DRAWER, selection.values()):
+        if value is not None and column not in result.columns:
+            raise SchemaError(f"{name} has no column {column} to select by")
+    result = select_drawers(result, **selection)
     if tsv:
         export_tsv(result, f"{output}/{name}")
     else:

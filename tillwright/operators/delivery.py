@@ -29,7 +29,7 @@ def requested_reports(requests: DataFrame, documents: DataFrame, style: Style =
 def receipt_files(
     requests: DataFrame, documents: DataFrame, layouts: DataFrame, style: Style = CURRENT_STYLE
 ) -> DataFrame:
-    """One receipt for each drawer that dated receipt ``requests`` ask for, as the one that is served last wants it.
+    """One receipt for each file name that dated receipt ``requests`` ask for, as the one that is served last wants it.
 
     Requests are reduced to their number and the last of them first, so each drawer meets two rows at most.
     """
@@ -39,11 +39,18 @@ def receipt_files(
     whole_day = asks.where("ws IS NULL").selectExpr(*STORE_DAY, "asks AS whole_day")
     asked = join_lookup(documents.join(own, list(DRAWER), "left"), whole_day, STORE_DAY, "left")
     winner = exprs(
-        request_id="greatest(own.last, whole_day.last).request_id",
+        file_name=RECEIPT_FILE,
+        last="greatest(own.last, whole_day.last)",
         requests="coalesce(own.n, 0) + coalesce(whole_day.n, 0)",
         layout="IF(whole_day IS NULL OR own.last > whole_day.last, layout, 'text')",
     )
-    wanted = format_documents(asked.select(*documents.columns, *winner).where("requests > 0"), style)
+    # Codes may hold underscores and dates, so even different drawers can come to the same name.
+    rivals = asked.select(*documents.columns, *winner).where("requests > 0").selectExpr(
+        "* EXCEPT (requests)",
+        "sum(requests) OVER (PARTITION BY file_name) AS requests",
+        "max(last) OVER (PARTITION BY file_name) AS very_last",
+    )
+    wanted = format_documents(rivals.where("last = very_last"), style)
     xml = xml_body(spaced="layout = 'xml_spaced'")
     body = exprs(body=f"IF(layout = 'text', {text_body()}, {xml})")
-    return wanted.select(*exprs(file_name=RECEIPT_FILE), "request_id", "requests", "layout", *body)
+    return wanted.select("file_name", "last.request_id", "requests", "layout", *body)
