@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import SLICE_SIZE, WordMemo, add_columns, split_words
@@ -22,6 +22,7 @@ from tillwright.session import checkpointed
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 _LETTER = r"\p{L}"
+_LOTS = 1 << 62
 _WORDS_PER_TASK = 50_000
 
 
@@ -44,24 +45,21 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the piece probabilities of each ``lang`` to its ``text`` by ``passes`` of expectation maximisation.
 
-    It learns from the whole texts of at most ``rows_per_language`` rows of each language, drawn by a hash of
-    ``doc_id`` and the text. Rows with a null language or without a letter teach nothing; if there are no others, the
-    model has no languages. Each language spreads the share ``smoothing`` evenly over all pieces.
+    It learns from the whole texts of at most ``rows_per_language`` distinct rows of each language, drawn by a hash
+    of ``doc_id`` and the text. Rows with a null language or without a letter teach nothing; if there are no others,
+    the model has no languages. Each language spreads the share ``smoothing`` evenly over all pieces.
     """
-    labelled = docs.select(
-        F.col("lang").cast("string"), text_of("text").alias("text"), F.xxhash64("doc_id", "text").alias("lot")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    log_probs = np.full((len(vocabulary), len(sizes)), -np.log(len(vocabulary)))
-    if sizes:
-        words = _sampled_words(labelled, sizes, rows_per_language)
+    lot = F.pmod(F.xxhash64("doc_id", "text"), _LOTS).alias("lot")
+    labelled = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"), lot)
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    last_lots = _last_lots(checkpointed(labelled.drop("text")), rows_per_language)
+    log_probs = np.full((len(vocabulary), len(last_lots)), -np.log(len(vocabulary)))
+    if last_lots:
+        words = _sampled_words(labelled, last_lots)
         for _ in range(passes):
             counts = _expectation(words, vocabulary, log_probs)
             log_probs = np.log((1 - smoothing) * counts / counts.sum(axis=0).clip(1) + smoothing / len(vocabulary))
-    return LanguageModel(vocabulary, tuple(sizes), log_probs.astype(np.float32))
+    return LanguageModel(vocabulary, tuple(last_lots), log_probs.astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
@@ -117,14 +115,28 @@ def _normalised(words: pa.Array) -> pa.Array:
     return pc.binary_replace_slice(pc.binary_join(parts, " "), 0, 0, " ")
 
 
-def _sampled_words(labelled: DataFrame, sizes: dict[str, int], rows_per_language: int) -> DataFrame:
-    """How often each word occurs in the sample of each language, which is given by its place in ``sizes``."""
-    numbered = labelled.withColumn("language", F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1)
-    # Thinning first leaves a few more rows than are wanted, so that ranking them is cheap however common a language is.
-    size = F.get(F.lit(list(sizes.values())), "language")
-    thinned = numbered.where(F.pmod("lot", size) < 1.2 * rows_per_language + 20)
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    sample = thinned.withColumn("rank", rank).where(F.col("rank") <= rows_per_language)
+def _last_lots(lots: DataFrame, rows_per_language: int) -> dict[str, int]:
+    """For each language, in order of name, the largest ``lot`` among its ``rows_per_language`` smallest."""
+    sizes = dict(lots.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not sizes:
+        return {}
+    # Lots are spread evenly, so a bar worked out from a language's size leaves just a few more than are wanted.
+    bars = {name: min(_LOTS, int(_LOTS * (1.2 * rows_per_language + 20) / size)) for name, size in sizes.items()}
+    low = lots.where(F.col("lot") < _of_language(bars)).groupBy("lang")
+    last = F.array_max(F.slice(F.sort_array(F.collect_set("lot")), 1, rows_per_language))
+    return dict(sorted(low.agg(last).collect()))
+
+
+def _of_language(values: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("lang")]
+
+
+def _sampled_words(labelled: DataFrame, last_lots: dict[str, int]) -> DataFrame:
+    """How often each word occurs in the sample of each language, which is given by its number."""
+    language = _of_language({name: number for number, name in enumerate(last_lots)})
+    sample = labelled.where(F.col("lot") <= _of_language(last_lots)).withColumn("language", language)
     words = sample.select("language", F.explode(F.split("text", " ")).alias("word")).where("word <> ''")
     counted = checkpointed(words.groupBy("language", "word").count())
     return counted.coalesce(counted.count() // _WORDS_PER_TASK + 1)
