@@ -54,7 +54,7 @@ def test_a_worked_word_with_an_escape():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab1.'s  \n\t\x1f\x85\xa0 ᠎   　àé漢😀", max_size=25), min_size=1))
+@given(st.lists(st.text("ab1.,'s  \n\t\x1f\x85\xa0 ᠎   　àé漢😀", max_size=25), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(library, encoder, texts):
     ids, lengths = encoder(pa.array(texts), 2)
     assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == [ids_of(library, t) for t in texts]

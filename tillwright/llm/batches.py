@@ -79,14 +79,14 @@ def word_cuts(data: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Split texts at their ``word_cuts``, keeping every byte.
+def split_words(texts: pa.Array, find_cuts: Callable = word_cuts) -> tuple[pa.StringArray, np.ndarray]:
+    """Split texts where ``find_cuts`` says, keeping every byte.
 
     Subword tokens do not reach across such a place, so the parts can be tokenised on their own. Returns the parts of
     all texts, and the offsets at which each text's parts begin and the last text's end.
     """
     data, offsets = to_bytes(texts)
-    is_cut = word_cuts(data)
+    is_cut = find_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

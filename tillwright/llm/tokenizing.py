@@ -13,6 +13,7 @@ from tillwright.llm.batches import WordMemo, from_bytes, in_slices, join_lists,
 _IDS = pa.list_(pa.uint32())
 _BYTES_AT_ONCE = 256 << 10
 _WORDS_PER_LINE = 100
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class TextEncoder:
@@ -34,7 +35,7 @@ class TextEncoder:
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and how many that makes for each text."""
         if self._memo:
-            words, offsets = split_words(texts)
+            words, offsets = split_words(texts, _cuts)
             ids = join_lists(self._memo(words), offsets)
         else:
             ids = pa.concat_arrays([self._encode(some) for some in in_slices(texts, _BYTES_AT_ONCE)])
@@ -48,7 +49,7 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The library's cost per text outweighs that of a word, so words share a line where they stay apart in it."""
         data, offsets = to_bytes(words)
-        starts_line = ~word_cuts(data)[offsets]
+        starts_line = ~_cuts(data)[offsets]
         starts_line[::_WORDS_PER_LINE] = True
         ids = self._encode(from_bytes(data, offsets[starts_line]).view(pa.string())).flatten()
         ends = np.cumsum(self._token_bytes[ids.to_numpy()])
@@ -62,10 +63,18 @@ def token_lengths(definition: str) -> np.ndarray | None:
     ids = tokenizer.get_vocab()
     splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     is_plain = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
-    takes_spaces = any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+    spans_cuts = any(token.lstrip or token.rstrip or set(" .,") & set(token.content) for token in added.values())
     covers_bytes = tokenizer.normalizer is None and ids.keys() >= set(ByteLevel.alphabet())
-    if takes_spaces or not (splits_words and is_plain and covers_bytes):
+    if spans_cuts or not (splits_words and is_plain and covers_bytes):
         return None
     lengths = np.zeros(max(ids.values()) + 1, np.int32)
     lengths[list(ids.values())] = [len(token.encode() if number in added else token) for token, number in ids.items()]
     return lengths
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """A run of letters also ends at a full stop or comma. Cutting there too leaves far fewer distinct words."""
+    is_cut = word_cuts(data)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[stops] = _IS_ASCII_LETTER[data[stops - 1]]
+    return is_cut
