@@ -2,7 +2,8 @@
 
 On vectors of length 1 a least cosine is a greatest distance, the radius. Each vector lives in the cell of its nearest
 pivot. If x is within the radius of some y in the cell of pivot q, the triangle inequality gives
-d(x, q) <= d(x, own pivot) + 2 radius, so x visits only the cells that meet this bound. Cells then join on their own.
+d(x, q) <= d(x, own pivot) + 2 radius, so x visits only the cells that meet this bound, and of those only the ones
+whose boundary plane is within the radius too. Cells then join on their own.
 
 How much that saves depends on the data. Clustered vectors visit few cells. Vectors spread evenly over many
 dimensions visit half of them, and then the work is quadratic, as for any exact method.
@@ -101,9 +102,11 @@ class _Cells:
         """Each vector's own cell, and all the cells in which it takes part."""
         numbers = np.arange(len(self.pivots))
         for vectors in slices:
-            distance = _distance(directions(as_matrix(vectors, self.pivots.shape[1])) @ self.pivots.T)
-            home = distance.argmin(axis=1, keepdims=True)
+            cosine = directions(as_matrix(vectors, self.pivots.shape[1])) @ self.pivots.T
+            distance, home = _distance(cosine), cosine.argmax(axis=1, keepdims=True)
             in_reach = distance <= distance.min(axis=1, keepdims=True) + 2 * self._radius
+            between_pivots = _distance(self.pivots[home.ravel()] @ self.pivots.T)
+            in_reach &= cosine.max(axis=1, keepdims=True) - cosine <= self._radius * between_pivots + _SLACK
             # Of any two cells only one hosts the other's vectors, and they take turns so that all host alike.
             hosts = (numbers == home) | ((numbers < home) == ((numbers + home) % 2 == 0))
             row, cell = np.nonzero(in_reach & hosts)
