@@ -21,32 +21,39 @@ class Arrivals:
     """
 
     def __init__(self, inputs: Inputs, folder: str, bookmark: str | None, until: datetime | None = None):
-        self._inputs, self._until, self.bookmark = inputs, literal(until or datetime.max), uuid.uuid4().hex
-        files = union_all(inputs.files(name).select("*", *exprs(source=literal(name))) for name in Tills._fields)
-        files = files.selectExpr(*_FILE, "true AS present")
-        if bookmark is None:
+        self._inputs, self._folder, self._previous, self._until = inputs, folder, bookmark, until or datetime.max
+
+    @cached_property
+    def bookmark(self) -> str:
+        """The name of the new listing, which is made on first use."""
+        listed = (self._inputs.files(name).select("*", *exprs(source=literal(name))) for name in Tills._fields)
+        files = union_all(listed).selectExpr(*_FILE, "true AS present")
+        if self._previous is None:
             files = files.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS since")
         else:
-            before = inputs.spark.read.parquet(f"{folder}/{bookmark}").where("present")
-            files = files.join(before.selectExpr(*_FILE, "until AS since"), _FILE, "full")
-        listing = files.selectExpr("*", f"greatest(since, {self._until}) AS until")
-        listing.hint("rebalance").write.parquet(f"{folder}/{self.bookmark}")
-        self._listing = inputs.spark.read.schema(listing.schema).parquet(f"{folder}/{self.bookmark}")
+            before = self._listing(self._previous).where("present").selectExpr(*_FILE, "until AS since")
+            files = files.join(before, _FILE, "full")
+        name, listing = uuid.uuid4().hex, files.selectExpr("*", f"greatest(since, {literal(self._until)}) AS until")
+        listing.hint("rebalance").write.parquet(f"{self._folder}/{name}")
+        return name
 
     @cached_property
     def starts_over(self) -> bool:
         """Whether a file that was taken in has changed or gone, as after a compaction. All rows then count as new."""
-        return not self._listing.where("present IS NULL").isEmpty()
+        return not self._listing(self.bookmark).where("present IS NULL").isEmpty()
 
     def tills(self) -> Tills:
         """The new rows. Files that have been taken in whole are not opened."""
         return Tills(*map(self._new_rows, Tills._fields))
 
+    def _listing(self, name: str) -> DataFrame:
+        return self._inputs.spark.read.parquet(f"{self._folder}/{name}")
+
     @cached_property
     def _pending(self) -> list:
         """The names of the unfinished files, which a scan of them needs in one place anyway."""
         since = literal(datetime.min) if self.starts_over else f"coalesce(since, {literal(datetime.min)})"
-        files = self._listing.where("present").selectExpr("source", "path", f"{since} AS since", "until")
+        files = self._listing(self.bookmark).where("present").selectExpr("source", "path", f"{since} AS since", "until")
         unfinished = files.where("since < until").groupBy("source", "since", "until")
         return unfinished.agg(*exprs(paths="collect_list(path)")).collect()
 
