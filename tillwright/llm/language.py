@@ -41,7 +41,7 @@ def train_language_model(
     *,
     rows_per_language: int = 2000,
     passes: int = 4,
-    smoothing: float = 0.01,
+    smoothing: float = 0.1,
 ) -> LanguageModel:
     """Fit the piece probabilities of each ``lang`` to its ``text`` by ``passes`` of expectation maximisation.
 
