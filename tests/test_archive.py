@@ -237,9 +237,10 @@ def test_a_saved_report_prints_as_it_first_did_but_for_its_corrections(spark, tm
     saved, printed = (render(run.formatted()).first().body for render in (snapshots.snapshot_files, text_receipts))
     patch = r'{"COMP_CITY": "\u00e9 \"7\" 8\\", "Num_Of_Txn": -0, "COMP_PROV": 1.0, '
     patch += '"COMP_POS": 1e-5, "COMP_HOMEPAGE": [1]}'
+    deep = saved[:-1] + ', "Notes": ' + "[" * 1200 + "]" * 1200 + "}"
     # The cut-off bodies are made up for the test.
     files = {
-        "saved_reports": {"plain": saved, "patched": saved, "torn patch": saved, "torn": saved[:-1]},
+        "saved_reports": {"deep": deep, "plain": saved, "patched": saved, "torn patch": saved, "torn": saved[:-1]},
         "report_patches": {"patched": patch, "torn patch": "{", "torn": "{}", "orphan": "{}"},
     }
     for table, bodies in files.items():
@@ -247,7 +248,7 @@ def test_a_saved_report_prints_as_it_first_did_but_for_its_corrections(spark, tm
     corrected = printed.replace("Town, ON,", 'é "7" 8\\, ,').replace("Keep your receipt", "")
     corrected = corrected.replace(" Num of Txn" + "4".rjust(19), " Num of Txn" + "-0".rjust(19))
     expected = [("patched", True, corrected), ("plain", False, printed), ("torn patch", False, printed)]
-    assert tuples_of(intake.reprint_saved_reports(run.inputs, output).read()) == expected
+    assert tuples_of(intake.reprint_saved_reports(run.inputs, output).read()) == [("deep", False, printed), *expected]
     assert Table(spark, f"{output}/quarantine/corrections").read().count() == 2
 
 

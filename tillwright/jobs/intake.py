@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators.archive import saved_figures, with_named_drawer, with_reprint
+from tillwright.operators.archive import PRINTED_LEVELS, saved_figures, with_named_drawer, with_reprint
 from tillwright.operators.corrections import merge_documents
 from tillwright.operators.selection import select_drawers
 from tillwright.operators.snapshots import read_snapshots, unreadable_files
@@ -74,15 +74,15 @@ def apply_corrections(inputs: Inputs, output: str) -> Table:
 
 def reprint_saved_reports(inputs: Inputs, output: str) -> Table:
     """Replace ``reprints`` by the text receipt of every readable saved report, with its patch applied."""
-    merged, parts = _corrected(inputs)
+    merged, parts = _corrected(inputs, levels=PRINTED_LEVELS)
     reports = merged.where("has_saved").selectExpr("file_name", "has_patch AS corrected", "body")
     parts["reprints"] = with_reprint(reports)
     return _replace_all(inputs, output, parts)["reprints"]
 
 
-def _corrected(inputs: Inputs) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _corrected(inputs: Inputs, **options: int) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The merged documents, and the bodies for quarantine by the name of their table."""
-    merged = checkpointed(merge_documents(inputs.read("saved_reports"), inputs.read("report_patches")))
+    merged = checkpointed(merge_documents(inputs.read("saved_reports"), inputs.read("report_patches"), **options))
     sides = "stack(2, 'saved_reports', unreadable_saved, 'report_patches', unreadable_patch) AS (source, body)"
     return merged, {"quarantine/corrections": merged.selectExpr("file_name", sides).where("body IS NOT NULL")}
 

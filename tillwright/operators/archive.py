@@ -11,6 +11,9 @@ from tillwright.operators.receipts import text_body
 from tillwright.operators.snapshots import AMOUNT_KEYS, FIGURE_KEYS
 from tillwright.schemas import DRAWER
 
+# A receipt shows nothing that lies deeper than a line in the list of a section in the list of a report.
+PRINTED_LEVELS = 5
+
 _FILE_NAME = r"(?s)\A([^_]*)_([0-9]{4}_[0-9]{2}_[0-9]{2})_(.*)\.json\z"
 _AMOUNTS = ("retail_sales", "coupon", "five_cent_round", "tax1", "tax2", "net_sales", "payout")
 # The figures that are the sum of one payment line over a report's cashiers, and that line's label.

@@ -5,6 +5,7 @@ expression does, so that one step runs in Python on Arrow batches, with explicit
 """
 
 import json
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -38,20 +39,21 @@ class _Number(NamedTuple):
 _KINDS = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "list", dict: "object"}
 
 
-def merge_documents(saved: DataFrame, patches: DataFrame) -> DataFrame:
+def merge_documents(saved: DataFrame, patches: DataFrame, levels: float = math.inf) -> DataFrame:
     """Merge each patch into the saved document with the same ``file_name``, giving ``file_name`` and ``body``.
 
     Objects merge key by key; any other value of the patch, null or a list included, replaces the saved one.
     A document without a partner stays as it is. A body that is not a JSON object counts as absent and is handed
     back in ``unreadable_saved`` or ``unreadable_patch``; with nothing readable on either side, ``body`` is null.
-    ``has_saved`` and ``has_patch`` tell which sides were readable.
+    ``has_saved`` and ``has_patch`` tell which sides were readable. A reader that looks only so many ``levels`` down
+    can say so; lists and objects below that may then be null in ``body``.
     """
     left, right = saved.selectExpr("file_name", "body AS saved"), patches.selectExpr("file_name", "body AS patch")
     single = "IF(saved IS NULL OR patch IS NULL, coalesce(saved, patch), NULL) AS single"
     pairs = with_json_object(left.join(right, "file_name", "full").selectExpr("*", single), "single", "parsed")
     # Python sees only pairs, and single bodies that Spark refused: they may just be deeper than its parser goes.
     sides = [f"IF(parsed IS NULL, {side}, NULL) AS open_{side}" for side in ("saved", "patch")]
-    merge = F.arrow_udf(_merge_pairs, from_arrow_schema(_VERDICT)).asNondeterministic()
+    merge = F.arrow_udf(lambda a, b: _merge_pairs(a, b, levels), from_arrow_schema(_VERDICT)).asNondeterministic()
     checked = pairs.selectExpr("file_name", "saved", "patch", "parsed IS NOT NULL AS sound", *sides)
     judged = checked.withColumn("verdict", merge("open_saved", "open_patch")).selectExpr(
         "*", *(f"IF(sound, {side} IS NOT NULL, verdict.has_{side}) AS has_{side}" for side in ("saved", "patch"))
@@ -70,11 +72,12 @@ def document_leaves(documents: DataFrame) -> DataFrame:
     return documents.select("file_name", "body").mapInArrow(_leaf_batches, from_arrow_schema(_LEAF_COLUMNS))
 
 
-def _merge_pairs(saved_texts: pa.Array, patch_texts: pa.Array) -> pa.Array:
+def _merge_pairs(saved_texts: pa.Array, patch_texts: pa.Array, levels: float) -> pa.Array:
     verdicts = []
     for saved, patch in zip(map(_parse, saved_texts.to_pylist()), map(_parse, patch_texts.to_pylist())):
-        readable = saved is not None, patch is not None
-        verdicts.append((_dump(_merge(saved, patch)) if all(readable) else None, *readable))
+        changes = saved is not None and (patch is not None or levels < math.inf)
+        merged = _dump(_merge(saved, patch or {}), levels) if changes else None
+        verdicts.append((merged, saved is not None, patch is not None))
     return pa.array(verdicts, pa.struct(_VERDICT))
 
 
@@ -153,18 +156,23 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _dump(document: dict) -> str:
-    """Each pending entry is text to write and, unless it only closes a list or object, the value that follows."""
-    parts, pending = [], [("", document)]
-    while pending:
-        text, *following = pending.pop()
-        parts.append(text)
-        for value in following:
-            if isinstance(value, dict):
-                members = [(f"{',' if at else ''}{json.dumps(key)}:", value[key]) for at, key in enumerate(value)]
-                pending += [("}",), *reversed(members), ("{",)]
-            elif isinstance(value, list):
-                pending += [("]",), *reversed([("," if at else "", item) for at, item in enumerate(value)]), ("[",)]
-            else:
-                parts.append(value.text if isinstance(value, _Number) else json.dumps(value))
+def _dump(document: dict, levels: float) -> str:
+    """The stack holds, for each open list or object, its closing bracket and its remaining members, numbered."""
+    parts, stack = [], [("", enumerate([("", document)]))]
+    while stack:
+        closing, members = stack[-1]
+        number, (label, value) = next(members, (None, (closing, None)))
+        parts.append(f",{label}" if number else label)
+        if number is None:
+            stack.pop()
+        elif not isinstance(value, dict | list):
+            parts.append(value.text if isinstance(value, _Number) else json.dumps(value))
+        elif len(stack) > levels:
+            parts.append("null")
+        elif isinstance(value, dict):
+            parts.append("{")
+            stack.append(("}", enumerate([(f"{json.dumps(key)}:", member) for key, member in value.items()])))
+        else:
+            parts.append("[")
+            stack.append(("]", enumerate([("", item) for item in value])))
     return "".join(parts)
