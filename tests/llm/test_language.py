@@ -58,9 +58,9 @@ def test_only_labelled_texts_with_letters_are_learned_from(model):
     assert np.exp(model.log_probs.astype(float)).sum(axis=0) == pytest.approx([1, 1], abs=1e-5)
 
 
-def test_the_sample_is_bounded(spark, vocabulary):
+def test_the_sample_is_bounded_and_repeated_rows_do_not_thin_it(spark, vocabulary):
     words = "house water table green light paper stone river".split()
-    docs = table(spark, LABELLED, [(number, word, "en") for number, word in enumerate(words)])
+    docs = table(spark, LABELLED, [(number, word, "en") for number, word in enumerate(words)] * 500)
     log_probs = train_language_model(docs, vocabulary, rows_per_language=3).log_probs
     assert (np.exp(log_probs) > 0.1).sum() == 3
 

@@ -52,7 +52,7 @@ def train_language_model(
     lot = F.pmod(F.xxhash64("doc_id", "text"), _LOTS).alias("lot")
     labelled = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"), lot)
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    last_lots = _last_lots(checkpointed(labelled.drop("text")), rows_per_language)
+    last_lots = _last_lots(checkpointed(labelled.drop("text").distinct()), rows_per_language)
     log_probs = np.full((len(vocabulary), len(last_lots)), -np.log(len(vocabulary)))
     if last_lots:
         words = _sampled_words(labelled, last_lots)
