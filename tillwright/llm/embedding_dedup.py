@@ -25,21 +25,22 @@ from tillwright.llm.vectors import as_matrix, by_number, directions, inner_produ
 from tillwright.session import checkpointed
 
 _MIN_PIVOTS = 8
-_ROWS_AT_ONCE = 256
+_MAX_BLOCK_ROWS = 1 << 14
+_BLOCK_COMPONENTS = 1 << 22
 _DISTANCES_AT_ONCE = 1 << 20
 # Far more than rounding can move a distance or a cosine, so that no bound excludes a true link.
 _SLACK = 1e-6
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, *, min_cosine: float = 0.9, block_rows: int = 4096, max_pivots: int = 4096
+    vectors: DataFrame, *, min_cosine: float = 0.9, block_rows: int | None = None, max_pivots: int = 4096
 ) -> DataFrame:
     """For every row its ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if the cosine of their ``embedding``, in double precision, is at least ``min_cosine``.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links reach, and a row
     is kept if that is its own. There are at most ``max_pivots`` cells, and a task compares two blocks of about
-    ``block_rows`` at a time; neither changes the result.
+    ``block_rows`` at a time, by default as many as their length allows. Neither changes the result.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing. Shorter vectors
     count as padded with zeros. Repeated rows are copies like any other. A null id links as usual but names no group
@@ -53,6 +54,7 @@ def near_duplicate_vectors(
 
     result = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     if n_classes:
+        block_rows = block_rows or min(_MAX_BLOCK_ROWS, math.ceil(_BLOCK_COMPONENTS / width))
         n_pivots = min(max_pivots, max(_MIN_PIVOTS, math.ceil(n_classes / block_rows)))
         drawn = classes.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()
         cells = _Cells(directions(as_matrix(drawn["vector"], width)), min_cosine)
@@ -128,8 +130,9 @@ class _Cells:
         right_rings, right_units = ring[right], unit[right]
 
         degree, roots = np.zeros(len(node)), np.arange(len(node))
-        for start in range(0, len(left), _ROWS_AT_ONCE):
-            some = left[start : start + _ROWS_AT_ONCE]
+        step = _DISTANCES_AT_ONCE // (len(right) + 1) + 1
+        for start in range(0, len(left), step):
+            some = left[start : start + step]
             # Linked vectors differ by at most the radius in their distance from the pivot.
             low, high = np.searchsorted(right_rings, [ring[some[0]] - self._radius, ring[some[-1]] + self._radius])
             low = start if first == second else low
