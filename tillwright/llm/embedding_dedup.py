@@ -63,12 +63,21 @@ def near_duplicate_vectors(
 
         degrees = checkpointed(found.groupBy(F.col("a").alias("key")).agg(F.sum("degree").alias("degree")))
         verdicts = look_up(with_component(classes, found), F.col("node"), degrees, "linked").selectExpr(
-            "vector", "copies - 1 + coalesce(linked.degree, 0) AS n_links", "component AS component_id"
+            "*", "copies - 1 + coalesce(linked.degree, 0) AS n_links"
         )
-        result = result.unionByName(join_lookup(usable, verdicts, ["vector"]).drop("vector"))
+        result = result.union(_for_each_row(usable, verdicts))
     return result.selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
 
 
+def _for_each_row(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """A vector without copies already carries its row's id, so only the others are joined back to their rows."""
+    single = verdicts.where("copies = 1").select("label", "n_links", "component")
+    copied = checkpointed(verdicts.where("copies > 1").select("vector", "n_links", "component"))
+    hashes = copied.select(F.xxhash64("vector").alias("key"))
+    copies = join_lookup(look_up(rows, F.xxhash64("vector"), hashes, "copied", "left_semi"), copied, ["vector"])
+    return single.union(copies.select("vec_id", "n_links", "component"))
+
+
 def _tiles(classes: DataFrame, cells: "_Cells", block_rows: int) -> DataFrame:
     """Deal each cell's residents, then its visitors, into blocks, and copy each row to every pair with its block.
 
