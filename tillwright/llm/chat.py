@@ -73,9 +73,9 @@ def format_chats(
 
     Prefix sums of the turns' tokens give each window as many new turns as fit. Later windows begin with the opening
     system turn, if there is one, and as much recent history as the budget allows. A window has ``conv_id``,
-    ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns before that one), ``text``,
-    ``n_tokens``, ``over_budget`` and ``loss_spans``. The spans, in code points with the end left out, cover the new
-    assistant texts, so a repeated one is masked and each is a target exactly once.
+    ``first_turn`` (the place of its first new turn, from 0), ``n_repeated`` (the turns before that one), ``is_whole``
+    (it is the only one), ``text``, ``n_tokens``, ``over_budget`` and ``loss_spans``. The spans, in code points with the
+    end left out, cover the new assistant texts, so a repeated one is masked and each is a target exactly once.
 
     A turn too long for the budget is never cut; it gets a window that is ``over_budget``. A new window also begins
     every ``turns_per_part`` turns, so that no task holds more of a conversation than that. Null roles and texts are
@@ -124,9 +124,10 @@ def parse_windows(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int, history_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Those that later parts repeat are ``carried`` there; the first of all ``opens``.
+    """Add each turn's ``part``. Those that later parts repeat are ``carried`` there.
 
-    Most conversations are one part and need no numbering. The long ones are numbered in range slices.
+    Most conversations are one part and need no numbering. The long ones are numbered in range slices, and their first
+    turn is marked as the one that ``opens`` them.
     """
     key = F.struct("conv_id")
     whole = {"part": F.lit(0).cast("long"), "carried": F.lit(False), "opens": F.lit(False)}
@@ -179,6 +180,7 @@ def _window(span: Column, at: Column, turns_per_part: int) -> Column:
     return F.struct(
         F.when(is_later, F.col("part") * turns_per_part + start - F.col("n_carried")).otherwise(0).alias("first_turn"),
         F.when(is_later, F.col("n_system") + start - since).otherwise(0).alias("n_repeated"),
+        (~is_later & ~F.col("has_opening") & (F.size("spans") == 1)).alias("is_whole"),
         F.concat(F.slice("turns", 1, F.col("n_system")), F.slice("turns", since + 1, stop - since)).alias("shown"),
     )
 
@@ -198,6 +200,7 @@ def _as_text(windows: DataFrame, template: ChatTemplate, budget: Budget) -> Data
         "conv_id",
         "first_turn",
         "n_repeated",
+        "is_whole",
         F.array_join("marked", "").alias("text"),
         "n_tokens",
         (F.col("n_tokens") > budget.tokens).alias("over_budget"),

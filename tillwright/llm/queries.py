@@ -60,28 +60,33 @@ def chat_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     SHA-256 cannot be put together from parts, so this audit, unlike formatting, needs a conversation to fit in a row.
     """
+
+    def digests(lines: Column, loss_text: Column) -> Column:
+        return F.struct(
+            F.sha2(lines, 256).alias("turns_sha256"),
+            F.length(loss_text).cast("long").alias("loss_chars"),
+            F.sha2(loss_text, 256).alias("loss_sha256"),
+        )
+
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = parse_windows(windows, template).select(
+    # A conversation that is one window is digested on the spot; only the texts of the others are brought together.
+    read_back = parse_windows(windows, template).withColumn("lines", F.array_join(lines, "")).select(
         "conv_id",
         F.size("turns").alias("n_turns"),
         F.length("text").alias("n_chars"),
-        F.struct("first_turn", F.array_join(lines, "").alias("lines"), "loss_text").alias("window"),
+        F.when(F.col("is_whole"), digests(F.col("lines"), F.col("loss_text"))).alias("digests"),
+        F.when(~F.col("is_whole"), F.struct("first_turn", "lines", "loss_text")).alias("part"),
     )
     whole = read_back.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.sum("n_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("window")).alias("windows"),
-    )
-    loss_text = F.array_join("windows.loss_text", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("windows.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").cast("long").alias("n_windows"),
+        F.count("*").alias("n_windows"),
+        F.max("digests").alias("digests"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
     )
+    of_parts = digests(F.array_join("parts.lines", ""), F.array_join("parts.loss_text", ""))
+    digested = whole.withColumn("digests", F.coalesce("digests", of_parts))
+    return digested.select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
