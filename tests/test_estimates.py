@@ -5,11 +5,12 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from tests.support import DAY, frame, rows_of, sql_rows, tills, tuples_of
+from tests.support import DAY, frame, plan_of, rows_of, sql_rows, tills, tuples_of
 from tillwright.analytics import anomalies, audits, behaviour, forecast, sketches
 from tillwright.operators.summary import drawer_summary
 from tillwright.plans.catalog import PLANS
@@ -42,6 +43,22 @@ def test_quantiles_are_real_payments_of_nearly_the_right_rank(spark, folder):
             assert first <= last and first - slack <= quantile * len(amounts) <= last + slack
 
 
+def test_quantiles_keep_the_smallest_and_largest_amounts_exact(spark):
+    least, most = Decimal("0.0001"), Decimal("999999999999999.9999")
+    payments = frame(spark, "payments", [{"method": "Cash", "pay_amt": amount} for amount in (least, most)])
+    estimates = sketches.approx_payment_quantiles(payments)
+    assert tuples_of(estimates, "payment_rows", "p50", "p99") == [(2, least, most)] * 2
+
+
+def test_quantiles_stay_close_when_full_sketches_are_merged(spark, small_chain):
+    size = 600_000
+    payments = spark.range(1, size + 1).selectExpr("string(id % 3) AS store", "'Cash' AS method", "id AS pay_amt")
+    for row in sketches.approx_payment_quantiles(payments).collect():
+        assert row.payment_rows == (size if row.store is None else size // 3)
+        assert [float(amount) / size for amount in row[3:]] == pytest.approx([0.5, 0.9, 0.99], abs=0.001)
+    assert plan_of(PLANS["approx_payment_quantiles"](spark, small_chain)).count("ReadSchema:") == 1
+
+
 def test_distinct_counts_are_close_and_unmoved_by_repeated_rows(spark, folder):
     exact = sql_rows(
         folder,

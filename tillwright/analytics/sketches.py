@@ -8,28 +8,27 @@ from tillwright.functions.sql import array, exprs, record
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The quantile sketch works in doubles, which hold an amount with four decimals exactly only below this size.
-_EXACT_AS_DOUBLE = 10**11
+# The sketch holds longs. In ten-thousandths, all positive amounts fit in one only if counted from their middle.
+_MIDDLE_AMOUNT = 5 * 10**14
 
 
-def approx_payment_quantiles(payments: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_payment_quantiles(payments: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """The median, 90th and 99th percentile of cash and card payments, per store and, with null store, the chain.
 
-    Each is an amount that was really paid, and its rank is off by at most the group's size over ``accuracy``.
+    KLL sketches are built per store and merged for the chain. Each result is an amount that was really paid. It is
+    exact for up to ``sketch_size`` payments. Beyond, it varies from run to run, and by default its rank is within
+    0.04% of the group's size 99 times in 100.
     """
     sales = payments.where("method IN ('Cash', 'Debit', 'Credit') AND pay_amt > 0")
-    counted = sales.selectExpr("explode(array(store, NULL)) AS store", "method", "pay_amt", "double(pay_amt) AS size")
-    sketch = f"percentile_approx(size, {array(map(str, _QUANTILES.values()))}, {accuracy})"
-    groups = counted.groupBy("store", "method").agg(*exprs(payment_rows="count(*)", sizes=sketch))
-    estimates = groups.selectExpr("store", "method", "payment_rows", "posexplode(sizes) AS (i, size)")
-
-    key = ["store", "method", "size"]
-    huge = counted.where(f"pay_amt >= {_EXACT_AS_DOUBLE}").groupBy(*key).agg(*exprs(paid="min(pay_amt)"))
-    same_size = F.expr(" AND ".join(f"estimate.{column} <=> huge.{column}" for column in key))
-    amounts = estimates.alias("estimate").join(huge.alias("huge"), same_size, "left")
-    paid = "coalesce(paid, CAST(estimate.size AS DECIMAL(19,4)))"
-    quantiles = {name: f"max(IF(i = {i}, {paid}, NULL))" for i, name in enumerate(_QUANTILES)}
-    return amounts.groupBy("estimate.store", "estimate.method", "payment_rows").agg(*exprs(**quantiles))
+    sketch = f"kll_sketch_agg_bigint(bigint((pay_amt - {_MIDDLE_AMOUNT}) * 10000), {sketch_size})"
+    stores = sales.groupBy("store", "method").agg(*exprs(sketch=sketch))
+    levels = stores.selectExpr("explode(array(store, NULL)) AS store", "method", "sketch")
+    groups = levels.groupBy("store", "method").agg(*exprs(sketch=f"kll_merge_agg_bigint(sketch, {sketch_size})"))
+    quantiles = {
+        name: f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.0001 + {_MIDDLE_AMOUNT} AS DECIMAL(19,4))"
+        for name, rank in _QUANTILES.items()
+    }
+    return groups.select("store", "method", *exprs(payment_rows="kll_sketch_get_n_bigint(sketch)", **quantiles))
 
 
 def approx_active_cashiers(payments: DataFrame, log_size: int = 14) -> DataFrame:
