@@ -103,9 +103,14 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int, probes: int, *, bl
     return _ranked(tiles.groupBy("part", *blocks).applyInArrow(rerank, _FOUND), k).drop("part")
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, *, min_recall: float = 0.95) -> DataFrame:
-    """Index ``vectors`` and ``search`` them with the fewest ``probes`` whose ``measured_recall`` is ``min_recall``."""
-    index = build_index(vectors)
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int, *, min_recall: float = 0.95, **index_options: int
+) -> DataFrame:
+    """Index ``vectors`` and ``search`` them with the fewest ``probes`` whose ``measured_recall`` is ``min_recall``.
+
+    ``index_options`` are those of ``build_index``; a large table needs a larger sample to get more parts.
+    """
+    index = build_index(vectors, **index_options)
     recall = recall_by_probes(index, queries, k)
     probes = min(int(np.searchsorted(recall, min_recall)) + 1, len(recall))
     measured = {"probes": F.lit(probes), "measured_recall": F.lit(float(recall[probes - 1]))}
