@@ -18,6 +18,7 @@ from tillwright.llm.queries import piece_vocabulary, read_corpus
 from tillwright.llm.secret_scan import redact_secrets
 from tillwright.llm.simhash import drop_near_duplicates
 from tillwright.session import build_session, scratch_folder
+from tillwright.sources.files import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,13 +66,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume_from: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next.
 
     The results go to ``<output>/<stage>``, which must be new, or to a shared folder that lasts as long as the session.
+    ``resume_from`` is the output of a run that was stopped; this run then begins after the last stage finished there.
     """
-    docs, output = read_corpus(spark, sf_dir), output or scratch_folder(spark)
-    for name, stage in STAGES:
+    docs, stages, output = read_corpus(spark, sf_dir), STAGES, output or scratch_folder(spark)
+    for n_done, (name, _) in enumerate(STAGES, 1):
+        if resume_from and Folder(spark, f"{resume_from}/{name}").has("_SUCCESS"):
+            docs, stages = spark.read.parquet(f"{resume_from}/{name}"), STAGES[n_done:]
+    for name, stage in stages:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
@@ -82,8 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, metavar="FOLDER", help="where documents.parquet lies")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder for each stage's result")
+    parser.add_argument("--resume-from", metavar="FOLDER", help="a stopped run's output, whose finished stages count")
     given = parser.parse_args(arguments)
-    run(build_session(), given.input, given.output)
+    run(build_session(), given.input, given.output, given.resume_from)
 
 
 if __name__ == "__main__":
