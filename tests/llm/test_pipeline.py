@@ -42,6 +42,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_chain, vocabul
     assert sorted(map(str, run(spark, str(tmp_path)).collect())) == sorted(map(str, encoded))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_chain, tmp_path):
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    table(spark, DOCUMENTS, [(-1, "mixed", "en", "web", 5)] * 2).write.parquet(f"{stopped}/source_mixing")
+    (stopped / "sentencepiece_encoding" / "_temporary").mkdir(parents=True)
+    main(["--input", small_chain, "--output", str(resumed), "--resume-from", str(stopped)])
+    assert [folder.name for folder in resumed.iterdir()] == ["sentencepiece_encoding"]
+    encoded = spark.read.parquet(f"{resumed}/sentencepiece_encoding").collect()
+    assert [(row.doc_id, row.round_trip) for row in encoded] == [(-1, True)] * 2
+
+
 def test_every_stage_takes_rows_of_nulls(spark):
     docs = table(spark, DOCUMENTS, [(None,) * 5] * 2)
     assert [len(stage(spark, docs, "").collect()) for _, stage in STAGES] == [0, 1, 2, 0, 2]
