@@ -55,10 +55,20 @@ def test_ties_at_the_threshold_odd_lengths_null_ids_and_repeats(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
-def test_the_duplicates_query_covers_every_vector(spark, small_chain):
-    assert by_id(embedding_duplicates(spark, small_chain), "vec_id").keys() == {
-        row["vec_id"] for row in stored_rows(small_chain, "embeddings")
-    }
+def test_the_duplicates_query_equals_brute_force(spark, medium_chain):
+    rows = stored_rows(medium_chain, "embeddings")
+    ids, unit = np.array([row["vec_id"] for row in rows]), directions(np.array([row["embedding"] for row in rows]))
+    linked = unit @ unit.T >= 0.9
+    groups = smallest_reachable(ids, ids[np.argwhere(linked)])
+    expected = [(own, n_links, groups[own], groups[own] == own) for own, n_links in zip(ids, linked.sum(axis=1) - 1)]
+    assert sorted(map(tuple, embedding_duplicates(spark, medium_chain).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize(("max_pivots", "block_rows"), [(1, 1), (1, 7), (3, 2)])
+def test_each_pair_counts_once_however_a_cell_is_cut(spark, max_pivots, block_rows):
+    vectors = table(spark, VECTORS, enumerate(clustered(30, 8, 0.01, n_clusters=1).tolist()))
+    found = near_duplicate_vectors(vectors, max_pivots=max_pivots, block_rows=block_rows).collect()
+    assert sorted(map(tuple, found)) == [(row, 29, 0, row == 0) for row in range(30)]
 
 
 def test_graph_parts_are_balanced_and_keep_neighbours_together():

@@ -11,6 +11,7 @@ dimensions visit half of them, and then the work is quadratic, as for any exact
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,8 @@ def _for_each_row(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _tiles(classes: DataFrame, cells: "_Cells", block_rows: int) -> DataFrame:
     """Deal each cell's residents, then its visitors, into blocks, and copy each row to every pair with its block.
 
-    Visitors need not meet each other. However full a cell is, a pair of blocks fits in a task.
+    Visitors need not meet each other, and a block of residents meets itself where it meets the next block, if there is
+    one. Visitors get the room that residents leave, so however full a cell is, a pair of blocks fits in a task.
     """
     n_cells, width = cells.pivots.shape
     slice_size = width * max(1, _DISTANCES_AT_ONCE // max(n_cells, width))
@@ -89,10 +91,11 @@ def _tiles(classes: DataFrame, cells: "_Cells", block_rows: int) -> DataFrame:
     members = placed.select("node", "vector", "copies", "home", F.explode("cells").alias("cell"))
     resident = F.col("cell") == F.col("home")
 
-    blocks = np.zeros((2, n_cells), int)
+    sizes = np.zeros((2, n_cells), int)
     for cell, is_resident, size in members.groupBy("cell", resident).count().collect():
-        blocks[int(is_resident), cell] = math.ceil(size / block_rows)
-    visiting, resting = (by_number(counts, "cell") for counts in blocks)
+        sizes[int(is_resident), cell] = size
+    room = 2 * block_rows - sizes[1].clip(max=block_rows)
+    visiting, resting = (by_number(-(-size // most), "cell") for size, most in zip(sizes, (room, block_rows)))
     lot = F.xxhash64("node")
     dealt = members.where(resting > 0).select(
         "*",
@@ -100,7 +103,8 @@ def _tiles(classes: DataFrame, cells: "_Cells", block_rows: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), resting + F.when(resident, visiting).otherwise(0) - 1)).alias("other"),
     )
     pair = "least(block, other) AS first", "greatest(block, other) AS second"
-    return dealt.selectExpr("cell", *pair, "block", "node", "vector", "copies")
+    needed = (F.col("other") != F.col("block")) | (F.col("block") == resting + visiting - 1)
+    return dealt.where(needed).selectExpr("cell", *pair, "block", "node", "vector", "copies")
 
 
 class _Cells:
@@ -135,23 +139,26 @@ class _Cells:
         unit = directions(matrix)
         ring = _distance(unit @ self.pivots[cell])
         order = np.argsort(ring)
-        left, right = order[block[order] == first], order[block[order] == second]
-        right_rings, right_units = ring[right], unit[right]
 
+        def links(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            right_rings, right_units = ring[right], unit[right]
+            step = _DISTANCES_AT_ONCE // (len(right) + 1) + 1
+            for start in range(0, len(left), step):
+                some = left[start : start + step]
+                # Linked vectors differ by at most the radius in their distance from the pivot.
+                low, high = np.searchsorted(right_rings, [ring[some[0]] - self._radius, ring[some[-1]] + self._radius])
+                low = start if left is right else low
+                cosine = unit[some] @ right_units[low:high].T
+                close = np.flatnonzero(cosine >= self._min_cosine - _SLACK)
+                i, j = np.divmod(close, max(1, high - low))
+                a, b = some[i], right[low + j]
+                once = (left is not right) | (i < j)
+                linked = once & (_settled(cosine.flat[close], matrix, a, b, self._min_cosine) >= self._min_cosine)
+                yield a[linked], b[linked]
+
+        hosts, guests = order[block[order] == first], order[block[order] != first]
         degree, roots = np.zeros(len(node)), np.arange(len(node))
-        step = _DISTANCES_AT_ONCE // (len(right) + 1) + 1
-        for start in range(0, len(left), step):
-            some = left[start : start + step]
-            # Linked vectors differ by at most the radius in their distance from the pivot.
-            low, high = np.searchsorted(right_rings, [ring[some[0]] - self._radius, ring[some[-1]] + self._radius])
-            low = start if first == second else low
-            cosine = unit[some] @ right_units[low:high].T
-            close = np.flatnonzero(cosine >= self._min_cosine - _SLACK)
-            i, j = np.divmod(close, max(1, high - low))
-            a, b = some[i], right[low + j]
-            once = (first != second) | (i < j)
-            linked = once & (_settled(cosine.flat[close], matrix, a, b, self._min_cosine) >= self._min_cosine)
-            a, b = a[linked], b[linked]
+        for a, b in chain(links(hosts, guests), links(hosts, hosts) if second <= first + 1 else ()):
             degree += np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
             roots = unite(roots, a, b)
         return pa.table({"a": node, "b": node[roots], "degree": degree.astype(np.int64)}).filter(degree > 0)
