@@ -56,6 +56,16 @@ def test_every_pattern_of_differing_bits_links_within_the_radius_and_none_beyond
     assert {row.doc_id: row.component_id for row in rows} == plain_groups(dict(enumerate(values)), radius)
 
 
+def test_no_link_is_lost_when_variants_travel_in_two_steps(spark, monkeypatch):
+    for name, scaled_down in {"_MAX_FAN_OUT": 7, "_MAX_TASKS": 12, "_VARIANTS_PER_TASK": 1000}.items():
+        monkeypatch.setattr(simhash, name, scaled_down)
+    draw = random.Random(8)
+    values = [draw.getrandbits(63) for _ in range(300)]
+    values += [value ^ sum(1 << bit for bit in draw.sample(range(63), draw.randint(3, 4))) for value in values]
+    rows = group_fingerprints(table(spark, "doc_id long, fingerprint long", enumerate(values))).collect()
+    assert {row.doc_id: row.component_id for row in rows} == plain_groups(dict(enumerate(values)), 3)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import add_columns, from_bytes, to_bytes
+from tillwright.llm.batches import add_columns, from_bytes, in_slices, to_bytes
 from tillwright.llm.components import with_component
 from tillwright.llm.frames import look_up, text_of, unused_name
 from tillwright.session import checkpointed
@@ -30,9 +30,12 @@ _STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
 _VARIANTS_AT_ONCE = 1 << 20
 _VARIANTS_PER_TASK = 4 << 20
 _MIN_BUCKETS = 256
+_MAX_FAN_OUT = 1 << 13
+_MAX_TASKS = 1 << 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # A variant travels with the number of the mask that turns it back into its fingerprint.
 _RECORD = np.dtype([("variant", "<u8"), ("mask", "<u2")])
+_BUCKETED = "bucket long, records binary"
 
 
 def with_fingerprint(docs: DataFrame, *, shingle_words: int = 3, text: str = "text") -> DataFrame:
@@ -112,30 +115,45 @@ def _bit_margins(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
 
 
 def _links(nodes: DataFrame, ball: "_Ball") -> DataFrame:
-    """Copies are already one node and a variant has a bounded number of owners, so hashed buckets fill evenly."""
+    """Copies are already one node and a variant has a bounded number of owners, so hashed buckets fill evenly.
+
+    Among very many buckets, a task would have next to nothing to send to each. The variants then travel in two steps:
+    to a range of buckets first, and from there to their own. A task takes its buckets one at a time.
+    """
     n_variants = nodes.count() * ball.mean_size
     n_buckets = max(_MIN_BUCKETS, math.ceil(n_variants / _VARIANTS_AT_ONCE))
+    n_ranges = min(n_buckets, _MAX_FAN_OUT)
     step = max(1, _VARIANTS_AT_ONCE // ball.mean_size)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch["node"].to_numpy().view(np.uint64)
             for start in range(0, len(prints), step):
-                yield _by_bucket(ball.variants(prints[start : start + step]), n_buckets)
+                yield _by_bucket(ball.variants(prints[start : start + step]), n_ranges)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for records in in_slices(batch["records"], _VARIANTS_AT_ONCE * _RECORD.itemsize):
+                yield _by_bucket(to_bytes(records)[0].view(_RECORD), n_buckets)
 
     def collide(bucket: pa.Table) -> pa.Table:
         a, b = ball.collisions(to_bytes(bucket["records"].combine_chunks())[0].view(_RECORD))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    # Both sides of the shuffle get a task for a fixed number of variants, whatever the session's partitions are.
-    n_tasks = n_variants // _VARIANTS_PER_TASK + 1
-    emitted = nodes.repartition(n_tasks, "node").mapInArrow(emit, "bucket long, records binary")
-    dealt = emitted.withColumn("task", (F.col("bucket") % n_tasks).cast("int"))
-    buckets = dealt.repartitionById(n_tasks, "task").groupBy("task", "bucket")
-    pairs = buckets.applyInArrow(collide, "a long, b long")
+    # Both sides of the shuffle get their tasks by the number of variants, whatever the session's partitions are.
+    n_tasks = min(n_variants // _VARIANTS_PER_TASK + 1, _MAX_TASKS)
+    emitted = nodes.repartition(n_tasks, "node").mapInArrow(emit, _BUCKETED)
+    if n_ranges < n_buckets:
+        emitted = _dealt(emitted, n_ranges, min(n_ranges, n_tasks)).mapInArrow(pass_on, _BUCKETED)
+    pairs = _dealt(emitted, n_buckets, n_tasks).groupBy("task", "bucket").applyInArrow(collide, "a long, b long")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= ball.radius)
 
 
+def _dealt(rows: DataFrame, n_buckets: int, n_tasks: int) -> DataFrame:
+    """Shuffle the rows so that each ``task`` gets an equal run of consecutive buckets."""
+    return rows.selectExpr("*", f"int(bucket * {n_tasks} DIV {n_buckets}) AS task").repartitionById(n_tasks, "task")
+
+
 def _by_bucket(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """One row for all the records of a bucket, since a row each would cost several times their size."""
     mixed = (records["variant"] ^ (records["variant"] >> 32)) * _GOLDEN_RATIO
