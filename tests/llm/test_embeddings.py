@@ -55,6 +55,15 @@ def test_ties_at_the_threshold_odd_lengths_null_ids_and_repeats(spark):
     assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
+@pytest.mark.parametrize("width", [64, 1536])
+def test_cosines_too_close_for_single_precision_are_told_apart(spark, width):
+    axes = np.linalg.qr(np.random.default_rng(1).standard_normal((width, 60)))[0].T
+    cosine = 0.9 + np.resize([1e-12, -1e-12], (30, 1))
+    points = np.concatenate([axes[:30], cosine * axes[:30] + np.sqrt(1 - cosine**2) * axes[30:]])
+    found = near_duplicate_vectors(table(spark, "vec_id long, embedding array<double>", enumerate(points.tolist())))
+    assert [row.n_links for row in sorted(found.collect())] == [1, 0] * 30
+
+
 def test_the_duplicates_query_equals_brute_force(spark, medium_chain):
     rows = stored_rows(medium_chain, "embeddings")
     ids, unit = np.array([row["vec_id"] for row in rows]), directions(np.array([row["embedding"] for row in rows]))

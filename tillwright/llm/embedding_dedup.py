@@ -139,6 +139,8 @@ class _Cells:
         unit = directions(matrix)
         ring = _distance(unit @ self.pivots[cell])
         order = np.argsort(ring)
+        # Single precision is twice as fast, and moves a cosine by less than ``error``.
+        unit, error = unit.astype(np.float32), _SLACK + unit.shape[1] * float(np.finfo(np.float32).eps)
 
         def links(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             right_rings, right_units = ring[right], unit[right]
@@ -149,11 +151,11 @@ class _Cells:
                 low, high = np.searchsorted(right_rings, [ring[some[0]] - self._radius, ring[some[-1]] + self._radius])
                 low = start if left is right else low
                 cosine = unit[some] @ right_units[low:high].T
-                close = np.flatnonzero(cosine >= self._min_cosine - _SLACK)
+                close = np.flatnonzero(cosine >= self._min_cosine - error)
                 i, j = np.divmod(close, max(1, high - low))
                 a, b = some[i], right[low + j]
                 once = (left is not right) | (i < j)
-                linked = once & (_settled(cosine.flat[close], matrix, a, b, self._min_cosine) >= self._min_cosine)
+                linked = once & _reaches(cosine.flat[close], error, matrix, a, b, self._min_cosine)
                 yield a[linked], b[linked]
 
         hosts, guests = order[block[order] == first], order[block[order] != first]
@@ -164,14 +166,16 @@ class _Cells:
         return pa.table({"a": node, "b": node[roots], "degree": degree.astype(np.int64)}).filter(degree > 0)
 
 
-def _settled(cosine: np.ndarray, matrix: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Work the cosines next to the threshold out again from the given components, so that blocking cannot tip them."""
-    doubtful = np.flatnonzero(cosine < threshold + _SLACK)
-    if len(doubtful):
+def _reaches(
+    rough: np.ndarray, error: float, matrix: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Whether each pair's cosine reaches the threshold. Where the ``rough`` one leaves doubt, the components decide."""
+    reaches = rough >= threshold + error
+    if len(doubtful := np.flatnonzero(~reaches)):
         a, b = a[doubtful], b[doubtful]
         squares = inner_products(matrix, a, matrix, a) * inner_products(matrix, b, matrix, b)
-        cosine[doubtful] = inner_products(matrix, a, matrix, b) / np.sqrt(squares)
-    return cosine
+        reaches[doubtful] = inner_products(matrix, a, matrix, b) / np.sqrt(squares) >= threshold
+    return reaches
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
