@@ -49,17 +49,16 @@ def near_duplicate_vectors(
     """
     rows = vectors.select("vec_id", F.when(is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
     usable = rows.where("vector IS NOT NULL")
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("label"), F.count("*").alias("copies"))
-    classes = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
-    n_classes, width = classes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    about_distinct, width = usable.agg(F.approx_count_distinct(F.xxhash64("vector")), F.max(F.size("vector"))).first()
 
     result = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    if n_classes:
+    if width:
         block_rows = block_rows or min(_MAX_BLOCK_ROWS, math.ceil(_BLOCK_COMPONENTS / width))
-        n_pivots = min(max_pivots, max(_MIN_PIVOTS, math.ceil(n_classes / block_rows)))
-        drawn = classes.select("vector").orderBy(F.xxhash64("vector")).limit(n_pivots).toArrow()
-        cells = _Cells(directions(as_matrix(drawn["vector"], width)), min_cosine)
-        tiles = _tiles(classes.drop("label"), cells, block_rows).groupBy("cell", "first", "second")
+        n_pivots = min(max_pivots, max(_MIN_PIVOTS, math.ceil(about_distinct / block_rows)))
+        drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(n_pivots).toArrow()
+        cells = _Cells(np.unique(directions(as_matrix(drawn["vector"], width)), axis=0), min_cosine)
+        classes = _placed_classes(usable, cells)
+        tiles = _tiles(classes, len(cells.pivots), block_rows).groupBy("cell", "first", "second")
         found = checkpointed(tiles.applyInArrow(lambda tile: cells.join(tile), "a long, b long, degree long"))
 
         degrees = checkpointed(found.groupBy(F.col("a").alias("key")).agg(F.sum("degree").alias("degree")))
@@ -70,6 +69,15 @@ def near_duplicate_vectors(
     return result.selectExpr("*", "coalesce(vec_id = component_id, false) AS kept")
 
 
+def _placed_classes(rows: DataFrame, cells: "_Cells") -> DataFrame:
+    """Each distinct vector as a ``node``, with its smallest id, its number of copies, its home and all its cells."""
+    distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("label"), F.count("*").alias("copies"))
+    n_cells, width = cells.pivots.shape
+    slice_size = width * max(1, _DISTANCES_AT_ONCE // max(n_cells, width))
+    placed = add_columns(distinct, F.col("vector"), "home int, cells array<int>", cells.place, slice_size)
+    return checkpointed(placed.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _for_each_row(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """A vector without copies already carries its row's id, so only the others are joined back to their rows."""
     single = verdicts.where("copies = 1").select("label", "n_links", "component")
@@ -79,16 +87,13 @@ def _for_each_row(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(copies.select("vec_id", "n_links", "component"))
 
 
-def _tiles(classes: DataFrame, cells: "_Cells", block_rows: int) -> DataFrame:
+def _tiles(classes: DataFrame, n_cells: int, block_rows: int) -> DataFrame:
     """Deal each cell's residents, then its visitors, into blocks, and copy each row to every pair with its block.
 
     Visitors need not meet each other, and a block of residents meets itself where it meets the next block, if there is
     one. Visitors get the room that residents leave, so however full a cell is, a pair of blocks fits in a task.
     """
-    n_cells, width = cells.pivots.shape
-    slice_size = width * max(1, _DISTANCES_AT_ONCE // max(n_cells, width))
-    placed = checkpointed(add_columns(classes, F.col("vector"), "home int, cells array<int>", cells.place, slice_size))
-    members = placed.select("node", "vector", "copies", "home", F.explode("cells").alias("cell"))
+    members = classes.select("node", "vector", "copies", "home", F.explode("cells").alias("cell"))
     resident = F.col("cell") == F.col("home")
 
     sizes = np.zeros((2, n_cells), int)
