@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -56,8 +57,8 @@ def test_every_pattern_of_differing_bits_links_within_the_radius_and_none_beyond
     assert {row.doc_id: row.component_id for row in rows} == plain_groups(dict(enumerate(values)), radius)
 
 
-def test_no_link_is_lost_when_variants_travel_in_two_steps(spark, monkeypatch):
-    for name, scaled_down in {"_MAX_FAN_OUT": 7, "_MAX_TASKS": 12, "_VARIANTS_PER_TASK": 1000}.items():
+def test_no_link_is_lost_among_many_buckets(spark, monkeypatch):
+    for name, scaled_down in {"_MAX_TASKS": 16, "_VARIANTS_PER_BUCKET": 1000}.items():
         monkeypatch.setattr(simhash, name, scaled_down)
     draw = random.Random(8)
     values = [draw.getrandbits(63) for _ in range(300)]
@@ -66,6 +67,18 @@ def test_no_link_is_lost_when_variants_travel_in_two_steps(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in rows} == plain_groups(dict(enumerate(values)), 3)
 
 
+def test_a_mask_moves_every_fingerprint_alike_and_near_copies_spread_evenly(spark):
+    draw = random.Random(9)
+    centre = draw.getrandbits(63)
+    masks = {sum(1 << bit for bit in draw.sample(range(64), 4)) for _ in range(16_000)}
+    rows = table(spark, "centre long, mask long", [(centre, mask - (mask >> 63 << 64)) for mask in masks])
+    rows = rows.selectExpr("*", "centre ^ mask AS variant")
+    hashes = rows.select(*(simhash._linear_hash(name, 5) for name in rows.columns)).collect()
+    assert all(variant == own ^ mask for own, mask, variant in hashes)
+    sizes = Counter(variant for *_, variant in hashes)
+    assert set(sizes) == set(range(32)) and max(sizes.values()) < 1.25 * len(masks) / 32
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)

@@ -8,17 +8,19 @@ is emitted and no link is lost.
 """
 
 import math
+import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.batches import add_columns, from_bytes, in_slices, to_bytes
+from tillwright.llm.batches import add_columns, from_bytes, to_bytes
 from tillwright.llm.components import with_component
 from tillwright.llm.frames import look_up, text_of, unused_name
 from tillwright.session import checkpointed
@@ -27,15 +29,9 @@ _BITS = 64
 _SEED = 42
 # A long text is split into words a megabyte at a time, up to the end of a word.
 _STRETCH = re.compile(rb"(?s).{1,1000000}\S*")
-_VARIANTS_AT_ONCE = 1 << 20
-_VARIANTS_PER_TASK = 4 << 20
-_MIN_BUCKETS = 256
-_MAX_FAN_OUT = 1 << 13
+_VARIANTS_PER_BUCKET = 1 << 20
+_BUCKETS_PER_TASK = 4
 _MAX_TASKS = 1 << 16
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-# A variant travels with the number of the mask that turns it back into its fingerprint.
-_RECORD = np.dtype([("variant", "<u8"), ("mask", "<u2")])
-_BUCKETED = "bucket long, records binary"
 
 
 def with_fingerprint(docs: DataFrame, *, shingle_words: int = 3, text: str = "text") -> DataFrame:
@@ -117,52 +113,37 @@ def _bit_margins(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
 def _links(nodes: DataFrame, ball: "_Ball") -> DataFrame:
     """Copies are already one node and a variant has a bounded number of owners, so hashed buckets fill evenly.
 
-    Among very many buckets, a task would have next to nothing to send to each. The variants then travel in two steps:
-    to a range of buckets first, and from there to their own. A task takes its buckets one at a time.
+    The hash is linear, so a mask takes all the fingerprints of one bucket to variants in one other bucket. A bucket
+    therefore sends a single row for each mask, and a task writes to no more tasks than there are masks. That keeps
+    the shuffled blocks large on a corpus of any size. A task takes its buckets one at a time.
     """
-    n_variants = nodes.count() * ball.mean_size
-    n_buckets = max(_MIN_BUCKETS, math.ceil(n_variants / _VARIANTS_AT_ONCE))
-    n_ranges = min(n_buckets, _MAX_FAN_OUT)
-    step = max(1, _VARIANTS_AT_ONCE // ball.mean_size)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = batch["node"].to_numpy().view(np.uint64)
-            for start in range(0, len(prints), step):
-                yield _by_bucket(ball.variants(prints[start : start + step]), n_ranges)
-
-    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for records in in_slices(batch["records"], _VARIANTS_AT_ONCE * _RECORD.itemsize):
-                yield _by_bucket(to_bytes(records)[0].view(_RECORD), n_buckets)
+    n_bits = (nodes.count() * ball.mean_size // _VARIANTS_PER_BUCKET).bit_length()
+    n_tasks = min(math.ceil(2**n_bits / _BUCKETS_PER_TASK), _MAX_TASKS)
+
+    def emit(bucket: pa.Table) -> pa.Table:
+        masks, variants, offsets = ball.variants(bucket["node"].to_numpy().view(np.uint64))
+        packed = from_bytes(variants.view(np.uint8), offsets * variants.itemsize)
+        origin = pa.repeat(bucket["bucket"][0], len(masks))
+        return pa.table({"bucket": origin, "mask": masks.view(np.int64), "variants": packed})
 
     def collide(bucket: pa.Table) -> pa.Table:
-        a, b = ball.collisions(to_bytes(bucket["records"].combine_chunks())[0].view(_RECORD))
+        data, offsets = to_bytes(bucket["variants"].combine_chunks())
+        masks, variants = bucket["mask"].to_numpy().view(np.uint64), data.view(np.uint64)
+        a, b = ball.collisions(variants, masks.repeat(np.diff(offsets) // variants.itemsize))
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    # Both sides of the shuffle get their tasks by the number of variants, whatever the session's partitions are.
-    n_tasks = min(n_variants // _VARIANTS_PER_TASK + 1, _MAX_TASKS)
-    emitted = nodes.repartition(n_tasks, "node").mapInArrow(emit, _BUCKETED)
-    if n_ranges < n_buckets:
-        emitted = _dealt(emitted, n_ranges, min(n_ranges, n_tasks)).mapInArrow(pass_on, _BUCKETED)
-    pairs = _dealt(emitted, n_buckets, n_tasks).groupBy("task", "bucket").applyInArrow(collide, "a long, b long")
+    at_home = nodes.withColumn("bucket", _linear_hash("node", n_bits)).repartitionById(n_tasks, "bucket")
+    emitted = at_home.groupBy("bucket").applyInArrow(emit, "bucket int, mask long, variants binary")
+    sent = emitted.withColumn("bucket", F.col("bucket").bitwiseXOR(_linear_hash("mask", n_bits)))
+    pairs = sent.repartitionById(n_tasks, "bucket").groupBy("bucket").applyInArrow(collide, "a long, b long")
     return pairs.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= ball.radius)
 
 
-def _dealt(rows: DataFrame, n_buckets: int, n_tasks: int) -> DataFrame:
-    """Shuffle the rows so that each ``task`` gets an equal run of consecutive buckets."""
-    return rows.selectExpr("*", f"int(bucket * {n_tasks} DIV {n_buckets}) AS task").repartitionById(n_tasks, "task")
-
-
-def _by_bucket(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row for all the records of a bucket, since a row each would cost several times their size."""
-    mixed = (records["variant"] ^ (records["variant"] >> 32)) * _GOLDEN_RATIO
-    bucket = ((mixed >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order].astype(np.int64)
-    bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-    packed = from_bytes(records.take(order).view(np.uint8), bounds * _RECORD.itemsize)
-    return pa.record_batch({"bucket": bucket[bounds[:-1]], "records": packed})
+def _linear_hash(column: str, n_bits: int) -> Column:
+    """Each bit is the parity of a random half of a long's bits, so the hash of an XOR is the XOR of the hashes."""
+    draw = random.Random(_SEED)
+    halves = (draw.getrandbits(_BITS) - (1 << _BITS - 1) for _ in range(n_bits))
+    return sum((F.bit_count(F.col(column).bitwiseAND(half)) % 2 * 2**at for at, half in enumerate(halves)), F.lit(0))
 
 
 class _Ball:
@@ -176,25 +157,25 @@ class _Ball:
         self._inner = sum(math.comb(_BITS, count) for count in range(radius // 2 + 1))
         self.mean_size = self._inner + (len(self._masks) - self._inner) // 2**reach
 
-    def variants(self, prints: np.ndarray) -> np.ndarray:
-        wanted = (~prints[:, None] & self._masks) == 0
-        wanted[:, : self._inner] = True
-        owner, mask = np.nonzero(wanted)
-        records = np.empty(len(mask), _RECORD)
-        records["variant"], records["mask"] = prints[owner] ^ self._masks[mask], mask
-        return records
+    def variants(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The masks that give any variant, all variants mask by mask, and the offsets at which each mask's begin."""
+        wanted = (self._masks[:, None] & ~prints) == 0
+        wanted[: self._inner] = True
+        mask, owner = np.divmod(np.flatnonzero(wanted), len(prints))
+        offsets = np.flatnonzero(np.diff(mask, prepend=-1, append=-1))
+        return self._masks[mask[offsets[:-1]]], prints[owner] ^ self._masks[mask], offsets
 
-    def collisions(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def collisions(self, variants: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pair the owners of each variant with the nearest of them, if that one is an inner owner.
 
         An inner owner is within the radius of all the others, so these pairs connect whatever all pairs would.
         """
-        records = records.take(np.argsort(records["variant"]))
-        same = records["variant"][1:] == records["variant"][:-1]
-        shared = records[np.append(same, False) | np.append(False, same)]
-        shared = shared.take(np.lexsort((shared["mask"], shared["variant"])))
-        nearest = np.searchsorted(shared["variant"], shared["variant"])
-        owner = shared["variant"] ^ self._masks[shared["mask"]]
-        linked = (shared["mask"][nearest] < self._inner) & (owner != owner[nearest])
+        ordered = np.sort(variants)
+        repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+        shared = pc.indices_nonzero(pc.is_in(variants, repeated)).to_numpy()
+        shared = shared[np.lexsort((masks[shared], np.bitwise_count(masks[shared]), variants[shared]))]
+        variants, masks = variants[shared], masks[shared]
+        owner, nearest = variants ^ masks, np.searchsorted(variants, variants)
+        linked = (np.bitwise_count(masks[nearest]) <= self.radius // 2) & (owner != owner[nearest])
         a, b = owner[linked], owner[nearest[linked]]
         return np.minimum(a, b), np.maximum(a, b)
