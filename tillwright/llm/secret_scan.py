@@ -1,5 +1,7 @@
 """Finding and redacting credentials: an Aho-Corasick prefilter, anchored patterns at its hits, then checksums."""
 
+import base64
+import hashlib
 import re
 import string
 import zlib
@@ -15,7 +17,11 @@ from pyspark.sql import functions as F
 from tillwright.llm.batches import add_columns
 from tillwright.llm.frames import text_of, unused_name
 
+# The digits of base 62, Base58Check and Bech32, and the generator of Bech32's checksum (BIP 173).
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
+_BASE58 = re.sub("[0OIl]", "", _BASE62)
+_BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
+_BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 # The automaton reads text in lower case and with every hex digit as 0, so that a run of such digits is a keyword too.
 _FOLD = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in bytes(range(256)).lower())
 
@@ -35,8 +41,32 @@ class Rule:
 
 def has_crc32(match: re.Match) -> bool:
     """Whether the group ``check`` is the CRC-32 of the group ``body``, written in base 62."""
-    stated = sum(_BASE62.index(digit) * 62**place for place, digit in enumerate(reversed(match["check"])))
-    return stated == zlib.crc32(match["body"].encode())
+    return _number(match["check"], _BASE62) == zlib.crc32(match["body"].encode())
+
+
+def has_base58_check(match: re.Match) -> bool:
+    """Whether the match, read in base 58, ends in the first four bytes of the double SHA-256 of the rest."""
+    number = _number(match[0], _BASE58)
+    data = number.to_bytes((number.bit_length() + 7) // 8)
+    return hashlib.sha256(hashlib.sha256(data[:-4]).digest()).digest()[:4] == data[-4:]
+
+
+def has_bech32_check(match: re.Match) -> bool:
+    """Whether the last six characters are the Bech32 checksum of the others."""
+    prefix, _, digits = match[0].lower().rpartition("1")
+    high, low = zip(*(divmod(byte, 32) for byte in prefix.encode()))
+    remainder = 1
+    for value in (*high, 0, *low, *map(_BECH32.index, digits)):
+        overflow, remainder = divmod(remainder * 32 + value, 1 << 30)
+        for bit, term in enumerate(_BECH32_GENERATOR):
+            remainder ^= term * (overflow >> bit & 1)
+    return remainder == 1
+
+
+def has_signing_header(match: re.Match) -> bool:
+    """Whether the group ``header``, read as base 64, names a signing algorithm."""
+    header = match["header"]
+    return b'"alg"' in base64.urlsafe_b64decode(header[: len(header) // 4 * 4])
 
 
 def has_luhn_digit(match: re.Match) -> bool:
@@ -58,7 +88,7 @@ BASE_RULES = (
 )
 
 _CRC_TOKEN = r"_(?P<body>[A-Za-z0-9]{30})(?P<check>[A-Za-z0-9]{6})(?![A-Za-z0-9])"
-# Published formats. All but the last carry a checksum, which tells real ones from look-alikes.
+# Published formats. All but the last two carry a checksum, which tells real ones from look-alikes.
 FORMAT_RULES = (
     Rule("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), "gh[pousr]" + _CRC_TOKEN, has_crc32),
     Rule("npm", ("npm_",), "npm" + _CRC_TOKEN, has_crc32),
@@ -68,6 +98,9 @@ FORMAT_RULES = (
         r"\b[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{3,4}\b",
         has_luhn_digit,
     ),
+    Rule("wallet_key", ("xprv", "yprv", "zprv"), rf"\b[xyz]prv[{_BASE58}]{{107}}\b", has_base58_check),
+    Rule("age_key", ("AGE-SECRET-KEY-1",), rf"AGE-SECRET-KEY-1[{_BECH32.upper()}]{{58}}\b", has_bech32_check),
+    Rule("web_token", ("eyJ",), r"(?<![\w-])(?P<header>eyJ[\w-]++)\.[\w-]++\.[\w-]{43,}", has_signing_header),
     Rule(
         "private_key",
         ("-----BEGIN ",),
@@ -134,6 +167,10 @@ class _Scanner:
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
 
+def _number(digits: str, alphabet: str) -> int:
+    return sum(alphabet.index(digit) * len(alphabet) ** place for place, digit in enumerate(reversed(digits)))
+
+
 def _folded(text: str) -> str:
     """One ASCII character for each code point, so positions carry over to the text."""
     return text.encode("ascii", "replace").translate(_FOLD).decode()
