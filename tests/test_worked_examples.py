@@ -202,6 +202,13 @@ def test_cash_is_due_at_exactly_the_limit(result):
     ]
 
 
+def test_cash_is_carried_through_years_of_days(result):
+    days = [JANUARY + timedelta(n) for n in range(1025)]
+    payments = rows("dt method pay_amt", *((day, "Cash", "20") for day in days))
+    expected = [(day, n % 50 * 20, 1000 if n % 50 == 49 else 0) for n, day in enumerate(days)]
+    assert sorted(result("bank_deposit_schedule", "dt opening deposit", payments=payments)) == expected
+
+
 def test_cashiers_are_ranked_by_reversals_per_sale(result):
     actions = [("A", "2", "-4"), ("A", "3", "1"), ("B", "2", None), ("C", "1", "9"), ("D", "3", "2")]
     found = result(

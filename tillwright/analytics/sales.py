@@ -18,6 +18,7 @@ from tillwright.schemas import STORE_DAY
 from tillwright.session import checkpointed
 
 _ROLLED_UP = ("retail_sales", "net_sales", "payout", "total_in_drawer")
+_RUN_DAYS = 32
 
 
 def sales_rollup(summary: DataFrame) -> DataFrame:
@@ -95,6 +96,7 @@ def bank_deposit_schedule(payments: DataFrame, payouts: DataFrame, limit: Decima
     """Carry each store's cash from day to day, depositing all of it whenever it reaches ``limit``.
 
     Each day depends on whether the one before made a deposit, so a store's daily sums are folded in date order.
+    A fold copies its list of results at every step, so it goes over runs of days first and then within each run.
     """
     movements = union_all(
         [
@@ -108,9 +110,19 @@ def bank_deposit_schedule(payments: DataFrame, payouts: DataFrame, limit: Decima
     def kept(held: str) -> str:
         return money(f"IF({held} >= {Decimal(limit):f}, 0, {held})")
 
-    carry = f"(so_far, day) -> array_append(so_far, {kept('element_at(so_far, -1) + day.day_cash')})"
-    carried = stores.select("*", *exprs(openings=f"aggregate(days, array({money('0')}), {carry})"))
-    day = record(dt="day.dt", opening="openings[i]", day_cash="day.day_cash")
-    schedule = carried.selectExpr("store", f"inline(transform(days, (day, i) -> {day}))")
+    def with_opening(steps: str, first: str, after_step: str) -> str:
+        openings = f"aggregate({steps}, array({first}), (so_far, step) -> array_append(so_far, {after_step}))"
+        return f"inline(slice(arrays_zip({steps}, {openings}), 1, size({steps})))"
+
+    latest = "element_at(so_far, -1)"
+    in_runs = f"transform(sequence(1, size(days), {_RUN_DAYS}), start -> slice(days, start, {_RUN_DAYS}))"
+    after_run = f"aggregate(step, {latest}, (held, day) -> {kept('held + day.day_cash')})"
+    after_day = kept(f"{latest} + step.day_cash")
+    schedule = (
+        stores.selectExpr("store", f"{in_runs} AS runs")
+        .selectExpr("store", f"{with_opening('runs', money('0'), after_run)} AS (days, opening)")
+        .selectExpr("store", f"{with_opening('days', 'opening', after_day)} AS (day, opening)")
+        .select("store", "day.dt", "opening", "day.day_cash")
+    )
     closing = kept("opening + day_cash")
     return schedule.select("*", *exprs(deposit=money(f"opening + day_cash - {closing}"), closing=closing))
