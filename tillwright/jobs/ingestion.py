@@ -43,7 +43,11 @@ def ingest_store_sources(
     day = None if day is None else date_argument(day)
     databases = {code: database for code, database in (databases or {}).items() if store in (None, code)}
     online = _codes(spark, list(databases))
-    folders = StoreFolders(spark, sources) if sources else None
+
+    def sends_files(code: str) -> bool:
+        return store in (None, code) and code not in databases
+
+    folders = StoreFolders(spark, sources, wanted=sends_files) if sources else None
     offline = _codes(spark, expected if store is None else [store])
     if folders and store is None:
         offline = offline.union(folders.stores())
@@ -53,7 +57,7 @@ def ingest_store_sources(
     refuse_faulty_stores(union_all([problems, *_database_problems(spark, databases)]), f"{output}/source_problems")
     parts = [_from_database(spark, code, database, day) for code, database in databases.items()]
     if not offline.isEmpty():
-        parts.append(_from_folders(folders, list(databases), store, day))
+        parts.append(_from_folders(folders, day))
     if not parts:
         raise FileNotFoundError(f"No store has a database or a folder in {sources}")
 
@@ -75,13 +79,9 @@ def _codes(spark: SparkSession, stores: Sequence[str]) -> DataFrame:
     return spark.sql(f"SELECT explode(CAST({array(map(literal, stores))} AS ARRAY<STRING>)) AS store")
 
 
-def _from_folders(folders: StoreFolders, skipped: list[str], store: str | None, day: date | None) -> list[DataFrame]:
-    def read(table: str, *also: str) -> DataFrame:
-        rows = folders.read(table, also)
-        return select_drawers(rows.where(~rows.store.isin(skipped)), store)
-
-    tills = Tills(*map(read, Tills._fields)).transform(select_drawers, None, day)
-    settings = read("store_params", "_metadata.file_name", "_metadata.row_index")
+def _from_folders(folders: StoreFolders, day: date | None) -> list[DataFrame]:
+    tills = Tills(*map(folders.read, Tills._fields)).transform(select_drawers, None, day)
+    settings = folders.read("store_params", with_position=True)
     seq = "bigint(row_number() OVER (PARTITION BY store ORDER BY file_name, row_index)) AS seq"
     return [*till_totals(tills), settings.selectExpr(seq, *_SETTING)]
 

@@ -1,25 +1,40 @@
 """Gathering till tables from every store's own source."""
 
+import math
+import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.parquet
+import pyarrow.parquet as pq
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from tillwright.functions.frames import union_all
-from tillwright.functions.sql import array, exprs, literal, one_of
-from tillwright.schemas import TEXT, SchemaError, require_columns
+from tillwright.functions.sql import array, exprs, literal
+from tillwright.schemas import NUMBER, TEXT, SchemaError, require_columns
 from tillwright.session import checkpointed, shared_folder
 from tillwright.sources.database import Database, read_table
 from tillwright.sources.files import Folder, arrow_path
 from tillwright.sources.table import Table
-from tillwright.sources.till_names import TILL_TABLES, till_schema, with_standard_names
+from tillwright.sources.till_names import TILL_COLUMNS, TILL_TABLES, till_schema, with_standard_names
 
 _STORES_IN_MESSAGE = 1000
-_LISTING = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+_STORES_PER_TASK = 500
+_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_BATCH = 20_000
+# Opening a file takes about as long as reading this many rows.
+_ROWS_PER_OPENING = 500
+_NOT_DATA = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
+# The listing has an entry for each row group of a sound file, and one for each other file.
+_LISTING = StructType(
+    [StructField(name, TEXT) for name in ("store", "table", "path", "problem")]
+    + [StructField(name, NUMBER) for name in ("row_group", "first_row", "n_rows")]
+)
 
 
 class StoreSourceError(SchemaError):
@@ -30,51 +45,65 @@ class StoreFolders:
     """The folders ``root/store=<code>/`` in which the stores put their till's tables as Parquet files.
 
     Each has a subfolder ``table=<the till's name for it>`` for every table, unless all its files are of the table
-    ``only``. A table is one scan however many stores there are, and a filter on ``store`` skips the other folders.
+    ``only``. The folders of stores that are not ``wanted`` are never opened.
+
+    A chain sends very many small files, which Spark's file reader would list anew for each table and gather on the
+    driver. Here the driver sees only the stores' folder names. Tasks list each folder once, check its files' footers,
+    and later read the row groups, so a large store is shared out and small ones are read many to a task.
     """
 
-    def __init__(self, spark: SparkSession, root: str, only: str | None = None):
-        self._spark, self._root = spark, root
+    def __init__(
+        self, spark: SparkSession, root: str, only: str | None = None, wanted: Callable[[str], bool] = lambda _: True
+    ):
+        self._spark, self._uri = spark, Folder(spark, root).uri()
         self._tables = [only] if only else list(TILL_TABLES)
-        self._levels = ["store"] if only else ["store", "table"]
-        if any(name.startswith("store=") for name in Folder(spark, root).names()):
-            listing = self._scan("binaryFile", StructType.fromDDL(_LISTING))
-            files = listing.select("store", *exprs(table=literal(TILL_TABLES[only]) if only else "table"), "path")
-        else:
-            files = spark.sql("SELECT '' AS store, '' AS table, '' AS path LIMIT 0")
-        self._files = _restore_empty_code(files)
+        self._files = checkpointed(_listing(spark, self._uri, only, wanted))
 
     def stores(self) -> DataFrame:
         """The stores that have sent any file."""
         return self._files.select("store").distinct()
 
     def problems(self, stores: DataFrame) -> DataFrame:
-        """``store`` and ``problem`` for each faulty file and missing table of ``stores``. Tasks read only footers."""
-        declared = {TILL_TABLES[table]: till_schema(table) for table in self._tables}
-
-        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                problems = [_file_problem(file["path"], declared[file["table"]]) for file in batch.to_pylist()]
-                yield pa.record_batch({"store": batch["store"], "problem": pa.array(problems, pa.string())})
-
-        files = self._files.where(one_of("table", declared)).join(stores, "store", "left_semi")
-        faulty = files.mapInArrow(inspect, "store STRING, problem STRING").where("problem IS NOT NULL")
+        """``store`` and ``problem`` for each faulty file and missing table of ``stores``."""
+        declared = [TILL_TABLES[table] for table in self._tables]
+        faulty = self._files.where("problem IS NOT NULL").join(stores, "store", "left_semi").select("store", "problem")
         expected = stores.selectExpr("store", f"explode({array(map(literal, declared))}) AS table")
         what = "'source'" if len(declared) == 1 else "'table ' || table"
-        absent = expected.subtract(files.select("store", "table"))
+        absent = expected.subtract(self._files.select("store", "table"))
         return faulty.unionByName(absent.selectExpr("store", f"'its ' || {what} || ' is missing' AS problem"))
 
-    def read(self, table: str, also: Sequence[str] = ()) -> DataFrame:
-        """The rows of all stores under the standard names, and ``also`` expressions such as fields of ``_metadata``."""
-        rows = self._scan("parquet", till_schema(table))
-        if "table" in self._levels:
-            rows = rows.where(f"table = {literal(TILL_TABLES[table])}")
-        return _restore_empty_code(with_standard_names(rows, table, also))
-
-    def _scan(self, form: str, schema: StructType) -> DataFrame:
-        for level in self._levels:
-            schema.add(level, TEXT)
-        return self._spark.read.format(form).schema(schema).load(self._root)
+    def read(self, table: str, with_position: bool = False) -> DataFrame:
+        """The rows of all stores under the standard names; ``with_position`` adds ``file_name`` and ``row_index``.
+
+        Reading fails on a faulty file, so ask for the ``problems`` first.
+        """
+        uri, columns, schema = self._uri, till_schema(table).names, till_schema(table).add("Store", TEXT)
+        position = {"file_name": TEXT, "row_index": NUMBER} if with_position else {}
+        for name, kind in position.items():
+            schema.add(name, kind)
+        declared = to_arrow_schema(schema)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, _ = arrow_path(uri)
+            for part in (part for batch in batches for part in batch.to_pylist()):
+                if part["problem"]:
+                    raise StoreSourceError(part["problem"])
+                first = part["first_row"]
+                with files.open_input_file(part["path"]) as file:
+                    group = [part["row_group"]]
+                    for rows in _parquet(file).iter_batches(_ROWS_PER_BATCH, group, columns, use_threads=False):
+                        values = [*rows.select(columns).columns, _repeated(part["store"], len(rows))]
+                        if with_position:
+                            values.append(_repeated(part["path"].rpartition("/")[2], len(rows)))
+                            values.append(pa.array(range(first, first + len(rows)), pa.int64()))
+                        first += len(rows)
+                        yield pa.record_batch(values, schema=declared)
+
+        parts = self._files.where(f"table = {literal(TILL_TABLES[table])} AND (n_rows > 0 OR problem IS NOT NULL)")
+        (work,) = parts.selectExpr(f"coalesce(sum(n_rows + {_ROWS_PER_OPENING}), 0)").first()
+        parts = parts.repartition(_tasks(self._spark, work, _ROWS_PER_TASK), "path", "row_group")
+        rows = parts.mapInArrow(lambda batches: _in_full_batches(scan(batches)), schema)
+        return with_standard_names(rows, table, list(position))
 
 
 def scan_stores(spark: SparkSession, root: str, table: str, stores: DataFrame | None = None) -> DataFrame:
@@ -115,19 +144,91 @@ def scan_store_databases(spark: SparkSession, databases: Mapping[str, Database],
     return union_all(tables)
 
 
-def _file_problem(uri: str, declared: StructType) -> str | None:
-    files, path = arrow_path(uri)
+def _listing(spark: SparkSession, uri: str, only: str | None, wanted: Callable[[str], bool]) -> DataFrame:
+    subfolders, schema = {f"table={name}": table for table, name in TILL_TABLES.items()}, to_arrow_schema(_LISTING)
+
+    def entries(files: FileSystem, folder: str, store: str) -> Iterator[dict]:
+        for file in files.get_file_info(FileSelector(folder, recursive=True)):
+            steps = file.path.removeprefix(f"{folder}/").split("/")
+            if _is_data(file, steps):
+                table = only or subfolders.get(steps[0])
+                entry = {"store": store, "table": TILL_TABLES.get(table), "path": file.path}
+                parts = _row_groups(files, file.path, table) if table else []
+                yield from [entry | part for part in parts] or [entry]
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_path(uri)
+        for batch in batches:
+            found = (entries(files, f"{root}/{name}", _store_code(name)) for name in batch["folder"].to_pylist())
+            yield pa.RecordBatch.from_pylist([entry for store in found for entry in store], schema)
+
+    files, root = arrow_path(uri)
+    present = files.get_file_info(FileSelector(root, allow_not_found=True))
+    names = (entry.base_name for entry in present if entry.type == FileType.Directory)
+    names = [name for name in names if name.startswith("store=") and wanted(_store_code(name))]
+    folders = spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
+    return folders.repartition(_tasks(spark, len(names), _STORES_PER_TASK), "folder").mapInArrow(inspect, _LISTING)
+
+
+def _store_code(folder: str) -> str:
+    """Folder names are escaped as Spark's writer escapes them, which has a name of its own for the empty code."""
+    code = folder.removeprefix("store=")
+    if code == "__HIVE_DEFAULT_PARTITION__":
+        return ""
+    return re.sub("%([0-9A-Fa-f]{2})", lambda escape: chr(int(escape[1], 16)), code)
+
+
+def _is_data(file: FileInfo, steps: list[str]) -> bool:
+    """As in Spark's reader, markers, hidden files, unfinished copies and files without a byte do not count."""
+    return file.is_file and file.size > 0 and not any(map(_NOT_DATA.fullmatch, steps))
+
+
+def _row_groups(files: FileSystem, path: str, table: str) -> list[dict]:
+    """What a file's footer says: where each row group lies among its rows, or else the file's ``problem``."""
     try:
-        footer = pyarrow.parquet.read_schema(path, filesystem=files)
-        wanted = pa.schema([column for column in footer if column.name in declared.names])
-        require_columns(from_arrow_schema(wanted, prefer_timestamp_ntz=True), declared, path)
-    except SchemaError as error:
-        return str(error)
+        with files.open_input_file(path) as file:
+            footer = _parquet(file)
+            columns = tuple((column.name, column.type) for column in footer.schema_arrow)
     except pa.ArrowInvalid:
-        return f"{path}: not a Parquet file"
-    return None
+        return [{"problem": f"{path}: not a Parquet file"}]
+    try:
+        require_columns(*_found_and_declared(columns, table), path)
+    except SchemaError as error:
+        return [{"problem": str(error)}]
+    sizes = [footer.metadata.row_group(number).num_rows for number in range(footer.num_row_groups)]
+    extents = enumerate(zip(accumulate(sizes, initial=0), sizes))
+    return [{"row_group": number, "first_row": first, "n_rows": size} for number, (first, size) in extents]
+
+
+@lru_cache(maxsize=64)
+def _found_and_declared(columns: tuple[tuple[str, pa.DataType], ...], table: str) -> tuple[StructType, StructType]:
+    """Nearly all files of a table have the same columns, so their types are translated once."""
+    used = pa.schema([(name, kind) for name, kind in columns if name in TILL_COLUMNS[table].values()])
+    return from_arrow_schema(used, prefer_timestamp_ntz=True), till_schema(table)
+
+
+def _parquet(file: pa.NativeFile) -> pq.ParquetFile:
+    return pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+
+
+def _repeated(text: str, times: int) -> pa.Array:
+    return pa.repeat(pa.scalar(text, pa.string()), times)
+
+
+def _in_full_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the rows of small files together, since every batch that goes to Spark has a fixed cost."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_PER_BATCH:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n_rows = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def _restore_empty_code(rows: DataFrame) -> DataFrame:
-    """Spark reads the folder of an empty store code as null; store codes are never null."""
-    return rows.fillna("", subset=["store"])
+def _tasks(spark: SparkSession, work: int, per_task: int) -> int:
+    """Enough tasks for ``per_task`` each, and up to one for every core as long as each gets a tenth of that."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, 10 * work // per_task)
+    return max(math.ceil(work / per_task), busy_cores, 1)
