@@ -8,6 +8,7 @@ import pytest
 
 from tests.awkward_chain import awkward_tables
 from tests.support import (
+    DAY,
     assert_matches_statement,
     assert_same_rows,
     at,
@@ -23,7 +24,7 @@ from tests.worked_drawer import TABLES, request
 from tillwright.jobs.reports import ReportRun
 from tillwright.plans import RUN_TIME
 from tillwright.sources.inputs import Inputs
-from tillwright.streaming import activity, alerts, current, matching, requests
+from tillwright.streaming import activity, alerts, current, matching, requests, runner
 
 # Each stream's final result, and the tables that it follows.
 STREAMS = {
@@ -91,6 +92,28 @@ def test_a_stop_between_batches_and_their_merge_is_caught_up(spark, awkward_chai
     assert_same_rows(rows_of(unnumbered), sql_rows(awkward_chain, "FROM invoices WHERE invoice_no IS NULL"))
 
 
+def test_an_earlier_copy_displaces_the_stored_one_without_streaming_state(spark, tmp_path, output):
+    next_week = DAY + timedelta(days=7)
+    inputs = Inputs(spark, write_tables(tmp_path, invoices=[{"invoice_no": number} for number in (1, 2, 3)]))
+    current.stream_first_invoices(inputs, output)
+    earlier, later = {"invoice_no": 1, "ws": None, "loaded_at": at(21)}, {"invoice_no": 2, "loaded_at": at(23)}
+    deliver(tmp_path, "invoices", [copy | {"dt": next_week} for copy in (earlier, earlier, later, {"invoice_no": 4})])
+    stored = tuples_of(current.stream_first_invoices(inputs, output).read(), "invoice_no", "dt", "ws")
+    assert stored == [(1, next_week, None), (2, DAY, "1"), (3, DAY, "1"), (4, next_week, "1")]
+    assert not list(Path(output).glob("checkpoints/**/state"))
+
+
+@pytest.mark.parametrize("name", ["stream_drawer_balances", "stream_store_settings", "stream_hourly_traffic"])
+def test_a_larger_input_gets_more_parts_of_state(spark, awkward_chain, output, monkeypatch, name):
+    run, followed = STREAMS[name]
+    size = sum(file.stat().st_size for table in followed for file in Path(awkward_chain, f"{table}.parquet").iterdir())
+    monkeypatch.setattr(runner, "_TASK_BYTES", size // 12 + 1, raising=False)
+    assert_matches_statement(run(Inputs(spark, awkward_chain), output), awkward_chain, name)
+    assert len(list(Path(output).glob("checkpoints/*/state/0/[0-9]*"))) == 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 @pytest.mark.parametrize("name", ["stream_hourly_traffic", "stream_cashier_sessions"])
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output, name):
     (tmp_path / "invoices.parquet").mkdir()

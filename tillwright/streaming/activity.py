@@ -34,7 +34,7 @@ def stream_hourly_traffic(inputs: Inputs, output: str) -> Table:
 
     stream = UpsertedStream(hours, output, "hourly_traffic", key, traffic, day="date(hour_start)")
     set_aside = AppendedStream(invoices.where(f"({_WELL_TIMED}) IS NOT TRUE"), output, "quarantine/mistimed_invoices")
-    run_streams(stream, set_aside)
+    run_streams(stream, set_aside, input_bytes=inputs.size("invoices"))
     return stream.table
 
 

@@ -7,16 +7,17 @@ shuffle, so a key with a large share of the rows costs no more than any other.
 from pyspark.sql import DataFrame
 
 from tillwright.analytics.invoices import FIRST_COPY, INVOICE_VALUES
-from tillwright.functions.frames import union_all
+from tillwright.functions.frames import broadcast_if_small, union_all
 from tillwright.functions.sql import exprs, sum_of
 from tillwright.operators.ledger import TENDERS
 from tillwright.operators.selection import in_drawers
 from tillwright.operators.staging import store_settings
 from tillwright.operators.summary import figures
 from tillwright.schemas import DRAWER
+from tillwright.session import checkpointed
 from tillwright.sources.inputs import Inputs
 from tillwright.sources.table import Table
-from tillwright.streaming.runner import AppendedStream, Change, UpsertedStream, run_streams
+from tillwright.streaming.runner import AppendedStream, Change, FoldedStream, UpsertedStream, run_streams
 
 _BALANCES = ("cash_amount", "debit_amount", "credit_amount", "payout", "cash_in_drawer", "total_in_drawer")
 
@@ -34,7 +35,7 @@ def stream_drawer_balances(inputs: Inputs, output: str) -> Table:
         return Change(changed.select(*DRAWER, "rows_seen", "last_loaded_at", *exprs(**amounts)))
 
     stream = UpsertedStream(drawers, output, "drawer_balances", DRAWER, balances)
-    run_streams(stream)
+    run_streams(stream, input_bytes=inputs.size("payments", "payouts"))
     return stream.table
 
 
@@ -48,25 +49,30 @@ def stream_store_settings(inputs: Inputs, output: str) -> Table:
         return Change(changed.select(*key, "latest.value", "latest.seq", "versions"))
 
     stream = UpsertedStream(settings, output, "current_settings", key, values)
-    run_streams(stream)
+    run_streams(stream, input_bytes=inputs.size("store_params"))
     return stream.table
 
 
 def stream_first_invoices(inputs: Inputs, output: str) -> Table:
     """Keep one row per invoice in ``first_invoices``, and put rows without an invoice number in quarantine.
 
-    The copy that was loaded first wins even if it is read later, which dropping duplicates would not ensure.
+    The copy that was loaded first wins even if it is read later, which dropping duplicates would not ensure. New rows
+    are compared with the table itself, since streaming state would hold every invoice ever seen a second time.
     """
-    invoices, key = inputs.stream("invoices"), ["store", "invoice_no"]
-    copies = exprs(first=FIRST_COPY, copies="count(*)", first_day="min(dt)", last_day="max(dt)")
-    numbered = invoices.where("invoice_no IS NOT NULL").groupBy(*key).agg(*copies)
-
-    def first_copies(changed: DataFrame) -> Change:
-        rows = changed.select(*key, *(f"first.{name}" for name in (*INVOICE_VALUES, "loaded_at")))
-        # Only an invoice that has come again can be stored already, and then under the date of any of its copies.
-        again = changed.where("copies > 1")
-        return Change(rows, covering=again.selectExpr(*key, "explode(sequence(first_day, last_day)) AS dt"))
-
-    stream = UpsertedStream(numbered, output, "first_invoices", key, first_copies)
-    run_streams(stream, AppendedStream(invoices.where("invoice_no IS NULL"), output, "quarantine/unnumbered_invoices"))
+    invoices, key, values = inputs.stream("invoices"), ["store", "invoice_no"], [*INVOICE_VALUES, "loaded_at"]
+
+    def earliest(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*key).agg(*exprs(first=FIRST_COPY)).select(*key, *(f"first.{name}" for name in values))
+
+    def first_copies(new: DataFrame) -> Change:
+        if not stream.table.exists():
+            return Change(earliest(new))
+        # A copy may have another date than the stored one, so every day is searched.
+        arrived = broadcast_if_small(new.select(*key).distinct(), new.count())
+        stored = checkpointed(stream.table.read().join(arrived, key, "left_semi"))
+        return Change(earliest(stored.unionByName(new.select(*key, *values))), covering=stored)
+
+    stream = FoldedStream(invoices.where("invoice_no IS NOT NULL"), output, "first_invoices", key, first_copies)
+    set_aside = AppendedStream(invoices.where("invoice_no IS NULL"), output, "quarantine/unnumbered_invoices")
+    run_streams(stream, set_aside, input_bytes=inputs.size("invoices"))
     return stream.table
